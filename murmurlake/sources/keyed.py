@@ -1,0 +1,60 @@
+"""A table of one current row per key, for jobs that upsert."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from murmurlake.sources.storage import Folder
+from murmurlake.sources.tables import VersionedTable
+from murmurlake.sources.versions import Batch, Commit
+
+# Once a table is made of more versions than this, its newest ones are folded into one.
+MAX_LIVE_VERSIONS = 32
+
+
+class KeyedTable:
+    """Upserts append only the changed rows, and readers keep each key's winner.
+
+    The winner has the greatest `precedence` columns; among equals, it was written last.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+    ):
+        self.keys = list(keys)
+        self._order = [*precedence, "version"]
+        self._changes = VersionedTable(folder, schema)
+        self.versions = self._changes.versions
+
+    def read(self, version: int | None = None, keys_where: Column | None = None) -> DataFrame:
+        """The current rows as of a version, each with the `version` that wrote it."""
+        commit = self.versions.resolve(version)
+        changes = self._changes.read_files(commit.live if commit else [])
+        return self._winners(changes if keys_where is None else changes.where(keys_where))
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> Commit | None:
+        """Insert or replace rows. The work follows their number, not the table's size."""
+        latest = self.versions.latest()
+        if latest and len(latest.live) >= MAX_LIVE_VERSIONS:
+            self._fold_newest()
+        return self._changes.append(rows, batch)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        rest = [name for name in changes.columns if name not in (*self.keys, *self._order)]
+        best = changes.groupBy(*self.keys).agg(F.max(F.struct(*self._order, *rest)).alias("row"))
+        return best.select(*self.keys, "row.*").select(*changes.columns)
+
+    def _fold_newest(self) -> None:
+        """An older version joins in only when the newer outweigh it, so big ones rarely move."""
+        older = self._changes.live_commits()
+        folded = [older.pop() for _ in range(len(older) // 2)]
+        while older and older[-1].rows_added <= sum(commit.rows_added for commit in folded):
+            folded.append(older.pop())
+        changes = self._changes.read_files([commit.version for commit in folded])
+        self._changes.rewrite(self._winners(changes), folded, same_count=False)

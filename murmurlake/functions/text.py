@@ -1,8 +1,8 @@
 """Text expressions. Keyword tests take text that is already lower-cased, so it is lowered once."""
 
 import json
-import unicodedata
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 # Up to this many keywords are compiled into one short-circuit CASE; more would outgrow the JIT.
 MAX_INLINED_KEYWORDS = 64
 
-# Marks the edges of words. Lower-cased text has no capitals, so it can't hold the mark itself.
-_EDGE = "W"
+_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -34,6 +33,11 @@ def string_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def string_map(entries: Mapping[str, str]) -> Column:
+    """A constant map that reaches the plan as one literal."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")
+
+
 def sql_string(value: str) -> str:
     """The SQL literal of a string. A '$' is escaped because Spark expands ${...} in SQL text."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
@@ -42,7 +46,8 @@ def sql_string(value: str) -> str:
 
 def all_contained(lowered: str, keywords: Sequence[str]) -> Column:
     """The keywords that the column contains anywhere, in their given order and spelling."""
-    return _found_in(lowered, keywords, [keyword.lower() for keyword in keywords])
+    needles = string_array(keyword.lower() for keyword in keywords)
+    return F.filter(string_array(keywords), lambda _, index: F.contains(lowered, needles[index]))
 
 
 def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
@@ -56,28 +61,13 @@ def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def mark_word_edges(lowered: Column | str) -> Column:
-    """Put a mark at both ends of the text and around all but its letters and decimal digits."""
-    marked = F.regexp_replace(lowered, r"[^\p{L}\p{Nd}]", f"{_EDGE}$0{_EDGE}")
-    return F.concat(F.lit(_EDGE), marked, F.lit(_EDGE))
-
-
-def whole_words(marked: str, keywords: Sequence[str]) -> Column:
-    """The keywords that occur with no letter or digit next to them, given `mark_word_edges` text.
-
-    Keywords are marked like the text, which turns the test into a plain substring search.
-    """
-    return _found_in(marked, keywords, [_marked(keyword.lower()) for keyword in keywords])
-
-
-def _marked(keyword: str) -> str:
-    pieces = (
-        char if unicodedata.category(char).startswith(("L", "Nd")) else _EDGE + char + _EDGE
-        for char in keyword
-    )
-    return _EDGE + "".join(pieces) + _EDGE
+def whole_words(lowered: str, found: str, keywords: Sequence[str]) -> Column:
+    """Those of the `found` keywords that occur with no letter or decimal digit next to them."""
+    patterns = string_map({keyword: _whole_word_pattern(keyword) for keyword in keywords})
+    return F.filter(found, lambda keyword: F.regexp_like(lowered, patterns[keyword]))
 
 
-def _found_in(text: str, names: Sequence[str], needles: Sequence[str]) -> Column:
-    wanted = string_array(needles)
-    return F.filter(string_array(names), lambda _, index: F.contains(text, wanted[index]))
+def _whole_word_pattern(keyword: str) -> str:
+    """Starts with the literal, which Java searches for fast. A letter may be two UTF-16 units."""
+    literal = re.escape(keyword.lower())
+    return f"{literal}(?<!{_WORD_CHARACTER}{{1,2}}{literal})(?!{_WORD_CHARACTER})"

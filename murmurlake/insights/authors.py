@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts, polarity
-from murmurlake.functions.text import string_array
+from murmurlake.functions.text import string_map
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
@@ -19,10 +19,7 @@ from murmurlake.sources.tables import read_table
 
 def category_counts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Posts, authors and mood per keyword category. A post counts once in each that it touches."""
-    category_of = F.map_from_arrays(
-        string_array(entry.keyword for entry in vocabulary.entries),
-        string_array(entry.category for entry in vocabulary.entries),
-    )
+    category_of = string_map({entry.keyword: entry.category for entry in vocabulary.entries})
     categories = F.array_distinct(F.transform("keywords", lambda keyword: category_of[keyword]))
     matched = vocabulary.with_keywords(posts.where("sentiment IS NOT NULL"))
     by_author = matched.withColumn("category", F.explode(categories)).groupBy("category", "author_id")
@@ -70,7 +67,7 @@ def loudest_authors(posts: DataFrame, vocabulary: Vocabulary, count: int = 10) -
     places = F.collect_list(F.struct("technology", "position", "post_count", "balance", "all_posts"))
     leaders = save(leaders.groupBy("author_id").agg(places.alias("places")))
 
-    their_posts = lookup(used, leaders, ["author_id"], spread_by=POSITION)
+    their_posts = lookup(used, leaders, ["author_id"])
     their_posts = vocabulary.with_technologies(their_posts).select("*", F.inline("places"))
     return (
         their_posts.where("array_contains(technologies, technology)")

@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from murmurlake.functions.dates import utc_date
 from murmurlake.lake import Lake
+from murmurlake.operators.frequent import frequent_values
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import DATE, LONG, STRING, record
 from murmurlake.sources.tables import read_table
@@ -13,11 +14,6 @@ from murmurlake.sources.tables import read_table
 # HyperLogLog with 2 ** 14 registers: a standard error of 0.8% in at most 16 KB.
 REGISTER_BITS = 14
 
-# A frequent-items sketch of this size overcounts by at most 3.5 / 16,384 of all rows.
-TRACKED_AUTHORS = 10_000
-# The tasks' sketches are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 256
-
 DAILY_SKETCH = record(technology=STRING, day=DATE, post_count=LONG, authors=BinaryType())
 
 
@@ -46,24 +42,9 @@ def audience(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_authors(posts: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """The authors with about `min_share` of all rows or more, and their estimated rows.
-
-    The error bound is certain, not just likely, and holds in any order of the rows.
-    """
-    authors = posts.where("author_id IS NOT NULL").select(
-        "author_id", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group")
-    )
-    groups = authors.groupBy("group").agg(
-        F.count("*").alias("rows"),
-        F.expr(f"approx_top_k_accumulate(author_id, {TRACKED_AUTHORS}) AS sketch"),
-    )
-    merged = groups.agg(
-        F.sum("rows").alias("total_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_AUTHORS}) AS sketch"),
-    )
-    found = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_AUTHORS}))")
-    heavy = found.where(F.col("count") >= min_share * F.col("total_rows"))
-    return heavy.selectExpr("item AS author_id", "count AS approx_rows", "total_rows")
+    """The authors with about `min_share` of all rows or more, and their rows to within 0.03%."""
+    heavy = frequent_values(posts, F.col("author_id"), min_share)
+    return heavy.toDF("author_id", "approx_rows", "total_rows")
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,11 @@ ROLLING_DAYS = 7
 
 def tags(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each post's main technology, all that it mentions, and those that it names as whole words."""
-    tagged = vocabulary.with_technologies(posts)
-    return with_whole_words(tagged, "technologies", vocabulary.technologies).select(
+    return with_whole_words(posts, vocabulary.technologies).select(
         *POSITION,
         "event_id",
-        F.get("technologies", 0).alias("technology"),
-        "technologies",
+        F.get("found", 0).alias("technology"),
+        F.col("found").alias("technologies"),
         F.col("whole_words").alias("whole_word_technologies"),
     )
 

@@ -38,7 +38,7 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     """
     known = save(posts)
     parents = known.select("uri AS parent", "true AS found")
-    linked = lookup(known.frame, parents, ["parent"], spread_by=["uri"], how="left")
+    linked = lookup(known.frame, parents, ["parent"], how="left")
     state = _save_step(
         linked.selectExpr(
             "uri",
@@ -71,6 +71,6 @@ def _climb(state: Saved, earlier: list[Saved]) -> DataFrame:
         "uri AS ancestor", "struct(ancestor, depth, technology, settled) AS above"
     )
     climbing = state.frame.where("NOT settled").select("uri", "ancestor", "depth")
-    return lookup(climbing, pointers, ["ancestor"], spread_by=["uri"]).selectExpr(
+    return lookup(climbing, pointers, ["ancestor"]).selectExpr(
         "uri", "above.ancestor", "depth + above.depth AS depth", "above.technology", "above.settled"
     )

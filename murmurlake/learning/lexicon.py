@@ -34,7 +34,7 @@ def spread_polarity(posts: DataFrame, lexicon: DataFrame, iterations: int = ITER
     try:
         for _ in range(iterations):
             values = terms.select("term", "is_seed", "positivity")
-            valued = lookup(links, values, ["term"], spread_by=["node"], how="left")
+            valued = lookup(links, values, ["term"], how="left")
             valued = valued.withColumn("of_post", F.avg(value).over(Window.partitionBy("node")))
             means = valued.groupBy("term").agg(
                 F.sum("count").alias("post_count"),

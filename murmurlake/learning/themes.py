@@ -1,3 +1,205 @@
-"""Placeholder."""
-def discussion_topics(spark, data_dir):
-    return spark.range(1)
+"""Finding the themes of posts without labels.
+
+On short posts in many languages, a usual topic model finds the languages. Here each post has one
+theme, and each of its words comes either from that theme or from the everyday words of the post's
+language (after Zhai, Velivelli and Yu, "A cross-collection mixture model for comparative text
+mining", 2004). The themes keep only what the language doesn't explain, so no stop words are needed.
+
+Expectation-maximisation fits the model on all posts. An iteration shuffles one row per term and
+task, and the model's size is fixed by MAX_TERMS and MAX_LANGUAGES.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from murmurlake.functions.measures import label_counts, share_within
+from murmurlake.functions.text import string_array, tokens
+from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
+from murmurlake.schemas import DOUBLE, INT, LABELS, LONG, STRINGS, record
+from murmurlake.sources.storage import save, small_frame
+from murmurlake.sources.tables import read_table
+
+THEMES = 20
+ITERATIONS = 12
+TYPICAL_WORDS = 10
+# The part of a post's words that is expected to come from its theme.
+THEME_SHARE = 0.1
+
+# Rarer terms count as everyday words, and rarer languages share one set of everyday words.
+MAX_TERMS = 20_000
+MIN_POSTS = 3
+MAX_LANGUAGES = 31
+# Each language's everyday words start from this many, spread like those of all languages.
+LANGUAGE_PRIOR = 200
+
+_LINKS_AND_HANDLES = r"(?i)https?://\S+|@\S+"
+_COUNTS = ("post_count", *LABELS)
+# Expected counts are kept as multiples of this, so that their sums don't depend on their order.
+_GRAIN = 2.0**-16
+
+
+@dataclass(frozen=True)
+class Themes:
+    """The modelled terms, and for each theme (row) the probability of each term (column)."""
+
+    terms: list[str]
+    probabilities: np.ndarray
+
+
+def word_bags(posts: DataFrame) -> DataFrame:
+    """One row per language and set of words, so that a bot's repeats can't make a theme."""
+    words = tokens(F.regexp_replace("text", _LINKS_AND_HANDLES, " "))
+    return posts.groupBy(
+        F.lower(F.substring("language", 1, 2)).alias("language"),
+        F.sort_array(F.array_distinct(words)).alias("words"),
+    ).agg(F.count("*").alias("post_count"), *label_counts())
+
+
+def encode(bags: DataFrame) -> tuple[pd.Series, DataFrame]:
+    """The modelled terms' frequencies, and the bags as term numbers with their everyday rates."""
+    by_language = bags.dropna(subset="language").groupBy("language").count()
+    languages = [row.language for row in by_language.orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)]
+    group = F.coalesce(F.array_position(string_array(languages), F.col("language")), F.lit(0))
+    bags = bags.withColumn("language", group)
+
+    groups = [f"in_{number}" for number in range(len(languages) + 1)]
+    pairs = bags.select("language", F.explode("words").alias("term")).groupBy("term", "language")
+    counts = (
+        pairs.count()
+        .groupBy("term")
+        .agg(
+            F.sum("count").alias("bags"),
+            *(F.expr(f"sum(if(language = {n}, count, 0)) {name}") for n, name in enumerate(groups)),
+        )
+        .where(F.col("bags") >= MIN_POSTS)
+        .orderBy(F.desc("bags"), "term")
+        .limit(MAX_TERMS)
+        .toArrow()
+        .to_pandas()
+        .set_index("term")
+    )
+    frequencies = counts["bags"] / counts["bags"].sum()
+    everyday = counts[groups].to_numpy().T + LANGUAGE_PRIOR * frequencies.to_numpy()
+    everyday = (everyday / everyday.sum(axis=1, keepdims=True)).astype(np.float32)
+    terms = pa.array(counts.index, pa.string())
+
+    def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pc.index_in(batch["words"].flatten(), terms)
+            owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
+            numbers = numbers.drop_null().to_numpy()
+            rates = everyday[batch["language"].to_numpy()[owners], numbers]
+            offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+            encoded = batch.select(_COUNTS)
+            encoded = encoded.append_column("terms", pa.ListArray.from_arrays(offsets, numbers))
+            yield encoded.append_column("rates", pa.ListArray.from_arrays(offsets, rates))
+
+    schema = bags.select(*_COUNTS).schema.toDDL() + ", terms array<int>, rates array<float>"
+    return frequencies, bags.mapInArrow(number_terms, schema)
+
+
+def fit(encoded: DataFrame, frequencies: pd.Series, themes: int, iterations: int, seed: int) -> Themes:
+    """Start from random tilts of the overall term frequencies, and improve them step by step."""
+    columns = [f"theme_{number}" for number in range(themes)]
+    schema = record(term=LONG, **dict.fromkeys(columns, DOUBLE))
+    tilts = np.random.default_rng(seed).gamma(0.3, size=(themes, len(frequencies)))
+    probabilities = _normalized(tilts * frequencies.to_numpy())
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected = np.zeros(probabilities.shape)
+        for batch in batches:
+            owners, terms, odds, beliefs = _infer(batch, probabilities)
+            from_theme = np.rint(beliefs[:, owners] * odds / (1 + odds) / _GRAIN) * _GRAIN
+            for sums, weights in zip(expected, from_theme):
+                sums += np.bincount(terms, weights, len(sums))
+        seen = np.flatnonzero(expected.any(axis=0))
+        yield pa.record_batch([seen, *expected[:, seen]], names=schema.names)
+
+    for _ in range(iterations):
+        summed = encoded.mapInArrow(expect, schema).groupBy("term").sum(*columns).toArrow()
+        counts = np.full(probabilities.shape, 0.01)
+        counts[:, summed["term"].to_numpy()] += [sums.to_numpy() for sums in summed.columns[1:]]
+        probabilities = _normalized(counts)
+    return Themes(list(frequencies.index), probabilities)
+
+
+def assign(encoded: DataFrame, themes: Themes) -> DataFrame:
+    """Each bag's counts with its likeliest theme as `topic`; -1 if it has no modelled term."""
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *_, beliefs = _infer(batch, themes.probabilities)
+            has_terms = pc.list_value_length(batch["terms"]).to_numpy() > 0
+            topic = np.where(has_terms, beliefs.argmax(axis=0), -1).astype(np.int32)
+            yield batch.select(_COUNTS).append_column("topic", pa.array(topic))
+
+    return encoded.mapInArrow(likeliest, record(encoded.select(*_COUNTS).schema, topic=INT))
+
+
+def describe(spark: SparkSession, themes: Themes, vocabulary: Vocabulary) -> DataFrame:
+    """Each theme's likeliest words beyond the vocabulary, and the keywords that go with it."""
+    parts = {keyword: keyword.lower().split() for keyword in vocabulary.keywords}
+    listed = {word for words in parts.values() for word in words}
+    rows = [{"topic": -1, "top_words": [], "keywords": []}]
+    for topic, probabilities in enumerate(themes.probabilities):
+        ranked = [themes.terms[index] for index in np.argsort(-probabilities, kind="stable")]
+        leading = set(ranked[:TYPICAL_WORDS])
+        rows.append(
+            {
+                "topic": topic,
+                "top_words": [word for word in ranked if word not in listed][:TYPICAL_WORDS],
+                "keywords": [keyword for keyword in parts if leading.issuperset(parts[keyword])],
+            }
+        )
+    return small_frame(spark, rows, record(topic=INT, top_words=STRINGS, keywords=STRINGS))
+
+
+def discover_themes(
+    posts: DataFrame,
+    vocabulary: Vocabulary,
+    themes: int = THEMES,
+    iterations: int = ITERATIONS,
+    seed: int = 0,
+) -> DataFrame:
+    """One row per theme: its words, its posts and their sentiment. Every post is counted once."""
+    bags = save(word_bags(posts))
+    frequencies, encoded = encode(bags.frame)
+    encoded = save(encoded).frame
+    bags.folder.discard()
+    fitted = fit(encoded.select("terms", "rates"), frequencies, themes, iterations, seed)
+    counts = assign(encoded, fitted).groupBy("topic")
+    counts = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return (
+        describe(posts.sparkSession, fitted, vocabulary)
+        .join(counts, "topic")
+        .withColumn("share", share_within("post_count"))
+        .withColumn("net_sentiment", F.expr("(positive - negative) / post_count"))
+    )
+
+
+def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of the scored posts, with their typical words and their sentiment."""
+    posts = read_table(spark, data_dir, "sentiment_events")
+    return discover_themes(posts, read_vocabulary(spark, data_dir))
+
+
+def _infer(batch: pa.RecordBatch, probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per word: its bag, its term and, by theme, the odds that it is the theme's. Per bag: beliefs."""
+    owners = pc.list_parent_indices(batch["terms"]).to_numpy()
+    terms = batch["terms"].flatten().to_numpy().astype(np.intp)
+    rarity = THEME_SHARE / (1 - THEME_SHARE) / batch["rates"].flatten().to_numpy()
+    odds = probabilities.take(terms, axis=1) * rarity
+    evidence = np.array([np.bincount(owners, each, batch.num_rows) for each in np.log(1 + odds)])
+    beliefs = np.exp(evidence - evidence.max(axis=0), dtype=np.float32)
+    return owners, terms, odds, beliefs / beliefs.sum(axis=0)
+
+
+def _normalized(counts: np.ndarray) -> np.ndarray:
+    return (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)

@@ -78,7 +78,7 @@ def lateness_profile(posts: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
 
     after_writing = micros_between(written_instant("timestamp"), "kafka_timestamp")
     records = posts.select(*POSITION, "event_id", "kafka_timestamp", after_writing.alias("late"))
-    records = lookup(records.distinct(), repeated, ["event_id"], spread_by=POSITION, how="left")
+    records = lookup(records.distinct(), repeated, ["event_id"], how="left")
     records = records.withColumn("again", micros_between("first_seen", "kafka_timestamp"))
     per_delay = (
         F.expr(

@@ -3,43 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmurlake.operators.lookup import lookup
+from murmurlake.schemas import POSITION
+from murmurlake.sources.storage import save
 from murmurlake.sources.tables import read_table
 
-# Offsets are ordered in blocks of 2 ** this many, so no task ever sorts a whole partition.
-BLOCK_BITS = 15
+# Edges are put in order within blocks of 2 ** this many offsets, never a whole partition at once.
+BLOCK_BITS = 20
 
-_INNER_GAPS = """filter(
-    zip_with(slice(present, 1, size(present) - 1), slice(present, 2, size(present)),
-        (lower, higher) -> struct(lower, higher)),
-    pair -> pair.higher.offset - pair.lower.offset > 1)"""
+_LOG = ("topic", "partition")
 
 
-def missing_offsets(posts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Each run of offsets that a partition lacks, with the arrival times on either side of it.
+def run_edges(posts: DataFrame) -> DataFrame:
+    """The first and last offset of each unbroken run of offsets; `starts` marks the first.
 
-    A block finds its inner gaps alone. Only its two ends are needed for the gaps between blocks.
+    Tasks pack their offsets into words of 64 bits before anything is shuffled. A word steps up
+    where a run begins and down after its end, and the steps cancel where a run crosses words.
     """
-    present = F.sort_array(F.collect_set(F.struct("offset", "kafka_timestamp")))
-    block = F.shiftright("offset", block_bits).alias("block")
-    blocks = posts.groupBy("topic", "partition", block).agg(present.alias("present"))
-
-    inner = blocks.selectExpr("topic", "partition", f"inline({_INNER_GAPS})")
-    ends = blocks.selectExpr(
-        "topic", "partition", "block", "present[0] AS first", "element_at(present, -1) AS last"
+    words = posts.groupBy(*_LOG, F.shiftright("offset", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(offset & 63))) AS bits")
     )
-    previous = F.lag("last").over(Window.partitionBy("topic", "partition").orderBy("block"))
-    between = ends.select("topic", "partition", previous.alias("lower"), F.col("first").alias("higher"))
+    places = words.withColumn("at", F.expr("explode(if(bits = -1, array(0, 64), sequence(0, 64)))"))
+    steps = places.selectExpr(
+        *_LOG,
+        "word * 64 + at AS boundary",
+        "if(at < 64, bit_get(bits, at), 0) - if(at > 0, bit_get(bits, at - 1), 0) AS step",
+    )
+    steps = steps.where("step != 0").groupBy(*_LOG, "boundary").agg(F.sum("step").alias("step"))
+    offset = F.expr("if(step > 0, boundary, boundary - 1) AS offset")
+    return steps.where("step != 0").groupBy(*_LOG, offset).agg(F.expr("any(step > 0) AS starts"))
+
 
-    gaps = inner.union(between).selectExpr(
-        "topic",
-        "partition",
+def missing_offsets(posts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Each run of offsets that a partition lacks, with the arrival times on either side of it."""
+    arrivals = posts.select(*POSITION, "kafka_timestamp")
+    edges = lookup(arrivals, save(run_edges(posts)), POSITION).distinct().select(
+        *_LOG,
+        "starts",
+        F.shiftright("offset", block_bits).alias("block"),
+        F.struct("offset", "kafka_timestamp").alias("edge"),
+    )
+    blocks = edges.groupBy(*_LOG, "block").agg(F.max("edge").alias("last"))
+    before_block = F.lag("last").over(Window.partitionBy(*_LOG).orderBy("block"))
+    in_block = F.lag("edge").over(Window.partitionBy(*_LOG, "block").orderBy("edge"))
+    neighbours = edges.withColumn("in_block", in_block).join(
+        blocks.select(*_LOG, "block", before_block.alias("before_block")), [*_LOG, "block"]
+    )
+    gaps = neighbours.withColumn("lower", F.coalesce("in_block", "before_block"))
+    return gaps.where("starts AND lower IS NOT NULL").selectExpr(
+        *_LOG,
         "lower.offset + 1 AS first_missing",
-        "higher.offset - 1 AS last_missing",
-        "higher.offset - lower.offset - 1 AS missing_count",
+        "edge.offset - 1 AS last_missing",
+        "edge.offset - lower.offset - 1 AS missing_count",
         "lower.kafka_timestamp AS before_time",
-        "higher.kafka_timestamp AS after_time",
+        "edge.kafka_timestamp AS after_time",
     )
-    return gaps.where("missing_count > 0")
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

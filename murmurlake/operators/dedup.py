@@ -27,10 +27,11 @@ def first_copies(
     return grouped.select(*keys, "_first.*", *measures).select(*columns, *measures)
 
 
-def without_stored(
-    posts: DataFrame, stored: DataFrame, keys: Sequence[str] = EVENT_KEY
-) -> DataFrame:
-    """The posts whose key the stored table lacks. Only its key columns are read."""
-    held = stored.select(*(F.col(key).alias(f"_held_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys]
-    return posts.join(held, same_key, "left_anti")
+def first_unseen(posts: DataFrame, stored: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
+    """The first copy of each key that the stored table lacks. Only its key columns are read.
+
+    The stored keys join the same aggregate; an anti join would shuffle the posts a second time.
+    """
+    held = stored.select(*keys, F.lit(True).alias("_held"))
+    both = posts.unionByName(held, allowMissingColumns=True)
+    return first_copies(both, keys, _held=F.count("_held")).where("_held = 0").drop("_held")

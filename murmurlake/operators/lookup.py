@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmurlake.operators.frequent import frequent_values
 from murmurlake.sources.storage import Sized
 
 # A table is broadcast only if it was measured to be within both bounds.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# The rows of one key are spread over this many tasks at most.
+# A key with this share of the rows is hot, so there are about 2,000 hot keys at most.
+HOT_SHARE = 0.0005
+# The rows of a hot key are spread over this many tasks.
 SALTS = 1024
 
 
@@ -19,22 +22,24 @@ def fits_broadcast(table: Sized) -> bool:
     return table.rows <= MAX_BROADCAST_ROWS and table.bytes <= MAX_BROADCAST_BYTES
 
 
-def lookup(
-    rows: DataFrame,
-    table: Sized,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
+def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join to `table`, which has one row per key.
 
-    A small table is broadcast. Otherwise the rows are salted by `spread_by`, columns that vary
-    within a key, and each table row is copied only to the salts that ask for it: a hot key
-    reaches every salt and a rare key just one.
+    A small table is broadcast. Otherwise a sketch of the keys finds the hot ones, null included.
+    Their rows are salted and their table rows copied to every salt; other keys join as they are.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    answers = salted.select(*keys, "_salt").distinct().join(table.frame, keys)
-    return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
+
+    types = dict(rows.dtypes)
+    key_hash = "xxhash64(" + ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys) + ")"
+    hot = frequent_values(rows, F.expr(key_hash), HOT_SHARE).where(F.col("count") > SALTS).collect()
+    if not hot:
+        return rows.join(table.frame, keys, how)
+
+    is_hot = f"{key_hash} IN ({', '.join(str(row.item) for row in hot)})"
+    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {SALTS}, 0)"))
+    every_salt = F.expr(f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))")
+    copied = table.frame.withColumn("_salt", every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

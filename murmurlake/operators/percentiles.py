@@ -43,7 +43,7 @@ def summarize(
     targets = summary = _save_bucket_at_rank(coarse, keys)
 
     while targets.measures["widest"]:
-        inside = lookup(rows.select(*keys, column), targets, keys, spread_by=[column])
+        inside = lookup(rows.select(*keys, column), targets, keys)
         inside = inside.where(value.between(F.col("_low"), F.col("_high")))
         slot = F.expr(f"(`{column}` - _low) DIV ((_high - _low) DIV {SPLIT} + 1)")
         targets = _save_bucket_at_rank(_histogram(inside, [*keys, "_rank"], value, slot), keys)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.text import all_contained, first_contained, mark_word_edges, whole_words
+from murmurlake.functions.text import all_contained, first_contained, whole_words
 from murmurlake.operators.columns import compute_once
 from murmurlake.schemas import KEYWORD
 from murmurlake.sources.storage import small_frame
@@ -108,11 +108,12 @@ class Vocabulary:
         return tagged.withColumn("technology", F.explode("technologies")).drop("technologies")
 
 
-def with_whole_words(posts: DataFrame, found: str, keywords: Sequence[str]) -> DataFrame:
-    """Add `whole_words`: those of the keywords in `found` that also occur as words of their own."""
-    marked = F.when(F.size(found) > 0, mark_word_edges(F.lower("text")))
-    posts = compute_once(posts, "_marked", marked)
-    return compute_once(posts, "whole_words", whole_words("_marked", keywords)).drop("_marked")
+def with_whole_words(posts: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Add `found`, the keywords that the text holds, and `whole_words`, those that stand alone."""
+    posts = compute_once(posts, "_lowered", F.lower("text"))
+    posts = compute_once(posts, "found", all_contained("_lowered", keywords))
+    standing_alone = whole_words("_lowered", "found", keywords)
+    return posts.withColumn("whole_words", standing_alone).drop("_lowered")
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

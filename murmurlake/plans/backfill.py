@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
-from murmurlake.operators.dedup import EVENT_KEY, first_copies, without_stored
+from murmurlake.operators.dedup import EVENT_KEY, first_copies, first_unseen
 from murmurlake.operators.events import event_json
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.plans.loads import weekly_loads
@@ -33,8 +33,7 @@ def insert_unseen(
 
     This merges a load as well as it backfills new keywords, and repeating it adds nothing.
     """
-    candidates = first_copies(vocabulary.admit(bronze), keys)
-    return silver.append(without_stored(candidates, silver.read(), keys))
+    return silver.append(first_unseen(vocabulary.admit(bronze), silver.read(), keys))
 
 
 def republish(lake: Lake) -> None:

@@ -32,6 +32,8 @@ def weekly_gold(lake: Lake) -> GoldStore:
 
 def merge_week(lake: Lake, monday: date, load: DataFrame) -> Commit | None:
     """Add one week's posts to the marts. Weeks may come in any order, and each counts once."""
+    if monday.weekday() != 0:
+        raise ValueError(f"{monday} is not a Monday")
     gold = weekly_gold(lake)
     weeks = dict.fromkeys(["first_week", "last_week"], F.lit(monday))
     counts = base_counts(load, lake.vocabulary).withColumns(weeks)

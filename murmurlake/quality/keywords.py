@@ -9,9 +9,8 @@ from murmurlake.sources.tables import read_table
 
 def match_audit(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per keyword, the rows that it matches: at all, as a whole word, and as the only keyword."""
-    matched = vocabulary.with_keywords(posts).where("size(keywords) > 0")
-    matches = with_whole_words(matched, "keywords", vocabulary.keywords).select(
-        F.explode("keywords").alias("keyword"), "whole_words", F.size("keywords").alias("matches")
+    matches = with_whole_words(posts, vocabulary.keywords).select(
+        F.explode("found").alias("keyword"), "whole_words", F.size("found").alias("matches")
     )
     counts = matches.groupBy("keyword").agg(
         F.count("*").alias("matched_rows"),

@@ -9,26 +9,14 @@ from pyspark.sql import functions as F
 from murmurlake.functions.dates import utc_date
 from murmurlake.functions.measures import ratio_or_zero, share_within
 from murmurlake.functions.text import is_blank, string_array
+from murmurlake.operators.lookup import lookup
 from murmurlake.operators.marts import with_event_date
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import EVENT_FIELDS, POSITION, SCORE
+from murmurlake.settings import ALLOWED_LANGUAGES, BUSINESS_RULES
+from murmurlake.sources.storage import save
 from murmurlake.sources.tables import read_table
 
-# The languages that the pretrained model was tuned on.
-ALLOWED_LANGUAGES = ("ar", "de", "en", "es", "fr", "hi", "it", "pt")
-
-# What every scored post should satisfy, in SQL. Besides the table's columns, a rule may use
-# `keyword` (one that the text holds), `event_date` and `arrival_date`. Null violates a rule.
-BUSINESS_RULES = {
-    "id_present": "event_id <> ''",
-    "author_present": "author_id <> ''",
-    "tech_text": "keyword IS NOT NULL",
-    "date_valid": "event_date IS NOT NULL",
-    "date_not_future": "event_date IS NULL OR datediff(event_date, arrival_date) <= 1",
-    "label_known": "sentiment IN ('positive', 'neutral', 'negative')",
-    "score_in_range": "sentiment_score BETWEEN 0 AND 1",
-}
-
 _LANGUAGE_TAG = r"\A([a-z]{2,3})(?:-[a-z0-9]++)*+\z"
 
 
@@ -52,9 +40,13 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_ids(posts: DataFrame) -> DataFrame:
     """Each id with several rows, and whether they are one record, one post or different posts.
 
-    Texts are compared by SHA-256, so that none is shuffled. Rows are counted by record, then by
-    post and only then by id, which leaves little to combine however hot an id is.
+    The ids alone show which rows need a closer look. Those are counted by record, then by post and
+    only then by id, which leaves little to combine however hot an id is. Texts are compared by
+    SHA-256, so that none is shuffled.
     """
+    # Within a struct, a null id joins like any other.
+    posts = posts.withColumn("id", F.struct("event_id"))
+    repeated = save(posts.groupBy("id").count().where("count > 1").select("id"))
     seen = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     variant = ["event_id", "author_id", "digest"]
     copies = posts.withColumns(
@@ -64,6 +56,7 @@ def duplicate_ids(posts: DataFrame) -> DataFrame:
             "last_seen": F.col("kafka_timestamp"),
         }
     )
+    copies = lookup(copies, repeated, ["id"])
     rows = F.sum("row_count").alias("row_count")
     records = copies.groupBy(*variant, *POSITION).agg(F.count("*").alias("row_count"), *seen)
     variants = records.groupBy(*variant).agg(rows, F.count("*").alias("records"), *seen)
@@ -72,7 +65,7 @@ def duplicate_ids(posts: DataFrame) -> DataFrame:
     )
     kind = """CASE WHEN variants > 1 THEN 'id_collision' WHEN records > 1 THEN 'redelivery'
         ELSE 'repeated_row' END AS kind"""
-    return ids.where("row_count > 1").selectExpr(
+    return ids.selectExpr(
         "event_id", "row_count", "records", "variants", kind, "first_seen", "last_seen"
     )
 

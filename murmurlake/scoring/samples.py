@@ -20,7 +20,8 @@ _LOTS = 2**53
 def spot_check(posts: DataFrame, score: Scorer, count: int = 50) -> DataFrame:
     """The newest posts for a person to read. The whole text is scored; only its display is cut."""
     newest = posts.orderBy(*(F.desc(name) for name in ARRIVAL_ORDER)).limit(count)
-    return score(newest).select(
+    # Without this step Spark moves the limit past the model, and then sorts the whole table.
+    return score(newest.coalesce(1)).select(
         *POSITION,
         "event_id",
         "language",
@@ -41,7 +42,7 @@ def sample_per_language(posts: DataFrame, size: int, seed: int) -> DataFrame:
     totals = save(tagged.groupBy("language").agg(F.count("*").alias("post_count")))
     lot = F.pmod(F.xxhash64(F.lit(seed), "event_id", *POSITION), F.lit(_LOTS)) / _LOTS
     drawn = tagged.select("language", "text", lot.alias("lot"))
-    drawn = lookup(drawn, totals, ["language"], spread_by=["lot"])
+    drawn = lookup(drawn, totals, ["language"])
     hopeful = drawn.where(F.col("lot") * F.col("post_count") < 2 * size + 200)
     ranked = with_position(hopeful, ["lot", "text"], within=["language"])
     return ranked.where(F.col("position") <= size).select("language", "post_count", "text")

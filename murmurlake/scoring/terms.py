@@ -17,7 +17,7 @@ def with_term_sums(posts: DataFrame, terms: Saved) -> DataFrame:
     keyed = posts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
     texts = keyed.select("_digest", "text").distinct()
     occurrences = texts.select("_digest", F.explode(tokens("text")).alias("term"))
-    known = lookup(occurrences, terms, ["term"], spread_by=["_digest"])
+    known = lookup(occurrences, terms, ["term"])
     sums = save(known.groupBy("_digest").agg(*(F.sum(name).alias(name) for name in values)))
-    summed = lookup(keyed, sums, ["_digest"], spread_by=posts.columns, how="left")
+    summed = lookup(keyed, sums, ["_digest"], how="left")
     return summed.fillna(0, values).select(*posts.columns, *values)

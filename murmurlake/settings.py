@@ -6,6 +6,21 @@ from dataclasses import dataclass, field, fields
 
 from murmurlake.scoring.transformer import DEFAULT_MODEL
 
+# The languages that the pretrained model was tuned on.
+ALLOWED_LANGUAGES = ("ar", "de", "en", "es", "fr", "hi", "it", "pt")
+
+# What every scored post should satisfy, in SQL. Besides the table's columns, a rule may use
+# `keyword` (one that the text holds), `event_date` and `arrival_date`. Null violates a rule.
+BUSINESS_RULES = {
+    "id_present": "event_id <> ''",
+    "author_present": "author_id <> ''",
+    "tech_text": "keyword IS NOT NULL",
+    "date_valid": "event_date IS NOT NULL",
+    "date_not_future": "event_date IS NULL OR datediff(event_date, arrival_date) <= 1",
+    "label_known": "sentiment IN ('positive', 'neutral', 'negative')",
+    "score_in_range": "sentiment_score BETWEEN 0 AND 1",
+}
+
 _CHOICES = {"keep_copy": ("first", "any"), "scorer": ("linear", "lexicon", "transformer")}
 
 
@@ -57,6 +72,9 @@ class Settings:
     burst_gap_seconds: int = 600
     burst_min_posts: int = 3
 
+    allowed_languages: Sequence[str] = ALLOWED_LANGUAGES
+    business_rules: Mapping[str, str] = field(default_factory=BUSINESS_RULES.copy)
+
     target_file_bytes: int = 256 * 2**20
 
     def __post_init__(self) -> None:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A row group is the least that one task reads. Posts are small but costly to parse and score, so
+# groups are kept to about 10 MB, which lets even a modest batch use many cores.
+ROWS_PER_GROUP = 65_536
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -86,6 +90,7 @@ class WorkFolder(Folder):
 
     def discard(self) -> None:
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def discard_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
@@ -110,7 +115,8 @@ def write_parquet(
     """Write a new folder, and return `rows` (their number) and the given aggregates over them."""
     observed = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(observed, *aggregates).write.partitionBy(*partition_by).parquet(folder.path)
+    writer = rows.observe(observed, *aggregates).write.partitionBy(*partition_by)
+    writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(folder.path)
     return observed.get
 
 
@@ -135,11 +141,20 @@ class Sized:
 
 @dataclass(frozen=True)
 class Saved(Sized):
-    """An intermediate result in shared storage, and what was measured while writing it."""
+    """An intermediate result in shared storage, and what was measured while writing it.
+
+    It lasts until the application ends or, if used in a `with` statement, until the block does.
+    """
 
     folder: WorkFolder
     measures: Mapping[str, Any]
 
+    def __enter__(self) -> "Saved":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.folder.discard()
+
 
 def save(rows: DataFrame, **measures: Column) -> Saved:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""

@@ -1,7 +1,7 @@
 """Tables that the jobs write, and tables that other systems write for the jobs to read."""
 
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,20 +78,28 @@ class VersionedTable:
             return None
         return self.versions.publish(draft, "append", written, batch=batch)
 
-    def append_in_parts(self, rows: DataFrame, part: Column) -> Iterator[Commit]:
+    def append_in_parts(
+        self, rows: DataFrame, part: Column, at_least: Iterable = ()
+    ) -> Iterator[Commit]:
         """Add one version per value of `part` (a date or number of few values), lowest first.
 
-        One pass writes all parts. Each becomes visible when the iterator reaches it.
+        One pass writes all parts, and each becomes visible when the iterator reaches it. The
+        values in `at_least` make a version even if no row has them.
         """
         staging = self.versions.draft()
         staged = staging / "rows"
         rows = self._stored_columns(rows, part.alias("part"))
         write_parquet(rows, staged, ["part", *self.partitions])
         parts = self.spark.read.schema(rows.schema).parquet(staged.path).groupBy("part").count()
-        for value, written in sorted(parts.collect()):
+        sizes = dict.fromkeys(at_least, 0) | dict(parts.collect())
+        for value, size in sorted(sizes.items()):
             draft = self.versions.draft()
-            (staged / f"part={value}").move_to(draft / "commit_type=append")
-            yield self.versions.publish(draft, "append", written, label=str(value))
+            files = draft / "commit_type=append"
+            if size:
+                (staged / f"part={value}").move_to(files)
+            else:
+                write_parquet(small_frame(self.spark, [], self.schema), files)
+            yield self.versions.publish(draft, "append", size, label=str(value))
         staging.discard()
 
     def overwrite(self, rows: DataFrame) -> Commit:

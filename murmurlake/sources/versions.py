@@ -133,7 +133,7 @@ class Versions:
             rows_added=rows,
             rows_total=kept_rows + rows,
             time_us=max(time.time_ns() // 1000, previous.time_us),
-            live_runs=_runs([*kept, version]),
+            live_runs=_runs([*kept, version] if rows else kept),
             writers=previous.writers | written_by,
         )
         draft.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))

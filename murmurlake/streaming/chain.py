@@ -1,22 +1,19 @@
 """The whole chain: firehose, topic, Bronze, Silver, scored posts and Gold."""
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmurlake.lake import Lake
 from murmurlake.operators.marts import stack
 from murmurlake.streaming.bronze import start_bronze
 from murmurlake.streaming.gold import start_gold
 from murmurlake.streaming.ingest import start_ingest
 from murmurlake.streaming.replay import Replay
-from murmurlake.streaming.runner import Stream
 from murmurlake.streaming.sentiment import start_scoring
 from murmurlake.streaming.silver import start_silver
 
 # Bronze starts after ingestion, so at the latest offsets it would miss the first events.
-_STAGES = (
+STAGES = (
     start_ingest,
     partial(start_bronze, starting_offsets="earliest"),
     start_silver,
@@ -25,28 +22,8 @@ _STAGES = (
 )
 
 
-def chain_stages(lake: Lake) -> Iterator[Stream]:
-    """Start the stages in order, each when the iterator reaches it."""
-    return (start(lake) for start in _STAGES)
-
-
-def catch_up(lake: Lake) -> None:
-    """Carry everything that has landed through to Gold. With nothing new, no table changes."""
-    if lake.settings.live:
-        lake = lake.with_settings(live=False)
-    for stream in chain_stages(lake):
-        stream.wait()
-
-
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the firehose through all five streams, and return the final marts, stacked."""
-    replay = Replay(
-        spark,
-        data_dir,
-        "firehose_messages",
-        inputs=["tech_keywords", "model_weights"],
-        deliveries=2,
-    )
-    for _ in replay.deliveries:
-        catch_up(replay.lake)
-    return stack(replay.lake.gold.read())
+    inputs = ["tech_keywords", "model_weights"]
+    replay = Replay(spark, data_dir, "firehose_messages", inputs=inputs, deliveries=2)
+    return stack(replay.through(*STAGES).gold.read())

@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 from typing import Any
@@ -87,6 +87,20 @@ class Supervisor:
             self._unstored = []
 
 
+def run_jobs(lake: Lake, jobs: Sequence[Callable[[Lake], Stream]]) -> None:
+    """Start streaming jobs in order, and supervise them.
+
+    Live jobs run side by side. Others run one after another, so that each finds what the one
+    before it wrote; if nothing is new, no table changes.
+    """
+    supervisor = Supervisor(lake)
+    if lake.settings.live:
+        supervisor.watch([start(lake) for start in jobs])
+    else:
+        for start in jobs:
+            supervisor.watch([start(lake)])
+
+
 def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
     """A row of `progress_reports` from the JSON form of Spark's progress for one batch."""
     # Spark counts a source once for each branch of the plan that reads it.
@@ -126,10 +140,9 @@ def progress_totals(reports: DataFrame) -> DataFrame:
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Bronze through the Silver job, and sum up the reports that it left."""
     replay = Replay(spark, data_dir, "bronze_events", inputs=["tech_keywords"])
-    supervisor = Supervisor(replay.lake)
-    for _ in replay.deliveries:
-        supervisor.watch([start_silver(replay.lake)])
-    return progress_totals(replay.lake.table("progress_reports").read())
+    lake = replay.through(start_silver)
+    Supervisor(lake).watch(replay.streams)
+    return progress_totals(lake.table("progress_reports").read())
 
 
 def _offsets(source: dict[str, Any]) -> list[dict[str, int | None]]:

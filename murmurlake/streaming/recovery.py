@@ -48,7 +48,7 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     """
     replay = Replay(spark, data_dir, "topic_records", inputs=["tech_keywords"])
     lake = replay.lake
-    for delivery in replay.deliveries:
+    for delivery in replay:
         for start in (start_bronze, start_silver):
             if delivery.version == 1:
                 stop_after_writing(lake, start)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
+from murmurlake.sources.storage import scratch_folder
 from murmurlake.sources.tables import VersionedTable, read_table
 from murmurlake.sources.versions import Commit
 from murmurlake.streaming.runner import Stream
@@ -21,14 +22,14 @@ def deliver(
     """Append rows to a table in about equal ranges of a time or number, pausing after each.
 
     The rows are only cut into ranges, not sorted: a range is one micro-batch, in which order
-    plays no part. Rows too few or too alike to cut make fewer deliveries.
+    plays no part. If the rows are too few or too alike to cut, some deliveries are empty.
     """
     is_time = dict(rows.dtypes)[order] == "timestamp"
     value = F.unix_micros(order) if is_time else F.col(order)
     fractions = [number / deliveries for number in range(1, deliveries)]
     bounds = fractions and rows.agg(F.percentile_approx(value, fractions, 100)).first()[0]
     number = sum(((value > bound).cast("int") for bound in bounds or ()), F.lit(0))
-    return table.append_in_parts(rows, number)
+    return table.append_in_parts(rows, number, at_least=range(deliveries))
 
 
 class Replay:
@@ -48,15 +49,34 @@ class Replay:
         deliveries: int = DELIVERIES,
         **settings,
     ):
-        self.lake = Lake.scratch(spark, data_dir, inputs, max_bytes_per_batch=0, **settings)
+        self._copy = scratch_folder(spark)
+        self.lake = Lake.scratch(
+            spark, data_dir, inputs, tables={name: self._copy.path}, max_bytes_per_batch=0, **settings
+        )
         table = self.lake.table(name)
         rows = read_table(spark, data_dir, name).select(*columns).to(table.schema)
         order = _ARRIVAL_COLUMN.get(name, "kafka_timestamp")
-        self.deliveries = deliver(rows, table, order, deliveries)
+        unpartitioned = VersionedTable(table.folder, table.schema)
+        self._deliveries = deliver(rows, unpartitioned, order, deliveries)
+        self.streams: list[Stream] = []
+
+    def __iter__(self) -> Iterator[Commit]:
+        """Make the deliveries one by one, and discard the copy once the last is dealt with."""
+        yield from self._deliveries
+        for stream in self.streams:
+            stream.query.stop()
+        self._copy.discard()
 
     def through(self, *jobs: Callable[[Lake], Stream]) -> Lake:
-        """After each delivery, resume the jobs from their checkpoints until all have caught up."""
-        for _ in self.deliveries:
-            for stream in [start(self.lake) for start in jobs]:
-                stream.wait()
+        """Run the jobs, letting each in turn catch up with a delivery before the next one comes."""
+        running = self.lake.with_settings(live=True, refresh_seconds=0)
+        try:
+            for start in jobs:
+                self.streams.append(start(running))
+            for _ in self:
+                for stream in self.streams:
+                    stream.query.processAllAvailable()
+        finally:
+            for stream in self.streams:
+                stream.query.stop()
         return self.lake

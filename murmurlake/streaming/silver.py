@@ -1,6 +1,7 @@
 """The Silver job: technology posts only, and each of them once."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from murmurlake.functions.dates import SECONDS_PER_HOUR
 from murmurlake.lake import Lake
 from murmurlake.operators.dedup import first_copies
+from murmurlake.sources.tables import read_table
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import LARGE_STATE, Stream, start_stream
@@ -85,13 +87,9 @@ def start_silver(lake: Lake) -> Stream:
 
 def rows_per_event(**tables: DataFrame) -> DataFrame:
     """Per `event_id`, its number of rows in each table, in a column named like the argument."""
-    first, *others = (
-        table.select("event_id", F.lit(name).alias("origin")) for name, table in tables.items()
-    )
-    for other in others:
-        first = first.union(other)
+    ids = (table.select("event_id", F.lit(name).alias("origin")) for name, table in tables.items())
     counts = (F.count_if(F.col("origin") == name).alias(name) for name in tables)
-    return first.groupBy("event_id").agg(*counts)
+    return reduce(DataFrame.union, ids).groupBy("event_id").agg(*counts)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +111,6 @@ def stream_dedup_watermark(
         dedup_horizon_seconds=horizon_seconds,
     ).through(start_silver)
     return rows_per_event(
-        copies=lake.vocabulary.admit(lake.table("bronze_events").read()),
+        copies=lake.vocabulary.admit(read_table(spark, data_dir, "bronze_events")),
         kept_rows=lake.table("tech_events").read(),
     )

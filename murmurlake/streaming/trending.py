@@ -42,12 +42,9 @@ def start_trending(lake: Lake) -> Stream:
     table = trending_table(lake)
 
     def update_ranking(counts: DataFrame, batch: Batch) -> Commit | None:
-        changed = save(counts, oldest=F.min(F.unix_seconds("window_start")))
-        try:
+        with save(counts, oldest=F.min(F.unix_seconds("window_start"))) as changed:
             recent = F.col("window_start") >= F.timestamp_seconds(F.lit(changed.measures["oldest"]))
             return table.upsert(rerank(changed.frame, table.read(keys_where=recent)), batch)
-        finally:
-            changed.folder.discard()
 
     counts = (
         lake.vocabulary.mentions(lake.stream("tech_events", "trending"))

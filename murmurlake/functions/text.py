@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this many keywords are compiled into one short-circuit CASE; more would outgrow the JIT.
+# Up to this many keywords become generated code. More would outgrow the JIT, and are looped over.
 MAX_INLINED_KEYWORDS = 64
 
 _WORD_CHARACTER = r"[\p{L}\p{Nd}]"
@@ -46,8 +46,14 @@ def sql_string(value: str) -> str:
 
 def all_contained(lowered: str, keywords: Sequence[str]) -> Column:
     """The keywords that the column contains anywhere, in their given order and spelling."""
-    needles = string_array(keyword.lower() for keyword in keywords)
-    return F.filter(string_array(keywords), lambda _, index: F.contains(lowered, needles[index]))
+    if not 0 < len(keywords) <= MAX_INLINED_KEYWORDS:
+        needles = string_array(keyword.lower() for keyword in keywords)
+        return F.filter(string_array(keywords), lambda _, at: F.contains(lowered, needles[at]))
+    found = (
+        f"if({_contains(lowered, keyword)}, array({sql_string(keyword)}), array())"
+        for keyword in keywords
+    )
+    return F.expr(f"concat({', '.join(found)})")
 
 
 def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
@@ -55,8 +61,7 @@ def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
     if not 0 < len(keywords) <= MAX_INLINED_KEYWORDS:
         return F.get(all_contained(lowered, keywords), 0)
     branches = (
-        f"WHEN contains(`{lowered}`, {sql_string(keyword.lower())}) THEN {sql_string(keyword)}"
-        for keyword in keywords
+        f"WHEN {_contains(lowered, keyword)} THEN {sql_string(keyword)}" for keyword in keywords
     )
     return F.expr(f"CASE {' '.join(branches)} END")
 
@@ -67,6 +72,10 @@ def whole_words(lowered: str, found: str, keywords: Sequence[str]) -> Column:
     return F.filter(found, lambda keyword: F.regexp_like(lowered, patterns[keyword]))
 
 
+def _contains(lowered: str, keyword: str) -> str:
+    return f"contains(`{lowered}`, {sql_string(keyword.lower())})"
+
+
 def _whole_word_pattern(keyword: str) -> str:
     """Starts with the literal, which Java searches for fast. A letter may be two UTF-16 units."""
     literal = re.escape(keyword.lower())

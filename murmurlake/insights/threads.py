@@ -11,6 +11,9 @@ from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.sources.storage import Saved, Sized, save
 from murmurlake.sources.tables import read_table
 
+# A post, an ancestor `depth` steps above it, and whether that is known to be the root.
+_POINTER = ("uri", "ancestor", "depth", "technology", "settled")
+
 
 def linked_posts(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each created post, once: its `uri`, the `parent` that it names, and its `technology`."""
@@ -32,32 +35,38 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     A post whose parent is unknown is a root. Posts in or below a loop have none, and are left out.
 
     Every reply points to an ancestor, and each step replaces that pointer with the ancestor's own,
-    so the distance doubles: a thread of depth n takes log2(n) steps, each only on the replies that
-    still climb. Where a chain has a root, some of its posts reach it in every step. So once a step
-    settles none, only loops are left.
+    so the distance doubles: a thread of depth n takes log2(n) steps, each of which reads only the
+    replies that still climbed in the step before. Where a chain has a root, some of its posts reach
+    it in every step. So once a step settles none, only loops are left.
     """
-    known = save(posts)
-    parents = known.select("uri AS parent", "true AS found")
-    linked = lookup(known.frame, parents, ["parent"], how="left")
-    state = _save_step(
-        linked.selectExpr(
-            "uri",
-            "if(found, parent, uri) AS ancestor",
-            "if(found, 1, 0) AS depth",
-            "if(found, NULL, technology) AS technology",
-            "found IS NULL AS settled",
+    with save(posts) as known:
+        parents = known.select("uri AS parent", "true AS found")
+        steps = [
+            _save_step(
+                lookup(known.frame, parents, ["parent"], how="left").selectExpr(
+                    "uri",
+                    "if(found, parent, uri) AS ancestor",
+                    "if(found, 1, 0) AS depth",
+                    "if(found, NULL, technology) AS technology",
+                    "found IS NULL AS settled",
+                )
+            )
+        ]
+    pointers: Sized = steps[0]
+    while 0 < steps[-1].measures["settled"] < steps[-1].rows:
+        steps.append(_save_step(_climb(steps[-1].frame.where("NOT settled"), pointers)))
+        pointers = _still_needed(steps[-1])
+    settled = (
+        step.frame.where("settled").selectExpr(
+            "uri", "ancestor AS root_uri", "depth", "technology AS thread_technology"
         )
+        for step in steps
     )
-    steps = [state]
-    while 0 < state.measures["settled"] < state.rows:
-        state = _save_step(_climb(state, steps[:-1]))
-        steps.append(state)
-    settled = reduce(DataFrame.union, (step.frame.where("settled") for step in steps))
-    return settled.selectExpr("uri", "ancestor AS root_uri", "depth", "technology AS thread_technology")
+    return reduce(DataFrame.union, settled)
 
 
 def reply_thread_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every firehose post with its thread's root and technology, to which replies can be credited."""
+    """Every firehose post with its thread's root, and the technology that the root discusses."""
     messages = read_table(spark, data_dir, "firehose_messages")
     return thread_roots(linked_posts(messages, read_vocabulary(spark, data_dir)))
 
@@ -66,11 +75,21 @@ def _save_step(pointers: DataFrame) -> Saved:
     return save(pointers, settled=F.count_if("settled"))
 
 
-def _climb(state: Saved, earlier: list[Saved]) -> DataFrame:
-    pointers = reduce(Sized.union, (step.where("settled") for step in earlier), state).select(
-        "uri AS ancestor", "struct(ancestor, depth, technology, settled) AS above"
-    )
-    climbing = state.frame.where("NOT settled").select("uri", "ancestor", "depth")
-    return lookup(climbing, pointers, ["ancestor"]).selectExpr(
-        "uri", "above.ancestor", "depth + above.depth AS depth", "above.technology", "above.settled"
+def _climb(climbing: DataFrame, pointers: Sized) -> DataFrame:
+    """Each reply takes over the pointer of its ancestor, whose own row it keeps as `above`."""
+    ancestors = pointers.select("uri AS ancestor", f"struct({', '.join(_POINTER)}) AS above")
+    return lookup(climbing.select("uri", "ancestor", "depth"), ancestors, ["ancestor"]).selectExpr(
+        "uri",
+        "above.ancestor",
+        "depth + above.depth AS depth",
+        "above.technology",
+        "above.settled",
+        "if(above.settled, above, NULL) AS above",
     )
+
+
+def _still_needed(step: Saved) -> Sized:
+    """All that a reply can point to after a step: its posts, and the ancestors that settled any."""
+    ancestors = step.frame.where("settled").select("above.*").distinct()
+    rows = step.rows + step.measures["settled"]
+    return Sized(step.frame.select(*_POINTER).union(ancestors), rows, step.bytes)

@@ -22,18 +22,25 @@ CANDIDATE_DELAYS = (10, 60, 600, 3600, 86_400, 604_800)
 
 
 def leg_latencies(posts: DataFrame) -> DataFrame:
-    """Exact daily statistics, in microseconds, of each leg from writing a post to its arrival."""
+    """Exact daily statistics, in microseconds, of each leg from writing a post to its arrival.
+
+    The median takes a few passes, so the times are parsed once and kept as plain numbers.
+    """
     timed = posts.select(
         utc_date("kafka_timestamp").alias("arrival_date"),
         F.unix_micros(written_instant("timestamp")).alias("written"),
         F.unix_micros(written_instant("ingested_at")).alias("ingested"),
         F.unix_micros("kafka_timestamp").alias("arrived"),
     )
-    legs = timed.selectExpr(
-        "arrival_date",
-        """stack(3, 'source', ingested - written, 'transport', arrived - ingested,
-            'total', arrived - written) AS (leg, latency)""",
-    ).where("latency IS NOT NULL")
+    delays = timed.selectExpr(
+        "arrival_date", "arrived - ingested AS transport", "arrived - written AS total"
+    )
+    legs = (
+        save(delays)
+        .frame.withColumn("source", F.expr("total - transport"))
+        .unpivot("arrival_date", ["source", "transport", "total"], "leg", "latency")
+        .where("latency IS NOT NULL")
+    )
     negative = (F.col("latency") < 0).cast("long")
     return summarize(legs, ["arrival_date", "leg"], "latency", 50, below_zero=negative).selectExpr(
         "arrival_date",

@@ -5,6 +5,9 @@ broken one. So each text is parsed inside a frame that only comes out intact aro
 well-formed value.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
@@ -18,6 +21,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+# What may stand between the quotes of a JSON string.
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+
 # After a space is put behind every quote, a member's first character tells its JSON type.
 _MEMBER_TYPES = """transform(map_values(_members), value -> CASE substring(value, 1, 1)
     WHEN ' ' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
@@ -35,6 +41,24 @@ def utf8_text(value: str) -> Column:
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
+def is_plain_record(text: Column, names: Sequence[str]) -> Column:
+    """Whether the text is an object of just these members, in order, each a string or null.
+
+    This costs a fraction of parsing, but misses such objects if they are unusually spaced.
+    """
+    members = ", ?".join(f'"{re.escape(name)}": ?(?:null|"{_STRING_BODY}")' for name in names)
+    return text.rlike(rf"\A\{{{members}\}}\z")
+
+
+def shape(text: Column) -> Column:
+    """The text with its string values emptied, which keeps its names, types and well-formedness.
+
+    A broken string swallows the rest of the text and becomes three quotes, which are no JSON.
+    """
+    name, value, broken = rf'"({_STRING_BODY})"(?=\s*+:)', f'"{_STRING_BODY}"', '(")(?s:.*+)'
+    return F.regexp_replace(text, f"{name}|{value}|{broken}", '"$1$2"')
+
+
 def with_object(
     rows: DataFrame, name: str, text: Column, schema: StructType | MapType
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Earlier versions of Silver and of the marts: reading, listing and comparing them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,14 +84,34 @@ def mart_latest_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stacked(GoldStore(lake.folder("gold")))
 
 
+def mart_as_of_read(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Refresh the marts weekly, then return them as an earlier refresh left them."""
+    gold = _gold_by_week(spark, data_dir)
+    return read_stacked(gold, version if gold.versions.latest() else None)
+
+
+def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts weekly, then list the refreshes and how many posts each covered."""
+    history = _gold_by_week(spark, data_dir).versions.history()
+    return history.selectExpr(
+        "version", "date(label) AS week_start", "operation", "rows_total AS posts", "committed_at"
+    )
+
+
 def mart_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the technology mart weekly, and list how each version differs from the last."""
+    return mart_changes(_gold_by_week(spark, data_dir, ["technology_trends"]), "technology_trends")
+
+
+def _gold_by_week(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(MARTS)
+) -> GoldStore:
     lake = Lake.scratch(spark, data_dir, ["tech_keywords"])
-    gold = GoldStore(lake.folder("gold"), ["technology_trends"])
+    gold = GoldStore(lake.folder("gold"), names)
     posts = read_table(spark, data_dir, "sentiment_events")
     for monday, counts in counts_as_of_each_week(posts, lake.vocabulary):
         gold.overwrite(counts, label=str(monday))
-    return mart_changes(gold, "technology_trends")
+    return gold
 
 
 def _silver_by_day(spark: SparkSession, data_dir: str) -> VersionedTable:

@@ -7,8 +7,9 @@ from murmurlake.functions.dates import utc_date
 from murmurlake.functions.measures import share_within
 from murmurlake.functions.text import string_array
 from murmurlake.lake import Lake
+from murmurlake.operators.columns import compute_once
 from murmurlake.operators.firehose import ingest_outcome, parse_messages
-from murmurlake.operators.json_objects import utf8_text, with_member_types
+from murmurlake.operators.json_objects import is_plain_record, shape, utf8_text, with_member_types
 from murmurlake.schemas import EVENT_FIELDS, POSITION, STRING, STRINGS, TOPIC_RECORD, record
 from murmurlake.sources.storage import save
 from murmurlake.sources.tables import VersionedTable, read_table
@@ -19,7 +20,10 @@ _EXPECTED_TYPES = ("string", "null")
 
 
 def with_status(records: DataFrame) -> DataFrame:
-    """Add the first `status` that applies to each record, and the `fields` that cause it."""
+    """Add the first `status` that applies to each record, and the `fields` that cause it.
+
+    Most records are spelled the way the ingest job spells them, and only the others are parsed.
+    """
     expected, names = string_array(EVENT_FIELDS), F.map_keys("types")
     mistyped = F.map_keys(F.map_filter("types", lambda _, kind: ~kind.isin(*_EXPECTED_TYPES)))
     causes = {
@@ -27,14 +31,17 @@ def with_status(records: DataFrame) -> DataFrame:
         "wrong_type": F.array_intersect(mistyped, expected),
         "extra_field": F.array_except(names, expected),
     }
-    status = F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "no_value")
+    status = F.when(F.col("plain"), "valid")
+    status = status.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "no_value")
     status = status.when(F.col("types").isNull(), "not_an_object")
     for name in causes:
         status = status.when(F.size(name) > 0, name)
     fields = F.coalesce(*(F.when(F.size(name) > 0, F.col(name)) for name in causes), F.array())
     verdict = {"status": status.otherwise("valid"), "fields": F.sort_array(fields)}
-    typed = with_member_types(records, "types", utf8_text("value"))
-    return typed.withColumns(causes).withColumns(verdict).drop("types", *causes)
+    text = utf8_text("value")
+    records = compute_once(records, "plain", is_plain_record(text, EVENT_FIELDS))
+    typed = with_member_types(records, "types", F.when(~F.col("plain"), text))
+    return typed.withColumns(causes).withColumns(verdict).drop("plain", "types", *causes)
 
 
 def record_quarantine(lake: Lake) -> VersionedTable:
@@ -51,16 +58,26 @@ def validate_topic(lake: Lake) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Each member name and JSON type in the records: how often, and when first and last seen."""
-    seen = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    objects = with_member_types(records, "types", utf8_text("value")).where("types IS NOT NULL")
+    """Each member name and JSON type in the records: how often, and when first and last seen.
+
+    Records are first counted by their shape, so that each shape is parsed once, not each record.
+    """
+    sightings = (
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    shapes = records.groupBy(shape(utf8_text("value")).alias("shape")).agg(
+        F.count("*").alias("records"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    objects = with_member_types(shapes, "types", F.col("shape")).where("types IS NOT NULL")
     # Every object gets one more, null member, whose count is the number of objects.
     members = objects.selectExpr(
-        "inline(array_append(map_entries(types), NULL)) AS (field, json_type)",
-        "timestamp AS first_seen",
-        "timestamp AS last_seen",
+        "*", "inline(array_append(map_entries(types), NULL)) AS (field, json_type)"
     )
-    counts = members.groupBy("field", "json_type").agg(F.count("*").alias("records"), *seen)
+    counts = members.groupBy("field", "json_type").agg(*sightings)
     share = F.col("records") / F.max("records").over(Window.partitionBy())
     expected = F.col("field").isin(*EVENT_FIELDS) & F.col("json_type").isin(*_EXPECTED_TYPES)
     return counts.select(

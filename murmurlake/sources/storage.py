@@ -131,13 +131,6 @@ class Sized:
     def select(self, *expressions: str) -> "Sized":
         return Sized(self.frame.selectExpr(*expressions), self.rows, self.bytes)
 
-    def where(self, condition: str) -> "Sized":
-        return Sized(self.frame.where(condition), self.rows, self.bytes)
-
-    def union(self, other: "Sized") -> "Sized":
-        frame = self.frame.unionByName(other.frame)
-        return Sized(frame, self.rows + other.rows, self.bytes + other.bytes)
-
 
 @dataclass(frozen=True)
 class Saved(Sized):

@@ -154,15 +154,15 @@ def sql(lake: Lake, statement: str) -> DataFrame:
     return lake.spark.sql(statement)
 
 
-def query(lake: Lake, name: str) -> DataFrame:
-    """Run a report or trial run by name, on the tables in the lake's root. They stay unchanged."""
-    return named_queries()[name](lake.spark, lake.settings.root)
+def query(lake: Lake, name: str, data_dir: str) -> DataFrame:
+    """Run a report or a trial run by name. The lake's tables stay unchanged."""
+    return named_queries()[name](lake.spark, data_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="murmurlake", description=__doc__)
     where = parser.add_mutually_exclusive_group(required=True)
-    where.add_argument("--config", help="a TOML file of settings")
+    where.add_argument("--config", help="a .toml file of settings")
     where.add_argument("--root", help="the lake's folder, with default settings")
     parser.add_argument("--catch-up", action="store_true", help="end streams once they are current")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
@@ -203,6 +203,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     lake = Lake(job_session(options.pop("command")), settings)
     if options.pop("catch_up"):
         lake = lake.with_settings(live=False)
+    if options["action"] is query:
+        options["data_dir"] = config or root
 
     result = options.pop("action")(lake, **options)
     if result is not None and output:

@@ -12,9 +12,9 @@ from murmurlake.functions.text import string_map
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
-from murmurlake.schemas import LABELS, POSITION
+from murmurlake.schemas import LABELS
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 
 def category_counts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -22,8 +22,11 @@ def category_counts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     category_of = string_map({entry.keyword: entry.category for entry in vocabulary.entries})
     categories = F.array_distinct(F.transform("keywords", lambda keyword: category_of[keyword]))
     matched = vocabulary.with_keywords(posts.where("sentiment IS NOT NULL"))
-    by_author = matched.withColumn("category", F.explode(categories)).groupBy("category", "author_id")
-    by_author = by_author.agg(F.count("*").alias("post_count"), *label_counts())
+    by_author = (
+        matched.withColumn("category", F.explode(categories))
+        .groupBy("category", "author_id")
+        .agg(F.count("*").alias("post_count"), *label_counts())
+    )
     counts = by_author.groupBy("category").agg(
         *(F.sum(name).alias(name) for name in ("post_count", *LABELS)),
         F.count("author_id").alias("authors"),
@@ -64,8 +67,9 @@ def loudest_authors(posts: DataFrame, vocabulary: Vocabulary, count: int = 10) -
     ranked = top(counts, count + 1, [F.desc("post_count"), "author_id"], within=["technology"])
     all_posts = F.max("post_count").over(Window.partitionBy("technology"))
     leaders = ranked.withColumn("all_posts", all_posts).where("author_id IS NOT NULL")
-    places = F.collect_list(F.struct("technology", "position", "post_count", "balance", "all_posts"))
-    leaders = save(leaders.groupBy("author_id").agg(places.alias("places")))
+    place = F.struct("technology", "position", "post_count", "balance", "all_posts")
+    # An author has at most one place per technology.
+    leaders = save(leaders.groupBy("author_id").agg(F.collect_list(place).alias("places")))
 
     their_posts = lookup(used, leaders, ["author_id"])
     their_posts = vocabulary.with_technologies(their_posts).select("*", F.inline("places"))

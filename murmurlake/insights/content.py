@@ -8,7 +8,7 @@ from murmurlake.operators.columns import compute_once
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import ARRIVAL_ORDER
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 
 def surest_posts(posts: DataFrame, vocabulary: Vocabulary, count: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimates about authors from sketches of fixed size, where exact counts would shuffle them all."""
+"""Estimates about authors from sketches of fixed size, which spare shuffling every author."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from murmurlake.lake import Lake
 from murmurlake.operators.frequent import frequent_values
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import DATE, LONG, STRING, record
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 # HyperLogLog with 2 ** 14 registers: a standard error of 0.8% in at most 16 KB.
 REGISTER_BITS = 14
@@ -20,8 +20,8 @@ DAILY_SKETCH = record(technology=STRING, day=DATE, post_count=LONG, authors=Bina
 def daily_author_sketches(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per technology and day of arrival, the number of posts and a sketch of their authors."""
     mentions = vocabulary.mentions(posts.where("author_id IS NOT NULL"))
-    mentions = mentions.select(
-        "technology", utc_date("kafka_timestamp").alias("day"), F.xxhash64("author_id").alias("author")
+    mentions = mentions.withColumns(
+        {"day": utc_date("kafka_timestamp"), "author": F.xxhash64("author_id")}
     )
     return mentions.groupBy("technology", "day").agg(
         F.count("*").alias("post_count"), F.hll_sketch_agg("author", REGISTER_BITS).alias("authors")
@@ -29,7 +29,7 @@ def daily_author_sketches(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 def audience(sketches: DataFrame) -> DataFrame:
-    """Posts and estimated authors per technology by day, by week and overall, from daily sketches."""
+    """Posts and estimated authors per technology by day, by week and overall."""
     periods = sketches.selectExpr(
         "*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (grain, period)"
     )

@@ -9,7 +9,7 @@ from murmurlake.functions.text import string_array
 from murmurlake.operators.marts import with_event_date
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary, with_whole_words
 from murmurlake.schemas import POSITION
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 ROLLING_DAYS = 7
 

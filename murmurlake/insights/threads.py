@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from murmurlake.operators.firehose import POST_TYPE, ingest_outcome, parse_messages
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import Saved, Sized, save
-from murmurlake.sources.tables import read_table
 
 # A post, an ancestor `depth` steps above it, and whether that is known to be the root.
 _POINTER = ("uri", "ancestor", "depth", "technology", "settled")

@@ -14,15 +14,13 @@ from murmurlake.scoring.lexicon import lexicon_scorer
 from murmurlake.scoring.linear import linear_scorer
 from murmurlake.scoring.transformer import transformer_scorer
 from murmurlake.scoring.workers import Scorer
-from murmurlake.settings import Input, Settings
+from murmurlake.settings import Settings
 from murmurlake.sources.gold import GoldStore
+from murmurlake.sources.inputs import find_input, open_input
 from murmurlake.sources.storage import Folder, scratch_folder
-from murmurlake.sources.tables import ExternalTable, VersionedTable, open_table
+from murmurlake.sources.tables import ExternalTable, VersionedTable
 from murmurlake.sources.topics import FolderTopic, KafkaTopic
 
-# The format of an input that is a table of another lake.
-LAKE_FORMAT = "murmurlake"
-
 
 class Lake:
     """What every job is given: it turns the names in the settings into things to read and write."""
@@ -42,13 +40,10 @@ class Lake:
         found = {}
         for name in inputs:
             try:
-                table = open_table(spark, data_dir, name)
+                found[name] = find_input(spark, data_dir, name)
             except FileNotFoundError:
-                if name == "tech_keywords":
-                    continue
-                raise
-            form = LAKE_FORMAT if isinstance(table, VersionedTable) else table.format
-            found[name] = Input(table.folder.path, form)
+                if name != "tech_keywords":
+                    raise
         settings = {"live": False, "starting_offsets": "earliest", **settings}
         return cls(spark, Settings(scratch_folder(spark).path, inputs=found, **settings))
 
@@ -56,11 +51,10 @@ class Lake:
         return Lake(self.spark, replace(self.settings, **changes))
 
     def folder(self, name: str) -> Folder:
-        return Folder(self.spark, self.settings.tables.get(name, f"{self.settings.root}/{name}"))
+        return Folder(self.spark, self.settings.table_path(name))
 
     def checkpoint(self, job: str) -> Folder:
-        usual = f"{self.settings.root}/checkpoints/{job}"
-        return Folder(self.spark, self.settings.checkpoints.get(job, usual))
+        return Folder(self.spark, self.settings.checkpoint_path(job))
 
     def table(self, name: str, schema: StructType | None = None) -> VersionedTable:
         """One of the lake's own tables. Only those that aren't standard need a schema."""
@@ -70,11 +64,7 @@ class Lake:
     def source(self, name: str) -> VersionedTable | ExternalTable:
         """Where to read a standard table: the configured input, or else the lake's own."""
         given = self.settings.inputs.get(name)
-        if given is None:
-            return self.table(name)
-        if given.format == LAKE_FORMAT:
-            return VersionedTable(Folder(self.spark, given.path), TABLES[name])
-        return ExternalTable(Folder(self.spark, given.path), TABLES[name], given.format)
+        return open_input(self.spark, given, name) if given else self.table(name)
 
     def stream(self, name: str, job: str) -> DataFrame:
         """A standard table as the input of one streaming job."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from murmurlake.learning.sentiment import is_held_out
 from murmurlake.schemas import INT, LONG, POSITION, STRING, record
 from murmurlake.scoring.workers import once_per_worker
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 BUCKET_BITS = 15
 BUCKETS = 2**BUCKET_BITS
@@ -89,7 +89,8 @@ def train(tagged: DataFrame) -> LanguageModel | None:
     sizes = counts.sum(axis=1)
     overall = (counts.sum(axis=0) + 1) / (sizes.sum() + BUCKETS)
     likelihoods = (1 - SMOOTHING) * counts / sizes[:, None] + SMOOTHING * overall
-    return LanguageModel(languages, np.log(likelihoods).astype(np.float32), np.log(sizes / sizes.sum()))
+    priors = sizes / sizes.sum()
+    return LanguageModel(languages, np.log(likelihoods).astype(np.float32), np.log(priors))
 
 
 def with_predicted_language(posts: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -109,7 +110,8 @@ def language_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted language for each untagged post, and for held-out tagged ones to judge it by."""
     posts = read_table(spark, data_dir, "sentiment_events")
     model = train(posts.where(~is_held_out()))
-    role = F.when(F.col("language").isNull(), "untagged").when(is_tagged() & is_held_out(), "held_out")
+    role = F.when(F.col("language").isNull(), "untagged")
+    role = role.when(is_tagged() & is_held_out(), "held_out")
     wanted = posts.withColumn("role", role).where("role IS NOT NULL")
     predicted = with_predicted_language(wanted, model)
     return predicted.select(*POSITION, "role", "language", "predicted_language")

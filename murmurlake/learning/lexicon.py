@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from murmurlake.functions.text import tokens
 from murmurlake.operators.lookup import lookup
 from murmurlake.scoring.lexicon import term_polarities
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 ITERATIONS = 5
 UNDECIDED = 0.5
 
 
-def spread_polarity(posts: DataFrame, lexicon: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def spread_polarity(
+    posts: DataFrame, lexicon: DataFrame, iterations: int = ITERATIONS
+) -> DataFrame:
     """Every term's `positivity`, from 0 to 1.
 
     Seeds are the terms listed with a single polarity, and never change. In each iteration a post

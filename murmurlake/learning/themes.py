@@ -23,8 +23,8 @@ from murmurlake.functions.measures import label_counts, share_within
 from murmurlake.functions.text import string_array, tokens
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import DOUBLE, INT, LABELS, LONG, STRINGS, record
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save, small_frame
-from murmurlake.sources.tables import read_table
 
 THEMES = 20
 ITERATIONS = 12
@@ -65,7 +65,8 @@ def word_bags(posts: DataFrame) -> DataFrame:
 def encode(bags: DataFrame) -> tuple[pd.Series, DataFrame]:
     """The modelled terms' frequencies, and the bags as term numbers with their everyday rates."""
     by_language = bags.dropna(subset="language").groupBy("language").count()
-    languages = [row.language for row in by_language.orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)]
+    commonest = by_language.orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)
+    languages = [row.language for row in commonest]
     group = F.coalesce(F.array_position(string_array(languages), F.col("language")), F.lit(0))
     bags = bags.withColumn("language", group)
 
@@ -105,7 +106,9 @@ def encode(bags: DataFrame) -> tuple[pd.Series, DataFrame]:
     return frequencies, bags.mapInArrow(number_terms, schema)
 
 
-def fit(encoded: DataFrame, frequencies: pd.Series, themes: int, iterations: int, seed: int) -> Themes:
+def fit(
+    encoded: DataFrame, frequencies: pd.Series, themes: int, iterations: int, seed: int
+) -> Themes:
     """Start from random tilts of the overall term frequencies, and improve them step by step."""
     columns = [f"theme_{number}" for number in range(themes)]
     schema = record(term=LONG, **dict.fromkeys(columns, DOUBLE))
@@ -191,7 +194,7 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _infer(batch: pa.RecordBatch, probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per word: its bag, its term and, by theme, the odds that it is the theme's. Per bag: beliefs."""
+    """Each word's bag, term and odds of coming from each theme; each bag's belief in each theme."""
     owners = pc.list_parent_indices(batch["terms"]).to_numpy()
     terms = batch["terms"].flatten().to_numpy().astype(np.intp)
     rarity = THEME_SHARE / (1 - THEME_SHARE) / batch["rates"].flatten().to_numpy()

@@ -11,8 +11,8 @@ from murmurlake.operators.columns import compute_once
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.percentiles import summarize
 from murmurlake.schemas import POSITION
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 PERCENTILES = (50, 90, 95, 99)
 # The sketch's error in rank is at most one part in this many.
@@ -76,7 +76,7 @@ def latency_percentiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
 
 def lateness_profile(posts: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """Per delay in seconds, the posts and the duplicates that a stream waiting so long would miss."""
+    """Per delay in seconds, the posts and duplicates that a stream waiting so long would miss."""
     arrivals = posts.where("event_id IS NOT NULL").groupBy("event_id").agg(
         F.min("kafka_timestamp").alias("first_seen"), F.max("kafka_timestamp").alias("last_seen")
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from murmurlake.operators.lookup import lookup
 from murmurlake.schemas import POSITION
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 # Edges are put in order within blocks of 2 ** this many offsets, never a whole partition at once.
 BLOCK_BITS = 20

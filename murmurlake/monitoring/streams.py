@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from murmurlake.functions.dates import SECONDS_PER_HOUR, utc_date, utc_floor
 from murmurlake.operators.percentiles import summarize
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 REFRESH_INTERVAL_MS = 10_000
 
 
 def lag_per_day(reports: DataFrame) -> DataFrame:
     """Per stream, partition and day: the greatest, mean and last distance to the broker's end."""
-    with_offsets = _distinct(reports.where("size(offsets) > 0"), "query_id", "started_at", "offsets")
-    readings = with_offsets.select("query_id", "started_at", F.inline("offsets")).dropna()
+    brokered = _distinct(reports.where("size(offsets) > 0"), "query_id", "started_at", "offsets")
+    readings = brokered.select("query_id", "started_at", F.inline("offsets")).dropna()
     readings = readings.withColumn("lag", F.expr("greatest(latest_offset - end_offset, 0)"))
-    return readings.groupBy("query_id", "partition", utc_date("started_at").alias("report_date")).agg(
+    day = utc_date("started_at").alias("report_date")
+    return readings.groupBy("query_id", "partition", day).agg(
         F.count("*").alias("readings"),
         F.max("lag").alias("max_lag"),
         F.avg("lag").alias("mean_lag"),

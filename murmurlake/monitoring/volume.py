@@ -8,7 +8,7 @@ from murmurlake.functions.measures import share_within, total
 from murmurlake.functions.text import is_blank, string_array
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import ARRIVAL_ORDER
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 
 def volume_anomalies(posts: DataFrame, baseline_days: int = 7, deviations: float = 3) -> DataFrame:
@@ -68,7 +68,7 @@ def layer_funnel(bronze: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def partition_throughput(records: DataFrame) -> DataFrame:
-    """Records and bytes per partition and UTC hour, with the peak minute and the partition's share."""
+    """Records and bytes per partition and UTC hour, with its peak minute and its share."""
     size = F.coalesce(F.length("value"), F.lit(0)).cast("long")
     minutes = records.groupBy("topic", "partition", utc_floor("timestamp", 60).alias("minute")).agg(
         F.count("*").alias("records"), F.sum(size).alias("bytes"), F.max(size).alias("largest")

@@ -6,11 +6,12 @@ well-formed value.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from murmurlake.operators.columns import compute_once
 from murmurlake.schemas import STRING, record
@@ -21,6 +22,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+# The frame's member name. No text can guess it, and so none can close the frame and forge another.
+_MARK = f"frame_{secrets.token_hex(8)}"
+
 # What may stand between the quotes of a JSON string.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
@@ -66,19 +70,21 @@ def with_object(
 
     A member of another type than the schema's is null, or its JSON text if a string is expected.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":"end"}}]}}'))
 
-    def parse(value: StructType | MapType) -> Column:
-        frame = record(values=ArrayType(value), closed=BooleanType(), trouble=STRING)
-        return F.from_json(framed, frame, _OPTIONS)
+    def parse(element: StructType | MapType) -> Column:
+        return F.from_json(framed, record(**{_MARK: ArrayType(element)}, trouble=STRING), _OPTIONS)
 
-    frame = F.col("_frame")
+    elements, trouble = F.col("_frame")[_MARK], F.col("_frame")["trouble"]
+    value = elements[0]
+    if isinstance(schema, StructType):
+        schema, value = record(schema, **{_MARK: STRING}), value.dropFields(_MARK)
     # Trouble is bad syntax or just an unexpected type. A map of strings accepts every type, so
     # parsing those few rows again tells the two apart.
-    well_formed = frame["trouble"].isNull() | parse(MapType(STRING, STRING))["trouble"].isNull()
-    intact = frame["closed"] & (F.size(frame["values"]) == 2) & well_formed
+    well_formed = trouble.isNull() | parse(MapType(STRING, STRING))["trouble"].isNull()
+    intact = (F.size(elements) == 2) & F.get(elements, 1)[_MARK].isNotNull() & well_formed
     parsed = compute_once(rows, "_frame", parse(schema))
-    return compute_once(parsed, name, F.when(intact, frame["values"][0])).drop("_frame")
+    return compute_once(parsed, name, F.when(intact, value)).drop("_frame")
 
 
 def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from murmurlake.functions.text import all_contained, first_contained, whole_words
 from murmurlake.operators.columns import compute_once
 from murmurlake.schemas import KEYWORD
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import small_frame
-from murmurlake.sources.tables import read_table
 
 # A vocabulary is hand-kept configuration; a table beyond this size is taken for a mistake.
 MAX_KEYWORDS = 100_000

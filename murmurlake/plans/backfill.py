@@ -11,7 +11,8 @@ from murmurlake.operators.events import event_json
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.plans.loads import weekly_loads
 from murmurlake.schemas import DATE, EVENT_FIELDS, POSITION, POST, record
-from murmurlake.sources.tables import VersionedTable, read_table
+from murmurlake.sources.inputs import read_table
+from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Commit
 
 
@@ -29,7 +30,7 @@ def insert_unseen(
     vocabulary: Vocabulary,
     keys: Sequence[str] = EVENT_KEY,
 ) -> Commit | None:
-    """Append the first qualifying copy of each post that Silver lacks. Stored rows stay as they are.
+    """Append the first qualifying copy of each post that Silver lacks; no stored row changes.
 
     This merges a load as well as it backfills new keywords, and repeating it adds nothing.
     """
@@ -53,7 +54,7 @@ def encode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_events_by_author(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ("author_id", "event_id")
 ) -> DataFrame:
-    """Bronze's first row per key, and its number of copies. Ids are unique only within an author."""
+    """Bronze's first row per key, with its number of copies. Ids are unique only per author."""
     return first_copies(read_table(spark, data_dir, "bronze_events"), keys, copies=F.count("*"))
 
 

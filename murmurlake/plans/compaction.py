@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.session import configured
-from murmurlake.sources.tables import VersionedTable, read_table
+from murmurlake.sources.inputs import read_table
+from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Commit
 
 
@@ -49,8 +50,8 @@ def daily_layout(bronze: VersionedTable) -> DataFrame:
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"),
     )
-    files = rows.groupBy("arrival_date").agg(F.count_distinct("file").cast("int").alias("file_count"))
-    return days.join(files, "arrival_date")
+    file_count = F.count_distinct("file").cast("int").alias("file_count")
+    return days.join(rows.groupBy("arrival_date").agg(file_count), "arrival_date")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, commits: int = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from murmurlake.operators.ranking import top, with_position
 from murmurlake.operators.vocabulary import read_vocabulary
 from murmurlake.plans.gold import build_gold
 from murmurlake.schemas import LABELS
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 LEADERS = 10
 
@@ -38,9 +38,10 @@ def leaders(mart: DataFrame, key: str, count: int = LEADERS) -> DataFrame:
 
 def panels(marts: Mapping[str, DataFrame]) -> DataFrame:
     """All panels as one table, with a row per `panel` and `label`."""
+    overall = by_class(marts["sentiment_summary"])
     days = by_class(marts["sentiment_over_time"], "event_date")
     parts = (
-        ("kpi", F.lit("all"), by_class(marts["sentiment_summary"]).withColumn("position", F.lit(1))),
+        ("kpi", F.lit("all"), overall.withColumn("position", F.lit(1))),
         ("timeline", F.col("event_date").cast("string"), with_position(days, ["event_date"])),
         ("language", F.col("language"), leaders(marts["sentiment_by_language"], "language")),
         ("technology", F.col("technology"), leaders(marts["technology_trends"], "technology")),

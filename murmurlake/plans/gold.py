@@ -8,7 +8,7 @@ from murmurlake.operators.marts import base_counts, count_mart, stack, with_even
 from murmurlake.operators.ranking import with_position
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.sources.gold import GoldStore
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.versions import Commit
 
 # `post_count` sorts from high to low, and everything else from low to high.

@@ -11,8 +11,9 @@ from murmurlake.lake import Lake
 from murmurlake.operators.marts import MARTS, base_counts, stack
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.sources.gold import GoldStore
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import VersionedTable, read_table
+from murmurlake.sources.tables import VersionedTable
 
 
 def append_by_day(table: VersionedTable, posts: DataFrame) -> None:
@@ -47,7 +48,8 @@ def mart_changes(gold: GoldStore, name: str) -> DataFrame:
     stored = gold.read_every_version(name).select(*keys, "post_count")
     inherited = stored.withColumn("version", F.col("version") + 1)
     inherited = inherited.withColumnRenamed("post_count", "previous_count")
-    kind = "CASE 0 WHEN previous_count THEN 'insert' WHEN post_count THEN 'delete' ELSE 'update' END"
+    kind = """CASE WHEN previous_count = 0 THEN 'insert' WHEN post_count = 0 THEN 'delete'
+        ELSE 'update' END"""
     return (
         inherited.join(stored, keys, "full")
         .fillna(0, ["previous_count", "post_count"])

@@ -17,8 +17,8 @@ from murmurlake.operators.marts import (
 )
 from murmurlake.plans.loads import arrived_in, weekly_loads
 from murmurlake.sources.gold import GoldStore
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.keyed import KeyedTable
-from murmurlake.sources.tables import read_table
 from murmurlake.sources.versions import Batch, Commit
 
 _TIMELINE = "sentiment_over_time"

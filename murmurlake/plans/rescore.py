@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from murmurlake.functions.measures import share_within
 from murmurlake.lake import Lake
 from murmurlake.schemas import SCORED_POST, STRING, record
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 
 def rescore(lake: Lake) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 
 def score_histogram(posts: DataFrame, buckets: int = 10) -> DataFrame:

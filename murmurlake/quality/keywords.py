@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary, with_whole_words
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 
 
 def match_audit(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

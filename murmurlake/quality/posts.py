@@ -14,8 +14,8 @@ from murmurlake.operators.marts import with_event_date
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import EVENT_FIELDS, POSITION, SCORE
 from murmurlake.settings import ALLOWED_LANGUAGES, BUSINESS_RULES
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 _LANGUAGE_TAG = r"\A([a-z]{2,3})(?:-[a-z0-9]++)*+\z"
 

@@ -11,8 +11,9 @@ from murmurlake.operators.columns import compute_once
 from murmurlake.operators.firehose import ingest_outcome, parse_messages
 from murmurlake.operators.json_objects import is_plain_record, shape, utf8_text, with_member_types
 from murmurlake.schemas import EVENT_FIELDS, POSITION, STRING, STRINGS, TOPIC_RECORD, record
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import VersionedTable, read_table
+from murmurlake.sources.tables import VersionedTable
 
 # Records with these statuses still give a complete event, and are not quarantined.
 _USABLE = ("valid", "extra_field")

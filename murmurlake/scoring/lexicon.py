@@ -9,8 +9,8 @@ from murmurlake.functions.text import sql_string, tokens
 from murmurlake.schemas import POSITION
 from murmurlake.scoring.terms import with_term_sums
 from murmurlake.scoring.workers import Scorer
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 # A word list up to this size becomes two hash sets in the plan. A longer one is joined.
 MAX_INLINED_TERMS = 20_000

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from murmurlake.scoring.terms import with_term_sums
 from murmurlake.scoring.workers import ModelScorer, Scorer
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 # A tie goes to the class that comes first here.
 CLASSES = ("neutral", "negative", "positive")

@@ -9,8 +9,8 @@ from murmurlake.operators.ranking import with_position
 from murmurlake.schemas import ARRIVAL_ORDER, LABELS, POSITION
 from murmurlake.scoring.linear import read_linear_scorer
 from murmurlake.scoring.workers import Scorer
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import read_table
 
 PREVIEW_CHARACTERS = 300
 

@@ -7,10 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.scoring.workers import ModelScorer
-from murmurlake.sources.tables import read_table
+from murmurlake.settings import DEFAULT_MODEL
+from murmurlake.sources.inputs import read_table
 
-# A public three-class sentiment model for short social posts in many languages.
-DEFAULT_MODEL = "cardiffnlp/twitter-xlm-roberta-base-sentiment"
 BATCH_SIZE = 16
 MAX_TOKENS = 512
 

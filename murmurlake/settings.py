@@ -4,7 +4,10 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 
-from murmurlake.scoring.transformer import DEFAULT_MODEL
+from murmurlake.schemas import TABLES
+
+# A public three-class sentiment model for short social posts in many languages.
+DEFAULT_MODEL = "cardiffnlp/twitter-xlm-roberta-base-sentiment"
 
 # The languages that the pretrained model was tuned on.
 ALLOWED_LANGUAGES = ("ar", "de", "en", "es", "fr", "hi", "it", "pt")
@@ -21,6 +24,9 @@ BUSINESS_RULES = {
     "score_in_range": "sentiment_score BETWEEN 0 AND 1",
 }
 
+# The format of an input that is a table of another lake.
+LAKE_FORMAT = "murmurlake"
+
 _CHOICES = {"keep_copy": ("first", "any"), "scorer": ("linear", "lexicon", "transformer")}
 
 
@@ -50,7 +56,9 @@ class Settings:
 
     # A live stream runs until it is stopped; any other ends when it has caught up.
     live: bool = True
+    # How often the Gold streams look for new posts, and how often the others do (0: constantly).
     refresh_seconds: float = 10
+    trigger_seconds: float = 0
     # How much of a backlog of files one micro-batch takes; 0 takes all of it.
     max_bytes_per_batch: int = 128 * 2**30
     # Fixed for the life of a checkpoint. Defaults to the session's shuffle partitions.
@@ -81,6 +89,14 @@ class Settings:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
+        if unknown := self.inputs.keys() - TABLES.keys():
+            raise ValueError(f"Unknown inputs: {', '.join(sorted(unknown))}")
+
+    def table_path(self, name: str) -> str:
+        return self.tables.get(name, f"{self.root}/{name}")
+
+    def checkpoint_path(self, job: str) -> str:
+        return self.checkpoints.get(job, f"{self.root}/checkpoints/{job}")
 
     @classmethod
     def load(cls, path: str) -> "Settings":

@@ -4,11 +4,11 @@ import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from murmurlake.schemas import LONG, TABLES, record
+from murmurlake.schemas import LONG, record
 from murmurlake.sources.storage import Folder, WorkFolder, small_frame, write_parquet
 from murmurlake.sources.versions import Batch, Commit, Versions
 
@@ -116,6 +116,11 @@ class VersionedTable:
             raise ValueError(f"The rewrite has {written} rows, but it replaces {expected}")
         return self.versions.publish(draft, "rewrite", written, replaces=replaces)
 
+    def generation(self) -> int:
+        """A number that rises whenever the table is overwritten."""
+        latest = self.versions.latest()
+        return latest.generation if latest else 0
+
     def live_commits(self) -> list[Commit]:
         """The commits whose files make up the table now, oldest first."""
         latest = self.versions.latest()
@@ -148,6 +153,10 @@ class ExternalTable:
             raise ValueError(f"Plain {self.format} files have no versions")
         return reader.schema(self.schema).load(self.folder.path)
 
+    def generation(self) -> int:
+        """Always 0: what another system writes is expected only to grow."""
+        return 0
+
     def read_stream(
         self, checkpoint: Folder, options: Mapping[str, str], only_new: bool = False
     ) -> DataFrame:
@@ -163,18 +172,3 @@ class ExternalTable:
             return rows
         start = int(checkpoint.remember(_START_FILE, lambda: str(time.time_ns() // 1000)))
         return rows.where(F.unix_micros("_metadata.file_modification_time") >= start)
-
-
-def open_table(spark: SparkSession, data_dir: str, name: str) -> ExternalTable | VersionedTable:
-    """A standard table in a folder that holds either `<name>.parquet` exports or a lake."""
-    folder = Folder(spark, data_dir)
-    if (folder / f"{name}.parquet").exists():
-        return ExternalTable(folder / f"{name}.parquet", TABLES[name])
-    if (folder / name).exists():
-        return VersionedTable(folder / name, TABLES[name])
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a table {name}")
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The current rows of a standard table; see `open_table`."""
-    return open_table(spark, data_dir, name).read()

@@ -48,6 +48,8 @@ class Commit:
     rows_added: int
     rows_total: int
     time_us: int
+    # How often the content has been overwritten, up to and including this version.
+    generation: int
     # First and last number of each run of versions whose files make up this snapshot.
     live_runs: list[list[int]]
     # Each writer's latest batch `number`, and the `version` that it made.
@@ -58,7 +60,7 @@ class Commit:
         return [version for first, last in self.live_runs for version in range(first, last + 1)]
 
 
-_NOTHING_YET = Commit(-1, "create", None, 0, 0, 0, [], {})
+_NOTHING_YET = Commit(-1, "create", None, 0, 0, 0, 0, [], {})
 
 
 class Versions:
@@ -133,6 +135,7 @@ class Versions:
             rows_added=rows,
             rows_total=kept_rows + rows,
             time_us=max(time.time_ns() // 1000, previous.time_us),
+            generation=previous.generation + (operation == "overwrite"),
             live_runs=_runs([*kept, version] if rows else kept),
             writers=previous.writers | written_by,
         )

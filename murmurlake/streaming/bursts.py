@@ -15,7 +15,9 @@ _JOB = "bursts"
 _BURST = record(author_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, post_count=LONG)
 
 # Each task merges its own posts into sessions first, so a bot's flood is shuffled as a few rows.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def finished_bursts(lake: Lake) -> VersionedTable:

@@ -1,5 +1,7 @@
 """The Gold streams: two ways to keep the marts current, neither of which rereads old posts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.lake import Lake
@@ -17,9 +19,11 @@ def start_gold(lake: Lake) -> Stream:
     The whole table's base counts are the stream's state, so a refresh never depends on the stored
     marts, and writing it twice gives the same marts.
     """
+    lake, check_input = _pin_generation(lake, "gold")
     gold = lake.gold
 
     def publish_snapshot(counts: DataFrame, batch: Batch) -> Commit | None:
+        check_input()
         previous = gold.versions.last_by(batch.writer)
         refresh = gold.begin(counts)
         if refresh.posts == (previous.rows_total if previous else 0):
@@ -43,9 +47,11 @@ def start_incremental_gold(lake: Lake) -> Stream:
 
     It adds to the last version that it wrote, so a batch rebuild in between counts nothing twice.
     """
+    lake, check_input = _pin_generation(lake, "gold_incremental")
     gold, vocabulary = lake.gold, lake.vocabulary
 
     def add_counts(posts: DataFrame, batch: Batch) -> Commit | None:
+        check_input()
         return gold.add(base_counts(posts, vocabulary), batch, gold.versions.last_by(batch.writer))
 
     posts = lake.stream("sentiment_events", "gold_incremental")
@@ -63,6 +69,23 @@ def gold_stream_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_scored_posts(spark, data_dir).through(start_incremental_gold).gold.read())
 
 
+def _pin_generation(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
+    """The lake with a checkpoint for the scored table's current content, and a check that it lasts.
+
+    Counts can follow appends, but not a rescoring or a rebuild. A stream that meets one fails
+    instead of publishing stale counts, and at its next start counts the new table from scratch.
+    """
+    scored = lake.source("sentiment_events")
+    generation = scored.generation()
+
+    def check() -> None:
+        if scored.generation() != generation:
+            raise RuntimeError("The scored table was overwritten; restart the stream to recount it")
+
+    checkpoint = lake.checkpoint(job) / f"generation-{generation}"
+    return lake.with_settings(checkpoints={job: checkpoint.path}), check
+
+
 def _scored_posts(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(
         spark, data_dir, "sentiment_events", columns=_COUNTED_COLUMNS, inputs=["tech_keywords"]

@@ -30,7 +30,8 @@ def start_landing(lake: Lake) -> Stream:
             shifts = _shifts(counted.frame, first_id=latest.rows_total if latest else 0)
             with save(shifts) as saved_shifts:
                 shifted = lookup(counted.frame, saved_shifts, _BLOCK)
-                return firehose.append(shifted.withColumn("message_id", F.expr("line + shift")), batch)
+                numbered = shifted.withColumn("message_id", F.col("line") + F.col("shift"))
+                return firehose.append(numbered, batch)
 
     reader = lake.spark.readStream.options(**lake.file_stream_options)
     lines = reader.text((lake.folder("landing") / "*").path).selectExpr(

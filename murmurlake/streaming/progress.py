@@ -16,7 +16,7 @@ from murmurlake.lake import Lake
 from murmurlake.schemas import PROGRESS_REPORT
 from murmurlake.sources.storage import small_frame
 from murmurlake.streaming.replay import Replay
-from murmurlake.streaming.runner import Stream
+from murmurlake.streaming.runner import Stream, running
 from murmurlake.streaming.silver import INTAKE, start_silver
 
 # Spark keeps the progress of a stream's last 100 batches, so it is fetched well within that.
@@ -38,9 +38,9 @@ class Supervisor:
         """Return when all streams have ended. If one fails, stop the others and raise its error."""
         stored_at = time.monotonic()
         try:
-            while running := [stream for stream in streams if stream.query.isActive]:
+            while active := [stream for stream in streams if stream.query.isActive]:
                 with suppress(StreamingQueryException):
-                    running[0].query.awaitTermination(POLL_SECONDS)
+                    active[0].query.awaitTermination(POLL_SECONDS)
                 if any(stream.query.exception() for stream in streams):
                     break
                 self._gather(streams)
@@ -94,11 +94,9 @@ def run_jobs(lake: Lake, jobs: Sequence[Callable[[Lake], Stream]]) -> None:
     before it wrote; if nothing is new, no table changes.
     """
     supervisor = Supervisor(lake)
-    if lake.settings.live:
-        supervisor.watch([start(lake) for start in jobs])
-    else:
-        for start in jobs:
-            supervisor.watch([start(lake)])
+    for together in [jobs] if lake.settings.live else [[job] for job in jobs]:
+        with running(lake, together) as streams:
+            supervisor.watch(streams)
 
 
 def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
@@ -106,6 +104,7 @@ def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
     # Spark counts a source once for each branch of the plan that reads it.
     intake = progress.get("observedMetrics", {}).get(INTAKE)
     state_rows = [operator["numRowsTotal"] for operator in progress["stateOperators"]]
+    offsets = [offset for source in progress["sources"] for offset in _offsets(source)]
     return {
         "run_id": progress["runId"],
         "batch_id": progress["batchId"],
@@ -115,7 +114,7 @@ def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
         "duration_ms": progress["durationMs"]["triggerExecution"],
         "input_rows": intake["rows"] if intake else progress["numInputRows"],
         "state_rows": sum(state_rows) if state_rows else None,
-        "offsets": [offset for source in progress["sources"] for offset in _offsets(source)] or None,
+        "offsets": offsets or None,
     }
 
 
@@ -140,9 +139,11 @@ def progress_totals(reports: DataFrame) -> DataFrame:
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Bronze through the Silver job, and sum up the reports that it left."""
     replay = Replay(spark, data_dir, "bronze_events", inputs=["tech_keywords"])
-    lake = replay.through(start_silver)
-    Supervisor(lake).watch(replay.streams)
-    return progress_totals(lake.table("progress_reports").read())
+    try:
+        replay.through(start_silver)
+    finally:
+        Supervisor(replay.lake).watch(replay.streams)
+    return progress_totals(replay.lake.table("progress_reports").read())
 
 
 def _offsets(source: dict[str, Any]) -> list[dict[str, int | None]]:

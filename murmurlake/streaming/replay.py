@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import scratch_folder
-from murmurlake.sources.tables import VersionedTable, read_table
+from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Commit
-from murmurlake.streaming.runner import Stream
+from murmurlake.streaming.runner import Stream, running
 
 DELIVERIES = 3
 
@@ -50,9 +51,8 @@ class Replay:
         **settings,
     ):
         self._copy = scratch_folder(spark)
-        self.lake = Lake.scratch(
-            spark, data_dir, inputs, tables={name: self._copy.path}, max_bytes_per_batch=0, **settings
-        )
+        settings |= {"tables": {name: self._copy.path}, "max_bytes_per_batch": 0}
+        self.lake = Lake.scratch(spark, data_dir, inputs, **settings)
         table = self.lake.table(name)
         rows = read_table(spark, data_dir, name).select(*columns).to(table.schema)
         order = _ARRIVAL_COLUMN.get(name, "kafka_timestamp")
@@ -63,20 +63,13 @@ class Replay:
     def __iter__(self) -> Iterator[Commit]:
         """Make the deliveries one by one, and discard the copy once the last is dealt with."""
         yield from self._deliveries
-        for stream in self.streams:
-            stream.query.stop()
         self._copy.discard()
 
     def through(self, *jobs: Callable[[Lake], Stream]) -> Lake:
         """Run the jobs, letting each in turn catch up with a delivery before the next one comes."""
-        running = self.lake.with_settings(live=True, refresh_seconds=0)
-        try:
-            for start in jobs:
-                self.streams.append(start(running))
-            for _ in self:
+        with running(self.lake.with_settings(live=True, refresh_seconds=0), jobs) as self.streams:
+            for _ in self._deliveries:
                 for stream in self.streams:
                     stream.query.processAllAvailable()
-        finally:
-            for stream in self.streams:
-                stream.query.stop()
+        self._copy.discard()
         return self.lake

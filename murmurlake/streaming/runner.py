@@ -1,7 +1,8 @@
 """Starting a streaming job: its checkpoint, its trigger and writes that are safe to repeat."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import Accumulator
@@ -45,7 +46,7 @@ def start_stream(
     *,
     mode: str = "append",
     done: Versions | None = None,
-    every_seconds: float = 0,
+    every_seconds: float | None = None,
     tuning: Mapping[str, str] | None = None,
     inference_ms: Accumulator | None = None,
 ) -> Stream:
@@ -76,7 +77,8 @@ def start_stream(
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.option("checkpointLocation", lake.checkpoint(job).path)
     if lake.settings.live:
-        writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
+        seconds = lake.settings.trigger_seconds if every_seconds is None else every_seconds
+        writer = writer.trigger(processingTime=f"{int(seconds * 1000)} milliseconds")
     else:
         writer = writer.trigger(availableNow=True)
     with configured(lake.spark, _stream_settings(lake, mode, tuning or {})):
@@ -85,6 +87,19 @@ def start_stream(
     return Stream(job, query, measures)
 
 
+@contextmanager
+def running(lake: Lake, jobs: Iterable[Callable[[Lake], Stream]]) -> Iterator[list[Stream]]:
+    """Start jobs in order. All are stopped when the block ends, or when one fails to start."""
+    streams = []
+    try:
+        for start in jobs:
+            streams.append(start(lake))
+        yield streams
+    finally:
+        for stream in streams:
+            stream.query.stop()
+
+
 def _stream_settings(lake: Lake, mode: str, tuning: Mapping[str, str]) -> dict[str, str]:
     spark = lake.spark
     # Nothing coalesces state partitions at run time, so Spark's default of 200 suits no cluster.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from murmurlake.functions.dates import SECONDS_PER_HOUR
 from murmurlake.lake import Lake
 from murmurlake.operators.dedup import first_copies
-from murmurlake.sources.tables import read_table
+from murmurlake.sources.inputs import read_table
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import LARGE_STATE, Stream, start_stream

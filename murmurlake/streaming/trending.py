@@ -52,7 +52,8 @@ def start_trending(lake: Lake) -> Stream:
         .withWatermark("kafka_timestamp", f"{lake.settings.disorder_seconds} seconds")
         .groupBy(F.window("kafka_timestamp", WINDOW, STEP), "technology")
         .agg(F.count("*").alias("post_count"))
-        .selectExpr("window.start window_start", "window.end window_end", "technology", "post_count")
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
     )
     return start_stream(
         lake, "trending", counts, update_ranking, mode="update", done=table.versions

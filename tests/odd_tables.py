@@ -42,7 +42,8 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
     pick = random.Random(7).choice
 
     def text() -> str:
-        return " ".join(pick(WORDS) for _ in range(pick([0, 1, 3, 6, 6, 9, 120]))) or pick(["", " "])
+        length = pick([0, 1, 3, 6, 6, 9, 120])
+        return " ".join(pick(WORDS) for _ in range(length)) or pick(["", " "])
 
     def some_post(number: int, **columns) -> dict:
         arrived = at(minutes=pick(ARRIVALS), microseconds=pick([0, 0, 1]))
@@ -93,7 +94,7 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
             "duration_ms": pick([None, 0, 10_000, 10_001, 2**40 + number, number]),
             "inference_ms": pick([None, 0, 40]),
             "input_rows": pick([None, 0, 7]),
-            "offsets": pick([None, [], [None, reading], [reading, reading | {"latest_offset": 70}]]),
+            "offsets": pick([None, [], [None, reading], [reading, reading | {"end_offset": 1}]]),
             "error": pick([None, None, None, "", "Timeout", " Lost : a: b"]),
         }
 
@@ -109,8 +110,8 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
     polarities |= {"café": "mixed", "delta lake": "positive", "好": "positive", "😀": "positive"}
     return {
         "firehose_messages": [
-            {"message_id": 3 * n - 9, "received_at": at(minutes=pick(ARRIVALS)), "payload": message()}
-            for n in reversed(range(size))
+            {"message_id": n, "received_at": at(minutes=pick(ARRIVALS)), "payload": message()}
+            for n in range(3 * size - 12, -12, -3)
         ],
         "topic_records": [
             row | {"timestamp": row["kafka_timestamp"], "value": value(row)} for row in bronze
@@ -127,5 +128,5 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
             {"term": term, "negative_weight": bad, "neutral_weight": plain, "positive_weight": good}
             for term, (bad, plain, good) in weights.items()
         ],
-        "sentiment_lexicon": [{"term": term, "polarity": way} for term, way in polarities.items()] * 2,
+        "sentiment_lexicon": [{"term": t, "polarity": polarities[t]} for t in polarities] * 2,
     }

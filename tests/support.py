@@ -3,21 +3,24 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import murmurlake
+from murmurlake.lake import Lake
 from murmurlake.operators.firehose import POST_TYPE
 from murmurlake.schemas import SCORED_POST, TABLES
 from murmurlake.sources.storage import small_frame
+from murmurlake.streaming.runner import Stream
 
 PACKAGE = Path(murmurlake.__file__).parent
 MONDAY = datetime(2026, 3, 2, tzinfo=UTC)
@@ -78,12 +81,50 @@ def frame(spark: SparkSession, rows: Sequence[Mapping], schema=SCORED_POST) -> D
     return small_frame(spark, rows, TABLES[schema] if isinstance(schema, str) else schema)
 
 
+def texts(spark: SparkSession, strings: Iterable[str | None]) -> DataFrame:
+    """One post per text, numbered by `offset`."""
+    return frame(spark, [post(number, text) for number, text in enumerate(strings)])
+
+
+def in_order(posts: DataFrame, column: Column | str) -> list:
+    """One value for each post, by ascending offset."""
+    return posts.orderBy("offset").select(column).toArrow().column(0).to_pylist()
+
+
+def words(text: str) -> list[str]:
+    """The tokens of a text, found without Spark."""
+    return ["".join(run) for is_letter, run in groupby(text.lower(), str.isalpha) if is_letter]
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns of all rows, sorted: as tuples, or bare if there is just one."""
     found = _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def add(lake: Lake, table: str, rows: Sequence[Mapping]) -> None:
+    lake.table(table).append(frame(lake.spark, rows, table).coalesce(2))
+
+
+def catch_up(lake: Lake, start: Callable[[Lake], Stream]) -> Stream:
+    """Start a job from its checkpoint, and let it run until it has seen all its input."""
+    stream = start(lake)
+    stream.wait()
+    return stream
+
+
+def forget_last_batch(lake: Lake, job: str) -> None:
+    """Leave a checkpoint as a crash would: with its last batch begun, but not recorded as done."""
+    (commits,) = Path(lake.checkpoint(job).path).rglob("commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name.partition(".")[0]))
+    for file in commits.glob(f"*{last.name}*"):
+        file.unlink()
+
+
+def state_rows(stream: Stream) -> int:
+    return stream.query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     for name, rows in tables.items():
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))

@@ -5,11 +5,12 @@ theme, and each of its words comes either from that theme or from the everyday w
 language (after Zhai, Velivelli and Yu, "A cross-collection mixture model for comparative text
 mining", 2004). The themes keep only what the language doesn't explain, so no stop words are needed.
 
-Expectation-maximisation fits the model on all posts. An iteration shuffles one row per term and
-task, and the model's size is fixed by MAX_TERMS and MAX_LANGUAGES.
+Expectation-maximisation fits the model. A large table is dealt into slices, each early iteration
+takes the next slice and the last takes them all, so fitting reads every post just twice. An
+iteration shuffles one row per term and task, and MAX_TERMS and MAX_LANGUAGES fix the model's size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,8 @@ from murmurlake.sources.storage import save, small_frame
 THEMES = 20
 ITERATIONS = 12
 TYPICAL_WORDS = 10
+# A slice holds at least this many different posts; a smaller table is read whole every time.
+MIN_SLICE_BAGS = 40_000
 # The part of a post's words that is expected to come from its theme.
 THEME_SHARE = 0.1
 
@@ -38,6 +41,8 @@ MIN_POSTS = 3
 MAX_LANGUAGES = 31
 # Each language's everyday words start from this many, spread like those of all languages.
 LANGUAGE_PRIOR = 200
+# Every theme is taken to hold every term this often, so that no term is ruled out for good.
+TERM_PRIOR = 0.01
 
 _LINKS_AND_HANDLES = r"(?i)https?://\S+|@\S+"
 _COUNTS = ("post_count", *LABELS)
@@ -62,74 +67,57 @@ def word_bags(posts: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("post_count"), *label_counts())
 
 
-def encode(bags: DataFrame) -> tuple[pd.Series, DataFrame]:
-    """The modelled terms' frequencies, and the bags as term numbers with their everyday rates."""
+def term_frequencies(bags: DataFrame) -> pd.DataFrame:
+    """For each modelled term (row), the bags of each common language (column) that hold it."""
     by_language = bags.dropna(subset="language").groupBy("language").count()
     commonest = by_language.orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)
-    languages = [row.language for row in commonest]
-    group = F.coalesce(F.array_position(string_array(languages), F.col("language")), F.lit(0))
-    bags = bags.withColumn("language", group)
-
-    groups = [f"in_{number}" for number in range(len(languages) + 1)]
-    pairs = bags.select("language", F.explode("words").alias("term")).groupBy("term", "language")
+    number = F.array_position(string_array(row.language for row in commonest), F.col("language"))
+    groups = [str(group) for group in range(len(commonest) + 1)]
     counts = (
-        pairs.count()
+        bags.select(F.coalesce(number, F.lit(0)).alias("group"), "words")
+        .select("group", F.explode("words").alias("term"))
         .groupBy("term")
-        .agg(
-            F.sum("count").alias("bags"),
-            *(F.expr(f"sum(if(language = {n}, count, 0)) {name}") for n, name in enumerate(groups)),
-        )
-        .where(F.col("bags") >= MIN_POSTS)
-        .orderBy(F.desc("bags"), "term")
-        .limit(MAX_TERMS)
-        .toArrow()
-        .to_pandas()
-        .set_index("term")
+        .pivot("group", groups)
+        .count()
+        .fillna(0)
     )
-    frequencies = counts["bags"] / counts["bags"].sum()
-    everyday = counts[groups].to_numpy().T + LANGUAGE_PRIOR * frequencies.to_numpy()
-    everyday = (everyday / everyday.sum(axis=1, keepdims=True)).astype(np.float32)
-    terms = pa.array(counts.index, pa.string())
+    total = F.expr(" + ".join(f"`{group}`" for group in groups))
+    modelled = counts.where(total >= MIN_POSTS).orderBy(total.desc(), "term").limit(MAX_TERMS)
+    return modelled.toArrow().to_pandas().set_index("term")
+
+
+def encode(bags: DataFrame, frequencies: pd.DataFrame) -> DataFrame:
+    """Replace each bag's language and words with `terms` (numbers) and their everyday `rates`.
+
+    Tags are often missing or wrong, so a bag takes the language that explains its words best.
+    """
+    counts = frequencies.to_numpy().T
+    everyday = _normalized(counts + LANGUAGE_PRIOR * counts.sum(axis=0) / counts.sum())
+    terms = pa.array(frequencies.index, pa.string())
+    kept = bags.drop("language", "words").schema
 
     def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_rates = np.log(everyday)
         for batch in batches:
             numbers = pc.index_in(batch["words"].flatten(), terms)
             owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
             numbers = numbers.drop_null().to_numpy()
-            rates = everyday[batch["language"].to_numpy()[owners], numbers]
+            fits = [np.bincount(owners, each.take(numbers), batch.num_rows) for each in log_rates]
+            rates = everyday[np.argmax(fits, axis=0)[owners], numbers]
             offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
-            encoded = batch.select(_COUNTS)
+            encoded = batch.select(kept.names)
             encoded = encoded.append_column("terms", pa.ListArray.from_arrays(offsets, numbers))
             yield encoded.append_column("rates", pa.ListArray.from_arrays(offsets, rates))
 
-    schema = bags.select(*_COUNTS).schema.toDDL() + ", terms array<int>, rates array<float>"
-    return frequencies, bags.mapInArrow(number_terms, schema)
+    return bags.mapInArrow(number_terms, f"{kept.toDDL()}, terms array<int>, rates array<float>")
 
 
-def fit(
-    encoded: DataFrame, frequencies: pd.Series, themes: int, iterations: int, seed: int
-) -> Themes:
-    """Start from random tilts of the overall term frequencies, and improve them step by step."""
-    columns = [f"theme_{number}" for number in range(themes)]
-    schema = record(term=LONG, **dict.fromkeys(columns, DOUBLE))
+def fit(steps: Sequence[DataFrame], frequencies: pd.DataFrame, themes: int, seed: int) -> Themes:
+    """Start from random tilts of the term frequencies, and improve them on each step's bags."""
     tilts = np.random.default_rng(seed).gamma(0.3, size=(themes, len(frequencies)))
-    probabilities = _normalized(tilts * frequencies.to_numpy())
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected = np.zeros(probabilities.shape)
-        for batch in batches:
-            owners, terms, odds, beliefs = _infer(batch, probabilities)
-            from_theme = np.rint(beliefs[:, owners] * odds / (1 + odds) / _GRAIN) * _GRAIN
-            for sums, weights in zip(expected, from_theme):
-                sums += np.bincount(terms, weights, len(sums))
-        seen = np.flatnonzero(expected.any(axis=0))
-        yield pa.record_batch([seen, *expected[:, seen]], names=schema.names)
-
-    for _ in range(iterations):
-        summed = encoded.mapInArrow(expect, schema).groupBy("term").sum(*columns).toArrow()
-        counts = np.full(probabilities.shape, 0.01)
-        counts[:, summed["term"].to_numpy()] += [sums.to_numpy() for sums in summed.columns[1:]]
-        probabilities = _normalized(counts)
+    probabilities = _normalized(tilts * frequencies.to_numpy().sum(axis=1))
+    for encoded in steps:
+        probabilities = _normalized(_expected_counts(encoded, probabilities) + TERM_PRIOR)
     return Themes(list(frequencies.index), probabilities)
 
 
@@ -172,11 +160,13 @@ def discover_themes(
     seed: int = 0,
 ) -> DataFrame:
     """One row per theme: its words, its posts and their sentiment. Every post is counted once."""
-    bags = save(word_bags(posts))
-    frequencies, encoded = encode(bags.frame)
-    encoded = save(encoded).frame
-    bags.folder.discard()
-    fitted = fit(encoded.select("terms", "rates"), frequencies, themes, iterations, seed)
+    with save(word_bags(posts)) as bags:
+        frequencies = term_frequencies(bags.frame)
+        slices = max(min(bags.rows // MIN_SLICE_BAGS, iterations - 1), 1)
+        dealt = bags.frame.withColumn("slice", F.pmod(F.hash("words"), F.lit(slices)))
+        encoded = save(encode(dealt, frequencies), partition_by=["slice"]).frame
+    steps = [encoded.where(F.col("slice") == step % slices) for step in range(iterations - 1)]
+    fitted = fit([*steps, encoded], frequencies, themes, seed)
     counts = assign(encoded, fitted).groupBy("topic")
     counts = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return (
@@ -193,6 +183,28 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_themes(posts, read_vocabulary(spark, data_dir))
 
 
+def _expected_counts(encoded: DataFrame, probabilities: np.ndarray) -> np.ndarray:
+    """How often each theme is expected to have produced each term in these bags."""
+    columns = [f"theme_{number}" for number in range(len(probabilities))]
+    schema = record(term=LONG, **dict.fromkeys(columns, DOUBLE))
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected = np.zeros(probabilities.shape)
+        for batch in batches:
+            owners, terms, odds, beliefs = _infer(batch, probabilities)
+            from_theme = np.rint(beliefs[:, owners] * odds / (1 + odds) / _GRAIN) * _GRAIN
+            for sums, weights in zip(expected, from_theme):
+                sums += np.bincount(terms, weights, len(sums))
+        seen = np.flatnonzero(expected.any(axis=0))
+        yield pa.record_batch([seen, *expected[:, seen]], names=schema.names)
+
+    by_task = encoded.select("terms", "rates").mapInArrow(expect, schema)
+    summed = by_task.groupBy("term").sum(*columns).toArrow()
+    counts = np.zeros(probabilities.shape)
+    counts[:, summed["term"].to_numpy()] = [sums.to_numpy() for sums in summed.columns[1:]]
+    return counts
+
+
 def _infer(batch: pa.RecordBatch, probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each word's bag, term and odds of coming from each theme; each bag's belief in each theme."""
     owners = pc.list_parent_indices(batch["terms"]).to_numpy()

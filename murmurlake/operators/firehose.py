@@ -1,5 +1,7 @@
 """From raw feed messages to normalised post events."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,8 @@ def ingest_outcome() -> Column:
     )
 
 
-def normalize(messages: DataFrame, feed_name: str = FEED_NAME) -> DataFrame:
+def normalize(messages: DataFrame, ingested_at: datetime, feed_name: str = FEED_NAME) -> DataFrame:
     """One event, with its `message_id`, per message that creates a post with some text."""
-    utc_clock = F.expr(
-        "timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    )
-    iso_now = F.to_csv(
-        F.struct(utc_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
-    )
     posts = parse_messages(messages).where(ingest_outcome() == "published")
     return posts.select(
         "message_id",
@@ -61,5 +57,5 @@ def normalize(messages: DataFrame, feed_name: str = FEED_NAME) -> DataFrame:
         F.col("message.commit.record.text").alias("text"),
         F.get("message.commit.record.langs", 0).alias("language"),
         F.lit(None).cast(STRING).alias("url"),
-        iso_now.alias("ingested_at"),
+        F.lit(ingested_at.astimezone(UTC).isoformat()).alias("ingested_at"),
     )

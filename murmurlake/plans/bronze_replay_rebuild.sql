@@ -12,7 +12,7 @@ sums AS (
            coalesce(sum(neutral_weight), 0) AS neu,
            coalesce(sum(negative_weight), 0) AS neg,
            coalesce(sum(positive_weight), 0) AS pos
-    FROM (SELECT text, unnest(regexp_extract_all(lower(text), '\p{L}+') || ['']) AS term
+    FROM (SELECT text, unnest(regexp_extract_all(lower(text), '\p{L}+') || [NULL]) AS term
           FROM (SELECT DISTINCT text FROM posts))
     LEFT JOIN model_weights USING (term)
     GROUP BY text

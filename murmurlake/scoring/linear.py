@@ -1,7 +1,7 @@
 """A linear three-class model over word counts, stored as a table of term weights.
 
 Each class sums its weight over the tokens of a text. The largest sum gives the label, and its
-softmax probability the confidence. The empty term, which no token equals, is the intercept.
+softmax probability the confidence. A row with a null term, if there is one, is the intercept.
 """
 
 import numpy as np
@@ -19,7 +19,6 @@ from murmurlake.sources.storage import save
 # A tie goes to the class that comes first here.
 CLASSES = ("neutral", "negative", "positive")
 WEIGHTS = tuple(f"{label}_weight" for label in CLASSES)
-INTERCEPT = ""
 
 # A model up to this size, about 20 MB, is sent to the workers. A larger one is joined.
 MAX_SHIPPED_TERMS = 500_000
@@ -42,7 +41,7 @@ class LinearModel:
         known = np.column_stack([weights[name].to_numpy() for name in WEIGHTS])
         # An unknown term gets the index -1, which is this last row of zeros.
         self._weights = np.vstack([known, np.zeros(len(CLASSES))])
-        self._intercept = known[self._terms == INTERCEPT].sum(axis=0)
+        self._intercept = known[self._terms.isna()].sum(axis=0)
 
     def __call__(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         owners, words = split_tokens(texts)
@@ -69,7 +68,7 @@ def read_linear_scorer(spark: SparkSession, data_dir: str) -> Scorer:
 
 def _joined_scorer(weights: DataFrame) -> Scorer:
     terms = save(weights.select("term", *WEIGHTS))
-    intercept = terms.frame.where(F.col("term") == INTERCEPT).first() or dict.fromkeys(WEIGHTS, 0)
+    intercept = terms.frame.where("term IS NULL").first() or dict.fromkeys(WEIGHTS, 0)
     sums = [F.col(name) + intercept[name] for name in WEIGHTS]
     best = F.greatest(*sums)
     winner = F.array_position(F.array(*sums), best).cast("int")

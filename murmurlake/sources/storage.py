@@ -17,6 +17,17 @@ from pyspark.sql.types import StructType
 # groups are kept to about 10 MB, which lets even a modest batch use many cores.
 ROWS_PER_GROUP = 65_536
 
+# Values that hardly repeat. Trying a dictionary on them takes over a third of a write's time.
+_VARIED_COLUMNS = (
+    *("event_id", "author_id", "timestamp", "text", "ingested_at", "offset", "kafka_timestamp"),
+    *("message_id", "received_at", "payload", "value", "uri"),
+)
+_PARQUET_OPTIONS = {
+    "parquet.block.row.count.limit": ROWS_PER_GROUP,
+    **{f"parquet.enable.dictionary#{column}": False for column in _VARIED_COLUMNS},
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -116,7 +127,7 @@ def write_parquet(
     observed = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
     writer = rows.observe(observed, *aggregates).write.partitionBy(*partition_by)
-    writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(folder.path)
+    writer.options(**_PARQUET_OPTIONS).parquet(folder.path)
     return observed.get
 
 
@@ -149,11 +160,11 @@ class Saved(Sized):
         self.folder.discard()
 
 
-def save(rows: DataFrame, **measures: Column) -> Saved:
+def save(rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column) -> Saved:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    measured = write_parquet(rows, folder / "rows", **measures)
+    measured = write_parquet(rows, folder / "rows", partition_by, **measures)
     frame = spark.read.schema(rows.schema).parquet((folder / "rows").path)
     return Saved(frame, measured["rows"], folder.size(), folder, measured)
 

@@ -106,6 +106,7 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
     silver = [some_post(0, event_id=None), *(some_post(number) for number in range(1, size))]
     reports = [report(number) for number in range(size // 4)]
     weights = {"good": (0, 0, 1), "bad": (1, 0, 0), "both": (2, 0, 2), "café": (0, 900, -900)}
+    weights |= {"": (5, 0, 0), "SPARK": (5, 0, 0), "delta lake": (5, 0, 0)}
     polarities = {"Good": "positive", "bad": "negative", "both": "positive", "BOTH": "negative"}
     polarities |= {"café": "mixed", "delta lake": "positive", "好": "positive", "😀": "positive"}
     return {

@@ -3,7 +3,6 @@
 import json
 import random
 from collections import Counter
-from datetime import UTC, datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -11,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from murmurlake.operators.events import decode_records, event_json
-from murmurlake.operators.firehose import ingest_outcome, normalize, parse_messages
+from murmurlake.operators.firehose import POST_TYPE, ingest_outcome, normalize, parse_messages
 from murmurlake.quality.records import schema_drift, with_status
 from murmurlake.schemas import EVENT_FIELDS, POSITION
-from tests.support import frame, in_order, messages, payload, post, records, values
+from tests.support import MONDAY, frame, in_order, messages, payload, post, records, values
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean"}
 JSON_TYPES |= {list: "array", dict: "object", type(None): "null"}
@@ -143,13 +142,43 @@ def test_normalised_events(spark):
         payload("c", langs=[]),
         payload(7, {"a": 1}, did=None),
     ]
-    events = normalize(frame(spark, messages(payloads), "firehose_messages"))
+    events = normalize(frame(spark, messages(payloads), "firehose_messages"), MONDAY)
     assert values(events, "event_id", "author_id", "timestamp", "text", "language") == [
         ("7", None, None, '{"a":1}', None),
         ("a", "a", "soon", "spark", "de"),
         ("b", "a", None, "spark", None),
         ("c", "a", None, "spark", None),
     ]
-    for written in values(events, "ingested_at"):
-        assert written.endswith("+00:00")
-        assert abs(datetime.now(UTC) - datetime.fromisoformat(written)) < timedelta(minutes=5)
+    assert set(values(events, "ingested_at")) == {"2026-03-02T00:00:00+00:00"}
+
+
+def test_a_member_of_the_wrong_type_spoils_no_other_wherever_it_stands(spark):
+    chance = random.Random(2)
+    strangers = [None, "", "en", 7, True, [], [None], [["en"]], [{"text": "x"}], {}, {"uri": {}}]
+
+    def disturb(value):
+        if chance.random() < 0.08:
+            return chance.choice(strangers)
+        if not isinstance(value, dict):
+            return value
+        return {name: disturb(value[name]) for name in chance.sample(list(value), len(value))}
+
+    def member(value, *path):
+        for name in path:
+            value = value.get(name) if isinstance(value, dict) else None
+        return value
+
+    def as_text(value):
+        return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+
+    original = json.loads(payload("k", langs=["en"], reply={"parent": {"uri": "u"}}))
+    sent, expected = [disturb(original) for _ in range(3000)], []
+    for number, message in enumerate(sent):
+        commit, body = member(message, "commit"), member(message, "commit", "record")
+        kinds = (member(message, "kind"), member(commit, "operation"), member(body, "$type"))
+        text, tags = as_text(member(body, "text")), member(body, "langs")
+        if kinds == ("commit", "create", POST_TYPE) and text:
+            language = as_text(tags[0]) if tags and isinstance(tags, list) else None
+            expected.append((number, as_text(commit["rkey"]), text, language))
+    events = normalize(frame(spark, messages(map(json.dumps, sent)), "firehose_messages"), MONDAY)
+    assert values(events, "message_id", "event_id", "text", "language") == expected

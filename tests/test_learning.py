@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from murmurlake.learning.language import language_fill_model
 from murmurlake.learning.lexicon import spread_polarity
 from murmurlake.learning.sentiment import learn_sentiment_terms, light_sentiment_model
-from murmurlake.learning.themes import discover_themes
+from murmurlake.learning.themes import MIN_SLICE_BAGS, discover_themes
 from murmurlake.operators import lookup
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import LABELS
@@ -84,7 +84,9 @@ def test_models_answer_for_any_text_with_next_to_no_training(spark, tmp_path, tr
     assert languages == ["en" if training else None] * 3
 
 
-def test_planted_themes_are_found_across_languages(spark):
+@pytest.mark.parametrize("slice_bags", [MIN_SLICE_BAGS, 100])
+def test_planted_themes_are_found_across_languages(spark, monkeypatch, slice_bags):
+    monkeypatch.setattr("murmurlake.learning.themes.MIN_SLICE_BAGS", slice_bags)
     chance = random.Random(0)
     planted = {
         "positive": "release feature launch demo preview upgrade".split(),

@@ -13,15 +13,17 @@ from murmurlake.plans.loads import weekly_loads
 from murmurlake.schemas import DATE, EVENT_FIELDS, POSITION, POST, record
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.tables import VersionedTable
-from murmurlake.sources.versions import Commit
+from murmurlake.sources.versions import Batch, Commit
+from murmurlake.streaming.sentiment import REBUILD
 
 
 def rebuild(lake: Lake) -> None:
     """Replace Silver and the scored table with what Bronze gives. The result never varies."""
     silver = lake.table("tech_events")
     admitted = lake.vocabulary.admit(lake.source("bronze_events").read())
-    silver.overwrite(first_copies(admitted, lake.settings.dedup_keys))
-    lake.table("sentiment_events").overwrite(lake.scorer(silver.read()))
+    score = lake.scorer
+    version = silver.overwrite(first_copies(admitted, lake.settings.dedup_keys)).version
+    lake.table("sentiment_events").overwrite(score(silver.read(version)), Batch(REBUILD, version))
 
 
 def insert_unseen(
@@ -34,7 +36,7 @@ def insert_unseen(
 
     This merges a load as well as it backfills new keywords, and repeating it adds nothing.
     """
-    return silver.append(first_unseen(vocabulary.admit(bronze), silver.read(), keys))
+    return silver.merge(first_unseen(vocabulary.admit(bronze), silver.read(), keys))
 
 
 def republish(lake: Lake) -> None:

@@ -7,7 +7,7 @@ from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.session import configured
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.tables import VersionedTable
+from murmurlake.sources.tables import ADDITIONS, VersionedTable
 from murmurlake.sources.versions import Commit
 
 
@@ -18,7 +18,7 @@ def compact(table: VersionedTable, target_file_bytes: int) -> Commit | None:
     files replace the old only if they hold as many rows. Streams may go on appending meanwhile,
     and those that read the table don't see the rewritten rows again.
     """
-    appends = [commit for commit in table.live_commits() if commit.operation == "append"]
+    appends = [commit for commit in table.live_commits() if commit.operation in ADDITIONS]
     if not appends:
         return None
     rows = table.read_files([commit.version for commit in appends])

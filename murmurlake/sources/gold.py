@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 
 from murmurlake.operators.marts import MARTS, mart_schema, roll_up
 from murmurlake.schemas import LONG, record
-from murmurlake.sources.storage import Folder, WorkFolder, small_frame, write_parquet
-from murmurlake.sources.versions import Batch, Commit, Versions
+from murmurlake.sources.storage import Folder, small_frame, write_parquet
+from murmurlake.sources.versions import Batch, Commit, Draft, Versions
 
 
 @dataclass(frozen=True)
 class Refresh:
     """A version in the making: its stored counts, and the version they add to, if any."""
 
-    draft: WorkFolder
+    draft: Draft
     counts: DataFrame
     posts: int
     onto: Commit | None

@@ -43,7 +43,7 @@ class KeyedTable:
         latest = self.versions.latest()
         if latest and len(latest.live) >= MAX_LIVE_VERSIONS:
             self._fold_newest()
-        return self._changes.append(rows, batch)
+        return self._changes.merge(rows, batch)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         rest = [name for name in changes.columns if name not in (*self.keys, *self._order)]

@@ -47,6 +47,10 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -74,8 +78,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small new file; an existing one is never replaced."""
-        stream = self._files.create((self / name)._location, False)
+        """Write a small file. An existing one is replaced only in a folder that this run made."""
+        stream = self._files.create((self / name)._location, isinstance(self, WorkFolder))
         try:
             stream.write(text.encode())
         finally:

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from murmurlake.schemas import LONG, record
-from murmurlake.sources.storage import Folder, WorkFolder, small_frame, write_parquet
-from murmurlake.sources.versions import Batch, Commit, Versions
+from murmurlake.sources.storage import Folder, small_frame, write_parquet
+from murmurlake.sources.versions import Batch, Commit, Draft, Versions
 
 # The file in a stream's checkpoint that keeps where the stream began.
 _START_FILE = "start-position"
+_FILE_PATH = r".*/version=(\d+)/commit_type=(\w+)/"
+
+# The operations that add rows to those that a table already holds.
+ADDITIONS = ("append", "merge")
+
+
+def file_version() -> Column:
+    """For rows streamed straight from a versioned table, the version that wrote them."""
+    return F.regexp_extract("_metadata.file_path", _FILE_PATH, 1).cast("long")
 
 
 class VersionedTable:
@@ -48,7 +57,7 @@ class VersionedTable:
     def read_stream(
         self, checkpoint: Folder, options: Mapping[str, str], only_new: bool = False
     ) -> DataFrame:
-        """The table as it is at the stream's first start, then every append.
+        """The table as it is at the stream's first start, then every append and merge.
 
         Later overwrites and compactions are not news to a stream, and their files are not opened.
         """
@@ -58,25 +67,26 @@ class VersionedTable:
             return str(latest.version if latest else -1)
 
         start = int(checkpoint.remember(_START_FILE, current_version))
-        path, layout = "_metadata.file_path", r".*/version=(\d+)/commit_type=(\w+)/"
-        version = F.regexp_extract(path, layout, 1).cast("long")
-        wanted = (version > start) & (F.regexp_extract(path, layout, 2) == "append")
+        operation = F.regexp_extract("_metadata.file_path", _FILE_PATH, 2)
+        wanted = (file_version() > start) & operation.isin(*ADDITIONS)
         if start >= 0 and not only_new:
             for first, last in self.versions.commit(start).live_runs:
-                wanted |= version.between(first, last)
+                wanted |= file_version().between(first, last)
+        return self.stream_files("*", **options).where(wanted)
+
+    def stream_files(self, *operations: str, **options: str) -> DataFrame:
+        """A stream of all the rows that these operations have written or will write."""
+        files = self.versions.folder_of("*") / f"commit_type={{{','.join(operations)}}}"
         reader = self.spark.readStream.schema(self.schema).options(**options)
-        files = (self.versions.folder_of("*") / "commit_type=*").path
-        return reader.parquet(files, recursiveFileLookup=True).where(wanted)
+        return reader.parquet(files.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit | None:
         """Add rows as a new version. No rows, or a batch that is already held, make none."""
-        if self.versions.holds(batch):
-            return None
-        draft, written = self._write(rows, "append")
-        if not written:
-            draft.discard()
-            return None
-        return self.versions.publish(draft, "append", written, batch=batch)
+        return self._add(rows, "append", batch)
+
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> Commit | None:
+        """Like `append`, for rows that depend on the table: it must not change meanwhile."""
+        return self._add(rows, "merge", batch)
 
     def append_in_parts(
         self, rows: DataFrame, part: Column, at_least: Iterable = ()
@@ -102,10 +112,10 @@ class VersionedTable:
             yield self.versions.publish(draft, "append", size, label=str(value))
         staging.discard()
 
-    def overwrite(self, rows: DataFrame) -> Commit:
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Make these rows the whole table. Earlier versions stay readable by number."""
         draft, written = self._write(rows, "overwrite")
-        return self.versions.publish(draft, "overwrite", written)
+        return self.versions.publish(draft, "overwrite", written, batch=batch)
 
     def rewrite(self, rows: DataFrame, replaces: Sequence[Commit], same_count: bool) -> Commit:
         """Swap some versions' files for new ones, keeping whatever was appended meanwhile."""
@@ -126,7 +136,16 @@ class VersionedTable:
         latest = self.versions.latest()
         return [self.versions.commit(version) for version in latest.live] if latest else []
 
-    def _write(self, rows: DataFrame, operation: str) -> tuple[WorkFolder, int]:
+    def _add(self, rows: DataFrame, operation: str, batch: Batch | None) -> Commit | None:
+        if self.versions.holds(batch):
+            return None
+        draft, written = self._write(rows, operation)
+        if not written:
+            draft.discard()
+            return None
+        return self.versions.publish(draft, operation, written, batch=batch)
+
+    def _write(self, rows: DataFrame, operation: str) -> tuple[Draft, int]:
         draft = self.versions.draft()
         files = draft / f"commit_type={operation}"
         return draft, write_parquet(self._stored_columns(rows), files, [*self.partitions])["rows"]

@@ -3,6 +3,13 @@
 Spark writes a version into a hidden draft, which one rename then turns into `version=N`. Readers
 therefore see a version whole or not at all, and a job that dies halfway leaves nothing visible.
 Published files are never changed or removed. The file system must rename folders atomically.
+
+A version is made by one of four operations:
+
+- `append` adds rows, whatever the table holds.
+- `merge` adds rows that were chosen by looking at the table.
+- `overwrite` replaces all rows.
+- `rewrite` replaces some versions' files without changing what the table says.
 """
 
 import json
@@ -59,6 +66,42 @@ class Commit:
     def live(self) -> list[int]:
         return [version for first, last in self.live_runs for version in range(first, last + 1)]
 
+    def successor(
+        self,
+        operation: str,
+        rows: int,
+        batch: Batch | None,
+        label: str | None,
+        replaces: Collection["Commit"],
+    ) -> "Commit":
+        replaced = {commit.version for commit in replaces}
+        if not replaced <= set(self.live):
+            raise WriteConflict("Another writer has replaced the versions to be rewritten")
+        kept, kept_rows = [], 0
+        if operation != "overwrite":
+            kept = [number for number in self.live if number not in replaced]
+            kept_rows = self.rows_total - sum(commit.rows_added for commit in replaces)
+        version = self.version + 1
+        written_by = {batch.writer: {"number": batch.number, "version": version}} if batch else {}
+        return Commit(
+            version=version,
+            operation=operation,
+            label=label,
+            rows_added=rows,
+            rows_total=kept_rows + rows,
+            time_us=max(time.time_ns() // 1000, self.time_us),
+            generation=self.generation + (operation == "overwrite"),
+            live_runs=_runs([*kept, version] if rows else kept),
+            writers=self.writers | written_by,
+        )
+
+
+@dataclass(frozen=True)
+class Draft(WorkFolder):
+    """A version in the making, and the newest version at the time it was begun."""
+
+    begun_after: int
+
 
 _NOTHING_YET = Commit(-1, "create", None, 0, 0, 0, 0, [], {})
 
@@ -94,22 +137,27 @@ class Versions:
         """The commit of that version, or the newest one if none is named."""
         return self.latest() if version is None else self.commit(version)
 
+    def last_number(self, writer: str) -> int:
+        """The number of a writer's newest batch, or -1 if it has published none."""
+        last = (self.latest() or _NOTHING_YET).writers.get(writer)
+        return last["number"] if last else -1
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch has been published before."""
-        last = batch and (self.latest() or _NOTHING_YET).writers.get(batch.writer)
-        return bool(last) and last["number"] >= batch.number
+        return batch is not None and self.last_number(batch.writer) >= batch.number
 
     def last_by(self, writer: str) -> Commit | None:
         """The newest commit that one writer made."""
         last = (self.latest() or _NOTHING_YET).writers.get(writer)
         return self.commit(last["version"]) if last else None
 
-    def draft(self) -> WorkFolder:
-        return (self.folder / "_drafts").new_child("_draft")
+    def draft(self) -> Draft:
+        folder = (self.folder / "_drafts").new_child("_draft")
+        return Draft(folder.spark, folder.path, (self.latest() or _NOTHING_YET).version)
 
     def publish(
         self,
-        draft: WorkFolder,
+        draft: Draft,
         operation: str,
         rows: int,
         *,
@@ -117,35 +165,26 @@ class Versions:
         label: str | None = None,
         replaces: Collection[Commit] = (),
     ) -> Commit:
-        """Make a draft the next version. An 'overwrite' replaces all versions before it."""
-        previous = self.latest() or _NOTHING_YET
-        version = previous.version + 1
-        replaced = {commit.version for commit in replaces}
-        if not replaced <= set(previous.live):
-            raise WriteConflict(f"Versions of {self.folder.path} were replaced by another writer")
-        kept, kept_rows = [], 0
-        if operation != "overwrite":
-            kept = [number for number in previous.live if number not in replaced]
-            kept_rows = previous.rows_total - sum(commit.rows_added for commit in replaces)
-        written_by = {batch.writer: {"number": batch.number, "version": version}} if batch else {}
-        commit = Commit(
-            version=version,
-            operation=operation,
-            label=label,
-            rows_added=rows,
-            rows_total=kept_rows + rows,
-            time_us=max(time.time_ns() // 1000, previous.time_us),
-            generation=previous.generation + (operation == "overwrite"),
-            live_runs=_runs([*kept, version] if rows else kept),
-            writers=previous.writers | written_by,
-        )
-        draft.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))
-        draft.move_to(self.folder_of(version))
-        # Renaming onto a folder that exists puts the draft inside it, where it stays hidden.
-        if self.commit(version) != commit:
-            raise WriteConflict(f"Another writer published version {version} of {self.folder.path}")
-        self._newest = commit
-        return commit
+        """Make a draft the next version.
+
+        If other writers have published meanwhile, an append or a rewrite queues up behind them.
+        A merge or an overwrite is refused, as it would repeat or lose their rows.
+        """
+        while True:
+            previous = self.latest() or _NOTHING_YET
+            overtaken = previous.version != draft.begun_after
+            if overtaken and (operation in ("merge", "overwrite") or self.holds(batch)):
+                raise WriteConflict(f"{self.folder.path} was changed during this {operation}")
+            commit = previous.successor(operation, rows, batch, label, replaces)
+            target = self.folder_of(commit.version)
+            draft.write_text(_COMMIT_FILE, json.dumps(asdict(commit)))
+            draft.move_to(target)
+            # Renaming onto a folder that exists puts the draft inside it, where it is still hidden.
+            loser = target / draft.name
+            if not loser.exists():
+                self._newest = commit
+                return commit
+            loser.move_to(draft)
 
     def history(self) -> DataFrame:
         """One row per version: its operation, label, row counts and time of commit."""

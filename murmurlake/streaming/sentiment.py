@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.lake import Lake
 from murmurlake.scoring.workers import ModelScorer, Scorer
+from murmurlake.sources.tables import file_version
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.runner import Stream, start_stream
 
+# The writer of a rebuilt scored table. Its batch number is the version of Silver that it scored.
+REBUILD = "rebuild"
+
 
 def start_scoring(lake: Lake, scorer: Scorer | None = None) -> Stream:
     """Append Silver's posts to the scored table, using `scorer` or else the configured one.
 
     `max_scorers` limits how many tasks, and so how many copies of a large model, run at once.
+    Posts that a rebuild has scored are skipped.
     """
     score = scorer or lake.scorer
     scored = lake.table("sentiment_events")
@@ -21,6 +26,8 @@ def start_scoring(lake: Lake, scorer: Scorer | None = None) -> Stream:
         return scored.append(score(posts.coalesce(limit) if limit else posts), batch)
 
     posts = lake.stream("tech_events", "sentiment")
+    if (rebuilt := scored.versions.last_number(REBUILD)) >= 0:
+        posts = posts.where(file_version() > rebuilt)
     busy_ms = score.busy_ms if isinstance(score, ModelScorer) else None
     return start_stream(lake, "sentiment", posts, append_scored, inference_ms=busy_ms)
 

@@ -21,20 +21,25 @@ INTAKE = "intake"
 _WINDOWS_PER_POST = 2
 
 
-def with_tallies(posts: DataFrame, keys: Sequence[str], horizon_seconds: int | None) -> DataFrame:
+def with_tallies(
+    posts: DataFrame, known: DataFrame, keys: Sequence[str], horizon_seconds: int | None
+) -> DataFrame:
     """A stream of the posts, plus a row per key in the batch that tells how many were `seen` yet.
 
+    The stream of `known` posts, which are in Silver already, adds to the tallies only.
+
     The state is one number per key. With a horizon, keys are tallied in windows of twice its
     length that overlap by half: copies less than a horizon apart always share a window, and the
     watermark retires old windows.
     """
+    sighting = (*keys, F.col("kafka_timestamp").alias("arrived"))
+    sightings = posts.select(*sighting).union(known.select(*sighting))
     if horizon_seconds is None:
-        grouped = posts.groupBy(*keys)
+        grouped = sightings.groupBy(*keys)
     else:
         horizon = f"{horizon_seconds} seconds"
         window = F.window("arrived", f"{_WINDOWS_PER_POST * horizon_seconds} seconds", horizon)
-        arrivals = posts.select(*keys, F.col("kafka_timestamp").alias("arrived"))
-        grouped = arrivals.withWatermark("arrived", horizon).groupBy(*keys, window)
+        grouped = sightings.withWatermark("arrived", horizon).groupBy(*keys, window)
     tallies = grouped.agg(F.count("*").alias("seen")).select(*keys, "seen")
     return posts.unionByName(tallies, allowMissingColumns=True)
 
@@ -64,9 +69,11 @@ def start_silver(lake: Lake) -> Stream:
     """Append Bronze's technology posts to Silver, dropping those whose key it remembers.
 
     By default the earliest copy survives, and copies are combined before every shuffle, so a key
-    with a third of all rows costs no more than any other. `keep_copy = "any"` reads each batch
-    once instead of twice, but sends all copies of a key to one task, and with a horizon it drops
-    posts that are later than the horizon.
+    with a third of all rows costs no more than any other. The job also learns the keys that
+    rebuilds and backfills write to Silver.
+
+    `keep_copy = "any"` reads each batch once instead of twice, but sends all copies of a key to one
+    task, knows only its own writes, and with a horizon drops posts that are later than that.
     """
     keys, horizon = lake.settings.dedup_keys, lake.settings.dedup_horizon_seconds
     silver = lake.table("tech_events")
@@ -79,7 +86,8 @@ def start_silver(lake: Lake) -> Stream:
     if lake.settings.keep_copy == "any":
         rows, write, mode = drop_repeats(posts, keys, horizon), silver.append, "append"
     else:
-        rows, write, mode = with_tallies(posts, keys, horizon), append_new, "update"
+        known = silver.stream_files("merge", "overwrite")
+        rows, write, mode = with_tallies(posts, known, keys, horizon), append_new, "update"
     return start_stream(
         lake, "silver", rows, write, mode=mode, done=silver.versions, tuning=LARGE_STATE
     )

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from murmurlake.operators.marts import MARTS, base_counts, roll_up, stack
+from murmurlake.plans.backfill import insert_unseen, rebuild
 from murmurlake.schemas import TABLES
 from murmurlake.session import configured
 from murmurlake.streaming.bronze import start_bronze
@@ -165,6 +166,27 @@ def test_gold_stops_at_an_overwrite_and_then_counts_anew(spark, lake, job, start
     assert_marts_are_current(lake)
 
 
+@pytest.mark.parametrize("horizon", [None, 3600])
+def test_the_streams_go_on_after_rebuilds_and_backfills_without_repeating_posts(lake, horizon):
+    lake = lake.with_settings(dedup_horizon_seconds=horizon)
+    silver, bronze = lake.table("tech_events"), lake.table("bronze_events")
+    batch_jobs = [
+        lambda: rebuild(lake),
+        lambda: insert_unseen(silver, bronze.read(), lake.vocabulary),
+        lambda: rebuild(lake),
+    ]
+    add(lake, "model_weights", WEIGHTS)
+    for number, batch_job in enumerate(batch_jobs):
+        add(lake, "bronze_events", [post(2 * number)])
+        batch_job()
+        add(lake, "bronze_events", [post(2 * number), post(2 * number + 1)])
+        for start in (start_silver, start_scoring, start_gold):
+            catch_up(lake, start)
+        for table in ("tech_events", "sentiment_events"):
+            assert stored(lake, table, "offset") == list(range(2 * number + 2))
+    assert_marts_are_current(lake)
+
+
 def test_the_chain_keeps_the_first_message_and_a_second_run_changes_no_table(lake):
     def versions():
         tables = [lake.table(name).versions for name in TABLES]

@@ -11,8 +11,8 @@ from murmurlake.settings import Input
 from murmurlake.sources import keyed
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.keyed import KeyedTable
-from murmurlake.sources.storage import save, scratch_folder
-from murmurlake.sources.versions import Batch, UnknownVersion, WriteConflict
+from murmurlake.sources.storage import Folder, save, scratch_folder
+from murmurlake.sources.versions import Batch, UnknownVersion, Versions, WriteConflict
 from murmurlake.streaming.runner import start_stream
 from tests.support import add, catch_up, frame, post, values
 
@@ -77,15 +77,38 @@ def test_a_failed_write_leaves_nothing_visible(spark, lake):
     assert values(lake.table("tech_events").read(), "offset") == copied(lake) == [1]
 
 
-def test_of_two_writers_that_race_for_a_version_one_is_refused(spark, lake, monkeypatch):
-    add(lake, "tech_events", [post(1)])
-    slow = lake.table("tech_events")
-    outdated = slow.versions.latest()
-    monkeypatch.setattr(slow.versions, "latest", lambda: outdated)
+def interfere_once(monkeypatch, owner, step, rival):
+    """Let another writer get in just before the next call of a method."""
+    original = getattr(owner, step)
+
+    def after_the_rival(*arguments, **options):
+        monkeypatch.setattr(owner, step, original)
+        rival()
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, step, after_the_rival)
+
+
+@pytest.mark.parametrize("moment", [(Versions, "publish"), (Folder, "move_to")])
+def test_an_overtaken_append_takes_the_next_version(lake, monkeypatch, moment):
+    interfere_once(monkeypatch, *moment, lambda: add(lake, "tech_events", [post(1)]))
     add(lake, "tech_events", [post(2)])
+    table = lake.table("tech_events")
+    assert [values(table.read(n), "offset") for n in range(2)] == [[1], [1, 2]]
+    assert copied(lake) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("operation", "batch"), [("merge", None), ("overwrite", None), ("append", Batch("job", 0))]
+)
+def test_a_write_that_would_repeat_or_lose_rows_is_refused(lake, monkeypatch, operation, batch):
+    def rival():
+        lake.table("tech_events").append(frame(lake.spark, [post(1)]), batch)
+
+    interfere_once(monkeypatch, Folder, "move_to", rival)
     with pytest.raises(WriteConflict):
-        slow.append(frame(spark, [post(3)]))
-    assert values(lake.table("tech_events").read(), "offset") == copied(lake) == [1, 2]
+        getattr(lake.table("tech_events"), operation)(frame(lake.spark, [post(2)]), batch)
+    assert values(lake.table("tech_events").read(), "offset") == [1]
 
 
 def test_a_rewrite_keeps_concurrent_appends_and_must_keep_the_count(lake):

@@ -15,9 +15,10 @@ from murmurlake.plans.backfill import insert_unseen, rebuild, republish
 from murmurlake.plans.compaction import compact
 from murmurlake.plans.dashboard import panels
 from murmurlake.plans.gold import build_gold, show_marts, technology_view
-from murmurlake.plans.increments import daily_timeline, merge_week, restate_dates
+from murmurlake.plans.increments import daily_timeline, merge_weeks, restate_dates
 from murmurlake.plans.loads import arrived_in
 from murmurlake.plans.rescore import rescore
+from murmurlake.quality.marts import reconcile
 from murmurlake.quality.posts import language_control, rule_violations
 from murmurlake.quality.records import validate_topic
 from murmurlake.schemas import TABLES
@@ -97,8 +98,10 @@ def backfill(lake: Lake) -> None:
 
 def merge(lake: Lake, monday: date) -> None:
     """Add one finished week of scored posts to the weekly marts."""
+    if monday.weekday() != 0:
+        raise SystemExit(f"{monday} is not a Monday")
     posts = lake.source("sentiment_events").read()
-    merge_week(lake, monday, posts.where(arrived_in(monday, days=7)))
+    merge_weeks(lake, posts.where(arrived_in(monday, days=7)))
 
 
 def restate(lake: Lake, day: date) -> None:
@@ -135,6 +138,19 @@ def check(lake: Lake) -> None:
         raise SystemExit(1)
 
 
+def audit(lake: Lake) -> None:
+    """Compare the newest marts with a recount of the scored table, and fail if they differ."""
+    posts = lake.source("sentiment_events").read()
+    marts = reconcile(posts, lake.vocabulary, lake.gold.read()).collect()
+    for mart in marts:
+        print(
+            f"{mart.mart}: {mart.stored_posts} of {mart.expected_posts} posts,"
+            f" {mart.wrong_rows} wrong rows"
+        )
+    if any(mart.wrong_rows for mart in marts):
+        raise SystemExit(1)
+
+
 def history(lake: Lake, table: str) -> DataFrame:
     """List the versions of a table, or of 'gold', newest first."""
     return Versions(lake.folder(table)).history().orderBy("version", ascending=False)
@@ -187,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", train)
     add("validate", validate)
     add("check", check)
+    add("audit", audit)
     add("history", history).add_argument("table")
     reading = add("read", read)
     reading.add_argument("table", choices=[*TABLES, *MARTS])

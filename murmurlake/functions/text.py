@@ -46,7 +46,7 @@ def sql_string(value: str) -> str:
 
 def all_contained(lowered: str, keywords: Sequence[str]) -> Column:
     """The keywords that the column contains anywhere, in their given order and spelling."""
-    if not 0 < len(keywords) <= MAX_INLINED_KEYWORDS:
+    if not _can_inline(keywords):
         needles = string_array(keyword.lower() for keyword in keywords)
         return F.filter(string_array(keywords), lambda _, at: F.contains(lowered, needles[at]))
     found = (
@@ -58,7 +58,7 @@ def all_contained(lowered: str, keywords: Sequence[str]) -> Column:
 
 def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
     """The first of the keywords that the column contains anywhere, or null."""
-    if not 0 < len(keywords) <= MAX_INLINED_KEYWORDS:
+    if not _can_inline(keywords):
         return F.get(all_contained(lowered, keywords), 0)
     branches = (
         f"WHEN {_contains(lowered, keyword)} THEN {sql_string(keyword)}" for keyword in keywords
@@ -68,8 +68,19 @@ def first_contained(lowered: str, keywords: Sequence[str]) -> Column:
 
 def whole_words(lowered: str, found: str, keywords: Sequence[str]) -> Column:
     """Those of the `found` keywords that occur with no letter or decimal digit next to them."""
-    patterns = string_map({keyword: _whole_word_pattern(keyword) for keyword in keywords})
-    return F.filter(found, lambda keyword: F.regexp_like(lowered, patterns[keyword]))
+    patterns = {keyword: _whole_word_pattern(keyword) for keyword in keywords}
+    if not _can_inline(keywords):
+        return F.filter(found, lambda keyword: F.rlike(lowered, string_map(patterns)[keyword]))
+    # A constant pattern is compiled once, and one from a map for every match.
+    branches = (
+        f"WHEN {sql_string(keyword)} THEN `{lowered}` RLIKE {sql_string(pattern)}"
+        for keyword, pattern in patterns.items()
+    )
+    return F.expr(f"filter(`{found}`, _keyword -> CASE _keyword {' '.join(branches)} END)")
+
+
+def _can_inline(keywords: Sequence[str]) -> bool:
+    return 0 < len(keywords) <= MAX_INLINED_KEYWORDS
 
 
 def _contains(lowered: str, keyword: str) -> str:

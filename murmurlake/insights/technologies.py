@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmurlake.functions.dates import utc_week
+from murmurlake.functions.dates import SECONDS_PER_HOUR, utc_floor, utc_week
 from murmurlake.functions.measures import polarity
 from murmurlake.functions.text import string_array
 from murmurlake.operators.marts import with_event_date
+from murmurlake.operators.runs import hourly_runs
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary, with_whole_words
 from murmurlake.schemas import POSITION
 from murmurlake.sources.inputs import read_table
@@ -82,6 +83,43 @@ def weekly_movers(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def surges(
+    posts: DataFrame, vocabulary: Vocabulary, factor: float = 2, deviations: float = 3.5
+) -> DataFrame:
+    """Runs of hours in which a technology draws `factor` times its usual share of the authors.
+
+    Shares cancel the rhythm of the day, and counting authors keeps one flooding account from making
+    a surge. An hour must also be too many `deviations` off to be chance; twice the root of a
+    Poisson count has a standard deviation of about 1.
+    """
+    hourly = posts.withColumn("hour", utc_floor("kafka_timestamp", SECONDS_PER_HOUR))
+    hours = _mentions_and_all(hourly, vocabulary).groupBy("technology", "hour")
+    hours = hours.agg(
+        F.count_distinct("author_id").alias("authors"),
+        F.count("*").alias("post_count"),
+        F.sum(polarity()).alias("balance"),
+    )
+    hours = hours.withColumn("overall", F.sum("authors").over(Window.partitionBy("technology")))
+    same_hour = Window.partitionBy("hour")
+    usual_share = F.try_divide("overall", F.max("overall").over(same_hour))
+    hours = hours.withColumn("expected", usual_share * F.max("authors").over(same_hour))
+
+    surging = hours.where(
+        F.col("technology").isNotNull()
+        & (F.col("authors") >= factor * F.col("expected"))
+        & (2 * (F.sqrt("authors") - F.sqrt("expected")) >= deviations)
+    )
+    sums = ("post_count", "authors", "expected", "balance")
+    return hourly_runs(surging, "technology", "surge", sums).selectExpr(
+        "technology",
+        "surge_start",
+        "surge_end",
+        "post_count",
+        "authors / expected AS times_usual",
+        "balance / post_count AS net_sentiment",
+    )
+
+
 def cooccurrence(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Pairs of technologies mentioned together, their lift over chance, and their mood.
 
@@ -142,6 +180,11 @@ def technology_weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_movers(posts, read_vocabulary(spark, data_dir))
 
 
+def technology_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a technology suddenly dominated the talk, and their mood."""
+    return surges(read_table(spark, data_dir, "sentiment_events"), read_vocabulary(spark, data_dir))
+
+
 def technology_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technologies that are discussed together."""
     posts = read_table(spark, data_dir, "sentiment_events")

@@ -5,9 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmurlake.functions.measures import label_counts, polarity
 from murmurlake.operators.firehose import POST_TYPE, ingest_outcome, parse_messages
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
+from murmurlake.scoring.linear import read_linear_scorer
+from murmurlake.scoring.workers import Scorer
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import Saved, Sized, save
 
@@ -15,8 +18,13 @@ from murmurlake.sources.storage import Saved, Sized, save
 _POINTER = ("uri", "ancestor", "depth", "technology", "settled")
 
 
-def linked_posts(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each created post, once: its `uri`, the `parent` that it names, and its `technology`."""
+def linked_posts(
+    messages: DataFrame, vocabulary: Vocabulary, score: Scorer | None = None
+) -> DataFrame:
+    """Each created post, once: its `uri`, the `parent` that it names, and its `technology`.
+
+    With a scorer, posts that name a parent also get their `sentiment`.
+    """
     created = parse_messages(messages).where(ingest_outcome().isin("published", "no_text"))
     posts = created.selectExpr(
         "message_id",
@@ -25,11 +33,15 @@ def linked_posts(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "message.commit.record.text",
     )
     posts = vocabulary.with_technology(posts.where("uri IS NOT NULL"))
-    first = F.min(F.struct("message_id", "parent", "technology")).alias("first")
-    return posts.groupBy("uri").agg(first).select("uri", "first.parent", "first.technology")
+    kept = ["message_id", "parent", "technology"]
+    if score:
+        posts = score(posts.withColumn("text", F.when(F.col("parent").isNotNull(), F.col("text"))))
+        kept.append("sentiment")
+    first = posts.groupBy("uri").agg(F.min(F.struct(*kept)).alias("first"))
+    return first.select("uri", "first.*").drop("message_id")
 
 
-def thread_roots(posts: DataFrame) -> DataFrame:
+def thread_roots(posts: Sized) -> DataFrame:
     """Each post's root, its depth below it, and the root's technology.
 
     A post whose parent is unknown is a root. Posts in or below a loop have none, and are left out.
@@ -39,19 +51,15 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     replies that still climbed in the step before. Where a chain has a root, some of its posts reach
     it in every step. So once a step settles none, only loops are left.
     """
-    with save(posts) as known:
-        parents = known.select("uri AS parent", "true AS found")
-        steps = [
-            _save_step(
-                lookup(known.frame, parents, ["parent"], how="left").selectExpr(
-                    "uri",
-                    "if(found, parent, uri) AS ancestor",
-                    "if(found, 1, 0) AS depth",
-                    "if(found, NULL, technology) AS technology",
-                    "found IS NULL AS settled",
-                )
-            )
-        ]
+    parents = posts.select("uri AS parent", "true AS found")
+    first_pointers = lookup(posts.frame, parents, ["parent"], how="left").selectExpr(
+        "uri",
+        "if(found, parent, uri) AS ancestor",
+        "if(found, 1, 0) AS depth",
+        "if(found, NULL, technology) AS technology",
+        "found IS NULL AS settled",
+    )
+    steps = [_save_step(first_pointers)]
     pointers: Sized = steps[0]
     while 0 < steps[-1].measures["settled"] < steps[-1].rows:
         steps.append(_save_step(_climb(steps[-1].frame.where("NOT settled"), pointers)))
@@ -65,10 +73,36 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
+def reply_moods(messages: DataFrame, vocabulary: Vocabulary, score: Scorer) -> DataFrame:
+    """Per technology, the replies in the threads about it: how many, and in what mood.
+
+    `untagged_replies` name no technology themselves, so the marts credit them to none.
+    """
+    posts = save(linked_posts(messages, vocabulary, score))
+    credited = thread_roots(posts).where("depth > 0 AND thread_technology IS NOT NULL")
+    replies = credited.join(posts.frame.where("parent IS NOT NULL"), "uri")
+    counts = replies.groupBy("thread_technology").agg(
+        F.count_distinct("root_uri").alias("threads"),
+        F.count("*").alias("replies"),
+        F.count_if(F.col("technology").isNull()).alias("untagged_replies"),
+        *label_counts(),
+        F.avg(polarity()).alias("net_sentiment"),
+    )
+    return counts.withColumnRenamed("thread_technology", "technology")
+
+
 def reply_thread_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firehose post with its thread's root, and the technology that the root discusses."""
     messages = read_table(spark, data_dir, "firehose_messages")
-    return thread_roots(linked_posts(messages, read_vocabulary(spark, data_dir)))
+    with save(linked_posts(messages, read_vocabulary(spark, data_dir))) as posts:
+        return thread_roots(posts)
+
+
+def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of the firehose's replies, credited to the technology of their thread."""
+    messages = read_table(spark, data_dir, "firehose_messages")
+    vocabulary = read_vocabulary(spark, data_dir)
+    return reply_moods(messages, vocabulary, read_linear_scorer(spark, data_dir))
 
 
 def _save_step(pointers: DataFrame) -> Saved:

@@ -12,6 +12,9 @@ from murmurlake.schemas import LONG, STRING, STRINGS, record
 FEED_NAME = "bluesky"
 POST_TYPE = "app.bsky.feed.post"
 
+# A record key is unique only within its author.
+POST_KEY = ("author_id", "event_id")
+
 _RECORD = record(
     **{"$type": STRING},
     createdAt=STRING,
@@ -59,3 +62,21 @@ def normalize(messages: DataFrame, ingested_at: datetime, feed_name: str = FEED_
         F.lit(None).cast(STRING).alias("url"),
         F.lit(ingested_at.astimezone(UTC).isoformat()).alias("ingested_at"),
     )
+
+
+def post_changes(messages: DataFrame) -> DataFrame:
+    """The messages that create, edit or delete an identifiable post at a known time."""
+    of_posts = parse_messages(messages).where(
+        (F.col("message.kind") == "commit") & (F.col("message.commit.collection") == POST_TYPE)
+    )
+    changes = of_posts.selectExpr(
+        "message.did AS author_id",
+        "message.commit.rkey AS event_id",
+        "message.commit.operation",
+        "message.time_us",
+        "message.commit.record.createdAt AS timestamp",
+        "message.commit.record.text",
+        "message_id",
+    )
+    known = changes.where(F.col("operation").isin("create", "update", "delete"))
+    return known.dropna(subset=[*POST_KEY, "time_us"])

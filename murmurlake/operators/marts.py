@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,13 +61,16 @@ def count_mart(posts: DataFrame, name: str) -> DataFrame:
     return roll_up(posts.withColumn("post_count", F.lit(1)), name)
 
 
-def stack(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """All marts as one table, with the mart's name in `mart` and its key as text in `group_key`."""
+def group_key(name: str) -> Column:
+    """A mart's key as text. The summary has none, and gets 'all'."""
+    keys = MARTS[name].names
+    return (F.col(keys[0]).cast(STRING) if keys else F.lit("all")).alias("group_key")
 
-    def stackable(name: str, mart: DataFrame) -> DataFrame:
-        keys = MARTS[name].names
-        group_key = F.col(keys[0]).cast(STRING) if keys else F.lit("all")
-        rest = [column for column in mart.columns if column not in keys]
-        return mart.select(F.lit(name).alias("mart"), group_key.alias("group_key"), *rest)
 
-    return reduce(DataFrame.unionByName, (stackable(*mart) for mart in marts.items()))
+def stack(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """All marts as one table, with the mart's name in `mart` and its key in `group_key`."""
+    alike = (
+        mart.select(F.lit(name).alias("mart"), group_key(name), "*").drop(*MARTS[name].names)
+        for name, mart in marts.items()
+    )
+    return reduce(DataFrame.unionByName, alike)

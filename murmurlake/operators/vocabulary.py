@@ -80,6 +80,9 @@ class Vocabulary:
     def technologies_only(self) -> "Vocabulary":
         return Vocabulary(self._ranked)
 
+    def without(self, other: "Vocabulary") -> "Vocabulary":
+        return Vocabulary(set(self.entries) - set(other.entries))
+
     def admit(self, posts: DataFrame) -> DataFrame:
         """The posts that qualify for Silver: their text is not blank and holds a keyword."""
         matched = self.with_keyword(posts.where(F.trim("text") != ""))

@@ -11,6 +11,7 @@ from murmurlake.operators.events import event_json
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.plans.loads import weekly_loads
 from murmurlake.schemas import DATE, EVENT_FIELDS, POSITION, POST, record
+from murmurlake.session import configured
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Batch, Commit
@@ -71,8 +72,10 @@ def keyword_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that Silver gains when the vocabulary grows from technologies to all keywords."""
     lake = Lake.scratch(spark, data_dir, ["tech_keywords"])
     bronze, silver = read_table(spark, data_dir, "bronze_events"), lake.table("tech_events")
-    insert_unseen(silver, bronze, lake.vocabulary.technologies_only())
-    backfill = insert_unseen(silver, bronze, lake.vocabulary)
+    old = lake.vocabulary.technologies_only()
+    insert_unseen(silver, bronze, old)
+    # Whatever an old keyword matches is stored by now, so only the new ones need to be sought.
+    backfill = insert_unseen(silver, bronze, lake.vocabulary.without(old))
     added = silver.read_files([backfill.version] if backfill else []).drop("version")
     return lake.vocabulary.with_keywords(added).withColumnRenamed("keywords", "new_keywords")
 
@@ -82,6 +85,10 @@ def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, data_dir, ["tech_keywords"])
     lake.table("tech_events").append(read_table(spark, data_dir, "tech_events"))
     silver = lake.table("tech_events", record(POST, load_week=DATE))
-    for monday, load in weekly_loads(read_table(spark, data_dir, "bronze_events")):
-        insert_unseen(silver, load.withColumn("load_week", F.lit(monday)), lake.vocabulary)
+    loads = weekly_loads(read_table(spark, data_dir, "bronze_events"))
+    # A load finds rows in only some of the table's splits, which should still fill all cores.
+    splits = max(len(loads), 1) * spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        for monday, load in loads:
+            insert_unseen(silver, load.withColumn("load_week", F.lit(monday)), lake.vocabulary)
     return silver.read()

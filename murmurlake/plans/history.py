@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.dates import utc_date, utc_week
+from murmurlake.functions.dates import utc_date
 from murmurlake.lake import Lake
-from murmurlake.operators.marts import MARTS, base_counts, stack
+from murmurlake.operators.marts import MARTS, stack
 from murmurlake.operators.vocabulary import Vocabulary
+from murmurlake.plans.loads import weekly_counts
 from murmurlake.sources.gold import GoldStore
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.storage import save
 from murmurlake.sources.tables import VersionedTable
 
 
@@ -24,13 +24,8 @@ def append_by_day(table: VersionedTable, posts: DataFrame) -> None:
 def counts_as_of_each_week(
     posts: DataFrame, vocabulary: Vocabulary
 ) -> list[tuple[date, DataFrame]]:
-    """For each week with arrivals, its Monday and the base counts of all posts up to its end.
-
-    The posts are read once, however many weeks there are.
-    """
-    weekly = base_counts(posts.withColumn("week", utc_week("kafka_timestamp")), vocabulary, "week")
-    counts = save(weekly).frame
-    mondays = sorted(row.week for row in counts.select("week").distinct().collect())
+    """For each week with arrivals, its Monday and the base counts of all posts up to its end."""
+    mondays, counts = weekly_counts(posts, vocabulary)
     return [(monday, counts.where(F.col("week") <= monday)) for monday in mondays]
 
 

@@ -1,21 +1,12 @@
 """Keeping marts current from loads of scored posts, without rereading earlier posts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.dates import utc_date
 from murmurlake.lake import Lake
-from murmurlake.operators.marts import (
-    base_counts,
-    count_mart,
-    mart_schema,
-    roll_up,
-    stack,
-    with_event_date,
-)
-from murmurlake.plans.loads import arrived_in, weekly_loads
+from murmurlake.operators.marts import count_mart, mart_schema, roll_up, stack, with_event_date
+from murmurlake.plans.loads import arrived_in, weekly_counts
 from murmurlake.sources.gold import GoldStore
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.keyed import KeyedTable
@@ -30,14 +21,21 @@ def weekly_gold(lake: Lake) -> GoldStore:
     return GoldStore(lake.folder("weekly_gold"), dated=True)
 
 
-def merge_week(lake: Lake, monday: date, load: DataFrame) -> Commit | None:
-    """Add one week's posts to the marts. Weeks may come in any order, and each counts once."""
-    if monday.weekday() != 0:
-        raise ValueError(f"{monday} is not a Monday")
+def merge_weeks(lake: Lake, posts: DataFrame) -> list[Commit]:
+    """Add whole weeks of posts to the marts, as one load per week, oldest first.
+
+    A load is made of its own week's counts and the stored marts. A week may come after later ones,
+    and counts once however often it is offered.
+    """
     gold = weekly_gold(lake)
-    weeks = dict.fromkeys(["first_week", "last_week"], F.lit(monday))
-    counts = base_counts(load, lake.vocabulary).withColumns(weeks)
-    return gold.add(counts, Batch(f"week {monday}"), onto=gold.versions.latest())
+    mondays, counts = weekly_counts(posts, lake.vocabulary)
+    counts = counts.withColumns(dict.fromkeys(["first_week", "last_week"], F.col("week")))
+    commits = []
+    for monday in mondays:
+        load = counts.where(F.col("week") == monday)
+        if commit := gold.add(load, Batch(f"week {monday}"), onto=gold.versions.latest()):
+            commits.append(commit)
+    return commits
 
 
 def daily_timeline(lake: Lake) -> KeyedTable:
@@ -60,8 +58,7 @@ def restate_dates(timeline: KeyedTable, load: DataFrame, name: str) -> Commit |
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scored posts into empty marts week by week, and return the marts, stacked."""
     lake = Lake.scratch(spark, data_dir, ["tech_keywords"])
-    for monday, load in weekly_loads(read_table(spark, data_dir, "sentiment_events")):
-        merge_week(lake, monday, load)
+    merge_weeks(lake, read_table(spark, data_dir, "sentiment_events"))
     return stack(weekly_gold(lake).read())
 
 

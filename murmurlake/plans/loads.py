@@ -1,12 +1,14 @@
 """Cutting a table into loads by time of arrival."""
 
-from collections.abc import Iterator
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmurlake.functions.dates import utc_week
+from murmurlake.operators.marts import base_counts
+from murmurlake.operators.vocabulary import Vocabulary
+from murmurlake.sources.storage import save
 
 
 def arrived_in(first_day: date, days: int) -> Column:
@@ -16,8 +18,21 @@ def arrived_in(first_day: date, days: int) -> Column:
     return (arrival >= F.lit(start)) & (arrival < F.lit(start + timedelta(days)))
 
 
-def weekly_loads(posts: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+def weekly_loads(posts: DataFrame) -> list[tuple[date, DataFrame]]:
     """The Monday and the posts of each UTC week in which any arrived, oldest first."""
-    weeks = posts.select(utc_week("kafka_timestamp")).distinct().collect()
-    for (monday,) in sorted(weeks):
-        yield monday, posts.where(arrived_in(monday, days=7))
+    mondays = _sorted_values(posts.select(utc_week("kafka_timestamp")))
+    return [(monday, posts.where(arrived_in(monday, days=7))) for monday in mondays]
+
+
+def weekly_counts(posts: DataFrame, vocabulary: Vocabulary) -> tuple[list[date], DataFrame]:
+    """The Mondays of the weeks with arrivals, and the stored base counts of each `week`.
+
+    The posts are read once, however many weeks there are.
+    """
+    weekly = posts.withColumn("week", utc_week("kafka_timestamp"))
+    counts = save(base_counts(weekly, vocabulary, "week")).frame
+    return _sorted_values(counts.select("week")), counts
+
+
+def _sorted_values(weeks: DataFrame) -> list[date]:
+    return sorted(monday for (monday,) in weeks.distinct().collect())

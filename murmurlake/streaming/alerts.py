@@ -1,10 +1,10 @@
 """Alerts for episodes in which the talk about a technology is mostly negative."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.dates import SECONDS_PER_HOUR
 from murmurlake.lake import Lake
+from murmurlake.operators.runs import hourly_runs
 from murmurlake.schemas import LONG, STRING, TIMESTAMP, record
 from murmurlake.sources.keyed import KeyedTable
 from murmurlake.sources.tables import VersionedTable
@@ -23,15 +23,7 @@ def episodes(hours: DataFrame, min_posts: int, negative_percent: float) -> DataF
         (F.col("post_count") >= min_posts)
         & (100 * F.col("negative_count") >= negative_percent * F.col("post_count"))
     )
-    # Along a run, the hour and the row number rise in step, so their difference names the run.
-    number = F.row_number().over(Window.partitionBy("technology").orderBy("hour"))
-    runs = bad.withColumn("run", F.unix_seconds("hour") / SECONDS_PER_HOUR - number)
-    alerts = runs.groupBy("technology", "run").agg(
-        F.min("hour").alias("alert_start"),
-        F.timestamp_seconds(F.max(F.unix_seconds("hour")) + SECONDS_PER_HOUR).alias("alert_end"),
-        *(F.sum(name).alias(name) for name in _COUNTS),
-    )
-    return alerts.drop("run")
+    return hourly_runs(bad, "technology", "alert", _COUNTS)
 
 
 def alerts_table(lake: Lake) -> VersionedTable:

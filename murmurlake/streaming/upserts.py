@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
-from murmurlake.operators.firehose import POST_TYPE, parse_messages
+from murmurlake.operators.firehose import POST_KEY, post_changes
 from murmurlake.schemas import LONG, STRING, record
 from murmurlake.sources.keyed import KeyedTable
 from murmurlake.streaming.runner import Stream, start_stream
 
-_POST_KEY = ["author_id", "event_id"]
 _CHANGE = record(
     author_id=STRING,
     event_id=STRING,
@@ -21,24 +20,6 @@ _CHANGE = record(
 )
 
 
-def post_changes(messages: DataFrame) -> DataFrame:
-    """The messages that create, edit or delete an identifiable post at a known time."""
-    of_posts = parse_messages(messages).where(
-        (F.col("message.kind") == "commit") & (F.col("message.commit.collection") == POST_TYPE)
-    )
-    changes = of_posts.selectExpr(
-        "message.did AS author_id",
-        "message.commit.rkey AS event_id",
-        "message.commit.operation",
-        "message.time_us",
-        "message.commit.record.createdAt AS timestamp",
-        "message.commit.record.text",
-        "message_id",
-    )
-    known = changes.where(F.col("operation").isin("create", "update", "delete"))
-    return known.dropna(subset=[*_POST_KEY, "time_us"])
-
-
 def start_upserts(lake: Lake) -> Stream:
     """Apply each batch of changes. The feed's own time picks the winner, not the arrival order."""
     changes = post_changes(lake.stream("firehose_messages", "upserts"))
@@ -59,4 +40,4 @@ def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _posts_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.folder("current_posts"), _CHANGE, _POST_KEY, ["time_us", "message_id"])
+    return KeyedTable(lake.folder("current_posts"), _CHANGE, POST_KEY, ["time_us", "message_id"])

@@ -11,8 +11,9 @@ from murmurlake.plans.compaction import compact, daily_layout
 from murmurlake.plans.dashboard import panels
 from murmurlake.plans.gold import build_gold, sentiment_by_language, technology_trends
 from murmurlake.plans.history import mart_changes
-from murmurlake.plans.increments import daily_timeline, merge_week, restate_dates, weekly_gold
+from murmurlake.plans.increments import daily_timeline, merge_weeks, restate_dates, weekly_gold
 from murmurlake.plans.rescore import rescore
+from murmurlake.quality.marts import reconcile
 from murmurlake.quality.posts import language_control, rule_violations
 from murmurlake.quality.records import record_quarantine, validate_topic
 from murmurlake.sources.versions import UnknownVersion
@@ -90,12 +91,19 @@ def test_rescoring_keeps_the_old_scores_readable(lake):
 
 def test_weeks_merge_once_and_in_any_order(spark, lake):
     first, second = date(2026, 3, 2), date(2026, 3, 9)
-    load = frame(spark, [post(1)])
-    assert merge_week(lake, second, load) and merge_week(lake, first, load)
-    assert merge_week(lake, second, load) is None
+    posts = [post(1, kafka_timestamp=at(days=7)), post(2)]
+    assert len(merge_weeks(lake, frame(spark, posts[:1]))) == 1
+    assert len(merge_weeks(lake, frame(spark, posts))) == 1
+    assert merge_weeks(lake, frame(spark, posts)) == []
     assert values(weekly_gold(lake).read()["sentiment_summary"]) == [("neutral", 2, first, second)]
-    with pytest.raises(ValueError, match="not a Monday"):
-        merge_week(lake, date(2026, 3, 3), load)
+
+
+def test_an_audit_finds_wrong_rows_even_if_the_totals_agree(spark, lake):
+    add(lake, "sentiment_events", [post(1, "aws"), post(2, "java")])
+    build_gold(lake)
+    posts = frame(spark, [post(1, "aws"), post(2, "aws"), post(3, sentiment=None)])
+    found = reconcile(posts, lake.vocabulary, lake.gold.read()).where("wrong_rows > 0")
+    assert values(found) == [("technology_trends", 1, 0, 2, 2, 2)]
 
 
 def test_a_restatement_writes_only_the_touched_dates_and_only_once(spark, lake):

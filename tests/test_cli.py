@@ -75,6 +75,7 @@ def test_upkeep_commands(lake, capsys):
     add(lake, "bronze_events", [post(1, "good spark"), post(2, "weather")])
     for command in ("train", "backfill", "rebuild", "rescore", "republish", "gold", "check"):
         run(command)
+    run("audit")
     run("compact", "bronze_events")
     run("merge", "2026-03-02")
     run("restate", "2026-03-02")
@@ -85,6 +86,7 @@ def test_upkeep_commands(lake, capsys):
     assert values(lake.table("topic_records").read(), "offset") == [1, 2]
 
     add(lake, "sentiment_events", [post(3, sentiment_score=87.0)])
-    with pytest.raises(SystemExit):
-        run("check")
+    for failing in (["check"], ["audit"], ["merge", "2026-03-03"]):
+        with pytest.raises(SystemExit):
+            run(*failing)
     assert "score_in_range: 1 violations in 2 posts" in capsys.readouterr().out

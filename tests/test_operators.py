@@ -114,4 +114,4 @@ def test_threads_equal_a_walk_up_the_parents(spark, monkeypatch, broadcast_rows)
 
     rows = [{"uri": uri, "parent": up, "technology": uri.upper()} for uri, up in parents.items()]
     posts = frame(spark, rows, record(uri=STRING, parent=STRING, technology=STRING))
-    assert values(thread_roots(posts)) == sorted(filter(None, map(walk, parents)))
+    assert values(thread_roots(save(posts))) == sorted(filter(None, map(walk, parents)))

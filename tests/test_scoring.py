@@ -13,10 +13,15 @@ import pytest
 from murmurlake.scoring.lexicon import MAX_INLINED_TERMS, lexicon_scorer
 from murmurlake.scoring.linear import MAX_SHIPPED_TERMS, linear_scorer
 from murmurlake.scoring.samples import spot_check
-from murmurlake.scoring.transformer import MAX_TOKENS, TransformerModel
+from murmurlake.scoring.transformer import (
+    MAX_TOKENS,
+    STAND_IN,
+    TransformerModel,
+    transformer_sentiment,
+)
 from murmurlake.scoring.workers import ModelScorer
 from tests.odd_tables import WORDS, odd_tables
-from tests.support import frame, in_order, texts, values, words
+from tests.support import dataset, frame, in_order, texts, values, words
 
 TABLES = odd_tables()
 TEXTS = [*WORDS, None, "", "good bad", "good, good; bad", "café " * 5000, "x " * 5000 + "bad"]
@@ -109,6 +114,13 @@ def test_the_transformer_reads_long_texts_in_pieces(monkeypatch, whole_texts, la
     assert confidences == pytest.approx([2 / 3, 0.75 if whole_texts else 1, 1, 2 / 3])
 
 
+def test_a_stand_in_is_announced_and_named_in_every_row(spark, monkeypatch):
+    monkeypatch.setitem(sys.modules, "transformers", None)
+    with pytest.warns(UserWarning, match=STAND_IN):
+        scored = transformer_sentiment(spark, dataset("sf0.001"))
+    assert set(values(scored, "model")) == {STAND_IN}
+
+
 def test_a_missing_transformer_library_is_named(monkeypatch):
     monkeypatch.setitem(sys.modules, "transformers", None)
     with pytest.raises(RuntimeError, match="Install"):

@@ -53,10 +53,11 @@ def test_short_and_long_vocabularies_match_like_plain_substring_search(spark, pa
     assert in_order(posts, "technology") == [[*found, None][0] for found in held(odd.technologies)]
 
 
-def test_a_whole_word_has_no_letter_or_digit_beside_it(spark):
+@pytest.mark.parametrize("padding", [0, MAX_INLINED_KEYWORDS])
+def test_a_whole_word_has_no_letter_or_digit_beside_it(spark, padding):
     whole = ["aws", "#AWS", "_aws_", "laws, aws", "😀aws😀", "a aws"]
     inside = ["laws", "aws3", "aws٣", "éaws", "𝒜aws", "aws𝒜", "awsaws"]
-    found = with_whole_words(texts(spark, whole + inside), ["aws"])
+    found = with_whole_words(texts(spark, whole + inside), ["aws", *["unused"] * padding])
     assert in_order(found, "whole_words") == [["aws"]] * len(whole) + [[]] * len(inside)
 
 

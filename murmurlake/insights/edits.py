@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmurlake.lake import read_scorer
 from murmurlake.operators.firehose import POST_KEY, post_changes
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
-from murmurlake.scoring.linear import read_linear_scorer
 from murmurlake.scoring.workers import Scorer
 from murmurlake.sources.inputs import read_table
 
@@ -49,5 +49,4 @@ def edit_impact(messages: DataFrame, vocabulary: Vocabulary, score: Scorer) -> D
 def post_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firehose's technology counts before and after its authors' edits and deletions."""
     messages = read_table(spark, data_dir, "firehose_messages")
-    vocabulary = read_vocabulary(spark, data_dir)
-    return edit_impact(messages, vocabulary, read_linear_scorer(spark, data_dir))
+    return edit_impact(messages, read_vocabulary(spark, data_dir), read_scorer(spark, data_dir))

@@ -13,7 +13,8 @@ mentions AS (
 SELECT a.keyword AS technology_a, b.keyword AS technology_b, count(*) AS post_count,
        a.mentioned AS count_a, b.mentioned AS count_b,
        count(*) * all_posts / (a.mentioned * b.mentioned) AS lift,
-       avg(CASE sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END) AS net_sentiment
+       avg(CASE sentiment WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END)
+           AS net_sentiment
 FROM mentions AS a JOIN mentions AS b USING (post, all_posts, sentiment)
 WHERE a.keyword < b.keyword
 GROUP BY a.keyword, b.keyword, a.mentioned, b.mentioned, all_posts

@@ -8,6 +8,7 @@ WITH tagged AS (
 )
 SELECT topic, "partition", "offset", event_id, technologies[1] AS technology, technologies,
        list_filter(technologies, lambda keyword: regexp_matches(
-           lower(text), '(^|[^\p{L}\p{Nd}])' || regexp_escape(lower(keyword)) || '($|[^\p{L}\p{Nd}])'
+           lower(text),
+           '(^|[^\p{L}\p{Nd}])' || regexp_escape(lower(keyword)) || '($|[^\p{L}\p{Nd}])'
        )) AS whole_word_technologies
 FROM tagged

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts, polarity
+from murmurlake.lake import read_scorer
 from murmurlake.operators.firehose import POST_TYPE, ingest_outcome, parse_messages
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
-from murmurlake.scoring.linear import read_linear_scorer
 from murmurlake.scoring.workers import Scorer
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import Saved, Sized, save
@@ -101,8 +101,7 @@ def reply_thread_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the firehose's replies, credited to the technology of their thread."""
     messages = read_table(spark, data_dir, "firehose_messages")
-    vocabulary = read_vocabulary(spark, data_dir)
-    return reply_moods(messages, vocabulary, read_linear_scorer(spark, data_dir))
+    return reply_moods(messages, read_vocabulary(spark, data_dir), read_scorer(spark, data_dir))
 
 
 def _save_step(pointers: DataFrame) -> Saved:

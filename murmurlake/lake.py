@@ -1,6 +1,7 @@
 """A lake: the tables, topic, checkpoints and scorer that one configuration describes."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 from functools import cached_property
 
@@ -14,13 +15,16 @@ from murmurlake.scoring.lexicon import lexicon_scorer
 from murmurlake.scoring.linear import linear_scorer
 from murmurlake.scoring.transformer import transformer_scorer
 from murmurlake.scoring.workers import Scorer
-from murmurlake.settings import Settings
+from murmurlake.settings import Input, Settings
 from murmurlake.sources.gold import GoldStore
-from murmurlake.sources.inputs import find_input, open_input
+from murmurlake.sources.inputs import find_input, open_input, settings_of
 from murmurlake.sources.storage import Folder, scratch_folder
 from murmurlake.sources.tables import ExternalTable, VersionedTable
 from murmurlake.sources.topics import FolderTopic, KafkaTopic
 
+# The small tables that configure the jobs. A lake needs only those of its own scorer.
+_SETUP_TABLES = ("tech_keywords", "model_weights", "sentiment_lexicon")
+
 
 class Lake:
     """What every job is given: it turns the names in the settings into things to read and write."""
@@ -35,17 +39,20 @@ class Lake:
     ) -> "Lake":
         """An empty lake in shared scratch space, whose `inputs` are tables of `data_dir`.
 
-        It runs any job over stored data without writing where that data lies.
+        It has the vocabulary, scorer and job settings of `data_dir`, so it runs any job over stored
+        data without writing where that data lies or sending anything to a broker.
         """
-        found = {}
-        for name in inputs:
-            try:
-                found[name] = find_input(spark, data_dir, name)
-            except FileNotFoundError:
-                if name != "tech_keywords":
-                    raise
-        settings = {"live": False, "starting_offsets": "earliest", **settings}
-        return cls(spark, Settings(scratch_folder(spark).path, inputs=found, **settings))
+        apart = {
+            "root": scratch_folder(spark).path,
+            "inputs": _inputs(spark, data_dir, inputs),
+            "tables": {},
+            "checkpoints": {},
+            "bootstrap_servers": None,
+            "live": False,
+            "trigger_seconds": 0,
+            "starting_offsets": "earliest",
+        }
+        return cls(spark, replace(settings_of(data_dir), **apart | settings))
 
     def with_settings(self, **changes) -> "Lake":
         return Lake(self.spark, replace(self.settings, **changes))
@@ -70,6 +77,14 @@ class Lake:
         """A standard table as the input of one streaming job."""
         return self.source(name).read_stream(self.checkpoint(job), self.file_stream_options)
 
+    def timely_stream(self, name: str, job: str) -> DataFrame:
+        """Like `stream`, for jobs with a watermark: a backlog comes as one batch.
+
+        Each file of a large version may span all its times, so the first part of a divided backlog
+        would make the other parts late.
+        """
+        return self.source(name).read_stream(self.checkpoint(job), {})
+
     @property
     def file_stream_options(self) -> dict[str, str]:
         limit = self.settings.max_bytes_per_batch
@@ -108,3 +123,16 @@ class Lake:
 
     def _has(self, name: str) -> bool:
         return name in self.settings.inputs or self.table(name).versions.latest() is not None
+
+
+def read_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """The scorer that `data_dir` configures; by default the linear one of its `model_weights`."""
+    return Lake(spark, replace(settings_of(data_dir), inputs=_inputs(spark, data_dir))).scorer
+
+
+def _inputs(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> dict[str, Input]:
+    found = {name: find_input(spark, data_dir, name) for name in required}
+    for name in _SETUP_TABLES:
+        with suppress(FileNotFoundError):
+            found[name] = find_input(spark, data_dir, name)
+    return found

@@ -12,7 +12,8 @@ days AS (
 ),
 compared AS (
     SELECT *,
-           CASE WHEN count(*) OVER earlier = 7 THEN avg(row_count) OVER earlier END AS baseline_mean,
+           CASE WHEN count(*) OVER earlier = 7 THEN avg(row_count) OVER earlier END
+               AS baseline_mean,
            CASE WHEN count(*) OVER earlier = 7 THEN stddev_samp(row_count) OVER earlier END
                AS baseline_stddev
     FROM days

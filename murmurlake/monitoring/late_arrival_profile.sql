@@ -3,7 +3,8 @@ WITH timed AS (
     SELECT epoch_us(kafka_timestamp) AS arrived,
            CASE WHEN regexp_full_match("timestamp",
                          '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-                THEN epoch_us(try_cast(regexp_replace("timestamp", '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ))
+                THEN epoch_us(try_cast(regexp_replace("timestamp", '(\.\d{6})\d+', '\1')
+                                       AS TIMESTAMPTZ))
            END AS written,
            CASE WHEN event_id IS NOT NULL THEN min(arrived) OVER (PARTITION BY event_id) END
                AS first_arrived

@@ -4,11 +4,13 @@ timed AS (
     SELECT (kafka_timestamp AT TIME ZONE 'UTC')::DATE AS arrival_date,
            CASE WHEN regexp_full_match("timestamp",
                          '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-                THEN epoch_us(try_cast(regexp_replace("timestamp", '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ))
+                THEN epoch_us(try_cast(regexp_replace("timestamp", '(\.\d{6})\d+', '\1')
+                                       AS TIMESTAMPTZ))
            END AS written,
            CASE WHEN regexp_full_match(ingested_at,
                          '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-                THEN epoch_us(try_cast(regexp_replace(ingested_at, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ))
+                THEN epoch_us(try_cast(regexp_replace(ingested_at, '(\.\d{6})\d+', '\1')
+                                       AS TIMESTAMPTZ))
            END AS ingested,
            epoch_us(kafka_timestamp) AS arrived
     FROM bronze_events

@@ -18,6 +18,7 @@ ranked AS (
 )
 SELECT (kafka_timestamp AT TIME ZONE 'UTC')::DATE AS arrival_date, count(*) AS bronze_rows,
        count(*) FILTER (trim(text, ' ') <> '') AS text_rows, count(*) FILTER (is_tech) AS tech_rows,
-       count(*) FILTER (is_kept) AS silver_rows, count(technology) FILTER (is_kept) AS technology_rows
+       count(*) FILTER (is_kept) AS silver_rows,
+       count(technology) FILTER (is_kept) AS technology_rows
 FROM ranked
 GROUP BY ALL

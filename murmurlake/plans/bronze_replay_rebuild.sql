@@ -19,7 +19,8 @@ sums AS (
 ),
 scores AS (
     SELECT text,
-           CASE best WHEN neu THEN 'neutral' WHEN neg THEN 'negative' ELSE 'positive' END AS sentiment,
+           CASE best WHEN neu THEN 'neutral' WHEN neg THEN 'negative'
+                ELSE 'positive' END AS sentiment,
            1 / (exp(neu - best) + exp(neg - best) + exp(pos - best)) AS sentiment_score
     FROM (SELECT *, greatest(neu, neg, pos) AS best FROM sums)
 )

@@ -4,4 +4,5 @@ SELECT DISTINCT topic, "partition", "offset",
            event_id, source, author_id, "timestamp", text, language, url, ingested_at
        ))::VARCHAR AS value
 FROM bronze_events
-WHERE coalesce(event_id, source, author_id, "timestamp", text, language, url, ingested_at) IS NOT NULL
+WHERE coalesce(event_id, source, author_id, "timestamp", text, language, url, ingested_at)
+      IS NOT NULL

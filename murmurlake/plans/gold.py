@@ -54,7 +54,7 @@ def technology_view(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def gold_batch_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Gold batch job, show each mart's first rows, and return the marts, stacked."""
-    lake = Lake.scratch(spark, data_dir, ["sentiment_events", "tech_keywords"])
+    lake = Lake.scratch(spark, data_dir, ["sentiment_events"])
     build_gold(lake)
     show_marts(lake.gold)
     return stack(lake.gold.read())

@@ -7,7 +7,8 @@ WITH dated AS (
            arrival_date = max(arrival_date) OVER () AS is_new
     FROM sentiment_events
 )
-SELECT event_date, sentiment, count(*) FILTER (NOT is_new) AS previous_count, count(*) AS post_count,
+SELECT event_date, sentiment, count(*) FILTER (NOT is_new) AS previous_count,
+       count(*) AS post_count,
        bool_or(bool_or(is_new)) OVER (PARTITION BY event_date) AS restated
 FROM dated
 WHERE event_date IS NOT NULL AND sentiment IS NOT NULL

@@ -1,7 +1,8 @@
 -- What each week of arrivals changes in the technology mart.
 WITH
 tagged AS (
-    SELECT dense_rank() OVER (ORDER BY date_trunc('week', kafka_timestamp AT TIME ZONE 'UTC')::DATE) - 1
+    SELECT dense_rank() OVER (
+               ORDER BY date_trunc('week', kafka_timestamp AT TIME ZONE 'UTC')::DATE) - 1
                AS version,
            (SELECT keyword FROM tech_keywords
             WHERE technology_rank IS NOT NULL AND contains(lower(text), lower(keyword))

@@ -32,7 +32,7 @@ def label_moves(rescored: DataFrame) -> DataFrame:
 
 
 def rescore_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore a copy of the scored table with the linear model, and report how labels move."""
-    lake = Lake.scratch(spark, data_dir, ["model_weights"])
+    """Rescore a copy of the scored table with the configured scorer, and report how labels move."""
+    lake = Lake.scratch(spark, data_dir)
     lake.table("sentiment_events").append(read_table(spark, data_dir, "sentiment_events"))
     return rescore(lake)

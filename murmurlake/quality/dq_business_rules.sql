@@ -5,7 +5,8 @@ described AS (
            CASE WHEN regexp_matches("timestamp", '^\d{4}-\d\d-\d\d') AND "timestamp" >= '0001'
                 THEN try_cast(left("timestamp", 10) AS DATE) END AS event_date,
            (kafka_timestamp AT TIME ZONE 'UTC')::DATE AS arrival_date,
-           EXISTS (SELECT 1 FROM tech_keywords WHERE contains(lower(text), lower(keyword))) AS is_tech
+           EXISTS (SELECT 1 FROM tech_keywords WHERE contains(lower(text), lower(keyword)))
+               AS is_tech
     FROM sentiment_events
 ),
 satisfied AS (

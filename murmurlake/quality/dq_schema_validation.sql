@@ -6,7 +6,8 @@ records AS (
 ),
 checked AS (
     SELECT *,
-           ['event_id', 'source', 'author_id', 'timestamp', 'text', 'language', 'url', 'ingested_at']
+           ['event_id', 'source', 'author_id', 'timestamp', 'text',
+            'language', 'url', 'ingested_at']
                AS expected,
            list_distinct(json_keys(event)) AS present
     FROM records
@@ -14,7 +15,8 @@ checked AS (
 causes AS (
     SELECT *,
            list_filter(expected, lambda field: NOT list_contains(present, field)) AS missing,
-           list_filter(expected, lambda field: json_type(event, '/' || field) NOT IN ('VARCHAR', 'NULL'))
+           list_filter(expected,
+                       lambda field: json_type(event, '/' || field) NOT IN ('VARCHAR', 'NULL'))
                AS mistyped,
            list_filter(present, lambda field: NOT list_contains(expected, field)) AS extra
     FROM checked

@@ -14,7 +14,7 @@ from murmurlake.operators.marts import with_event_date
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import EVENT_FIELDS, POSITION, SCORE
 from murmurlake.settings import ALLOWED_LANGUAGES, BUSINESS_RULES
-from murmurlake.sources.inputs import read_table
+from murmurlake.sources.inputs import read_table, settings_of
 from murmurlake.sources.storage import save
 
 _LANGUAGE_TAG = r"\A([a-z]{2,3})(?:-[a-z0-9]++)*+\z"
@@ -128,16 +128,14 @@ def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_ids(read_table(spark, data_dir, "bronze_events"))
 
 
-def dq_language_control(
-    spark: SparkSession, data_dir: str, allowed: Sequence[str] = ALLOWED_LANGUAGES
-) -> DataFrame:
-    """Silver's language tags, checked against the allowed languages."""
-    return language_control(read_table(spark, data_dir, "tech_events"), allowed)
+def dq_language_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's language tags, checked against the setting `allowed_languages`."""
+    posts = read_table(spark, data_dir, "tech_events")
+    return language_control(posts, settings_of(data_dir).allowed_languages)
 
 
-def dq_business_rules(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = BUSINESS_RULES
-) -> DataFrame:
-    """The scored table's violations of each business rule."""
+def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table's violations of each rule in the setting `business_rules`."""
     posts = read_table(spark, data_dir, "sentiment_events")
+    rules = settings_of(data_dir).business_rules
     return rule_violations(posts, read_vocabulary(spark, data_dir), rules)

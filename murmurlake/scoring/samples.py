@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts
+from murmurlake.lake import read_scorer
 from murmurlake.operators.lookup import lookup
 from murmurlake.operators.ranking import with_position
 from murmurlake.schemas import ARRIVAL_ORDER, LABELS, POSITION
-from murmurlake.scoring.linear import read_linear_scorer
 from murmurlake.scoring.workers import Scorer
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
@@ -65,10 +65,10 @@ def estimate_sentiment(
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's verdict on the 50 newest Silver posts."""
     posts = read_table(spark, data_dir, "tech_events")
-    return spot_check(posts, read_linear_scorer(spark, data_dir))
+    return spot_check(posts, read_scorer(spark, data_dir))
 
 
 def sampled_sentiment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment shares per language, estimated from 2,000 Silver posts of each."""
     posts = read_table(spark, data_dir, "tech_events")
-    return estimate_sentiment(posts, read_linear_scorer(spark, data_dir))
+    return estimate_sentiment(posts, read_scorer(spark, data_dir))

@@ -12,9 +12,14 @@ from murmurlake.sources.storage import Folder
 from murmurlake.sources.tables import ExternalTable, VersionedTable
 
 
+def settings_of(data_dir: str) -> Settings:
+    """The settings in a TOML file, or the default ones for a folder."""
+    return Settings.load(data_dir) if str(data_dir).endswith(".toml") else Settings(data_dir)
+
+
 def find_input(spark: SparkSession, data_dir: str, name: str) -> Input:
     """Where a table lies, and in what format."""
-    settings = Settings.load(data_dir) if str(data_dir).endswith(".toml") else Settings(data_dir)
+    settings = settings_of(data_dir)
     if name in settings.inputs:
         return settings.inputs[name]
     path = settings.table_path(name)

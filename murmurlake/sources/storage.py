@@ -78,8 +78,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file. An existing one is replaced only in a folder that this run made."""
-        stream = self._files.create((self / name)._location, isinstance(self, WorkFolder))
+        stream = self._files.create((self / name)._location)
         try:
             stream.write(text.encode())
         finally:

@@ -47,7 +47,7 @@ def start_alerts(lake: Lake) -> Stream:
         found = episodes(hours.read(), settings.alert_min_posts, settings.alert_negative_percent)
         return alerts.overwrite(found)
 
-    posts = lake.stream("sentiment_events", "alerts").where(F.col("sentiment").isNotNull())
+    posts = lake.timely_stream("sentiment_events", "alerts").where(F.col("sentiment").isNotNull())
     counts = (
         lake.vocabulary.mentions(posts)
         .select("kafka_timestamp", "technology", "sentiment")
@@ -64,11 +64,6 @@ def start_alerts(lake: Lake) -> Stream:
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the scored posts, and return every alert, one that is still open included."""
-    lake = Replay(
-        spark,
-        data_dir,
-        "sentiment_events",
-        columns=["kafka_timestamp", "text", "sentiment"],
-        inputs=["tech_keywords"],
-    ).through(start_alerts)
+    columns = ["kafka_timestamp", "text", "sentiment"]
+    lake = Replay(spark, data_dir, "sentiment_events", columns=columns).through(start_alerts)
     return alerts_table(lake).read()

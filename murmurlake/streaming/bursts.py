@@ -41,7 +41,7 @@ def start_bursts(lake: Lake) -> Stream:
     settings = lake.settings
     gap = f"{settings.burst_gap_seconds} seconds"
     sessions = (
-        lake.stream("tech_events", _JOB)
+        lake.timely_stream("tech_events", _JOB)
         .where(F.col("author_id").isNotNull())
         .select("author_id", "kafka_timestamp")
         .withWatermark("kafka_timestamp", f"{settings.disorder_seconds} seconds")

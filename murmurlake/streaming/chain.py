@@ -24,6 +24,5 @@ STAGES = (
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the firehose through all five streams, and return the final marts, stacked."""
-    inputs = ["tech_keywords", "model_weights"]
-    replay = Replay(spark, data_dir, "firehose_messages", inputs=inputs, deliveries=2)
+    replay = Replay(spark, data_dir, "firehose_messages", deliveries=2)
     return stack(replay.through(*STAGES).gold.read())

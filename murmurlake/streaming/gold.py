@@ -87,6 +87,4 @@ def _pin_generation(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
 
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(
-        spark, data_dir, "sentiment_events", columns=_COUNTED_COLUMNS, inputs=["tech_keywords"]
-    )
+    return Replay(spark, data_dir, "sentiment_events", columns=_COUNTED_COLUMNS)

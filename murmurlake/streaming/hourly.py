@@ -51,7 +51,7 @@ def start_hourly_counts(lake: Lake) -> Stream:
     """
     wait = MAX_LATE_SECONDS + MAX_EARLY_SECONDS + lake.settings.disorder_seconds
     hours = (
-        with_timeliness(lake.stream("sentiment_events", "hourly"))
+        with_timeliness(lake.timely_stream("sentiment_events", "hourly"))
         .where(F.col("reason").isNull())
         .select("event_time", "sentiment")
         .withWatermark("event_time", f"{wait} seconds")

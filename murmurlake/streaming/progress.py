@@ -138,7 +138,7 @@ def progress_totals(reports: DataFrame) -> DataFrame:
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Bronze through the Silver job, and sum up the reports that it left."""
-    replay = Replay(spark, data_dir, "bronze_events", inputs=["tech_keywords"])
+    replay = Replay(spark, data_dir, "bronze_events")
     try:
         replay.through(start_silver)
     finally:

@@ -46,7 +46,7 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     In the second delivery each stream also dies between writing a batch and recording it, which
     Spark logs as an error. The counts must equal those of an undisturbed run.
     """
-    replay = Replay(spark, data_dir, "topic_records", inputs=["tech_keywords"])
+    replay = Replay(spark, data_dir, "topic_records")
     lake = replay.lake
     for delivery in replay:
         for start in (start_bronze, start_silver):

@@ -46,13 +46,12 @@ class Replay:
         name: str,
         *,
         columns: Sequence[str] = ("*",),
-        inputs: Sequence[str] = (),
         deliveries: int = DELIVERIES,
         **settings,
     ):
         self._copy = scratch_folder(spark)
         settings |= {"tables": {name: self._copy.path}, "max_bytes_per_batch": 0}
-        self.lake = Lake.scratch(spark, data_dir, inputs, **settings)
+        self.lake = Lake.scratch(spark, data_dir, **settings)
         table = self.lake.table(name)
         rows = read_table(spark, data_dir, name).select(*columns).to(table.schema)
         order = _ARRIVAL_COLUMN.get(name, "kafka_timestamp")

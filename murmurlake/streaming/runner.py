@@ -102,8 +102,13 @@ def running(lake: Lake, jobs: Iterable[Callable[[Lake], Stream]]) -> Iterator[li
 
 def _stream_settings(lake: Lake, mode: str, tuning: Mapping[str, str]) -> dict[str, str]:
     spark = lake.spark
-    # Nothing coalesces state partitions at run time, so Spark's default of 200 suits no cluster.
-    wanted = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism), **tuning}
+    wanted = {
+        # Nothing coalesces state partitions at run time, so they follow the cluster's size.
+        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # An idle stream would otherwise list its input folder a hundred times a second.
+        "spark.sql.streaming.pollingDelay": "100ms",
+        **tuning,
+    }
     if mode != "append":
         # These emit nothing when the watermark moves; the next batch with rows evicts their state.
         wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"

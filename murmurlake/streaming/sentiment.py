@@ -33,7 +33,7 @@ def start_scoring(lake: Lake, scorer: Scorer | None = None) -> Stream:
 
 
 def silver_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scoring job over stored Silver with the linear model; return the scored table."""
-    lake = Lake.scratch(spark, data_dir, ["tech_events", "model_weights"])
+    """Run the scoring job over stored Silver, and return the scored table."""
+    lake = Lake.scratch(spark, data_dir, ["tech_events"])
     start_scoring(lake).wait()
     return lake.table("sentiment_events").read()

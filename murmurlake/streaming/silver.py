@@ -102,7 +102,7 @@ def rows_per_event(**tables: DataFrame) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver job over stored Bronze, and return the Silver table."""
-    lake = Lake.scratch(spark, data_dir, ["bronze_events", "tech_keywords"])
+    lake = Lake.scratch(spark, data_dir, ["bronze_events"])
     start_silver(lake).wait()
     return lake.table("tech_events").read()
 
@@ -111,13 +111,8 @@ def stream_dedup_watermark(
     spark: SparkSession, data_dir: str, horizon_seconds: int = SECONDS_PER_HOUR
 ) -> DataFrame:
     """Run the Silver job with bounded state, and count each id's copies going in and kept."""
-    lake = Replay(
-        spark,
-        data_dir,
-        "bronze_events",
-        inputs=["tech_keywords"],
-        dedup_horizon_seconds=horizon_seconds,
-    ).through(start_silver)
+    replay = Replay(spark, data_dir, "bronze_events", dedup_horizon_seconds=horizon_seconds)
+    lake = replay.through(start_silver)
     return rows_per_event(
         copies=lake.vocabulary.admit(read_table(spark, data_dir, "bronze_events")),
         kept_rows=lake.table("tech_events").read(),

@@ -20,5 +20,6 @@ changes AS (
 SELECT * EXCLUDE (message_id)
 FROM changes
 WHERE operation IN ('create', 'update', 'delete') AND author_id IS NOT NULL AND event_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY author_id, event_id ORDER BY time_us DESC, message_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY author_id, event_id
+                           ORDER BY time_us DESC, message_id DESC) = 1
     AND operation <> 'delete'

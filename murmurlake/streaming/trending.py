@@ -47,7 +47,7 @@ def start_trending(lake: Lake) -> Stream:
             return table.upsert(rerank(changed.frame, table.read(keys_where=recent)), batch)
 
     counts = (
-        lake.vocabulary.mentions(lake.stream("tech_events", "trending"))
+        lake.vocabulary.mentions(lake.timely_stream("tech_events", "trending"))
         .select("kafka_timestamp", "technology")
         .withWatermark("kafka_timestamp", f"{lake.settings.disorder_seconds} seconds")
         .groupBy(F.window("kafka_timestamp", WINDOW, STEP), "technology")
@@ -62,11 +62,5 @@ def start_trending(lake: Lake) -> Stream:
 
 def stream_trending_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Silver, and return the five most mentioned technologies of every window."""
-    lake = Replay(
-        spark,
-        data_dir,
-        "tech_events",
-        columns=["kafka_timestamp", "text"],
-        inputs=["tech_keywords"],
-    ).through(start_trending)
-    return trending_table(lake).read().drop("version")
+    replay = Replay(spark, data_dir, "tech_events", columns=["kafka_timestamp", "text"])
+    return trending_table(replay.through(start_trending)).read().drop("version")

@@ -7,8 +7,10 @@ import pytest
 from murmurlake.cli import main
 from murmurlake.lake import Lake
 from murmurlake.operators.marts import stack
+from murmurlake.plans.backfill import encode_json_events
 from murmurlake.plans.increments import daily_timeline, weekly_gold
 from murmurlake.settings import Input, Settings
+from murmurlake.streaming.silver import bronze_to_silver
 from tests.support import add, assert_same, dataset, post, run_sql, values
 
 
@@ -27,7 +29,7 @@ def test_by_default_streams_are_live_start_at_the_latest_offsets_and_refresh_in_
     ("line", "complaint"),
     [
         ("refresh = 5", "Unknown settings.*refresh"),
-        ("scorer = 'oracle'", "scorer must be one of"),
+        ("scorer = 'guess'", "scorer must be one of"),
         ("inputs.posts = { path = 'somewhere' }", "Unknown inputs: posts"),
     ],
 )
@@ -67,6 +69,22 @@ def test_one_configuration_runs_the_chain_and_shows_its_results(spark, tmp_path,
     assert spark.read.parquet(str(tmp_path / "sample")).count() > 0
 
 
+def test_a_trial_run_uses_the_settings_but_neither_the_tables_nor_the_broker(spark, lake, tmp_path):
+    add(lake, "bronze_events", [post(n, event_id="a", author_id=a) for n, a in enumerate("xyx")])
+    config = tmp_path / "lake.toml"
+    config.write_text(
+        f"""root = '{lake.settings.root}'
+        bootstrap_servers = 'broker.example.org:9092'
+        dedup_keys = ['author_id', 'event_id']
+        tables.tech_events = '{tmp_path}/silver'
+        checkpoints.silver = '{tmp_path}/state'"""
+    )
+    files = set(tmp_path.rglob("*"))
+    assert values(bronze_to_silver(spark, str(config)), "offset") == [0, 1]
+    assert encode_json_events(spark, str(config)).count() == 3
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_upkeep_commands(lake, capsys):
     def run(*arguments):
         main(["--root", lake.settings.root, *arguments])

@@ -67,6 +67,14 @@ def test_hours_count_timely_posts_and_forget_closed_hours(lake):
     assert reasons == ["in_the_future", "in_the_future", "no_event_time", "too_late"]
 
 
+def test_no_part_of_a_large_backlog_is_late_for_another(lake):
+    lake = lake.with_settings(max_bytes_per_batch=1)
+    for _ in range(3):
+        add(lake, "tech_events", arrivals([0, 6000]))
+    catch_up(lake, start_trending)
+    assert values(trending_table(lake).read(), "post_count") == [3] * 12
+
+
 def test_a_technology_climbs_into_the_ranking_with_its_earlier_posts(lake):
     deliveries = [
         arrivals([1, 2], "aws azure grok java kafka") + arrivals([3]),

@@ -1,4 +1,9 @@
-"""Every query with a fixed result returns what its SQL file returns in DuckDB."""
+"""Every query with a fixed result returns what its SQL file returns in DuckDB.
+
+The other queries have tests of their own, and here only have to cope with empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,37 +23,40 @@ OTHER_SQL = {
     "mart_history": ("weekly_refreshes", "committed_at"),
     "bronze_compaction": ("bronze_days", "file_count"),
 }
-STATED = sorted({file.stem for file in PACKAGE.rglob("*.sql")} & QUERIES.keys() | OTHER_SQL.keys())
+STATED = {file.stem for file in PACKAGE.rglob("*.sql")} & QUERIES.keys() | OTHER_SQL.keys()
+CASES = [
+    (name, tables)
+    for name in sorted(QUERIES)
+    for tables in (("sample", "odd", "empty") if name in STATED else ("empty",))
+]
 
 
 def check(spark, name, data_dir):
-    sql, *varying = OTHER_SQL.get(name, (name,))
-    assert_same(QUERIES[name](spark, data_dir).drop(*varying), run_sql(sql, data_dir))
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    result = QUERIES[name](session, data_dir)
+    if name in STATED:
+        sql, *varying = OTHER_SQL.get(name, (name,))
+        assert_same(result.drop(*varying), run_sql(sql, data_dir))
+    else:
+        assert result.count() == (1 if name == "stream_progress" else 0)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, dataset("sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).count() == (name == "stream_progress")
+def checks(request, spark, tmp_path_factory):
+    """The selected cases, running a few at a time: alone, each would leave most cores idle."""
+    folders = {
+        "sample": dataset("sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, [])),
+    }
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(name, on): pool.submit(check, spark, name, folders[on]) for name, on in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

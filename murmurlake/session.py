@@ -28,13 +28,13 @@ def job_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"murmurlake-{name}").config(map=_DEFAULTS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", jvm_flags: str = "") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine alone, for tests and experiments."""
     sizes = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": memory,
         # The code generated for many queries outgrows the JVM's usual cache.
-        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m {jvm_flags}",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("murmurlake")
     return builder.config(map=_DEFAULTS | _ONE_MACHINE | sizes).getOrCreate()

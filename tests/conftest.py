@@ -18,8 +18,7 @@ def spark():
     # Python workers import the package too, wherever the tests are started from.
     paths = [str(Path(murmurlake.__file__).parent.parent), os.environ.get("PYTHONPATH")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
-    # On tiny tables, the JVM's optimising compiler costs more time than it saves.
-    session = local_session(memory="4g", jvm_flags="-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+    session = local_session(memory="4g")
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the session's zone, so the tests run far from UTC.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")

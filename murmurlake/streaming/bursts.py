@@ -1,79 +1,96 @@
-"""Accounts that flood the stream, found as sessions of posts in quick succession."""
+"""Accounts that flood the stream, found as sessions of posts in quick succession.
+
+The open sessions are carried from batch to batch in the job's own table. A streaming session window
+would pass every session through the state store, whose scans slow down with each one it evicts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from murmurlake.functions.dates import MICROS_PER_SECOND
+from murmurlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_floor
 from murmurlake.lake import Lake
 from murmurlake.schemas import LONG, STRING, TIMESTAMP, record
-from murmurlake.sources.storage import small_frame
+from murmurlake.sources.storage import save
 from murmurlake.sources.tables import VersionedTable
+from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
-from murmurlake.streaming.runner import LARGE_STATE, Stream, start_stream
+from murmurlake.streaming.runner import Stream, start_stream
 
-_JOB = "bursts"
-_BURST = record(author_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, post_count=LONG)
+_SESSION = record(author_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, post_count=LONG)
 
-# Each task merges its own posts into sessions first, so a bot's flood is shuffled as a few rows.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
 
+def extend_sessions(sessions: DataFrame, posts: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions after these posts. Only a pause longer than the gap separates two of them.
 
-def finished_bursts(lake: Lake) -> VersionedTable:
-    return lake.table("author_bursts", _BURST)
+    Posts are first counted in slots as long as the gap, which no pause can split. Tasks do that
+    before they shuffle, so a bot's flood comes down to a few rows an hour.
+    """
+    slots = posts.groupBy("author_id", utc_floor("kafka_timestamp", gap_seconds)).agg(
+        F.min("kafka_timestamp").alias("session_start"),
+        F.max("kafka_timestamp").alias("session_end"),
+        F.count("*").alias("post_count"),
+    )
+    seconds = micros_between("session_start", "session_end").cast("decimal(20)") / MICROS_PER_SECOND
+    reach = F.session_window("session_start", F.make_interval(secs=seconds + gap_seconds))
+    return (
+        sessions.unionByName(slots.select(*_SESSION.names))
+        .groupBy("author_id", reach)
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("post_count").alias("post_count"),
+        )
+        .select(*_SESSION.names)
+    )
 
 
-def open_bursts(lake: Lake) -> DataFrame:
-    """The bursts that may still go on, read from the stream's checkpointed state.
+def start_bursts(lake: Lake) -> Stream:
+    """Append each batch's finished bursts and, in the same commit, the sessions still open.
 
-    The worst flooders never pause, so they would never appear among the finished bursts.
+    A session is over once the newest post is more than the gap and the allowed disorder past it.
     """
-    checkpoint = lake.checkpoint(_JOB)
-    if not (checkpoint / "state").exists():
-        return small_frame(lake.spark, [], _BURST)
-    state = lake.spark.read.format("statestore").load(checkpoint.path)
-    return _bursts(state.select("value.*"), lake)
+    settings, table = lake.settings, _sessions_table(lake)
+    patience = (settings.burst_gap_seconds + settings.disorder_seconds) * MICROS_PER_SECOND
+    end = F.unix_micros("session_end")
 
+    def append_sessions(posts: DataFrame, batch: Batch) -> Commit | None:
+        extended = extend_sessions(_still_open(table), posts, settings.burst_gap_seconds)
+        with save(extended, newest=F.max(end)) as sessions:
+            is_open = end + patience >= F.lit(sessions.measures["newest"])
+            kept = sessions.frame.where(is_open | (F.col("post_count") >= settings.burst_min_posts))
+            return table.append(kept.withColumn("is_open", is_open), batch)
 
-def start_bursts(lake: Lake) -> Stream:
-    """Append each burst once the watermark shows it to be over; Spark then drops its state."""
-    settings = lake.settings
-    gap = f"{settings.burst_gap_seconds} seconds"
-    sessions = (
-        lake.timely_stream("tech_events", _JOB)
-        .where(F.col("author_id").isNotNull())
-        .select("author_id", "kafka_timestamp")
-        .withWatermark("kafka_timestamp", f"{settings.disorder_seconds} seconds")
-        .groupBy("author_id", F.session_window("kafka_timestamp", gap))
-        .count()
-    )
-    table = finished_bursts(lake)
-    return start_stream(
-        lake,
-        _JOB,
-        _bursts(sessions, lake),
-        table.append,
-        done=table.versions,
-        tuning=LARGE_STATE | _MERGE_BEFORE_SHUFFLE,
-    )
+    posts = lake.timely_stream("tech_events", "bursts").where(F.col("author_id").isNotNull())
+    return start_stream(lake, "bursts", posts, append_sessions)
+
+
+def finished_bursts(lake: Lake) -> DataFrame:
+    return _sessions_table(lake).read().where("NOT is_open").drop("is_open")
+
+
+def open_sessions(lake: Lake) -> DataFrame:
+    """All that the job remembers: the sessions that a further post could extend."""
+    return _still_open(_sessions_table(lake))
+
+
+def open_bursts(lake: Lake) -> DataFrame:
+    """The bursts that may still go on. The worst flooders never pause, and appear only here."""
+    return open_sessions(lake).where(F.col("post_count") >= lake.settings.burst_min_posts)
 
 
 def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Silver, and return all bursts: the finished ones and those still open."""
     replay = Replay(spark, data_dir, "tech_events", columns=["kafka_timestamp", "author_id"])
     lake = replay.through(start_bursts)
-    still_open = lake.table("open_author_bursts", _BURST)
-    still_open.overwrite(open_bursts(lake))
-    return finished_bursts(lake).read().unionByName(still_open.read())
-
-
-def _bursts(sessions: DataFrame, lake: Lake) -> DataFrame:
-    """Spark's session windows reach one gap beyond their last post."""
-    gap = lake.settings.burst_gap_seconds * MICROS_PER_SECOND
-    return sessions.where(F.col("count") >= lake.settings.burst_min_posts).select(
-        "author_id",
-        F.col("session_window.start").alias("session_start"),
-        F.timestamp_micros(F.unix_micros("session_window.end") - gap).alias("session_end"),
-        F.col("count").alias("post_count"),
-    )
+    return finished_bursts(lake).unionByName(open_bursts(lake))
+
+
+def _sessions_table(lake: Lake) -> VersionedTable:
+    return lake.table("author_sessions", record(_SESSION, is_open=BooleanType()))
+
+
+def _still_open(table: VersionedTable) -> DataFrame:
+    latest = table.versions.latest()
+    newest_rows = table.read_files([latest.version] if latest else [])
+    return newest_rows.where("is_open").select(*_SESSION.names)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from murmurlake.streaming.alerts import alerts_table, start_alerts
-from murmurlake.streaming.bursts import finished_bursts, open_bursts, start_bursts
+from murmurlake.streaming.bursts import finished_bursts, open_bursts, open_sessions, start_bursts
 from murmurlake.streaming.gate import gate_tables, start_gate
 from murmurlake.streaming.hourly import (
     hourly_table,
@@ -117,13 +117,14 @@ def test_a_burst_stays_open_across_restarts_until_the_gap_is_exceeded(lake):
     for minutes in ([0, 10], [10, 20, 30.001]):
         add(lake, "tech_events", arrivals(minutes) + arrivals(minutes, author_id=None))
         catch_up(lake, start_bursts)
-    assert (values(open_bursts(lake)), values(finished_bursts(lake).read())) == ([burst], [])
+    assert (values(open_bursts(lake)), values(finished_bursts(lake))) == ([burst], [])
 
     add(lake, "tech_events", arrivals([600]))
     catch_up(lake, start_bursts)
     forget_last_batch(lake, "bursts")
-    assert state_rows(catch_up(lake, start_bursts)) == 1
-    assert (values(open_bursts(lake)), values(finished_bursts(lake).read())) == ([], [burst])
+    catch_up(lake, start_bursts)
+    assert values(open_sessions(lake), "post_count") == [1]
+    assert (values(open_bursts(lake)), values(finished_bursts(lake))) == ([], [burst])
 
 
 def test_the_latest_change_wins_in_any_order_of_arrival(lake):

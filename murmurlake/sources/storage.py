@@ -51,6 +51,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system that a bare path stands for."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

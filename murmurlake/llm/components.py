@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Labeling Algorithms for Connected Components", 2019). Both sides of each join are stored tables,
     which lets adaptive execution split the links of a hub among tasks.
     """
-    edges = store(_downward(links, F.col("a"), F.col("b"), F.lit(True)), moves=F.count("*"))
-    while edges.measures["moves"]:
-        smallest = edges.frame.groupBy("high").agg(F.min("low").alias("high_parent"))
-        with edges, store(smallest) as parents:
+    edges = store(_downward(links, F.col("a"), F.col("b"), F.lit(True)))
+    while True:
+        with edges:
+            parents = store(edges.frame.groupBy("high").agg(F.min("low").alias("high_parent")))
             joined = edges.frame.join(parents.frame, "high").join(
                 parents.frame.toDF("low", "low_parent"), "low", "left"
             )
@@ -27,7 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved = ~to_parent | F.col("low_parent").isNotNull()
             lifted = _downward(joined, start, F.coalesce("low_parent", "low"), moved)
             edges = store(lifted, moves=F.count_if("moved"))
-    return edges.frame.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        if not edges.measures["moves"]:
+            edges.folder.discard()
+            return parents.frame.toDF("node", "component")
+        parents.folder.discard()
 
 
 def _downward(links: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:

@@ -52,9 +52,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         "n_removed": span_total(spans),
         "removed_spans": spans,
     }
+    computed = marked.select("row", *(value.alias(name) for name, value in results.items()))
     others = [name for name in documents.columns if name.lower() not in results]
-    columns = {name: F.col("row").getField(name) for name in others} | results
-    return marked.select([value.alias(name) for name, value in columns.items()])
+    return computed.select(*(computed["row"][name].alias(name) for name in others), *results)
 
 
 def _windows(documents: DataFrame, width: int) -> DataFrame:

@@ -144,9 +144,7 @@ def read_warc_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BY
         archives = listed.select(F.concat(F.lit(f"{folder.uri}/"), "file").alias("path"))
     else:
         options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-        found = spark.read.format("binaryFile").options(**options).load(path)
-        escaped = F.replace("path", F.lit("+"), F.lit("%2B"))
-        archives = found.select(F.url_decode(escaped).alias("path"))
+        archives = spark.read.format("binaryFile").options(**options).load(path).select("path")
     read = partial(_read_archives, chunk_bytes)
     return archives.repartition(reading_tasks(archives)).mapInArrow(read, from_arrow_schema(_CHUNK))
 

@@ -191,10 +191,12 @@ def _payloads(folder: str, entries: pa.RecordBatch) -> Iterator[memoryview]:
     ends = starts + entries["size"].to_numpy()
     jumps = np.flatnonzero((names[1:] != names[:-1]) | (starts[1:] != ends[:-1])) + 1
     for first, stop in pairwise([0, *jumps, len(names)]):
+        size = int(ends[stop - 1] - starts[first])
         with open_file(f"{folder}/{names[first]}") as file:
-            data = file.read_at(int(ends[stop - 1] - starts[first]), int(starts[first]))
+            data = file.read_at(size, int(starts[first]))
         try:
-            yield from unframe(data)
+            # Zeros stand in for what a truncated file lacks, and fail their checksum.
+            yield from unframe(data.ljust(size, b"\0"))
         except ValueError as error:
             raise ValueError(f"{names[first]}, from offset {starts[first]}: {error}") from error
 

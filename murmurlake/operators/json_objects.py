@@ -7,14 +7,16 @@ well-formed value.
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from murmurlake.operators.columns import compute_once
-from murmurlake.schemas import STRING, record
+from murmurlake.schemas import STRING, STRINGS, record
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -28,6 +30,12 @@ _MARK = f"frame_{secrets.token_hex(8)}"
 # What may stand between the quotes of a JSON string.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
+# Where a string is expected, the parser respells a number as a double would print, also within an
+# array or object. This is how the first characters of such a member look.
+_MAYBE_RESPELT = r'\A(?:-?\d++\.|0\z|"-?Inf|[\[{])'
+# The next number outside all strings, and whatever precedes it.
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 # After a space is put behind every quote, a member's first character tells its JSON type.
 _MEMBER_TYPES = """transform(map_values(_members), value -> CASE substring(value, 1, 1)
     WHEN ' ' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
@@ -69,22 +77,55 @@ def with_object(
     """Add the parsed text as a column that is null unless the text is a well-formed JSON object.
 
     A member of another type than the schema's is null, or its JSON text if a string is expected.
+    In a struct, the numbers in that text are spelled exactly as they were written.
     """
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":"end"}}]}}'))
 
-    def parse(element: StructType | MapType) -> Column:
+    def parse(element: StructType | MapType, source: Column = text) -> Column:
+        framed = F.concat(F.lit(f'{{"{_MARK}":['), source, F.lit(f',{{"{_MARK}":"end"}}]}}'))
         return F.from_json(framed, record(**{_MARK: ArrayType(element)}, trouble=STRING), _OPTIONS)
 
     elements, trouble = F.col("_frame")[_MARK], F.col("_frame")["trouble"]
-    value = elements[0]
-    if isinstance(schema, StructType):
-        schema, value = record(schema, **{_MARK: STRING}), value.dropFields(_MARK)
     # Trouble is bad syntax or just an unexpected type. A map of strings accepts every type, so
     # parsing those few rows again tells the two apart.
     well_formed = trouble.isNull() | parse(MapType(STRING, STRING))["trouble"].isNull()
     intact = (F.size(elements) == 2) & F.get(elements, 1)[_MARK].isNotNull() & well_formed
-    parsed = compute_once(rows, "_frame", parse(schema))
-    return compute_once(parsed, name, F.when(intact, value)).drop("_frame")
+    if isinstance(schema, MapType):
+        parsed = compute_once(rows, "_frame", parse(schema))
+        return compute_once(parsed, name, F.when(intact, elements[0])).drop("_frame")
+
+    # The few rows that may hold a respelt number are parsed again, with their numbers as strings.
+    value = elements[0].dropFields(_MARK)
+    doubts = (F.left(part, F.lit(10)).rlike(_MAYBE_RESPELT) for part in _strings(value, schema))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    again = F.when(intact & reduce(or_, doubts), F.get(parse(schema, quoted)[_MARK], 0))
+    parsed = compute_once(rows, "_frame", parse(record(schema, **{_MARK: STRING})))
+    parsed = compute_once(parsed, "_again", again)
+    exact = F.when(F.col("_again").isNull(), value)
+    exact = exact.otherwise(_as_written(value, F.col("_again"), schema))
+    return compute_once(parsed, name, F.when(intact, exact)).drop("_frame", "_again")
+
+
+def _strings(value: Column, kind: DataType) -> Iterator[Column]:
+    """The string members of a value. Of an array, that is the first that may have been respelt."""
+    if kind == STRING:
+        yield value
+    elif kind == STRINGS:
+        yield F.get(F.filter(value, lambda item: item.rlike(_MAYBE_RESPELT)), 0)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _strings(value[field.name], field.dataType)
+
+
+def _as_written(value: Column, again: Column, kind: DataType) -> Column:
+    """The value with the strings of its second parse, whose numbers lose their marks and quotes."""
+    if kind == STRING:
+        return F.regexp_replace(again, f'"?{_MARK}([^"]*){_MARK}"?', "$1")
+    if kind == STRINGS:
+        return F.transform(again, lambda item: _as_written(item, item, STRING))
+    if not isinstance(kind, StructType):
+        return value
+    members = (_as_written(value[f.name], again[f.name], f.dataType).alias(f.name) for f in kind)
+    return F.when(value.isNotNull(), F.struct(*members))
 
 
 def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:

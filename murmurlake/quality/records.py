@@ -1,6 +1,6 @@
 """Checks on what producers send: feed messages and topic records."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.functions.dates import utc_date
@@ -78,10 +78,10 @@ def schema_drift(records: DataFrame) -> DataFrame:
     members = objects.selectExpr(
         "*", "inline(array_append(map_entries(types), NULL)) AS (field, json_type)"
     )
-    counts = members.groupBy("field", "json_type").agg(*sightings)
-    share = F.col("records") / F.max("records").over(Window.partitionBy())
+    counts = save(members.groupBy("field", "json_type").agg(*sightings), objects=F.max("records"))
+    share = F.col("records") / (counts.measures["objects"] or 1)
     expected = F.col("field").isin(*EVENT_FIELDS) & F.col("json_type").isin(*_EXPECTED_TYPES)
-    return counts.select(
+    return counts.frame.select(
         "field",
         "json_type",
         "records",

@@ -7,7 +7,9 @@ import pytest
 
 from murmurlake.catalog import named_queries
 from murmurlake.plans.loads import arrived_in
+from murmurlake.quality import records
 from murmurlake.sources.inputs import read_table
+from murmurlake.sources.storage import save
 from tests.support import dataset
 
 
@@ -35,7 +37,6 @@ def plan(spark, capsys):
         ("gold_base_counts", {"timestamp", "text", "language", "sentiment"}),
         ("approx_heavy_authors", {"author_id"}),
         ("dq_volume_anomaly", {"kafka_timestamp"}),
-        ("dq_schema_drift", {"timestamp", "value"}),
     ],
 )
 def test_a_report_scans_only_its_columns_once_without_joins_or_python(plan, name, columns):
@@ -45,6 +46,20 @@ def test_a_report_scans_only_its_columns_once_without_joins_or_python(plan, name
     assert not re.search("Join|Cartesian|EvalPython", text)
 
 
+def test_schema_drift_scans_its_columns_once_and_sends_no_names_to_one_task(plan, monkeypatch):
+    plans = []
+
+    def note_and_save(rows, **measures):
+        plans.append(plan(rows))
+        return save(rows, **measures)
+
+    monkeypatch.setattr(records, "save", note_and_save)
+    report = plan("dq_schema_drift")
+    (counting,) = plans
+    assert re.findall(r"ReadSchema: struct<(.*)>", counting) == ["timestamp:timestamp,value:binary"]
+    assert not re.search("Join|Cartesian|EvalPython|SinglePartition", counting + report)
+
+
 def test_texts_are_lowered_once_for_all_keywords(plan):
     assert plan("technology_trends").count("lower(text") == 1
 

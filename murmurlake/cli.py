@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from murmurlake.catalog import named_queries
 from murmurlake.lake import Lake
 from murmurlake.learning.sentiment import light_model
-from murmurlake.operators.marts import MARTS
+from murmurlake.operators.marts import MARTS, daily_counts
 from murmurlake.plans.backfill import insert_unseen, rebuild, republish
 from murmurlake.plans.compaction import compact
 from murmurlake.plans.dashboard import panels
 from murmurlake.plans.gold import build_gold, show_marts, technology_view
-from murmurlake.plans.increments import daily_timeline, merge_weeks, restate_dates
+from murmurlake.plans.increments import merge_weeks, restate_day
 from murmurlake.plans.loads import arrived_in
 from murmurlake.plans.rescore import rescore
 from murmurlake.quality.marts import reconcile
@@ -93,11 +93,11 @@ def dashboard(lake: Lake, watch: bool) -> None:
 def backfill(lake: Lake) -> None:
     """Add to Silver the Bronze posts that it lacks, for instance after new keywords."""
     bronze = lake.source("bronze_events").read()
-    insert_unseen(lake.table("tech_events"), bronze, lake.vocabulary, lake.settings.dedup_keys)
+    insert_unseen(lake.versioned("tech_events"), bronze, lake.vocabulary, lake.settings.dedup_keys)
 
 
 def merge(lake: Lake, monday: date) -> None:
-    """Add one finished week of scored posts to the weekly marts."""
+    """Add what the marts lack of one week of scored posts."""
     if monday.weekday() != 0:
         raise SystemExit(f"{monday} is not a Monday")
     posts = lake.source("sentiment_events").read()
@@ -105,14 +105,14 @@ def merge(lake: Lake, monday: date) -> None:
 
 
 def restate(lake: Lake, day: date) -> None:
-    """Restate the dates of the daily timeline that one finished day of arrivals touches."""
+    """Add what the marts lack of one day of arrivals, restating the dates that it touches."""
     posts = lake.source("sentiment_events").read()
-    restate_dates(daily_timeline(lake), posts.where(arrived_in(day, days=1)), f"day {day}")
+    restate_day(lake, daily_counts(posts.where(arrived_in(day, days=1)), lake.vocabulary), day)
 
 
 def compact_table(lake: Lake, table: str) -> None:
     """Rewrite a table's small files into files of the target size."""
-    compact(lake.table(table), lake.settings.target_file_bytes)
+    compact(lake.versioned(table), lake.settings.target_file_bytes)
 
 
 def train(lake: Lake) -> None:
@@ -153,7 +153,8 @@ def audit(lake: Lake) -> None:
 
 def history(lake: Lake, table: str) -> DataFrame:
     """List the versions of a table, or of 'gold', newest first."""
-    return Versions(lake.folder(table)).history().orderBy("version", ascending=False)
+    versions = lake.versioned(table).versions if table in TABLES else Versions(lake.folder(table))
+    return versions.history().orderBy("version", ascending=False)
 
 
 def read(lake: Lake, table: str, version: int | None) -> DataFrame:

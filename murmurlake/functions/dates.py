@@ -24,6 +24,13 @@ def written_instant(text: str) -> Column:
     return F.when(column.rlike(_INSTANT), column.try_cast("timestamp_ltz"))
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant in ISO 8601, in UTC and to the microsecond."""
+    since_1970 = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970
+    return F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
@@ -34,6 +41,11 @@ def utc_week(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "week")
 
 
+def week_number(instant: Column | str) -> Column:
+    """The number of whole periods of seven days from 1970 to an instant."""
+    return F.floor(F.unix_seconds(instant) / (7 * SECONDS_PER_DAY))
+
+
 def utc_floor(instant: Column | str, seconds: int) -> Column:
     """An instant cut down to a whole number of periods, such as minutes or UTC hours."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)

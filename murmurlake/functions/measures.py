@@ -1,6 +1,8 @@
 """Aggregates and ratios that many reports share."""
 
-from pyspark.sql import Column, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmurlake.schemas import LABELS
@@ -11,6 +13,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def sums_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of each measure under its own name."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum(`{name}`) AS `{name}`") for name in measures))
+
+
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     """A quotient that is 0 when the whole is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

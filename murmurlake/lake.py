@@ -13,13 +13,13 @@ from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import TABLES
 from murmurlake.scoring.lexicon import lexicon_scorer
 from murmurlake.scoring.linear import linear_scorer
-from murmurlake.scoring.transformer import transformer_scorer
+from murmurlake.scoring.transformer import BATCH_SIZE, transformer_scorer
 from murmurlake.scoring.workers import Scorer
-from murmurlake.settings import Input, Settings
+from murmurlake.settings import VERSIONED, Input, Settings
 from murmurlake.sources.gold import GoldStore
 from murmurlake.sources.inputs import find_input, open_input, settings_of
 from murmurlake.sources.storage import Folder, scratch_folder
-from murmurlake.sources.tables import ExternalTable, VersionedTable
+from murmurlake.sources.tables import ExternalTable, OpenTable, VersionedTable
 from murmurlake.sources.topics import FolderTopic, KafkaTopic
 
 # The small tables that configure the jobs. A lake needs only those of its own scorer.
@@ -54,6 +54,13 @@ class Lake:
         }
         return cls(spark, replace(settings_of(data_dir), **apart | settings))
 
+    @classmethod
+    def versioned_scratch(
+        cls, spark: SparkSession, data_dir: str, inputs: Sequence[str] = ()
+    ) -> "Lake":
+        """Like `scratch`, for the batch jobs that need tables with versions."""
+        return cls.scratch(spark, data_dir, inputs, table_format=VERSIONED)
+
     def with_settings(self, **changes) -> "Lake":
         return Lake(self.spark, replace(self.settings, **changes))
 
@@ -63,8 +70,18 @@ class Lake:
     def checkpoint(self, job: str) -> Folder:
         return Folder(self.spark, self.settings.checkpoint_path(job))
 
-    def table(self, name: str, schema: StructType | None = None) -> VersionedTable:
+    def table(self, name: str, schema: StructType | None = None) -> VersionedTable | OpenTable:
         """One of the lake's own tables. Only those that aren't standard need a schema."""
+        if self.settings.format_of(name) == VERSIONED:
+            return self.versioned(name, schema)
+        if (Folder(self.spark, self.settings.root) / name / "version=0").exists():
+            raise ValueError(f'This lake has versions of {name}; set table_format = "{VERSIONED}"')
+        return OpenTable(self.folder(name), schema or TABLES[name], self.settings.table_format)
+
+    def versioned(self, name: str, schema: StructType | None = None) -> VersionedTable:
+        """Like `table`, for jobs that change a table beside its stream or look at its past."""
+        if self.settings.format_of(name) != VERSIONED:
+            raise ValueError(f'This job needs versions of {name}: table_format = "{VERSIONED}"')
         by_day = {"arrival_date": utc_date("kafka_timestamp")} if name == "bronze_events" else None
         return VersionedTable(self.folder(name), schema or TABLES[name], by_day)
 
@@ -77,14 +94,6 @@ class Lake:
         """A standard table as the input of one streaming job."""
         return self.source(name).read_stream(self.checkpoint(job), self.file_stream_options)
 
-    def timely_stream(self, name: str, job: str) -> DataFrame:
-        """Like `stream`, for jobs with a watermark: a backlog comes as one batch.
-
-        Each file of a large version may span all its times, so the first part of a divided backlog
-        would make the other parts late.
-        """
-        return self.source(name).read_stream(self.checkpoint(job), {})
-
     @property
     def file_stream_options(self) -> dict[str, str]:
         limit = self.settings.max_bytes_per_batch
@@ -99,7 +108,8 @@ class Lake:
 
     @cached_property
     def gold(self) -> GoldStore:
-        return GoldStore(self.folder("gold"))
+        open_format = self.settings.table_format if self.settings.has_open_tables else None
+        return GoldStore(self.folder("gold"), open_format=open_format)
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -110,24 +120,27 @@ class Lake:
 
     @cached_property
     def scorer(self) -> Scorer:
-        kind = self.settings.scorer
-        if kind == "transformer":
-            return transformer_scorer(self.spark, self.settings.transformer_model)
-        build, name = {
-            "linear": (linear_scorer, "model_weights"),
-            "lexicon": (lexicon_scorer, "sentiment_lexicon"),
-        }[kind]
+        settings = self.settings
+        if settings.scorer == "transformer":
+            batch_size, whole_texts = settings.batch_size or BATCH_SIZE, bool(settings.whole_texts)
+            model = settings.transformer_model
+            return transformer_scorer(self.spark, model, batch_size, whole_texts)
+        name = "model_weights" if settings.scorer == "linear" else "sentiment_lexicon"
         if not self._has(name):
-            raise FileNotFoundError(f"The {kind} scorer needs the table {name}")
-        return build(self.source(name).read())
+            raise FileNotFoundError(f"The {settings.scorer} scorer needs the table {name}")
+        terms, whole_texts = self.source(name).read(), settings.whole_texts is not False
+        if settings.scorer == "linear":
+            return linear_scorer(terms, settings.term_lookup, whole_texts, settings.batch_size)
+        return lexicon_scorer(terms, settings.term_lookup, whole_texts)
 
     def _has(self, name: str) -> bool:
         return name in self.settings.inputs or self.table(name).versions.latest() is not None
 
 
-def read_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+def read_scorer(spark: SparkSession, data_dir: str, **settings) -> Scorer:
     """The scorer that `data_dir` configures; by default the linear one of its `model_weights`."""
-    return Lake(spark, replace(settings_of(data_dir), inputs=_inputs(spark, data_dir))).scorer
+    lake = Lake(spark, settings_of(data_dir))
+    return lake.with_settings(inputs=_inputs(spark, data_dir), **settings).scorer
 
 
 def _inputs(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> dict[str, Input]:

@@ -1,10 +1,9 @@
 """From raw feed messages to normalised post events."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmurlake.functions.dates import utc_text
 from murmurlake.operators.json_objects import with_object
 from murmurlake.schemas import LONG, STRING, STRINGS, record
 
@@ -48,7 +47,7 @@ def ingest_outcome() -> Column:
     )
 
 
-def normalize(messages: DataFrame, ingested_at: datetime, feed_name: str = FEED_NAME) -> DataFrame:
+def normalize(messages: DataFrame, ingested_at: Column, feed_name: str = FEED_NAME) -> DataFrame:
     """One event, with its `message_id`, per message that creates a post with some text."""
     posts = parse_messages(messages).where(ingest_outcome() == "published")
     return posts.select(
@@ -60,7 +59,7 @@ def normalize(messages: DataFrame, ingested_at: datetime, feed_name: str = FEED_
         F.col("message.commit.record.text").alias("text"),
         F.get("message.commit.record.langs", 0).alias("language"),
         F.lit(None).cast(STRING).alias("url"),
-        F.lit(ingested_at.astimezone(UTC).isoformat()).alias("ingested_at"),
+        utc_text(ingested_at).alias("ingested_at"),
     )
 
 

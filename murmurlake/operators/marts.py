@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from murmurlake.functions.dates import written_date
+from murmurlake.functions.dates import utc_date, written_date
 from murmurlake.operators.columns import compute_once
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import DATE, LONG, STRING, record
@@ -44,6 +44,12 @@ def base_counts(posts: DataFrame, vocabulary: Vocabulary, *also_by: str) -> Data
     return grouped.agg(F.count("*").alias("post_count"))
 
 
+def daily_counts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The base counts of each `arrival_date`. As `covered`, they tell loads what is counted."""
+    dated = posts.withColumn("arrival_date", utc_date("kafka_timestamp"))
+    return base_counts(dated, vocabulary, "arrival_date").withColumn("covered", F.col("post_count"))
+
+
 def roll_up(counts: DataFrame, name: str) -> DataFrame:
     """Sum finer counts to one mart. Rows that lack its key or a sentiment are left out."""
     keys = [*MARTS[name].names, "sentiment"]

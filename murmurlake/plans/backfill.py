@@ -20,7 +20,7 @@ from murmurlake.streaming.sentiment import REBUILD
 
 def rebuild(lake: Lake) -> None:
     """Replace Silver and the scored table with what Bronze gives. The result never varies."""
-    silver = lake.table("tech_events")
+    silver = lake.versioned("tech_events")
     admitted = lake.vocabulary.admit(lake.source("bronze_events").read())
     score = lake.scorer
     version = silver.overwrite(first_copies(admitted, lake.settings.dedup_keys)).version
@@ -49,7 +49,7 @@ def republish(lake: Lake) -> None:
 
 def encode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish Bronze's events, and return the published JSON by original position."""
-    lake = Lake.scratch(spark, data_dir, ["bronze_events"])
+    lake = Lake.versioned_scratch(spark, data_dir, ["bronze_events"])
     republish(lake)
     return lake.table("topic_records").read().select(*POSITION, F.col("value").cast("string"))
 
@@ -63,14 +63,14 @@ def dedup_events_by_author(
 
 def bronze_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and the scored table from all of Bronze, and return the scored table."""
-    lake = Lake.scratch(spark, data_dir, ["bronze_events"])
+    lake = Lake.versioned_scratch(spark, data_dir, ["bronze_events"])
     rebuild(lake)
     return lake.table("sentiment_events").read()
 
 
 def keyword_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that Silver gains when the vocabulary grows from technologies to all keywords."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     bronze, silver = read_table(spark, data_dir, "bronze_events"), lake.table("tech_events")
     old = lake.vocabulary.technologies_only()
     insert_unseen(silver, bronze, old)
@@ -82,7 +82,7 @@ def keyword_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Bronze into a copy of Silver week by week; `load_week` tells which load added a row."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     lake.table("tech_events").append(read_table(spark, data_dir, "tech_events"))
     silver = lake.table("tech_events", record(POST, load_week=DATE))
     loads = weekly_loads(read_table(spark, data_dir, "bronze_events"))

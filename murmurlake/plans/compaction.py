@@ -27,7 +27,7 @@ def compact(table: VersionedTable, target_file_bytes: int) -> Commit | None:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
     }
     with configured(table.spark, sized):
-        return table.rewrite(rows.hint("rebalance", *table.partitions), appends, same_count=True)
+        return table.rewrite(rows.hint("rebalance", *table.partitions), appends)
 
 
 def daily_layout(bronze: VersionedTable) -> DataFrame:
@@ -56,7 +56,7 @@ def daily_layout(bronze: VersionedTable) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, data_dir: str, commits: int = 3) -> DataFrame:
     """Store Bronze with every day scattered over several commits, compact it, and describe it."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     bronze = lake.table("bronze_events")
     rows = read_table(spark, data_dir, "bronze_events")
     list(bronze.append_in_parts(rows, F.pmod("offset", F.lit(commits))))

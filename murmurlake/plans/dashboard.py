@@ -55,7 +55,7 @@ def panels(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, then derive every panel from the stored marts alone."""
-    lake = Lake.scratch(spark, data_dir, ["sentiment_events"])
+    lake = Lake.versioned_scratch(spark, data_dir, ["sentiment_events"])
     build_gold(lake)
     return panels(lake.gold.read())
 

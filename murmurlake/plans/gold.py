@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
-from murmurlake.operators.marts import base_counts, count_mart, stack, with_event_date
+from murmurlake.operators.marts import base_counts, count_mart, daily_counts, stack, with_event_date
 from murmurlake.operators.ranking import with_position
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.sources.gold import GoldStore
@@ -29,7 +29,7 @@ def in_display_order(mart: DataFrame, name: str) -> DataFrame:
 def build_gold(lake: Lake) -> Commit:
     """Overwrite all four marts from one pass over one snapshot of the scored table."""
     posts = lake.source("sentiment_events").read()
-    return lake.gold.overwrite(base_counts(posts, lake.vocabulary))
+    return lake.gold.overwrite(daily_counts(posts, lake.vocabulary))
 
 
 def show_marts(gold: GoldStore, rows: int = 5, version: int | None = None) -> None:

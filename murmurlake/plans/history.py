@@ -54,11 +54,15 @@ def mart_changes(gold: GoldStore, name: str) -> DataFrame:
     )
 
 
-def silver_time_travel(spark: SparkSession, data_dir: str, version: int = 10) -> DataFrame:
-    """Commit Silver day by day, then read it as of `version`, or of the last if it has fewer."""
+def silver_time_travel(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Commit Silver day by day, then read it as of `version`, which has to exist.
+
+    By default that is version 10, or the last one if there are fewer.
+    """
     silver = _silver_by_day(spark, data_dir)
-    latest = silver.versions.latest()
-    return silver.read(min(version, latest.version) if latest else None)
+    if version is None and (latest := silver.versions.latest()):
+        version = min(10, latest.version)
+    return silver.read(version)
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_latest_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts weekly, abandon the last refresh halfway, and return what readers see."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     weeks = counts_as_of_each_week(read_table(spark, data_dir, "sentiment_events"), lake.vocabulary)
     for monday, counts in weeks[:-1]:
         lake.gold.overwrite(counts, label=str(monday))
@@ -103,7 +107,7 @@ def mart_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gold_by_week(
     spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(MARTS)
 ) -> GoldStore:
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     gold = GoldStore(lake.folder("gold"), names)
     posts = read_table(spark, data_dir, "sentiment_events")
     for monday, counts in counts_as_of_each_week(posts, lake.vocabulary):
@@ -112,6 +116,6 @@ def _gold_by_week(
 
 
 def _silver_by_day(spark: SparkSession, data_dir: str) -> VersionedTable:
-    silver = Lake.scratch(spark, data_dir).table("tech_events")
+    silver = Lake.versioned_scratch(spark, data_dir).table("tech_events")
     append_by_day(silver, read_table(spark, data_dir, "tech_events"))
     return silver

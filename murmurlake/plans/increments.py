@@ -1,78 +1,90 @@
-"""Keeping marts current from loads of scored posts, without rereading earlier posts."""
+"""Keeping the marts current from loads of scored posts, without rereading earlier posts.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A load is all the posts of some days of arrival. Beside the marts lie the base counts that they
+cover for each such day, so a load adds just the difference: offered twice it counts once, and if
+its days have gained posts meanwhile, it adds those.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.dates import utc_date
+from murmurlake.functions.measures import sums_by
 from murmurlake.lake import Lake
-from murmurlake.operators.marts import count_mart, mart_schema, roll_up, stack, with_event_date
-from murmurlake.plans.loads import arrived_in, weekly_counts
-from murmurlake.sources.gold import GoldStore
+from murmurlake.operators.marts import daily_counts, stack
+from murmurlake.plans.loads import sorted_values
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.keyed import KeyedTable
-from murmurlake.sources.versions import Batch, Commit
+from murmurlake.sources.storage import save
+from murmurlake.sources.versions import Commit
 
 _TIMELINE = "sentiment_over_time"
-_TIMELINE_KEY = ["event_date", "sentiment"]
-
 
-def weekly_gold(lake: Lake) -> GoldStore:
-    """The marts that weekly loads are merged into."""
-    return GoldStore(lake.folder("weekly_gold"), dated=True)
 
+def merge_load(lake: Lake, counts: DataFrame, days: Column, label: str) -> Commit | None:
+    """Make the marts cover these `daily_counts` for the arrival dates that `days` selects.
 
-def merge_weeks(lake: Lake, posts: DataFrame) -> list[Commit]:
-    """Add whole weeks of posts to the marts, as one load per week, oldest first.
-
-    A load is made of its own week's counts and the stored marts. A week may come after later ones,
-    and counts once however often it is offered.
+    Loads go on from empty marts, from a batch build or from other loads. Marts that a stream keeps
+    are refused, since it would count the same posts again. If nothing differs, no version is made.
     """
-    gold = weekly_gold(lake)
-    mondays, counts = weekly_counts(posts, lake.vocabulary)
-    counts = counts.withColumns(dict.fromkeys(["first_week", "last_week"], F.col("week")))
-    commits = []
-    for monday in mondays:
-        load = counts.where(F.col("week") == monday)
-        if commit := gold.add(load, Batch(f"week {monday}"), onto=gold.versions.latest()):
-            commits.append(commit)
-    return commits
+    gold = lake.gold.with_weeks()
+    latest = gold.versions.latest()
+    load = counts.where(days)
+    if latest:
+        before = gold.counts(latest)
+        if "covered" not in before.columns:
+            raise ValueError("A stream keeps these marts; stop it and rebuild them before loading")
+        withdrawn = F.when(days, -F.col("covered")).otherwise(0)
+        remaining = F.col("covered") + withdrawn
+        before = before.withColumns({"post_count": withdrawn, "covered": remaining})
+        load = load.unionByName(before.select(*load.columns))
+    measures = ["post_count", "covered"]
+    changes = sums_by(load, [name for name in load.columns if name not in measures], measures)
+    week = F.when(F.col("post_count") > 0, F.trunc("arrival_date", "week"))
+    changes = changes.where("post_count != 0 OR covered != 0")
+    dated = changes.withColumns({"first_week": week, "last_week": week})
+    return gold.add(dated, latest, label=label)
 
 
-def daily_timeline(lake: Lake) -> KeyedTable:
-    """The timeline mart that daily loads restate."""
-    return KeyedTable(lake.folder("daily_timeline"), mart_schema(_TIMELINE), _TIMELINE_KEY)
-
+def merge_weeks(lake: Lake, posts: DataFrame) -> list[Commit]:
+    """Merge whole weeks of posts, as one load per week, oldest first. Posts are read once."""
+    commits = []
+    with save(daily_counts(posts, lake.vocabulary)) as counts:
+        for monday in sorted_values(counts.frame.select(F.trunc("arrival_date", "week"))):
+            days = F.col("arrival_date").between(monday, monday + timedelta(days=6))
+            commits.append(merge_load(lake, counts.frame, days, f"week {monday}"))
+    return [commit for commit in commits if commit]
 
-def restate_dates(timeline: KeyedTable, load: DataFrame, name: str) -> Commit | None:
-    """Replace the rows of the dates on which the load's posts were written, and no others.
 
-    A load is known by its name, and counts once however often it is offered.
-    """
-    added = count_mart(with_event_date(load), _TIMELINE).withColumn("touched", F.lit(True))
-    stored = timeline.read().drop("version").withColumn("touched", F.lit(False))
-    touched = F.max("touched").over(Window.partitionBy("event_date"))
-    counts = stored.unionByName(added).withColumn("touched", touched).where("touched")
-    return timeline.upsert(roll_up(counts, _TIMELINE), Batch(name))
+def restate_day(lake: Lake, counts: DataFrame, day: date) -> Commit | None:
+    """Merge one day of arrivals, which changes only the dates on which its posts were written."""
+    return merge_load(lake, counts, F.col("arrival_date") == day, f"day {day}")
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scored posts into empty marts week by week, and return the marts, stacked."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     merge_weeks(lake, read_table(spark, data_dir, "sentiment_events"))
-    return stack(weekly_gold(lake).read())
+    return stack(lake.gold.with_weeks().read())
 
 
 def gold_restate_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline before and after the last day's arrivals, and which dates they restated."""
+    lake = Lake.versioned_scratch(spark, data_dir)
     posts = read_table(spark, data_dir, "sentiment_events")
-    last_day = posts.agg(utc_date(F.max("kafka_timestamp"))).first()[0]
-    is_new = arrived_in(last_day, days=1) if last_day else F.lit(False)
-
-    timeline = daily_timeline(Lake.scratch(spark, data_dir))
-    restate_dates(timeline, posts.where(~is_new), f"before {last_day}")
-    before = timeline.read().select(*_TIMELINE_KEY, F.col("post_count").alias("previous_count"))
-    refresh = restate_dates(timeline, posts.where(is_new), f"day {last_day}")
-
-    restated = F.col("version") == refresh.version if refresh else F.lit(False)
-    both = timeline.read().join(before, _TIMELINE_KEY, "left").fillna(0, ["previous_count"])
-    return both.select(*_TIMELINE_KEY, "previous_count", "post_count", restated.alias("restated"))
+    counts = save(daily_counts(posts, lake.vocabulary)).frame
+    last_day = counts.agg(F.max("arrival_date")).first()[0] or date.min
+
+    merge_load(lake, counts, F.col("arrival_date") < last_day, f"before {last_day}")
+    before = lake.gold.read()[_TIMELINE].withColumnRenamed("post_count", "previous_count")
+    restate_day(lake, counts, last_day)
+
+    loaded = counts.where((F.col("arrival_date") == last_day) & F.col("sentiment").isNotNull())
+    touched = loaded.select("event_date", F.lit(True).alias("restated")).distinct()
+    return (
+        lake.gold.read()[_TIMELINE]
+        .join(before, ["event_date", "sentiment"], "left")
+        .join(touched, "event_date", "left")
+        .fillna({"previous_count": 0, "restated": False})
+        .select("event_date", "sentiment", "previous_count", "post_count", "restated")
+    )

@@ -20,7 +20,7 @@ def arrived_in(first_day: date, days: int) -> Column:
 
 def weekly_loads(posts: DataFrame) -> list[tuple[date, DataFrame]]:
     """The Monday and the posts of each UTC week in which any arrived, oldest first."""
-    mondays = _sorted_values(posts.select(utc_week("kafka_timestamp")))
+    mondays = sorted_values(posts.select(utc_week("kafka_timestamp")))
     return [(monday, posts.where(arrived_in(monday, days=7))) for monday in mondays]
 
 
@@ -31,8 +31,8 @@ def weekly_counts(posts: DataFrame, vocabulary: Vocabulary) -> tuple[list[date],
     """
     weekly = posts.withColumn("week", utc_week("kafka_timestamp"))
     counts = save(base_counts(weekly, vocabulary, "week")).frame
-    return _sorted_values(counts.select("week")), counts
+    return sorted_values(counts.select("week")), counts
 
 
-def _sorted_values(weeks: DataFrame) -> list[date]:
+def sorted_values(weeks: DataFrame) -> list[date]:
     return sorted(monday for (monday,) in weeks.distinct().collect())

@@ -15,7 +15,7 @@ def rescore(lake: Lake) -> DataFrame:
     Earlier versions keep the old scores. The new files also carry each post's old label, which
     usual readers don't see, so that the report needs no join between versions.
     """
-    table = lake.table("sentiment_events", record(SCORED_POST, old_sentiment=STRING))
+    table = lake.versioned("sentiment_events", record(SCORED_POST, old_sentiment=STRING))
     commit = table.overwrite(
         lake.scorer(table.read().withColumn("old_sentiment", F.col("sentiment")))
     )
@@ -33,6 +33,6 @@ def label_moves(rescored: DataFrame) -> DataFrame:
 
 def rescore_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore a copy of the scored table with the configured scorer, and report how labels move."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     lake.table("sentiment_events").append(read_table(spark, data_dir, "sentiment_events"))
     return rescore(lake)

@@ -9,7 +9,7 @@ from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.operators.marts import base_counts, group_key, stack
 from murmurlake.operators.vocabulary import Vocabulary
-from murmurlake.plans.increments import merge_weeks, weekly_gold
+from murmurlake.plans.increments import merge_weeks
 from murmurlake.sources.inputs import read_table
 
 
@@ -39,7 +39,7 @@ def reconcile(
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the marts week by week, then account for every scored post in each of them."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.versioned_scratch(spark, data_dir)
     posts = read_table(spark, data_dir, "sentiment_events")
     merge_weeks(lake, posts)
-    return reconcile(posts, lake.vocabulary, weekly_gold(lake).read())
+    return reconcile(posts, lake.vocabulary, lake.gold.read())

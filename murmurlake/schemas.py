@@ -50,6 +50,7 @@ POST = record(EVENT, topic=STRING, partition=INT, offset=LONG, kafka_timestamp=T
 SCORE = record(sentiment=STRING, sentiment_score=DOUBLE)
 SCORED_POST = StructType([*POST, *SCORE])
 
+FEED_FILE = record(file_id=LONG, landed_at=TIMESTAMP, content=STRING)
 FIREHOSE_MESSAGE = record(message_id=LONG, received_at=TIMESTAMP, payload=STRING)
 TOPIC_RECORD = record(
     topic=STRING, partition=INT, offset=LONG, timestamp=TIMESTAMP, value=BinaryType()
@@ -75,6 +76,7 @@ TERM_WEIGHTS = record(
 LEXICON_ENTRY = record(term=STRING, language=STRING, polarity=STRING)
 
 TABLES = {
+    "feed_files": FEED_FILE,
     "firehose_messages": FIREHOSE_MESSAGE,
     "topic_records": TOPIC_RECORD,
     "bronze_events": POST,

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.text import sql_string, tokens
+from murmurlake.functions.text import sql_string
 from murmurlake.schemas import POSITION
-from murmurlake.scoring.terms import with_term_sums
+from murmurlake.scoring.terms import scored_tokens, shipped, with_term_sums
 from murmurlake.scoring.workers import Scorer
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
 
-# A word list up to this size becomes two hash sets in the plan. A longer one is joined.
+# The longest word list that may become two hash sets in the plan.
 MAX_INLINED_TERMS = 20_000
 
 _HITS = ("positive_hits", "negative_hits")
@@ -27,19 +27,23 @@ def term_polarities(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_scorer(lexicon: DataFrame, max_inlined_terms: int = MAX_INLINED_TERMS) -> Scorer:
+def lexicon_scorer(
+    lexicon: DataFrame, term_lookup: str = "ship", whole_texts: bool = True
+) -> Scorer:
     """A scorer that also adds `positive_hits` and `negative_hits`.
 
     The larger count gives the label, and its share of both the score. A draw is neutral at 0.5.
+    With "join", the list may be of any length, but only batches can be scored.
     """
     terms = term_polarities(lexicon)
-    head = terms.take(max_inlined_terms + 1)
-    if len(head) > max_inlined_terms:
+    if term_lookup == "join":
         saved = save(terms)
-        return lambda posts: _with_verdict(with_term_sums(posts, saved))
-    hits = {name: _occurrences([row.term for row in head if row[name]]) for name in _HITS}
+        return lambda posts: _with_verdict(with_term_sums(posts, saved, whole_texts))
+    rows = shipped(terms.where("term IS NOT NULL"), MAX_INLINED_TERMS).to_pylist()
+    hits = {name: _occurrences([row["term"] for row in rows if row[name]]) for name in _HITS}
+    words = scored_tokens("text", whole_texts)
     return lambda posts: _with_verdict(
-        posts.withColumn("_tokens", tokens("text")).withColumns(hits).drop("_tokens")
+        posts.withColumn("_tokens", words).withColumns(hits).drop("_tokens")
     )
 
 

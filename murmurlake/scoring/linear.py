@@ -4,6 +4,8 @@ Each class sums its weight over the tokens of a text. The largest sum gives the
 softmax probability the confidence. A row with a null term, if there is one, is the intercept.
 """
 
+from itertools import repeat
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.scoring.terms import with_term_sums
+from murmurlake.scoring.terms import scored_tokens, shipped, with_term_sums
 from murmurlake.scoring.workers import ModelScorer, Scorer
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
@@ -20,32 +22,27 @@ from murmurlake.sources.storage import save
 CLASSES = ("neutral", "negative", "positive")
 WEIGHTS = tuple(f"{label}_weight" for label in CLASSES)
 
-# A model up to this size, about 20 MB, is sent to the workers. A larger one is joined.
+# The largest model, of about 20 MB, that may be sent to the workers.
 MAX_SHIPPED_TERMS = 500_000
 
 
-def split_tokens(texts: pd.Series) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """The tokens of `functions.text.tokens` for a batch, and the index of each token's text."""
-    lowered = pa.array(texts.str.lower(), pa.large_string())
-    words = pc.split_pattern(pc.replace_substring_regex(lowered, r"[^\pL ]+", " "), " ")
-    real = pc.not_equal(words.flatten(), "")
-    owners = pc.list_parent_indices(words).filter(real).to_numpy()
-    return owners, words.flatten().filter(real).dictionary_encode()
-
-
 class LinearModel:
-    """Term weights in memory, applied to a whole batch of texts at once."""
+    """Term weights in memory, applied to a batch of texts whose tokens are joined by spaces."""
 
     def __init__(self, weights: pa.Table):
-        self._terms = pd.Index(weights["term"].to_numpy())
+        self._rows = {term: row for row, term in enumerate(weights["term"].to_pylist())}
         known = np.column_stack([weights[name].to_numpy() for name in WEIGHTS])
         # An unknown term gets the index -1, which is this last row of zeros.
         self._weights = np.vstack([known, np.zeros(len(CLASSES))])
-        self._intercept = known[self._terms.isna()].sum(axis=0)
+        self._intercept = self._weights[self._rows.get(None, -1)]
 
     def __call__(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        owners, words = split_tokens(texts)
-        rows = self._terms.get_indexer(words.dictionary.to_pandas())[words.indices.to_numpy()]
+        split = pc.split_pattern(pa.array(texts.to_numpy(), pa.large_string()), " ")
+        real = pc.not_equal(split.flatten(), "")
+        owners = pc.list_parent_indices(split).filter(real).to_numpy()
+        words = split.flatten().filter(real).dictionary_encode()
+        found = map(self._rows.get, words.dictionary.to_numpy(zero_copy_only=False), repeat(-1))
+        rows = np.fromiter(found, np.intp)[words.indices.to_numpy()]
         sums = self._intercept + np.column_stack(
             [np.bincount(owners, weights, len(texts)) for weights in self._weights[rows].T]
         )
@@ -53,12 +50,26 @@ class LinearModel:
         return np.array(CLASSES, dtype=object)[sums.argmax(axis=1)], confidences
 
 
-def linear_scorer(weights: DataFrame, max_shipped_terms: int = MAX_SHIPPED_TERMS) -> Scorer:
-    """The scorer of a table of term weights. Both ways of applying it give the same scores."""
-    head = weights.select("term", *WEIGHTS).limit(max_shipped_terms + 1).toArrow()
-    if head.num_rows > max_shipped_terms:
-        return _joined_scorer(weights)
-    return ModelScorer(weights.sparkSession, lambda: LinearModel(head))
+def linear_scorer(
+    weights: DataFrame,
+    term_lookup: str = "ship",
+    whole_texts: bool = True,
+    batch_size: int | None = None,
+) -> Scorer:
+    """The scorer of a table of term weights. Both lookups see the same tokens and score alike.
+
+    "ship" sends the weights to the workers, and also scores streams. "join" takes weights of any
+    size, but scores only batches.
+    """
+    if term_lookup == "join":
+        return _joined_scorer(weights, whole_texts)
+    table = shipped(weights.select("term", *WEIGHTS), MAX_SHIPPED_TERMS)
+    return ModelScorer(
+        weights.sparkSession,
+        lambda: LinearModel(table),
+        batch_size,
+        prepare=lambda text: F.array_join(scored_tokens(text, whole_texts), " "),
+    )
 
 
 def read_linear_scorer(spark: SparkSession, data_dir: str) -> Scorer:
@@ -66,7 +77,7 @@ def read_linear_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return linear_scorer(read_table(spark, data_dir, "model_weights"))
 
 
-def _joined_scorer(weights: DataFrame) -> Scorer:
+def _joined_scorer(weights: DataFrame, whole_texts: bool) -> Scorer:
     terms = save(weights.select("term", *WEIGHTS))
     intercept = terms.frame.where("term IS NULL").first() or dict.fromkeys(WEIGHTS, 0)
     sums = [F.col(name) + intercept[name] for name in WEIGHTS]
@@ -76,4 +87,4 @@ def _joined_scorer(weights: DataFrame) -> Scorer:
         "sentiment": F.element_at(F.lit(list(CLASSES)), winner),
         "sentiment_score": 1 / sum(F.exp(class_sum - best) for class_sum in sums),
     }
-    return lambda posts: with_term_sums(posts, terms).withColumns(score).drop(*WEIGHTS)
+    return lambda posts: with_term_sums(posts, terms, whole_texts).withColumns(score).drop(*WEIGHTS)

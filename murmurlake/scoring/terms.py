@@ -1,14 +1,28 @@
-"""Adding up per-term values by joins, for term tables too large to send to every task."""
+"""The tokens that scorers see, and their sums by joins for term tables too large to ship."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmurlake.functions.text import tokens
 from murmurlake.operators.lookup import lookup
+from murmurlake.scoring.workers import MAX_TOKENS
 from murmurlake.sources.storage import Saved, save
 
 
-def with_term_sums(posts: DataFrame, terms: Saved) -> DataFrame:
+def scored_tokens(text: Column | str, whole_texts: bool) -> Column:
+    return tokens(text) if whole_texts else F.slice(tokens(text), 1, MAX_TOKENS)
+
+
+def shipped(terms: DataFrame, max_terms: int) -> pa.Table:
+    """All of a term table, for sending to every task. One beyond the bound is refused."""
+    head = terms.limit(max_terms + 1).toArrow()
+    if head.num_rows > max_terms:
+        raise ValueError(f'Over {max_terms} terms are too many to ship; set term_lookup = "join"')
+    return head
+
+
+def with_term_sums(posts: DataFrame, terms: Saved, whole_texts: bool) -> DataFrame:
     """For each column of `terms` but `term`, add its sum over the tokens of the post's text.
 
     Equal texts are summed once, under a digest so that no token carries its text along.
@@ -16,7 +30,8 @@ def with_term_sums(posts: DataFrame, terms: Saved) -> DataFrame:
     values = [name for name in terms.frame.columns if name != "term"]
     keyed = posts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
     texts = keyed.select("_digest", "text").distinct()
-    occurrences = texts.select("_digest", F.explode(tokens("text")).alias("term"))
+    words = scored_tokens("text", whole_texts)
+    occurrences = texts.select("_digest", F.explode(words).alias("term"))
     known = lookup(occurrences, terms, ["term"])
     sums = save(known.groupBy("_digest").agg(*(F.sum(name).alias(name) for name in values)))
     summed = lookup(keyed, sums, ["_digest"], how="left")

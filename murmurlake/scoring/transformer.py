@@ -1,22 +1,15 @@
 """The pretrained multilingual transformer. The workers need `transformers` and the model."""
 
-import warnings
 from collections.abc import Sequence
-from importlib.util import find_spec
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from murmurlake.scoring.linear import read_linear_scorer
-from murmurlake.scoring.workers import ModelScorer
+from murmurlake.scoring.workers import MAX_TOKENS, ModelScorer
 from murmurlake.settings import DEFAULT_MODEL
-from murmurlake.sources.inputs import read_table
 
 BATCH_SIZE = 16
-MAX_TOKENS = 512
-STAND_IN = "linear stand-in"
 
 # Leaves room for the special tokens, and for a piece that splits differently on its own.
 _PIECE_TOKENS = MAX_TOKENS - 16
@@ -29,7 +22,7 @@ class TransformerModel:
     probabilities are averaged by length. Texts that fit score the same either way.
     """
 
-    def __init__(self, name: str, batch_size: int = BATCH_SIZE, whole_texts: bool = True):
+    def __init__(self, name: str, batch_size: int = BATCH_SIZE, whole_texts: bool = False):
         try:
             from transformers import pipeline
         except ImportError as error:
@@ -70,23 +63,7 @@ def transformer_scorer(
     spark: SparkSession,
     name: str = DEFAULT_MODEL,
     batch_size: int = BATCH_SIZE,
-    whole_texts: bool = True,
+    whole_texts: bool = False,
 ) -> ModelScorer:
     """The scorer of a pretrained model, given by its public name or a folder on the workers."""
-    return ModelScorer(spark, lambda: TransformerModel(name, batch_size, whole_texts))
-
-
-def transformer_sentiment(
-    spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL
-) -> DataFrame:
-    """Every Silver post with its label, the confidence in it, and the `model` that gave them.
-
-    Where `transformers` isn't installed, this trial run warns and lets the linear model stand in.
-    The scoring job never does that: configured for the transformer, it fails without it.
-    """
-    if find_spec("transformers"):
-        score = transformer_scorer(spark, model)
-    else:
-        warnings.warn(f"transformers isn't installed; scoring with the {STAND_IN}", stacklevel=2)
-        score, model = read_linear_scorer(spark, data_dir), STAND_IN
-    return score(read_table(spark, data_dir, "tech_events")).withColumn("model", F.lit(model))
+    return ModelScorer(spark, lambda: TransformerModel(name, batch_size, whole_texts), batch_size)

@@ -4,12 +4,13 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.schemas import SCORE
+from murmurlake.schemas import DOUBLE, INT, SCORE, record
 
 Model = TypeVar("Model")
 
@@ -19,6 +20,11 @@ TextModel = Callable[[pd.Series], tuple[Sequence[str], Sequence[float]]]
 # A scorer sets the columns `sentiment` and `sentiment_score` from the column `text`.
 Scorer = Callable[[DataFrame], DataFrame]
 
+# Truncation keeps this many tokens of a text.
+MAX_TOKENS = 512
+
+_MEASURED = record(SCORE, call_texts=INT, call_ms=DOUBLE)
+
 
 def once_per_worker(spark: SparkSession, load: Callable[[], Model]) -> Callable[[], Model]:
     """A function for tasks that returns what `load` builds, building it once in each worker.
@@ -39,30 +45,45 @@ def once_per_worker(spark: SparkSession, load: Callable[[], Model]) -> Callable[
 class ModelScorer:
     """Scores batch or streaming posts with a model that `load` builds once in each worker.
 
-    Only the text crosses into Python, in Arrow batches. A null text is scored as an empty one.
-    `busy_ms` adds up the time that all workers spend inside the model.
+    Only the text crosses into Python, after `prepare`; a null text is scored as an empty one. The
+    model is called with at most `batch_size` texts, or else with each whole Arrow batch.
     """
 
-    def __init__(self, spark: SparkSession, load: Callable[[], TextModel]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[], TextModel],
+        batch_size: int | None = None,
+        prepare: Callable[[Column], Column] = lambda text: text,
+    ):
         loaded = once_per_worker(spark, load)
-        busy_ms = spark.sparkContext.accumulator(0.0)
 
         def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                model = loaded()
-                started = time.perf_counter()
-                labels, confidences = model(texts)
-                busy_ms.add((time.perf_counter() - started) * 1000)
-                yield pd.DataFrame({"sentiment": labels, "sentiment_score": confidences})
+                yield _call_model(loaded(), texts, batch_size or max(len(texts), 1))
 
-        self.busy_ms = busy_ms
-        self._classify = F.pandas_udf(classify, SCORE)
+        self._classify = F.pandas_udf(classify, _MEASURED)
+        self._prepare = prepare
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        scored = posts.withColumn("_score", self._classify(F.coalesce("text", F.lit(""))))
-        return scored.withColumns(
-            {
-                "sentiment": F.lower("_score.sentiment"),
-                "sentiment_score": F.col("_score.sentiment_score"),
-            }
-        ).drop("_score")
+        return self.measured(posts).drop("call_texts", "call_ms")
+
+    def measured(self, posts: DataFrame) -> DataFrame:
+        """The scored posts. One from each call of the model has its `call_texts` and `call_ms`."""
+        text = self._prepare(F.coalesce("text", F.lit("")))
+        results = {name: F.col(f"_score.{name}") for name in _MEASURED.names}
+        results["sentiment"] = F.lower(results["sentiment"])
+        return posts.withColumn("_score", self._classify(text)).withColumns(results).drop("_score")
+
+
+def _call_model(model: TextModel, texts: pd.Series, batch_size: int) -> pd.DataFrame:
+    kinds = (object, float, np.int32, float)
+    labels, confidences, sizes, times = columns = [np.zeros(len(texts), kind) for kind in kinds]
+    # Texts of similar length share a call, so that a model which pads them wastes little.
+    by_length = np.argsort(list(map(len, texts)), kind="stable")
+    for start in range(0, len(texts), batch_size):
+        own = by_length[start : start + batch_size]
+        started = time.perf_counter()
+        labels[own], confidences[own] = model(texts.take(own))
+        sizes[own[0]], times[own[0]] = len(own), (time.perf_counter() - started) * 1000
+    return pd.DataFrame(dict(zip(_MEASURED.names, columns)))

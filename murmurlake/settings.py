@@ -24,10 +24,18 @@ BUSINESS_RULES = {
     "score_in_range": "sentiment_score BETWEEN 0 AND 1",
 }
 
-# The format of an input that is a table of another lake.
-LAKE_FORMAT = "murmurlake"
+# The format of the lake's own tables with numbered versions.
+VERSIONED = "versioned"
+
+# Where the chain's tables lie below the root if they have one of Spark's formats.
+OPEN_PATHS = {
+    "topic_records": "topic/records",
+    "bronze_events": "bronze/social_events",
+    "tech_events": "silver/tech_events",
+    "sentiment_events": "silver/sentiment_events",
+}
 
-_CHOICES = {"keep_copy": ("first", "any"), "scorer": ("linear", "lexicon", "transformer")}
+_CHOICES = {"scorer": ("linear", "lexicon", "transformer"), "term_lookup": ("ship", "join")}
 
 
 @dataclass(frozen=True)
@@ -40,9 +48,13 @@ class Input:
 
 @dataclass(frozen=True)
 class Settings:
-    """Only `root` is required: tables lie at `<root>/<name>`, and checkpoints beside them."""
+    """Only `root` is required: tables and checkpoints lie below it."""
 
     root: str
+    # The format of the chain's tables and marts. With one of Spark's, such as "parquet", "orc" or
+    # "delta", Spark's own sink writes them and any reader can open them by path. "versioned" makes
+    # every write a numbered version, which time travel, rebuilds, backfills and compaction need.
+    table_format: str = "parquet"
     # Other places for single tables and checkpoints, by table or job name.
     tables: Mapping[str, str] = field(default_factory=dict)
     checkpoints: Mapping[str, str] = field(default_factory=dict)
@@ -63,22 +75,28 @@ class Settings:
     max_bytes_per_batch: int = 128 * 2**30
     # Fixed for the life of a checkpoint. Defaults to the session's shuffle partitions.
     state_partitions: int | None = None
-    # How far the arrival times of a stream may be out of order before windows ignore a post.
-    disorder_seconds: int = 3600
 
     dedup_keys: Sequence[str] = ("event_id",)
-    keep_copy: str = "first"
     # How long Silver remembers an id; for ever if unset.
     dedup_horizon_seconds: int | None = None
 
     scorer: str = "linear"
     transformer_model: str = DEFAULT_MODEL
     max_scorers: int | None = None
+    # Texts per call of the model. Unset: 16 for the transformer, and an Arrow batch otherwise.
+    batch_size: int | None = None
+    # Whether to score all of a text, or to truncate it to 512 tokens. Unset: only the transformer
+    # truncates.
+    whole_texts: bool | None = None
+    # How the linear and lexicon scorers get their terms: sent to every task, or by a join.
+    term_lookup: str = "ship"
 
     alert_min_posts: int = 5
     alert_negative_percent: float = 60
     burst_gap_seconds: int = 600
     burst_min_posts: int = 3
+    # How far a post may be delivered out of order and still join its session.
+    disorder_seconds: int = 3600
 
     allowed_languages: Sequence[str] = ALLOWED_LANGUAGES
     business_rules: Mapping[str, str] = field(default_factory=BUSINESS_RULES.copy)
@@ -89,11 +107,21 @@ class Settings:
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
+        if self.batch_size is not None and self.batch_size < 1:
+            raise ValueError("batch_size must be at least 1")
         if unknown := self.inputs.keys() - TABLES.keys():
             raise ValueError(f"Unknown inputs: {', '.join(sorted(unknown))}")
 
+    @property
+    def has_open_tables(self) -> bool:
+        return self.table_format != VERSIONED
+
+    def format_of(self, name: str) -> str:
+        return self.table_format if name in OPEN_PATHS else VERSIONED
+
     def table_path(self, name: str) -> str:
-        return self.tables.get(name, f"{self.root}/{name}")
+        below_root = name if self.format_of(name) == VERSIONED else OPEN_PATHS[name]
+        return self.tables.get(name, f"{self.root}/{below_root}")
 
     def checkpoint_path(self, job: str) -> str:
         return self.checkpoints.get(job, f"{self.root}/checkpoints/{job}")

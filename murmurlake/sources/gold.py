@@ -1,8 +1,9 @@
 """The Gold folder: all marts of a refresh are published together, as one version."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -22,21 +23,33 @@ class Refresh:
     draft: Draft
     counts: DataFrame
     posts: int
+    is_empty: bool
     onto: Commit | None
 
 
 class GoldStore:
     """Marts under `version=N/<mart>`. A version's row counts are the posts that it covers.
 
+    With an `open_format`, the newest marts also lie at `<mart>`, for readers who know only that.
     With `dated`, every mart row also tells the first and last week that added to it.
     """
 
-    def __init__(self, folder: Folder, names: Sequence[str] = tuple(MARTS), dated: bool = False):
+    def __init__(
+        self,
+        folder: Folder,
+        names: Sequence[str] = tuple(MARTS),
+        open_format: str | None = None,
+        dated: bool = False,
+    ):
         self.spark = folder.spark
         self.names = list(names)
         self.versions = Versions(folder)
+        self._open_format = open_format
         self._dated = dated
 
+    def with_weeks(self) -> "GoldStore":
+        return GoldStore(self.versions.folder, self.names, self._open_format, dated=True)
+
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """All marts of one version, by default the newest. Empty before the first refresh."""
         commit = self.versions.resolve(version)
@@ -50,47 +63,78 @@ class GoldStore:
         reader = self.spark.read.schema(schema).option("basePath", self.versions.folder.path)
         return reader.parquet((self.versions.folder_of("*") / name).path)
 
+    def counts(self, commit: Commit) -> DataFrame:
+        """The base counts that a version was made from."""
+        return self.spark.read.parquet((self.versions.folder_of(commit.version) / "counts").path)
+
     def overwrite(self, counts: DataFrame, label: str | None = None) -> Commit:
         """Replace the marts with those that these counts add up to."""
         return self.finish(self.begin(counts), label=label)
 
-    def add(self, counts: DataFrame, batch: Batch, onto: Commit | None) -> Commit | None:
-        """Add counts to the marts of `onto`, unless there are none or the batch is held already."""
-        if self.versions.holds(batch):
-            return None
+    def add(
+        self,
+        counts: DataFrame,
+        onto: Commit | None,
+        batch: Batch | None = None,
+        label: str | None = None,
+    ) -> Commit | None:
+        """Add counts, which may be negative, to the marts of `onto`, unless all of them are 0."""
         refresh = self.begin(counts, onto)
-        if not refresh.posts:
+        if refresh.is_empty:
             refresh.draft.discard()
             return None
-        return self.finish(refresh, batch)
+        return self.finish(refresh, batch, label)
 
     def begin(self, counts: DataFrame, onto: Commit | None = None) -> Refresh:
         """Store the counts in a draft, so that posts are read once for all marts."""
         draft = self.versions.draft()
-        posts = write_parquet(counts, draft / "counts", posts=F.sum("post_count"))["posts"]
+        measures = {"posts": F.sum("post_count"), "changes": F.count_if(F.col("post_count") != 0)}
+        written = write_parquet(counts, draft / "counts", **measures)
         stored = self.spark.read.schema(counts.schema).parquet((draft / "counts").path)
-        return Refresh(draft, stored, posts or 0, onto)
+        return Refresh(draft, stored, written["posts"] or 0, not written["changes"], onto)
 
     def write_mart(self, refresh: Refresh, name: str) -> None:
         """Write one mart into the draft, where no reader sees it yet."""
         counts = refresh.counts.select(*self._schema(name).names)
         if refresh.onto:
             counts = counts.unionByName(self._mart(name, refresh.onto))
-        roll_up(counts, name).write.parquet((refresh.draft / name).path)
+        roll_up(counts, name).where("post_count > 0").write.parquet((refresh.draft / name).path)
 
     def finish(
         self, refresh: Refresh, batch: Batch | None = None, label: str | None = None
     ) -> Commit:
-        """Write all marts, side by side as each is small, and publish them in one step."""
+        """Write all marts, and publish them in one step."""
+        self._for_each_mart(partial(self.write_mart, refresh))
+        posts = refresh.posts + (refresh.onto.rows_total if refresh.onto else 0)
+        commit = self.versions.publish(refresh.draft, "overwrite", posts, batch=batch, label=label)
+        self.update_open_marts()
+        return commit
+
+    def update_open_marts(self) -> None:
+        """Swap copies of the newest marts in at the fixed paths. The old copies are moved aside."""
+        latest = self.versions.latest()
+        if not (self._open_format and latest):
+            return
+        swap = (self.versions.folder / "_swapped").new_child("marts")
+
+        def update(name: str) -> None:
+            mart = self._mart(name, latest).select(*mart_schema(name).names)
+            mart.write.format(self._open_format).save((swap / f"new-{name}").path)
+            if (place := self.versions.folder / name).exists():
+                place.move_to(swap / name)
+            (swap / f"new-{name}").move_to(place)
+
+        self._for_each_mart(update)
+
+    def _for_each_mart(self, write: Callable[[str], None]) -> None:
+        """Marts are small, so they are written side by side."""
         with ThreadPoolExecutor(len(self.names)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write_mart), refresh, name)
+                pool.submit(inheritable_thread_target(self.spark)(write), name)
                 for name in self.names
             ]
-        for write in writes:
-            write.result()
-        posts = refresh.posts + (refresh.onto.rows_total if refresh.onto else 0)
-        return self.versions.publish(refresh.draft, "overwrite", posts, batch=batch, label=label)
+        for done in writes:
+            done.result()
 
     def _schema(self, name: str) -> StructType:
         return mart_schema(name, self._dated)

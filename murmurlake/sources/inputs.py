@@ -7,7 +7,7 @@ of a lake whose tables lie in several places.
 from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.schemas import TABLES
-from murmurlake.settings import LAKE_FORMAT, Input, Settings
+from murmurlake.settings import VERSIONED, Input, Settings
 from murmurlake.sources.storage import Folder
 from murmurlake.sources.tables import ExternalTable, VersionedTable
 
@@ -22,17 +22,18 @@ def find_input(spark: SparkSession, data_dir: str, name: str) -> Input:
     settings = settings_of(data_dir)
     if name in settings.inputs:
         return settings.inputs[name]
-    path = settings.table_path(name)
-    for candidate in (Input(f"{path}.parquet"), Input(path, LAKE_FORMAT)):
+    export = Input(f"{settings.root}/{name}.parquet")
+    own = Input(settings.table_path(name), settings.format_of(name))
+    for candidate in (export, own, Input(f"{settings.root}/{name}", VERSIONED)):
         if Folder(spark, candidate.path).exists():
             return candidate
-    raise FileNotFoundError(f"Neither {path}.parquet nor {path} exists")
+    raise FileNotFoundError(f"Neither {export.path} nor {own.path} exists")
 
 
 def open_input(spark: SparkSession, given: Input, name: str) -> ExternalTable | VersionedTable:
     """An input as a table with the standard schema of that name."""
     folder = Folder(spark, given.path)
-    if given.format == LAKE_FORMAT:
+    if given.format == VERSIONED:
         return VersionedTable(folder, TABLES[name])
     return ExternalTable(folder, TABLES[name], given.format)
 

@@ -22,7 +22,7 @@ _VARIED_COLUMNS = (
     *("event_id", "author_id", "timestamp", "text", "ingested_at", "offset", "kafka_timestamp"),
     *("message_id", "received_at", "payload", "value", "uri"),
 )
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     "parquet.block.row.count.limit": ROWS_PER_GROUP,
     **{f"parquet.enable.dictionary#{column}": False for column in _VARIED_COLUMNS},
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
@@ -135,7 +135,7 @@ def write_parquet(
     observed = Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
     writer = rows.observe(observed, *aggregates).write.partitionBy(*partition_by)
-    writer.options(**_PARQUET_OPTIONS).parquet(folder.path)
+    writer.options(**PARQUET_OPTIONS).parquet(folder.path)
     return observed.get
 
 

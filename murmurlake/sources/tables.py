@@ -6,14 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from murmurlake.schemas import LONG, record
-from murmurlake.sources.storage import Folder, small_frame, write_parquet
+from murmurlake.sources.storage import PARQUET_OPTIONS, Folder, small_frame, write_parquet
 from murmurlake.sources.versions import Batch, Commit, Draft, Versions
 
 # The file in a stream's checkpoint that keeps where the stream began.
 _START_FILE = "start-position"
+# The folder in which Spark's file sink records what it has written.
+_SINK_LOG = "_spark_metadata"
 _FILE_PATH = r".*/version=(\d+)/commit_type=(\w+)/"
 
 # The operations that add rows to those that a table already holds.
@@ -28,6 +31,9 @@ def file_version() -> Column:
 class VersionedTable:
     """Parquet files under `version=N/commit_type=...`, with history, time travel and safe retries.
 
+    Readers list every live version, and streams every version, so this suits tables of up to some
+    hundred commits. Streams that commit all day should write an `OpenTable`.
+
     `partitions` names columns that are derived from the rows and split each version into folders.
     """
 
@@ -112,16 +118,18 @@ class VersionedTable:
             yield self.versions.publish(draft, "append", size, label=str(value))
         staging.discard()
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
+    def overwrite(
+        self, rows: DataFrame, batch: Batch | None = None, label: str | None = None
+    ) -> Commit:
         """Make these rows the whole table. Earlier versions stay readable by number."""
         draft, written = self._write(rows, "overwrite")
-        return self.versions.publish(draft, "overwrite", written, batch=batch)
+        return self.versions.publish(draft, "overwrite", written, batch=batch, label=label)
 
-    def rewrite(self, rows: DataFrame, replaces: Sequence[Commit], same_count: bool) -> Commit:
+    def rewrite(self, rows: DataFrame, replaces: Sequence[Commit]) -> Commit:
         """Swap some versions' files for new ones, keeping whatever was appended meanwhile."""
         draft, written = self._write(rows, "rewrite")
         expected = sum(commit.rows_added for commit in replaces)
-        if same_count and written != expected:
+        if written != expected:
             draft.discard()
             raise ValueError(f"The rewrite has {written} rows, but it replaces {expected}")
         return self.versions.publish(draft, "rewrite", written, replaces=replaces)
@@ -184,10 +192,39 @@ class ExternalTable:
         if self.format == "delta":
             start = {"startingVersion": "latest"} if only_new else {}
             return reader.options(**start).load(self.folder.path).select(*self.schema.names)
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        parent, slash, name = self.folder.path.rstrip("/").rpartition("/")
-        rows = reader.schema(self.schema).load(f"{parent}{slash}{{{name}}}")
+        rows = reader.schema(self.schema).load(self._stream_path())
         if not only_new:
             return rows
         start = int(checkpoint.remember(_START_FILE, lambda: str(time.time_ns() // 1000)))
         return rows.where(F.unix_micros("_metadata.file_modification_time") >= start)
+
+    def _stream_path(self) -> str:
+        if (self.folder / _SINK_LOG).exists():
+            return self.folder.path
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        parent, slash, name = self.folder.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
+
+
+class OpenTable(ExternalTable):
+    """A table that one stream appends to through Spark's own sink, and any reader can open.
+
+    The sink records the files of each batch, so a retried batch leaves no second copy, and Spark's
+    readers and streams learn the files from that record without listing the folder.
+    """
+
+    def read(self, version: int | None = None) -> DataFrame:
+        if version is None and not self.folder.exists():
+            return small_frame(self.folder.spark, [], self.schema)
+        return super().read(version)
+
+    def sink(self, rows: DataFrame, checkpoint: Folder) -> DataStreamWriter:
+        if (self.folder / _SINK_LOG).exists() and not (checkpoint / "metadata").exists():
+            # The sink would take the new stream's first batches for repeats, and skip them.
+            raise FileExistsError(f"{self.folder.path} was written from another checkpoint")
+        writer = rows.select(*self.schema.names).writeStream.format(self.format)
+        return writer.options(**PARQUET_OPTIONS, path=self.folder.path)
+
+    def _stream_path(self) -> str:
+        self.folder.create()
+        return self.folder.path

@@ -58,6 +58,11 @@ class FolderTopic:
         A folder hands out no offsets, so the records bring their `topic`, `partition` and `offset`.
         """
         if not isinstance(self.table, VersionedTable):
-            raise ValueError(f"Topic {self.name} is configured as an input, which is only read")
-        stamped = {"timestamp": F.current_timestamp(), "value": F.col("value").cast("binary")}
-        return self.table.append(records.withColumns(stamped), batch)
+            raise ValueError(f"A batch job can't add to {self.name}, which isn't a versioned table")
+        return self.table.append(stamped(records), batch)
+
+
+def stamped(records: DataFrame) -> DataFrame:
+    """Records as a broker would hold them: with their bytes and the time of publishing."""
+    value = F.col("value").cast("binary")
+    return records.withColumns({"timestamp": F.current_timestamp(), "value": value})

@@ -1,12 +1,16 @@
 """Alerts for episodes in which the talk about a technology is mostly negative."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmurlake.functions.dates import SECONDS_PER_HOUR, utc_floor, week_number
+from murmurlake.functions.measures import sums_by
 from murmurlake.lake import Lake
 from murmurlake.operators.runs import hourly_runs
 from murmurlake.schemas import LONG, STRING, TIMESTAMP, record
-from murmurlake.sources.keyed import KeyedTable
+from murmurlake.sources.partitioned import PartitionedTable
 from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
@@ -35,31 +39,26 @@ def start_alerts(lake: Lake) -> Stream:
 
     Alerts are derived from the stored hours, a row per technology and hour however many posts
     there are. A restart therefore can't split or repeat one, an open episode grows in place, and
-    an alert is withdrawn if its hour ends better than it began.
+    an alert is withdrawn if its hour ends better than it began. No post is too late to count.
     """
     settings = lake.settings
-    hours = KeyedTable(lake.folder("technology_hours"), _HOUR, ["technology", "hour"])
+    hours = PartitionedTable(lake.folder("technology_hours"), _HOUR, week_number("hour"))
     alerts = alerts_table(lake)
+    add_up = partial(sums_by, keys=["technology", "hour"], measures=list(_COUNTS))
 
-    def publish_alerts(counts: DataFrame, batch: Batch) -> Commit:
-        # The counts are totals, not increments, so upserting them again is harmless.
-        hours.upsert(counts)
+    def publish_alerts(mentions: DataFrame, batch: Batch) -> Commit:
+        hours.merge(add_up(mentions), add_up, batch)
         found = episodes(hours.read(), settings.alert_min_posts, settings.alert_negative_percent)
         return alerts.overwrite(found)
 
-    posts = lake.timely_stream("sentiment_events", "alerts").where(F.col("sentiment").isNotNull())
-    counts = (
-        lake.vocabulary.mentions(posts)
-        .select("kafka_timestamp", "technology", "sentiment")
-        .withWatermark("kafka_timestamp", f"{settings.disorder_seconds} seconds")
-        .groupBy("technology", F.window("kafka_timestamp", "1 hour"))
-        .agg(
-            F.count("*").alias("post_count"),
-            F.count_if(F.col("sentiment") == "negative").alias("negative_count"),
-        )
-        .withColumn("hour", F.col("window.start"))
+    posts = lake.stream("sentiment_events", "alerts").where(F.col("sentiment").isNotNull())
+    mentions = lake.vocabulary.mentions(posts).select(
+        "technology",
+        utc_floor("kafka_timestamp", SECONDS_PER_HOUR).alias("hour"),
+        F.lit(1).alias("post_count"),
+        (F.col("sentiment") == "negative").cast("int").alias("negative_count"),
     )
-    return start_stream(lake, "alerts", counts, publish_alerts, mode="update")
+    return start_stream(lake, "alerts", mentions, publish_alerts)
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.lake import Lake
 from murmurlake.operators.events import decode_records
-from murmurlake.streaming.runner import Stream, start_stream
+from murmurlake.streaming.runner import Stream, start_appending
 
 
 def start_bronze(lake: Lake, starting_offsets: str | None = None) -> Stream:
     """Append one row per record to Bronze. Nothing is filtered, so Bronze can be replayed later."""
     start = starting_offsets or lake.settings.starting_offsets
     records = lake.topic.subscribe(lake.checkpoint("bronze"), start)
-    return start_stream(lake, "bronze", decode_records(records), lake.table("bronze_events").append)
+    return start_appending(lake, "bronze", decode_records(records), lake.table("bronze_events"))
 
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,32 @@
 """Accounts that flood the stream, found as sessions of posts in quick succession.
 
-The open sessions are carried from batch to batch in the job's own table. A streaming session window
-would pass every session through the state store, whose scans slow down with each one it evicts.
+The open sessions are a snapshot that each batch replaces. A streaming session window would pass
+every session through the state store, whose scans slow down with each one it evicts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from murmurlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_floor
 from murmurlake.lake import Lake
 from murmurlake.schemas import LONG, STRING, TIMESTAMP, record
 from murmurlake.sources.storage import save
-from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_stream
 
 _SESSION = record(author_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, post_count=LONG)
+_BURSTS, _LATE, _OPEN = "author_bursts", "late_sessions", "open_sessions"
 
 
 def extend_sessions(sessions: DataFrame, posts: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions after these posts. Only a pause longer than the gap separates two of them.
 
     Posts are first counted in slots as long as the gap, which no pause can split. Tasks do that
-    before they shuffle, so a bot's flood comes down to a few rows an hour.
+    before they shuffle, so a bot's flood comes down to a few rows an hour. Posts that are marked
+    as `is_late` form sessions of their own, with that mark.
     """
-    slots = posts.groupBy("author_id", utc_floor("kafka_timestamp", gap_seconds)).agg(
+    slots = posts.groupBy("author_id", "is_late", utc_floor("kafka_timestamp", gap_seconds)).agg(
         F.min("kafka_timestamp").alias("session_start"),
         F.max("kafka_timestamp").alias("session_end"),
         F.count("*").alias("post_count"),
@@ -34,44 +34,64 @@ def extend_sessions(sessions: DataFrame, posts: DataFrame, gap_seconds: int) ->
     seconds = micros_between("session_start", "session_end").cast("decimal(20)") / MICROS_PER_SECOND
     reach = F.session_window("session_start", F.make_interval(secs=seconds + gap_seconds))
     return (
-        sessions.unionByName(slots.select(*_SESSION.names))
-        .groupBy("author_id", reach)
+        sessions.withColumn("is_late", F.lit(False))
+        .unionByName(slots.select(*_SESSION.names, "is_late"))
+        .groupBy("author_id", "is_late", reach)
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("post_count").alias("post_count"),
         )
-        .select(*_SESSION.names)
+        .select(*_SESSION.names, "is_late")
     )
 
 
 def start_bursts(lake: Lake) -> Stream:
-    """Append each batch's finished bursts and, in the same commit, the sessions still open.
+    """Append each batch's finished bursts, and replace the snapshot of the open sessions.
 
     A session is over once the newest post is more than the gap and the allowed disorder past it.
+    Posts that are delivered further out of order may belong to a session that is over, and are set
+    aside as `late_sessions`. The snapshot is written last, so a retry starts from the same one.
     """
-    settings, table = lake.settings, _sessions_table(lake)
-    patience = (settings.burst_gap_seconds + settings.disorder_seconds) * MICROS_PER_SECOND
-    end = F.unix_micros("session_end")
+    settings = lake.settings
+    finished, late, still_open = (lake.table(name, _SESSION) for name in (_BURSTS, _LATE, _OPEN))
+    gap = settings.burst_gap_seconds * MICROS_PER_SECOND
+    arrival, end = F.unix_micros("kafka_timestamp"), F.unix_micros("session_end")
+
+    def advance(posts: DataFrame, batch: Batch) -> Commit | None:
+        # A snapshot's label is the earliest time of arrival for which it can still take posts.
+        previous = still_open.versions.latest()
+        is_late = arrival < int(previous.label) if previous else F.lit(False)
+        marked = posts.withColumn("is_late", is_late)
+        extended = extend_sessions(still_open.read(), marked, settings.burst_gap_seconds)
+        with save(extended, newest=F.max(end), late=F.count_if("is_late")) as sessions:
+            if not sessions.rows:
+                return None
+            earliest = sessions.measures["newest"] - settings.disorder_seconds * MICROS_PER_SECOND
+            timely, is_open = sessions.frame.where("NOT is_late"), end + gap >= earliest
+            if sessions.measures["late"]:
+                late.append(sessions.frame.where("is_late"), batch)
+            bursts = timely.where(~is_open & (F.col("post_count") >= settings.burst_min_posts))
+            commit = finished.append(bursts, batch)
+            still_open.overwrite(timely.where(is_open), batch, label=str(earliest))
+            return commit
+
+    posts = lake.stream("tech_events", "bursts").select("author_id", "kafka_timestamp").dropna()
+    return start_stream(lake, "bursts", posts, advance, done=still_open.versions)
 
-    def append_sessions(posts: DataFrame, batch: Batch) -> Commit | None:
-        extended = extend_sessions(_still_open(table), posts, settings.burst_gap_seconds)
-        with save(extended, newest=F.max(end)) as sessions:
-            is_open = end + patience >= F.lit(sessions.measures["newest"])
-            kept = sessions.frame.where(is_open | (F.col("post_count") >= settings.burst_min_posts))
-            return table.append(kept.withColumn("is_open", is_open), batch)
 
-    posts = lake.timely_stream("tech_events", "bursts").where(F.col("author_id").isNotNull())
-    return start_stream(lake, "bursts", posts, append_sessions)
+def finished_bursts(lake: Lake) -> DataFrame:
+    return lake.table(_BURSTS, _SESSION).read()
 
 
-def finished_bursts(lake: Lake) -> DataFrame:
-    return _sessions_table(lake).read().where("NOT is_open").drop("is_open")
+def late_sessions(lake: Lake) -> DataFrame:
+    """The posts that came too late to be joined to their sessions, as sessions among themselves."""
+    return lake.table(_LATE, _SESSION).read()
 
 
 def open_sessions(lake: Lake) -> DataFrame:
     """All that the job remembers: the sessions that a further post could extend."""
-    return _still_open(_sessions_table(lake))
+    return lake.table(_OPEN, _SESSION).read()
 
 
 def open_bursts(lake: Lake) -> DataFrame:
@@ -84,13 +104,3 @@ def stream_author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "tech_events", columns=["kafka_timestamp", "author_id"])
     lake = replay.through(start_bursts)
     return finished_bursts(lake).unionByName(open_bursts(lake))
-
-
-def _sessions_table(lake: Lake) -> VersionedTable:
-    return lake.table("author_sessions", record(_SESSION, is_open=BooleanType()))
-
-
-def _still_open(table: VersionedTable) -> DataFrame:
-    latest = table.versions.latest()
-    newest_rows = table.read_files([latest.version] if latest else [])
-    return newest_rows.where("is_open").select(*_SESSION.names)

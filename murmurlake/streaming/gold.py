@@ -1,5 +1,6 @@
 """The Gold streams: two ways to keep the marts current, neither of which rereads old posts."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ def start_gold(lake: Lake) -> Stream:
     The whole table's base counts are the stream's state, so a refresh never depends on the stored
     marts, and writing it twice gives the same marts.
     """
-    lake, check_input = _pin_generation(lake, "gold")
+    vocabulary = lake.vocabulary
+    lake, check_input = _begin_count(lake, "gold")
     gold = lake.gold
 
     def publish_snapshot(counts: DataFrame, batch: Batch) -> Commit | None:
@@ -34,7 +36,7 @@ def start_gold(lake: Lake) -> Stream:
     return start_stream(
         lake,
         "gold",
-        base_counts(lake.stream("sentiment_events", "gold"), lake.vocabulary),
+        base_counts(lake.stream("sentiment_events", "gold"), vocabulary),
         publish_snapshot,
         mode="complete",
         done=gold.versions,
@@ -47,12 +49,15 @@ def start_incremental_gold(lake: Lake) -> Stream:
 
     It adds to the last version that it wrote, so a batch rebuild in between counts nothing twice.
     """
-    lake, check_input = _pin_generation(lake, "gold_incremental")
-    gold, vocabulary = lake.gold, lake.vocabulary
+    vocabulary = lake.vocabulary
+    lake, check_input = _begin_count(lake, "gold_incremental")
+    gold = lake.gold
 
     def add_counts(posts: DataFrame, batch: Batch) -> Commit | None:
         check_input()
-        return gold.add(base_counts(posts, vocabulary), batch, gold.versions.last_by(batch.writer))
+        if gold.versions.holds(batch):
+            return None
+        return gold.add(base_counts(posts, vocabulary), gold.versions.last_by(batch.writer), batch)
 
     posts = lake.stream("sentiment_events", "gold_incremental")
     every = lake.settings.refresh_seconds
@@ -69,11 +74,12 @@ def gold_stream_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_scored_posts(spark, data_dir).through(start_incremental_gold).gold.read())
 
 
-def _pin_generation(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
-    """The lake with a checkpoint for the scored table's current content, and a check that it lasts.
+def _begin_count(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
+    """The lake with the checkpoint to count from, and a check that the scored table lasts.
 
-    Counts can follow appends, but not a rescoring or a rebuild. A stream that meets one fails
-    instead of publishing stale counts, and at its next start counts the new table from scratch.
+    Counts can follow appends, but not a rescoring, a rebuild or other technologies. After any of
+    those, the stream takes a new checkpoint and counts the whole table again. One that is running
+    when the table is overwritten fails, instead of publishing stale counts.
     """
     scored = lake.source("sentiment_events")
     generation = scored.generation()
@@ -82,7 +88,14 @@ def _pin_generation(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
         if scored.generation() != generation:
             raise RuntimeError("The scored table was overwritten; restart the stream to recount it")
 
-    checkpoint = lake.checkpoint(job) / f"generation-{generation}"
+    basis = json.dumps([generation, lake.vocabulary.technologies])
+    newest = max(map(int, lake.checkpoint(job).values_of("count")), default=0)
+    for number in (newest, newest + 1):
+        checkpoint = lake.checkpoint(job) / f"count={number}"
+        if checkpoint.remember("basis", lambda: basis) == basis:
+            break
+    # The last run may have ended between publishing marts and copying them to their fixed paths.
+    lake.gold.update_open_marts()
     return lake.with_settings(checkpoints={job: checkpoint.path}), check
 
 

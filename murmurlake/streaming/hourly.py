@@ -1,15 +1,25 @@
 """Live sentiment counts per hour of writing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurlake.functions.dates import MICROS_PER_SECOND, micros_between, written_instant
-from murmurlake.functions.measures import label_counts
+from murmurlake.functions.dates import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    micros_between,
+    utc_floor,
+    week_number,
+    written_instant,
+)
+from murmurlake.functions.measures import label_counts, sums_by
 from murmurlake.lake import Lake
 from murmurlake.operators.columns import compute_once
 from murmurlake.schemas import LABELS, LONG, SCORED_POST, STRING, TIMESTAMP, record
-from murmurlake.sources.keyed import KeyedTable
+from murmurlake.sources.partitioned import PartitionedTable
 from murmurlake.sources.tables import VersionedTable
+from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_stream
 
@@ -23,7 +33,7 @@ _HOUR = record(window_start=TIMESTAMP, post_count=LONG, **dict.fromkeys(LABELS,
 def with_timeliness(posts: DataFrame) -> DataFrame:
     """Scored posts with `event_time`, and the `reason` to set them aside, null if there is none.
 
-    A post is judged against its own arrival, not the watermark, so batching can't change its fate.
+    A post is judged against its own arrival, so batching can't change its fate.
     """
     scored = posts.where(F.col("sentiment").isNotNull())
     delay = micros_between("event_time", "kafka_timestamp")
@@ -36,8 +46,8 @@ def with_timeliness(posts: DataFrame) -> DataFrame:
     return timed.withColumn("reason", reason)
 
 
-def hourly_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.folder("hourly_sentiment"), _HOUR, ["window_start"])
+def hourly_table(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.folder("hourly_sentiment"), _HOUR, week_number("window_start"))
 
 
 def set_aside_table(lake: Lake) -> VersionedTable:
@@ -45,22 +55,21 @@ def set_aside_table(lake: Lake) -> VersionedTable:
 
 
 def start_hourly_counts(lake: Lake) -> Stream:
-    """Upsert the counts of every hour that a batch touches.
+    """Add each batch's counts to the stored hours.
 
-    Wrongly dated posts are removed first, so that none of them can push the watermark ahead.
+    The stream holds no state and has no watermark, so a timely post counts even if it is delivered
+    long after its neighbours, as by a backfill.
     """
-    wait = MAX_LATE_SECONDS + MAX_EARLY_SECONDS + lake.settings.disorder_seconds
-    hours = (
-        with_timeliness(lake.timely_stream("sentiment_events", "hourly"))
-        .where(F.col("reason").isNull())
-        .select("event_time", "sentiment")
-        .withWatermark("event_time", f"{wait} seconds")
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("post_count"), *label_counts())
-        .withColumn("window_start", F.col("window.start"))
-    )
     table = hourly_table(lake)
-    return start_stream(lake, "hourly", hours, table.upsert, mode="update", done=table.versions)
+    add_up = partial(sums_by, keys=["window_start"], measures=["post_count", *LABELS])
+
+    def add_counts(posts: DataFrame, batch: Batch) -> Commit | None:
+        hours = posts.groupBy("window_start").agg(F.count("*").alias("post_count"), *label_counts())
+        return table.merge(hours, add_up, batch)
+
+    timely = with_timeliness(lake.stream("sentiment_events", "hourly")).where("reason IS NULL")
+    hour = utc_floor("event_time", SECONDS_PER_HOUR).alias("window_start")
+    return start_stream(lake, "hourly", timely.select(hour, "sentiment"), add_counts)
 
 
 def start_set_aside(lake: Lake) -> Stream:
@@ -73,4 +82,4 @@ def start_set_aside(lake: Lake) -> Stream:
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the scored posts, and return the final counts per UTC hour of writing."""
     lake = Replay(spark, data_dir, "sentiment_events").through(start_hourly_counts, start_set_aside)
-    return hourly_table(lake).read().drop("version")
+    return hourly_table(lake).read()

@@ -1,7 +1,5 @@
 """The ingest job: landed feed messages become post events on the topic."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +7,23 @@ from murmurlake.lake import Lake
 from murmurlake.operators.events import decode_records, event_json
 from murmurlake.operators.firehose import normalize
 from murmurlake.schemas import EVENT_FIELDS
-from murmurlake.sources.versions import Batch, Commit
-from murmurlake.streaming.runner import Stream, start_stream
+from murmurlake.sources.topics import stamped
+from murmurlake.streaming.runner import Stream, start_appending, start_stream
 
 
 def start_ingest(lake: Lake) -> Stream:
     """Publish one keyless JSON record per new post. In a folder, its offset is its message's id."""
-
-    def publish(messages: DataFrame, batch: Batch) -> Commit | None:
-        records = normalize(messages, datetime.now(UTC)).select(
-            F.lit(lake.settings.topic).alias("topic"),
-            F.lit(0).alias("partition"),
-            F.col("message_id").alias("offset"),
-            event_json().alias("value"),
-        )
-        return lake.topic.publish(records, batch)
-
-    return start_stream(lake, "ingest", lake.stream("firehose_messages", "ingest"), publish)
+    records = normalize(lake.stream("firehose_messages", "ingest"), F.current_timestamp()).select(
+        F.lit(lake.settings.topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("message_id").alias("offset"),
+        event_json().alias("value"),
+    )
+    if lake.settings.bootstrap_servers:
+        return start_stream(lake, "ingest", records, lake.topic.publish)
+    if "topic_records" in lake.settings.inputs:
+        raise ValueError("The topic is configured as an input, which is only read")
+    return start_appending(lake, "ingest", stamped(records), lake.table("topic_records"))
 
 
 def firehose_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

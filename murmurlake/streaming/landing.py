@@ -1,13 +1,14 @@
 """The landing job: files of raw feed lines become numbered firehose messages.
 
 A listener outside Spark writes what the feed sends, one message per line, and moves each finished
-file into the landing folder.
+file into the landing folder. Files that are delivered as rows of the input `feed_files` land alike.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
+from murmurlake.operators.columns import compute_once
 from murmurlake.operators.lookup import lookup
 from murmurlake.sources.storage import save
 from murmurlake.sources.versions import Batch, Commit
@@ -33,14 +34,41 @@ def start_landing(lake: Lake) -> Stream:
                 numbered = shifted.withColumn("message_id", F.col("line") + F.col("shift"))
                 return firehose.append(numbered, batch)
 
+    lines = _delivered_lines(lake) if "feed_files" in lake.settings.inputs else _folder_lines(lake)
+    return start_stream(lake, "landing", lines, append_numbered, done=firehose.versions)
+
+
+def firehose_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the landing job over the stored feed files, and return the numbered messages."""
+    lake = Lake.scratch(spark, data_dir, ["feed_files"])
+    start_landing(lake).wait()
+    return lake.table("firehose_messages").read()
+
+
+def _folder_lines(lake: Lake) -> DataFrame:
     reader = lake.spark.readStream.options(**lake.file_stream_options)
-    lines = reader.text((lake.folder("landing") / "*").path).selectExpr(
+    return reader.text((lake.folder("landing") / "*").path).selectExpr(
         "value AS payload",
         "_metadata.file_modification_time AS received_at",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
     )
-    return start_stream(lake, "landing", lines, append_numbered)
+
+
+def _delivered_lines(lake: Lake) -> DataFrame:
+    """The lines that reading each file as text would give. A file delivered again is ignored.
+
+    As there, lines end at LF, CRLF or CR, the last one needs no end, and a byte order mark is cut.
+    """
+    files = lake.stream("feed_files", "landing").dropDuplicates(["file_id"])
+    pieces = F.split(F.regexp_replace("content", "\\A\ufeff", ""), "\r\n|\r|\n")
+    count = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
+    return compute_once(files, "pieces", pieces).select(
+        F.explode(F.slice("pieces", 1, count)).alias("payload"),
+        F.col("landed_at").alias("received_at"),
+        F.col("file_id").alias("file"),
+        F.lit(0).alias("block"),
+    )
 
 
 def _shifts(lines: DataFrame, first_id: int) -> DataFrame:

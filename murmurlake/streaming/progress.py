@@ -17,7 +17,7 @@ from murmurlake.schemas import PROGRESS_REPORT
 from murmurlake.sources.storage import small_frame
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, running
-from murmurlake.streaming.silver import INTAKE, start_silver
+from murmurlake.streaming.silver import start_silver
 
 # Spark keeps the progress of a stream's last 100 batches, so it is fetched well within that.
 POLL_SECONDS = 2
@@ -101,8 +101,7 @@ def run_jobs(lake: Lake, jobs: Sequence[Callable[[Lake], Stream]]) -> None:
 
 def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
     """A row of `progress_reports` from the JSON form of Spark's progress for one batch."""
-    # Spark counts a source once for each branch of the plan that reads it.
-    intake = progress.get("observedMetrics", {}).get(INTAKE)
+    observed = progress.get("observedMetrics", {}).values()
     state_rows = [operator["numRowsTotal"] for operator in progress["stateOperators"]]
     offsets = [offset for source in progress["sources"] for offset in _offsets(source)]
     return {
@@ -112,9 +111,10 @@ def batch_report(stage: str, progress: dict[str, Any]) -> dict[str, Any]:
         "stage": stage,
         "started_at": datetime.fromisoformat(progress["timestamp"]),
         "duration_ms": progress["durationMs"]["triggerExecution"],
-        "input_rows": intake["rows"] if intake else progress["numInputRows"],
+        "input_rows": progress["numInputRows"],
         "state_rows": sum(state_rows) if state_rows else None,
         "offsets": offsets or None,
+        **{name: value for measures in observed for name, value in measures.items()},
     }
 
 

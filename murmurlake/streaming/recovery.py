@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from murmurlake.lake import Lake
+from murmurlake.settings import VERSIONED
 from murmurlake.sources.tables import VersionedTable
 from murmurlake.sources.versions import Batch
 from murmurlake.streaming.bronze import start_bronze
@@ -46,7 +47,7 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     In the second delivery each stream also dies between writing a batch and recording it, which
     Spark logs as an error. The counts must equal those of an undisturbed run.
     """
-    replay = Replay(spark, data_dir, "topic_records")
+    replay = Replay(spark, data_dir, "topic_records", table_format=VERSIONED)
     lake = replay.lake
     for delivery in replay:
         for start in (start_bronze, start_silver):

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
+from murmurlake.schemas import TABLES
+from murmurlake.settings import VERSIONED, Input
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import scratch_folder
 from murmurlake.sources.tables import VersionedTable
@@ -50,13 +52,13 @@ class Replay:
         **settings,
     ):
         self._copy = scratch_folder(spark)
-        settings |= {"tables": {name: self._copy.path}, "max_bytes_per_batch": 0}
-        self.lake = Lake.scratch(spark, data_dir, **settings)
-        table = self.lake.table(name)
+        self.lake = Lake.scratch(spark, data_dir, max_bytes_per_batch=0, **settings)
+        inputs = {**self.lake.settings.inputs, name: Input(self._copy.path, VERSIONED)}
+        self.lake = self.lake.with_settings(inputs=inputs)
+        table = VersionedTable(self._copy, TABLES[name])
         rows = read_table(spark, data_dir, name).select(*columns).to(table.schema)
         order = _ARRIVAL_COLUMN.get(name, "kafka_timestamp")
-        unpartitioned = VersionedTable(table.folder, table.schema)
-        self._deliveries = deliver(rows, unpartitioned, order, deliveries)
+        self._deliveries = deliver(rows, table, order, deliveries)
         self.streams: list[Stream] = []
 
     def __iter__(self) -> Iterator[Commit]:

@@ -5,12 +5,13 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import Accumulator
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from murmurlake.lake import Lake
 from murmurlake.session import configured
+from murmurlake.sources.tables import OpenTable, VersionedTable
 from murmurlake.sources.versions import Batch, Commit, Versions
 
 # State that grows with the data lives in RocksDB, off the heap, and uploads only its changes.
@@ -38,6 +39,25 @@ class Stream:
         self.query.awaitTermination()
 
 
+def reporting(rows: DataFrame, **measures: Column) -> DataFrame:
+    """The same stream, whose progress reports get these aggregates over each batch."""
+    return rows.observe("+".join(measures), *(measures[name].alias(name) for name in measures))
+
+
+def start_appending(
+    lake: Lake,
+    job: str,
+    rows: DataFrame,
+    table: OpenTable | VersionedTable,
+    tuning: Mapping[str, str] | None = None,
+) -> Stream:
+    """Append a stream to a table. A batch that is delivered again leaves no second copy."""
+    if isinstance(table, VersionedTable):
+        return start_stream(lake, job, rows, table.append, done=table.versions, tuning=tuning)
+    writer = table.sink(reporting(rows, output_rows=F.count("*")), lake.checkpoint(job))
+    return Stream(job, _start(lake, job, writer, None, tuning), {})
+
+
 def start_stream(
     lake: Lake,
     job: str,
@@ -48,7 +68,6 @@ def start_stream(
     done: Versions | None = None,
     every_seconds: float | None = None,
     tuning: Mapping[str, str] | None = None,
-    inference_ms: Accumulator | None = None,
 ) -> Stream:
     """Call `write` with each micro-batch of `rows` and the name that makes its writes idempotent.
 
@@ -63,7 +82,6 @@ def start_stream(
         batch = Batch(f"{job}:{query_id.result()}", number)
         measures.pop(number - _REMEMBERED_BATCHES, None)
         measured = measures.setdefault(number, {})
-        busy_before = inference_ms.value if inference_ms else 0
         if done and done.holds(batch):
             # The batch was written before a crash, but its state still has to be rebuilt.
             batch_rows.write.format("noop").mode("append").save()
@@ -71,18 +89,9 @@ def start_stream(
         else:
             commit = write(batch_rows, batch)
         measured["output_rows"] = commit.rows_added if commit else 0
-        if inference_ms:
-            measured["inference_ms"] = int(inference_ms.value - busy_before)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    writer = writer.option("checkpointLocation", lake.checkpoint(job).path)
-    if lake.settings.live:
-        seconds = lake.settings.trigger_seconds if every_seconds is None else every_seconds
-        writer = writer.trigger(processingTime=f"{int(seconds * 1000)} milliseconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    with configured(lake.spark, _stream_settings(lake, mode, tuning or {})):
-        query = writer.start()
+    query = _start(lake, job, writer, every_seconds, tuning)
     query_id.set_result(query.id)
     return Stream(job, query, measures)
 
@@ -100,18 +109,34 @@ def running(lake: Lake, jobs: Iterable[Callable[[Lake], Stream]]) -> Iterator[li
             stream.query.stop()
 
 
-def _stream_settings(lake: Lake, mode: str, tuning: Mapping[str, str]) -> dict[str, str]:
+def _start(
+    lake: Lake,
+    job: str,
+    writer: DataStreamWriter,
+    every_seconds: float | None,
+    tuning: Mapping[str, str] | None,
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", lake.checkpoint(job).path)
+    if lake.settings.live:
+        seconds = lake.settings.trigger_seconds if every_seconds is None else every_seconds
+        writer = writer.trigger(processingTime=f"{int(seconds * 1000)} milliseconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    with configured(lake.spark, _stream_settings(lake, tuning or {})):
+        return writer.start()
+
+
+def _stream_settings(lake: Lake, tuning: Mapping[str, str]) -> dict[str, str]:
     spark = lake.spark
     wanted = {
         # Nothing coalesces state partitions at run time, so they follow the cluster's size.
         _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
         # An idle stream would otherwise list its input folder a hundred times a second.
         "spark.sql.streaming.pollingDelay": "100ms",
+        # No job emits rows when a watermark moves; the next batch with rows evicts old state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **tuning,
     }
-    if mode != "append":
-        # These emit nothing when the watermark moves; the next batch with rows evicts their state.
-        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if lake.settings.state_partitions:
         settings[_SHUFFLE_PARTITIONS] = str(lake.settings.state_partitions)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.scoring.workers import ModelScorer, Scorer
-from murmurlake.sources.tables import file_version
-from murmurlake.sources.versions import Batch, Commit
-from murmurlake.streaming.runner import Stream, start_stream
+from murmurlake.sources.tables import VersionedTable, file_version
+from murmurlake.streaming.runner import Stream, reporting, start_appending, start_stream
 
 # The writer of a rebuilt scored table. Its batch number is the version of Silver that it scored.
 REBUILD = "rebuild"
@@ -20,16 +20,24 @@ def start_scoring(lake: Lake, scorer: Scorer | None = None) -> Stream:
     """
     score = scorer or lake.scorer
     scored = lake.table("sentiment_events")
-    limit = lake.settings.max_scorers
-
-    def append_scored(posts: DataFrame, batch: Batch) -> Commit | None:
-        return scored.append(score(posts.coalesce(limit) if limit else posts), batch)
-
     posts = lake.stream("tech_events", "sentiment")
-    if (rebuilt := scored.versions.last_number(REBUILD)) >= 0:
+    rebuilt = scored.versions.last_number(REBUILD) if isinstance(scored, VersionedTable) else -1
+    if rebuilt >= 0:
         posts = posts.where(file_version() > rebuilt)
-    busy_ms = score.busy_ms if isinstance(score, ModelScorer) else None
-    return start_stream(lake, "sentiment", posts, append_scored, inference_ms=busy_ms)
+    if limit := lake.settings.max_scorers:
+        posts = posts.coalesce(limit)
+
+    if lake.settings.term_lookup == "join":
+        # Joining terms takes several jobs per batch, which Spark's own sink can't run.
+        table = lake.versioned("sentiment_events")
+        return start_stream(
+            lake, "sentiment", posts, lambda rows, batch: table.append(score(rows), batch)
+        )
+    if isinstance(score, ModelScorer):
+        rows = reporting(score.measured(posts), inference_ms=total("call_ms").cast("long"))
+    else:
+        rows = score(posts)
+    return start_appending(lake, "sentiment", rows, scored)
 
 
 def silver_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

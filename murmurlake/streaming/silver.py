@@ -8,89 +8,67 @@ from pyspark.sql import functions as F
 
 from murmurlake.functions.dates import SECONDS_PER_HOUR
 from murmurlake.lake import Lake
-from murmurlake.operators.dedup import first_copies
+from murmurlake.operators.ranking import top
+from murmurlake.schemas import ARRIVAL_ORDER
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.versions import Batch, Commit
+from murmurlake.sources.tables import VersionedTable
 from murmurlake.streaming.replay import Replay
-from murmurlake.streaming.runner import LARGE_STATE, Stream, start_stream
+from murmurlake.streaming.runner import LARGE_STATE, Stream, reporting, start_appending
 
-# The name under which each batch's progress tells how many Bronze rows it took in.
-INTAKE = "intake"
+# Spark refuses to rank a stream, because a rank would hold only within each micro-batch. That is
+# just what `first_sightings` asks for, so its stream is started without that check.
+RANK_WITHIN_BATCHES = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 
-# With a horizon, every post is tallied in this many overlapping windows.
-_WINDOWS_PER_POST = 2
 
-
-def with_tallies(
-    posts: DataFrame, known: DataFrame, keys: Sequence[str], horizon_seconds: int | None
+def first_sightings(
+    posts: DataFrame,
+    keys: Sequence[str],
+    horizon_seconds: int | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """A stream of the posts, plus a row per key in the batch that tells how many were `seen` yet.
+    """From a stream of posts, the first copy of each key that isn't remembered or `stored`.
 
-    The stream of `known` posts, which are in Silver already, adds to the tallies only.
-
-    The state is one number per key. With a horizon, keys are tallied in windows of twice its
-    length that overlap by half: copies less than a horizon apart always share a window, and the
-    watermark retires old windows.
+    Each task passes on only its first copy of a key, so a hot key is combined before the one
+    shuffle. Spark's deduplication then runs on the same partitions, with one state row per key.
     """
-    sighting = (*keys, F.col("kafka_timestamp").alias("arrived"))
-    sightings = posts.select(*sighting).union(known.select(*sighting))
+    rows = posts.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        held = stored.select(*keys, "kafka_timestamp", F.lit(False).alias("is_new"))
+        rows = rows.unionByName(held, allowMissingColumns=True)
+    order = ["is_new", *ARRIVAL_ORDER]
     if horizon_seconds is None:
-        grouped = sightings.groupBy(*keys)
+        unseen = top(rows, 1, order, within=keys).dropDuplicates(list(keys))
     else:
-        horizon = f"{horizon_seconds} seconds"
-        window = F.window("arrived", f"{_WINDOWS_PER_POST * horizon_seconds} seconds", horizon)
-        grouped = sightings.withWatermark("arrived", horizon).groupBy(*keys, window)
-    tallies = grouped.agg(F.count("*").alias("seen")).select(*keys, "seen")
-    return posts.unionByName(tallies, allowMissingColumns=True)
+        timed = rows.withColumn("arrived", F.col("kafka_timestamp"))
+        firsts = top(timed.withWatermark("arrived", f"{horizon_seconds} seconds"), 1, order, keys)
+        unseen = _never_late(firsts, "arrived").dropDuplicatesWithinWatermark(list(keys))
+    return unseen.where("is_new").select(*posts.columns)
 
 
-def first_sightings(
-    tallied: DataFrame, keys: Sequence[str], horizon_seconds: int | None
-) -> DataFrame:
-    """From a batch of `with_tallies`, the first copy of each key that no earlier batch had.
+def _never_late(rows: DataFrame, time: str) -> DataFrame:
+    """Each row, followed by a copy without a time.
 
-    A key is new if the batch's own copies explain its whole tally. A post too late to be tallied
-    counts as new, so lateness can repeat a post but never lose one.
+    Spark drops rows that are behind the watermark, and the copy then passes in their place. After a
+    timely row, it is dropped as a repeat. Lateness can thus repeat a post, but never lose one.
     """
-    own = 1 if horizon_seconds is None else _WINDOWS_PER_POST
-    before = F.sum(F.coalesce("seen", F.lit(-own)))
-    return first_copies(tallied, keys, seen=before).where("seen <= 0").drop("seen")
-
-
-def drop_repeats(posts: DataFrame, keys: Sequence[str], horizon_seconds: int | None) -> DataFrame:
-    """Spark's own streaming deduplication, which keeps whichever copy it meets first."""
-    if horizon_seconds is None:
-        return posts.dropDuplicates(list(keys))
-    watermarked = posts.withWatermark("kafka_timestamp", f"{horizon_seconds} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(list(keys))
+    twice = rows.withColumn("is_timed", F.explode(F.lit([True, False])))
+    blanked = twice.withColumn(time, F.when(F.col("is_timed"), F.col(time)))
+    return blanked.withMetadata(time, rows.schema[time].metadata)
 
 
 def start_silver(lake: Lake) -> Stream:
     """Append Bronze's technology posts to Silver, dropping those whose key it remembers.
 
-    By default the earliest copy survives, and copies are combined before every shuffle, so a key
-    with a third of all rows costs no more than any other. The job also learns the keys that
-    rebuilds and backfills write to Silver.
-
-    `keep_copy = "any"` reads each batch once instead of twice, but sends all copies of a key to one
-    task, knows only its own writes, and with a horizon drops posts that are later than that.
+    The earliest copy survives. The job also learns the keys that rebuilds and backfills write to a
+    versioned Silver table.
     """
     keys, horizon = lake.settings.dedup_keys, lake.settings.dedup_horizon_seconds
     silver = lake.table("tech_events")
-    bronze = lake.stream("bronze_events", "silver").observe(INTAKE, F.count("*").alias("rows"))
-    posts = lake.vocabulary.admit(bronze)
-
-    def append_new(tallied: DataFrame, batch: Batch) -> Commit | None:
-        return silver.append(first_sightings(tallied, keys, horizon), batch)
-
-    if lake.settings.keep_copy == "any":
-        rows, write, mode = drop_repeats(posts, keys, horizon), silver.append, "append"
-    else:
-        known = silver.stream_files("merge", "overwrite")
-        rows, write, mode = with_tallies(posts, known, keys, horizon), append_new, "update"
-    return start_stream(
-        lake, "silver", rows, write, mode=mode, done=silver.versions, tuning=LARGE_STATE
-    )
+    bronze = reporting(lake.stream("bronze_events", "silver"), input_rows=F.count("*"))
+    versioned = isinstance(silver, VersionedTable)
+    stored = silver.stream_files("merge", "overwrite") if versioned else None
+    posts = first_sightings(lake.vocabulary.admit(bronze), keys, horizon, stored)
+    return start_appending(lake, "silver", posts, silver, LARGE_STATE | RANK_WITHIN_BATCHES)
 
 
 def rows_per_event(**tables: DataFrame) -> DataFrame:

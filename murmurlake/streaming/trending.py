@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmurlake.functions.dates import SECONDS_PER_HOUR, utc_floor, week_number
+from murmurlake.functions.measures import sums_by
 from murmurlake.lake import Lake
-from murmurlake.operators.ranking import top
+from murmurlake.operators.ranking import with_position
 from murmurlake.schemas import INT, LONG, STRING, TIMESTAMP, record
-from murmurlake.sources.keyed import KeyedTable
-from murmurlake.sources.storage import save
+from murmurlake.sources.partitioned import PartitionedTable
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_stream
@@ -22,45 +23,42 @@ _PLACE = record(
 )
 
 
-def trending_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.folder("trending_technologies"), _PLACE, ["window_start", "position"])
+def trending_technologies(lake: Lake) -> DataFrame:
+    """The leaders of every window. All places are stored, as any technology may yet climb."""
+    return _rankings(lake).read().where(F.col("position") <= PLACES)
 
 
-def rerank(changed: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The new leaders of the windows in which some counts changed.
+def rerank(counts: DataFrame) -> DataFrame:
+    totals = sums_by(counts, [*_BOUNDS, "technology"], ["post_count"])
+    return with_position(totals, [F.desc("post_count"), "technology"], within=_BOUNDS)
 
-    Counts only grow, so a technology that neither changed nor led before can't lead now.
+
+def start_trending(lake: Lake) -> Stream:
+    """Add each batch's mentions to the stored windows, and rank those again.
+
+    The stream holds no state and has no watermark, so a post counts however late it is delivered.
     """
-    rivals = leaders.join(changed, _BOUNDS, "left_semi").select(*changed.columns)
-    counts = changed.union(rivals).groupBy(*_BOUNDS, "technology")
-    counts = counts.agg(F.max("post_count").alias("post_count"))
-    return top(counts, PLACES, [F.desc("post_count"), "technology"], within=_BOUNDS)
+    table = _rankings(lake)
 
+    def add_mentions(mentions: DataFrame, batch: Batch) -> Commit | None:
+        hour = utc_floor("kafka_timestamp", SECONDS_PER_HOUR).alias("hour")
+        hourly = mentions.groupBy(hour, "technology").agg(F.count("*").alias("post_count"))
+        windows = hourly.withColumn("window", F.window("hour", WINDOW, STEP)).withColumns(
+            {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        )
+        return table.merge(windows.to(_PLACE), rerank, batch)
 
-def start_trending(lake: Lake) -> Stream:
-    """Count mentions per open window, and upsert the ranking of every window that changed."""
-    table = trending_table(lake)
-
-    def update_ranking(counts: DataFrame, batch: Batch) -> Commit | None:
-        with save(counts, oldest=F.min(F.unix_seconds("window_start"))) as changed:
-            recent = F.col("window_start") >= F.timestamp_seconds(F.lit(changed.measures["oldest"]))
-            return table.upsert(rerank(changed.frame, table.read(keys_where=recent)), batch)
-
-    counts = (
-        lake.vocabulary.mentions(lake.timely_stream("tech_events", "trending"))
-        .select("kafka_timestamp", "technology")
-        .withWatermark("kafka_timestamp", f"{lake.settings.disorder_seconds} seconds")
-        .groupBy(F.window("kafka_timestamp", WINDOW, STEP), "technology")
-        .agg(F.count("*").alias("post_count"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
-    return start_stream(
-        lake, "trending", counts, update_ranking, mode="update", done=table.versions
-    )
+    mentions = lake.vocabulary.mentions(lake.stream("tech_events", "trending"))
+    mentions = mentions.select("kafka_timestamp", "technology")
+    return start_stream(lake, "trending", mentions, add_mentions)
 
 
 def stream_trending_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay Silver, and return the five most mentioned technologies of every window."""
     replay = Replay(spark, data_dir, "tech_events", columns=["kafka_timestamp", "text"])
-    return trending_table(replay.through(start_trending)).read().drop("version")
+    return trending_technologies(replay.through(start_trending))
+
+
+def _rankings(lake: Lake) -> PartitionedTable:
+    folder = lake.folder("trending_technologies")
+    return PartitionedTable(folder, _PLACE, week_number("window_start"))

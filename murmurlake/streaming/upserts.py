@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from murmurlake.lake import Lake
 from murmurlake.operators.firehose import POST_KEY, post_changes
+from murmurlake.operators.ranking import top
 from murmurlake.schemas import LONG, STRING, record
-from murmurlake.sources.keyed import KeyedTable
+from murmurlake.sources.partitioned import PartitionedTable
+from murmurlake.sources.versions import Batch, Commit
+from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_stream
 
 _CHANGE = record(
@@ -20,24 +23,39 @@ _CHANGE = record(
 )
 
 
+def posts_table(lake: Lake) -> PartitionedTable:
+    """One row per post, in hash buckets. A deleted post leaves a tombstone without content."""
+    folder = lake.folder("current_posts")
+    wanted = lake.settings.state_partitions or lake.spark.sparkContext.defaultParallelism
+    buckets = int(folder.remember("buckets", lambda: str(wanted)))
+    return PartitionedTable(folder, _CHANGE, F.pmod(F.xxhash64(*POST_KEY), F.lit(buckets)))
+
+
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """Each post's last change. The feed's own time decides, not the order of arrival."""
+    latest_first = [F.desc("time_us"), F.desc("message_id")]
+    return top(changes, 1, latest_first, within=POST_KEY).drop("position")
+
+
 def start_upserts(lake: Lake) -> Stream:
-    """Apply each batch of changes. The feed's own time picks the winner, not the arrival order."""
-    changes = post_changes(lake.stream("firehose_messages", "upserts"))
-    return start_stream(lake, "upserts", changes, _posts_table(lake).upsert)
+    """Reduce each batch to one change per post, and merge those into the buckets they touch."""
+    table = posts_table(lake)
 
+    def apply(changes: DataFrame, batch: Batch) -> Commit | None:
+        return table.merge(winning_changes(changes), winning_changes, batch)
 
-def current_posts(lake: Lake) -> DataFrame:
-    """The posts that exist now. Deletions stay stored, so a replayed creation revives nothing."""
-    winners = _posts_table(lake).read()
-    return winners.where(F.col("operation") != "delete").drop("message_id", "version")
+    exists = F.col("operation") != "delete"
+    changes = post_changes(lake.stream("firehose_messages", "upserts")).withColumns(
+        {name: F.when(exists, F.col(name)) for name in ("timestamp", "text")}
+    )
+    return start_stream(lake, "upserts", changes, apply)
 
 
-def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the upsert job over the stored firehose, and return the current posts."""
-    lake = Lake.scratch(spark, data_dir, ["firehose_messages"])
-    start_upserts(lake).wait()
-    return current_posts(lake)
+def current_posts(lake: Lake) -> DataFrame:
+    """The posts that exist now. Tombstones stay stored, so a replayed creation revives nothing."""
+    return posts_table(lake).read().where(F.col("operation") != "delete").drop("message_id")
 
 
-def _posts_table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.folder("current_posts"), _CHANGE, POST_KEY, ["time_us", "message_id"])
+def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the firehose through the upsert job in several batches; return the current posts."""
+    return current_posts(Replay(spark, data_dir, "firehose_messages").through(start_upserts))

@@ -8,7 +8,7 @@ import pytest
 import murmurlake
 from murmurlake.lake import Lake
 from murmurlake.session import local_session
-from murmurlake.settings import Settings
+from murmurlake.settings import VERSIONED, Settings
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -29,7 +29,11 @@ def spark():
 @pytest.fixture
 def lake(spark, tmp_path):
     settings = Settings(
-        str(tmp_path / "lake"), live=False, starting_offsets="earliest", state_partitions=2
+        str(tmp_path / "lake"),
+        table_format=VERSIONED,
+        live=False,
+        starting_offsets="earliest",
+        state_partitions=2,
     )
     yield Lake(spark, settings)
     for query in spark.streams.active:

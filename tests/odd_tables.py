@@ -109,7 +109,14 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
     weights |= {"": (5, 0, 0), "SPARK": (5, 0, 0), "delta lake": (5, 0, 0)}
     polarities = {"Good": "positive", "bad": "negative", "both": "positive", "BOTH": "negative"}
     polarities |= {"café": "mixed", "delta lake": "positive", "好": "positive", "😀": "positive"}
+    contents = [None, "", "\n", "\ufeffa\r\nb\rc\n\n d ", "\ufeff"]
+    contents += ["a\u2028b\x85\r\r\n", "\n\ufeff"]
+    files = [
+        {"file_id": 3 * n, "landed_at": at(minutes=n % 3), "content": content}
+        for n, content in enumerate(contents * 2)
+    ]
     return {
+        "feed_files": files + files[:5],
         "firehose_messages": [
             {"message_id": n, "received_at": at(minutes=pick(ARRIVALS)), "payload": message()}
             for n in range(3 * size - 12, -12, -3)

@@ -27,6 +27,8 @@ MONDAY = datetime(2026, 3, 2, tzinfo=UTC)
 
 
 def dataset(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -122,7 +124,7 @@ def forget_last_batch(lake: Lake, job: str) -> None:
 
 
 def state_rows(stream: Stream) -> int:
-    return stream.query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    return sum(operator["numRowsTotal"] for operator in stream.query.lastProgress["stateOperators"])
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:

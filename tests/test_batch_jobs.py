@@ -5,20 +5,21 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from murmurlake.operators.marts import stack
+from murmurlake.operators.marts import daily_counts, stack
 from murmurlake.plans.backfill import insert_unseen, rebuild
 from murmurlake.plans.compaction import compact, daily_layout
 from murmurlake.plans.dashboard import panels
 from murmurlake.plans.gold import build_gold, sentiment_by_language, technology_trends
-from murmurlake.plans.history import mart_changes
-from murmurlake.plans.increments import daily_timeline, merge_weeks, restate_dates, weekly_gold
+from murmurlake.plans.history import mart_changes, silver_time_travel
+from murmurlake.plans.increments import merge_weeks, restate_day
 from murmurlake.plans.rescore import rescore
 from murmurlake.quality.marts import reconcile
 from murmurlake.quality.posts import language_control, rule_violations
 from murmurlake.quality.records import record_quarantine, validate_topic
 from murmurlake.sources.versions import UnknownVersion
+from murmurlake.streaming.gold import start_gold
 from tests.odd_tables import odd_tables
-from tests.support import add, at, dataset, frame, post, records, values
+from tests.support import add, at, catch_up, dataset, frame, post, records, values, write_tables
 
 
 def test_each_mart_is_stored_with_its_own_columns(spark, lake):
@@ -95,7 +96,29 @@ def test_weeks_merge_once_and_in_any_order(spark, lake):
     assert len(merge_weeks(lake, frame(spark, posts[:1]))) == 1
     assert len(merge_weeks(lake, frame(spark, posts))) == 1
     assert merge_weeks(lake, frame(spark, posts)) == []
-    assert values(weekly_gold(lake).read()["sentiment_summary"]) == [("neutral", 2, first, second)]
+    summary = lake.gold.with_weeks().read()["sentiment_summary"]
+    assert values(summary) == [("neutral", 2, first, second)]
+
+
+def test_a_week_that_changed_since_the_last_build_or_merge_is_brought_up_to_date(spark, lake):
+    add(lake, "sentiment_events", [post(1), post(2, kafka_timestamp=at(days=7))])
+    build_gold(lake)
+    merge_weeks(lake, frame(spark, [post(1), post(3, sentiment="negative")]))
+    assert values(lake.gold.read()["sentiment_summary"]) == [("negative", 1), ("neutral", 2)]
+    merge_weeks(lake, frame(spark, [post(1), post(3, sentiment="positive")]))
+    assert values(lake.gold.read()["sentiment_summary"]) == [("neutral", 2), ("positive", 1)]
+
+
+def test_a_load_is_refused_by_marts_that_a_stream_keeps(spark, lake):
+    add(lake, "sentiment_events", [post(1)])
+    catch_up(lake, start_gold)
+    with pytest.raises(ValueError, match="A stream keeps"):
+        merge_weeks(lake, frame(spark, [post(1)]))
+
+
+def test_time_travel_refuses_a_named_version_that_does_not_exist(spark, tmp_path):
+    with pytest.raises(UnknownVersion):
+        silver_time_travel(spark, write_tables(tmp_path, tech_events=[post(1)]), version=999)
 
 
 def test_an_audit_finds_wrong_rows_even_if_the_totals_agree(spark, lake):
@@ -106,17 +129,18 @@ def test_an_audit_finds_wrong_rows_even_if_the_totals_agree(spark, lake):
     assert values(found) == [("technology_trends", 1, 0, 2, 2, 2)]
 
 
-def test_a_restatement_writes_only_the_touched_dates_and_only_once(spark, lake):
-    timeline = daily_timeline(lake)
+def test_a_restatement_changes_only_the_touched_dates_and_only_once(spark, lake):
     earlier = [post(1, timestamp="2026-01-01"), post(2, timestamp="2026-01-02")]
-    restate_dates(timeline, frame(spark, earlier), "first")
-    late = frame(spark, [post(3, timestamp="2026-01-01", sentiment="positive")])
-    assert restate_dates(timeline, late, "second").rows_added == 2
-    assert restate_dates(timeline, late, "second") is None
-    assert values(timeline.read(), "event_date", "sentiment", "post_count", "version") == [
-        (date(2026, 1, 1), "neutral", 1, 1),
-        (date(2026, 1, 1), "positive", 1, 1),
-        (date(2026, 1, 2), "neutral", 1, 0),
+    late = post(3, timestamp="2026-01-01", sentiment="positive", kafka_timestamp=at(days=1))
+    counts = daily_counts(frame(spark, [*earlier, late]), lake.vocabulary)
+    restate_day(lake, counts, date(2026, 3, 2))
+    changes = lake.gold.counts(restate_day(lake, counts, date(2026, 3, 3))).where("post_count != 0")
+    assert values(changes, "event_date") == [date(2026, 1, 1)]
+    assert restate_day(lake, counts, date(2026, 3, 3)) is None
+    assert values(lake.gold.read()["sentiment_over_time"]) == [
+        (date(2026, 1, 1), "neutral", 1),
+        (date(2026, 1, 1), "positive", 1),
+        (date(2026, 1, 2), "neutral", 1),
     ]
 
 

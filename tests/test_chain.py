@@ -84,10 +84,9 @@ def test_bronze_starts_at_the_latest_offsets_only_on_its_first_run(lake):
     assert stored(lake, "bronze_events", "offset") == [1, 2]
 
 
-@pytest.mark.parametrize("keep_copy", ["first", "any"])
 @pytest.mark.parametrize("horizon", [None, 3600])
-def test_silver_remembers_ids_across_a_crash(lake, keep_copy, horizon):
-    lake = lake.with_settings(keep_copy=keep_copy, dedup_horizon_seconds=horizon)
+def test_silver_remembers_ids_across_a_crash(lake, horizon):
+    lake = lake.with_settings(dedup_horizon_seconds=horizon)
     first = [post(1, event_id="a"), post(2, event_id=None), post(3, "weather", event_id="b")]
     add(lake, "bronze_events", first * 2)
     stop_after_writing(lake, start_silver)
@@ -97,6 +96,20 @@ def test_silver_remembers_ids_across_a_crash(lake, keep_copy, horizon):
     assert kept == [(None, 2), ("A", 5), ("a", 1), ("b", 6)]
 
 
+@pytest.mark.parametrize("horizon", [None, 3600])
+def test_silver_matches_once_and_keeps_the_first_of_a_hot_id(spark, lake, capsys, horizon):
+    copies = spark.range(3000, 0, -1, numPartitions=6).selectExpr(
+        "string(id % 3) AS event_id", "'spark' AS text", "id AS offset", "now() AS kafka_timestamp"
+    )
+    lake.table("bronze_events").append(copies.to(TABLES["bronze_events"]))
+    stream = catch_up(lake.with_settings(dedup_horizon_seconds=horizon), start_silver)
+    assert (stored(lake, "tech_events", "offset"), state_rows(stream)) == ([1, 2, 3], 3)
+    stream.query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("lower(text") == plan.count("Exchange") == 1
+    assert "1, Partial" in plan.partition("Exchange")[2]
+
+
 def test_silver_can_tell_posts_apart_by_author(lake):
     lake = lake.with_settings(dedup_keys=["author_id", "event_id"])
     add(lake, "bronze_events", [post(n, event_id="a", author_id=a) for n, a in enumerate("xyx")])
@@ -113,9 +126,9 @@ def test_with_a_horizon_old_ids_are_forgotten_and_late_posts_are_kept(lake):
         add(lake, "bronze_events", rows)
         stream = catch_up(lake, start_silver)
         if offset == 0:
-            rows_per_id = state_rows(stream)
+            assert state_rows(stream) == 1
     assert stored(lake, "tech_events", "event_id") == ["a", "a", "b", "c", "late"]
-    assert state_rows(stream) <= 2 * rows_per_id
+    assert state_rows(stream) == 2
 
 
 def test_scoring_survives_a_crash(lake):
@@ -166,6 +179,16 @@ def test_gold_stops_at_an_overwrite_and_then_counts_anew(spark, lake, job, start
     assert_marts_are_current(lake)
 
 
+@pytest.mark.parametrize(("job", "start"), GOLD_STREAMS)
+def test_gold_counts_anew_whenever_the_technologies_change(spark, lake, job, start):
+    add(lake, "sentiment_events", [post(1, "rust and spark"), post(2, "rust and spark")])
+    for ranked in (["spark", "rust"], ["rust", "spark"], ["spark", "rust"]):
+        rows = [{"keyword": word, "technology_rank": rank} for rank, word in enumerate(ranked)]
+        lake.table("tech_keywords").overwrite(frame(spark, rows, "tech_keywords"))
+        catch_up(lake.with_settings(), start)
+        assert values(lake.gold.read()["technology_trends"]) == [(ranked[0], "neutral", 2)]
+
+
 @pytest.mark.parametrize("horizon", [None, 3600])
 def test_the_streams_go_on_after_rebuilds_and_backfills_without_repeating_posts(lake, horizon):
     lake = lake.with_settings(dedup_horizon_seconds=horizon)

@@ -8,7 +8,6 @@ from murmurlake.cli import main
 from murmurlake.lake import Lake
 from murmurlake.operators.marts import stack
 from murmurlake.plans.backfill import encode_json_events
-from murmurlake.plans.increments import daily_timeline, weekly_gold
 from murmurlake.settings import Input, Settings
 from murmurlake.streaming.silver import bronze_to_silver
 from tests.support import add, assert_same, dataset, post, run_sql, values
@@ -85,9 +84,12 @@ def test_a_trial_run_uses_the_settings_but_neither_the_tables_nor_the_broker(spa
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_upkeep_commands(lake, capsys):
+def test_upkeep_commands(lake, tmp_path, capsys):
+    config = tmp_path / "lake.toml"
+    config.write_text(f"root = '{lake.settings.root}'\ntable_format = 'versioned'")
+
     def run(*arguments):
-        main(["--root", lake.settings.root, *arguments])
+        main(["--config", str(config), *arguments])
 
     add(lake, "sentiment_events", [post(n, "good", sentiment="positive") for n in range(3)])
     add(lake, "bronze_events", [post(1, "good spark"), post(2, "weather")])
@@ -95,16 +97,16 @@ def test_upkeep_commands(lake, capsys):
         run(command)
     run("audit")
     run("compact", "bronze_events")
-    run("merge", "2026-03-02")
-    run("restate", "2026-03-02")
     assert "technology_trends" in capsys.readouterr().out
-    assert values(lake.gold.read()["technology_trends"]) == [("spark", "positive", 1)]
-    assert values(weekly_gold(lake).read()["sentiment_summary"], "post_count") == [1]
-    assert values(daily_timeline(lake).read(), "post_count") == [1]
+    for posts, command in enumerate(["merge", "restate"], start=2):
+        add(lake, "sentiment_events", [post(posts, sentiment="positive")])
+        run(command, "2026-03-02")
+        run("audit")
+        assert values(lake.gold.read()["technology_trends"]) == [("spark", "positive", posts)]
     assert values(lake.table("topic_records").read(), "offset") == [1, 2]
 
     add(lake, "sentiment_events", [post(3, sentiment_score=87.0)])
     for failing in (["check"], ["audit"], ["merge", "2026-03-03"]):
         with pytest.raises(SystemExit):
             run(*failing)
-    assert "score_in_range: 1 violations in 2 posts" in capsys.readouterr().out
+    assert "score_in_range: 1 violations in 4 posts" in capsys.readouterr().out

@@ -142,14 +142,14 @@ def test_normalised_events(spark):
         payload("c", langs=[]),
         payload(7, {"a": 1}, did=None),
     ]
-    events = normalize(frame(spark, messages(payloads), "firehose_messages"), MONDAY)
+    events = normalize(frame(spark, messages(payloads), "firehose_messages"), F.lit(MONDAY))
     assert values(events, "event_id", "author_id", "timestamp", "text", "language") == [
         ("7", None, None, '{"a":1}', None),
         ("a", "a", "soon", "spark", "de"),
         ("b", "a", None, "spark", None),
         ("c", "a", None, "spark", None),
     ]
-    assert set(values(events, "ingested_at")) == {"2026-03-02T00:00:00+00:00"}
+    assert set(values(events, "ingested_at")) == {"2026-03-02T00:00:00.000000+00:00"}
 
 
 def test_a_member_of_the_wrong_type_spoils_no_other_wherever_it_stands(spark):
@@ -180,5 +180,23 @@ def test_a_member_of_the_wrong_type_spoils_no_other_wherever_it_stands(spark):
         if kinds == ("commit", "create", POST_TYPE) and text:
             language = as_text(tags[0]) if tags and isinstance(tags, list) else None
             expected.append((number, as_text(commit["rkey"]), text, language))
-    events = normalize(frame(spark, messages(map(json.dumps, sent)), "firehose_messages"), MONDAY)
+    landed = frame(spark, messages(map(json.dumps, sent)), "firehose_messages")
+    events = normalize(landed, F.lit(MONDAY))
     assert values(events, "message_id", "event_id", "text", "language") == expected
+
+
+NUMBERS = ["1772409600.123", "1e400", "-1E400", "12345678901234567890.1", "1.10", "-0", "1e-400"]
+
+
+def test_numbers_keep_the_spelling_that_they_were_sent_in(spark):
+    members = [*NUMBERS, "7", "true", '[1.50,"2.50 \\" 3.0",{"a":1e2}]']
+    sent = [f'{{"event_id": {member}, "text": "costs 1.50, \\"2e3\\""}}' for member in members]
+    events = decode_records(topic(spark, sent))
+    assert in_order(events, "event_id") == members
+    assert set(values(events, "text")) == {'costs 1.50, "2e3"'}
+
+    sent = [payload("N", langs=["N"]).replace('"N"', number) for number in NUMBERS]
+    posts = normalize(frame(spark, messages(sent), "firehose_messages"), F.lit(MONDAY))
+    assert values(posts, "message_id", "event_id", "language", "text") == [
+        (place, number, number, "spark") for place, number in enumerate(NUMBERS)
+    ]

@@ -3,7 +3,13 @@
 from pyspark.sql import functions as F
 
 from murmurlake.streaming.alerts import alerts_table, start_alerts
-from murmurlake.streaming.bursts import finished_bursts, open_bursts, open_sessions, start_bursts
+from murmurlake.streaming.bursts import (
+    finished_bursts,
+    late_sessions,
+    open_bursts,
+    open_sessions,
+    start_bursts,
+)
 from murmurlake.streaming.gate import gate_tables, start_gate
 from murmurlake.streaming.hourly import (
     hourly_table,
@@ -12,13 +18,14 @@ from murmurlake.streaming.hourly import (
     start_set_aside,
 )
 from murmurlake.streaming.recovery import stop_after_writing
-from murmurlake.streaming.trending import start_trending, trending_table
-from murmurlake.streaming.upserts import current_posts, start_upserts
+from murmurlake.streaming.trending import start_trending, trending_technologies
+from murmurlake.streaming.upserts import current_posts, posts_table, start_upserts
 from tests.support import (
     add,
     at,
     catch_up,
     forget_last_batch,
+    frame,
     messages,
     payload,
     post,
@@ -43,7 +50,7 @@ def test_the_gate_repeats_nothing_after_a_crash_between_its_two_writes(lake):
     assert values(quarantine.read(), "reasons") == [reasons, reasons]
 
 
-def test_hours_count_timely_posts_and_forget_closed_hours(lake):
+def test_hours_count_timely_posts_and_hold_no_state(lake):
     def written(minute, delay_seconds):
         arrival = at(minutes=minute, seconds=delay_seconds)
         return post(0, timestamp=at(minutes=minute).isoformat(), kafka_timestamp=arrival)
@@ -58,7 +65,7 @@ def test_hours_count_timely_posts_and_forget_closed_hours(lake):
         add(lake, "sentiment_events", rows)
         catch_up(lake, start_hourly_counts)
     forget_last_batch(lake, "hourly")
-    assert state_rows(catch_up(lake, start_hourly_counts)) == 1
+    assert state_rows(catch_up(lake, start_hourly_counts)) == 0
     hours = values(hourly_table(lake).read(), "window_start", "post_count")
     assert hours == [(at(), 2), (at(hours=10), 2)]
 
@@ -71,8 +78,26 @@ def test_no_part_of_a_large_backlog_is_late_for_another(lake):
     lake = lake.with_settings(max_bytes_per_batch=1)
     for _ in range(3):
         add(lake, "tech_events", arrivals([0, 6000]))
-    catch_up(lake, start_trending)
-    assert values(trending_table(lake).read(), "post_count") == [3] * 12
+    assert len(catch_up(lake, start_trending).measures) >= 3
+    assert values(trending_technologies(lake), "post_count") == [3] * 12
+
+
+def test_posts_count_in_any_order_of_delivery_and_after_a_backfill(spark, lake):
+    lake = lake.with_settings(alert_min_posts=1)
+
+    def timely(minute):
+        written = at(minutes=minute)
+        return post(0, timestamp=written.isoformat(), kafka_timestamp=written, sentiment="negative")
+
+    for minute, operation in ((600, "append"), (601, "append"), (30, "append"), (31, "merge")):
+        for name in ("tech_events", "sentiment_events"):
+            getattr(lake.table(name), operation)(frame(spark, [timely(minute)]))
+        for stream in (start_hourly_counts(lake), start_trending(lake), start_alerts(lake)):
+            stream.wait()
+    both_hours = [(at(), 2), (at(hours=10), 2)]
+    assert values(hourly_table(lake).read(), "window_start", "post_count") == both_hours
+    assert values(alerts_table(lake).read(), "alert_start", "post_count") == both_hours
+    assert values(trending_technologies(lake), "post_count") == [2] * 12
 
 
 def test_a_technology_climbs_into_the_ranking_with_its_earlier_posts(lake):
@@ -85,7 +110,7 @@ def test_a_technology_climbs_into_the_ranking_with_its_earlier_posts(lake):
     for rows in deliveries:
         add(lake, "tech_events", rows)
         stream = catch_up(lake, start_trending)
-    first_window = trending_table(lake).read().where(F.col("window_start") == at())
+    first_window = trending_technologies(lake).where(F.col("window_start") == at())
     assert values(first_window, "position", "technology", "post_count") == [
         (1, "spark", 3),
         (2, "aws", 2),
@@ -93,7 +118,7 @@ def test_a_technology_climbs_into_the_ranking_with_its_earlier_posts(lake):
         (4, "grok", 2),
         (5, "java", 2),
     ]
-    assert state_rows(stream) == 6
+    assert state_rows(stream) == 0
 
 
 def test_an_alert_grows_across_restarts_and_shrinks_if_its_hour_recovers(lake):
@@ -127,6 +152,16 @@ def test_a_burst_stays_open_across_restarts_until_the_gap_is_exceeded(lake):
     assert (values(open_bursts(lake)), values(finished_bursts(lake))) == ([], [burst])
 
 
+def test_only_open_sessions_are_stored_and_late_posts_are_set_aside(lake):
+    for minutes in ([0], [20], [40], [600], [30, 31, 590]):
+        add(lake, "tech_events", arrivals(minutes))
+        catch_up(lake, start_bursts)
+    assert values(finished_bursts(lake)) == []
+    assert values(open_sessions(lake)) == [("someone", at(minutes=590), at(minutes=600), 2)]
+    assert values(late_sessions(lake)) == [("someone", at(minutes=30), at(minutes=31), 2)]
+    assert lake.spark.read.parquet(*open_sessions(lake).inputFiles()).count() == 1
+
+
 def test_the_latest_change_wins_in_any_order_of_arrival(lake):
     deliveries = [
         [payload("gone"), payload("edited", "new", operation="update", time_us=5)],
@@ -138,3 +173,6 @@ def test_the_latest_change_wins_in_any_order_of_arrival(lake):
         catch_up(lake, start_upserts)
         forget_last_batch(lake, "upserts")
     assert values(current_posts(lake), "event_id", "text") == [("edited", "new"), ("tie", "second")]
+    files = lake.spark.read.parquet(*posts_table(lake).read().inputFiles())
+    stored = values(files, "event_id", "text")
+    assert stored == [("edited", "new"), ("gone", None), ("tie", "second")]

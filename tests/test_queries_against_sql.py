@@ -22,8 +22,11 @@ OTHER_SQL = {
     "silver_history": ("daily_commits", "committed_at"),
     "mart_history": ("weekly_refreshes", "committed_at"),
     "bronze_compaction": ("bronze_days", "file_count"),
+    "scorer_settings_trial": ("labels_by_setting", "model_calls", "largest_batch", "inference_ms"),
 }
 STATED = {file.stem for file in PACKAGE.rglob("*.sql")} & QUERIES.keys() | OTHER_SQL.keys()
+# The queries without SQL that return rows even for empty tables.
+FIXED_ROWS = {"stream_progress": 1}
 CASES = [
     (name, tables)
     for name in sorted(QUERIES)
@@ -39,7 +42,7 @@ def check(spark, name, data_dir):
         sql, *varying = OTHER_SQL.get(name, (name,))
         assert_same(result.drop(*varying), run_sql(sql, data_dir))
     else:
-        assert result.count() == (1 if name == "stream_progress" else 0)
+        assert result.count() == FIXED_ROWS.get(name, 0)
 
 
 @pytest.fixture(scope="module")

@@ -2,33 +2,31 @@
 
 import math
 import os
-import re
 import sys
 import uuid
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
-from murmurlake.scoring.lexicon import MAX_INLINED_TERMS, lexicon_scorer
-from murmurlake.scoring.linear import MAX_SHIPPED_TERMS, linear_scorer
+from murmurlake.scoring import lexicon, linear
+from murmurlake.scoring.lexicon import lexicon_scorer
+from murmurlake.scoring.linear import linear_scorer
 from murmurlake.scoring.samples import spot_check
-from murmurlake.scoring.transformer import (
-    MAX_TOKENS,
-    STAND_IN,
-    TransformerModel,
-    transformer_sentiment,
-)
-from murmurlake.scoring.workers import ModelScorer
+from murmurlake.scoring.transformer import TransformerModel
+from murmurlake.scoring.trials import scorer_settings_trial, transformer_sentiment
+from murmurlake.scoring.workers import MAX_TOKENS, ModelScorer
+from murmurlake.streaming.sentiment import start_scoring
+from tests.fakes import transformers
 from tests.odd_tables import WORDS, odd_tables
-from tests.support import dataset, frame, in_order, texts, values, words
+from tests.support import add, catch_up, frame, in_order, post, texts, values, words, write_tables
 
 TABLES = odd_tables()
 TEXTS = [*WORDS, None, "", "good bad", "good, good; bad", "café " * 5000, "x " * 5000 + "bad"]
+LONG_TEXT = "fun " * MAX_TOKENS + "bad " * 3 * MAX_TOKENS
 
 
-@pytest.mark.parametrize("shipped_terms", [MAX_SHIPPED_TERMS, 0])
-def test_the_linear_model_scores_alike_in_the_workers_and_by_joins(spark, shipped_terms):
+@pytest.mark.parametrize("term_lookup", ["ship", "join"])
+def test_the_linear_model_scores_alike_in_the_workers_and_by_joins(spark, term_lookup):
     weights = {row["term"]: row for row in TABLES["model_weights"]}
 
     def score(text):
@@ -40,18 +38,18 @@ def test_the_linear_model_scores_alike_in_the_workers_and_by_joins(spark, shippe
         label = max(sums, key=sums.get)
         return label, 1 / sum(math.exp(other - sums[label]) for other in sums.values())
 
-    scorer = linear_scorer(frame(spark, TABLES["model_weights"], "model_weights"), shipped_terms)
+    scorer = linear_scorer(frame(spark, TABLES["model_weights"], "model_weights"), term_lookup)
     scored = scorer(texts(spark, TEXTS))
     labels, confidences = zip(*map(score, TEXTS))
     assert in_order(scored, "sentiment") == list(labels)
     assert in_order(scored, "sentiment_score") == pytest.approx(confidences)
 
 
-@pytest.mark.parametrize("inlined_terms", [MAX_INLINED_TERMS, 0])
-def test_the_lexicon_scores_alike_inline_and_by_joins(spark, inlined_terms):
-    lexicon = frame(spark, TABLES["sentiment_lexicon"], "sentiment_lexicon")
+@pytest.mark.parametrize("term_lookup", ["ship", "join"])
+def test_the_lexicon_scores_alike_inline_and_by_joins(spark, term_lookup):
+    listed = frame(spark, TABLES["sentiment_lexicon"], "sentiment_lexicon")
     posts = texts(spark, ["GOOD good bad", "both", "both bad", "delta lake 😀 café", None])
-    scored = lexicon_scorer(lexicon, inlined_terms)(posts)
+    scored = lexicon_scorer(listed, term_lookup)(posts)
     columns = ("offset", "positive_hits", "negative_hits", "sentiment", "sentiment_score")
     assert values(scored, *columns) == [
         (0, 2, 1, "positive", 2 / 3),
@@ -62,6 +60,29 @@ def test_the_lexicon_scores_alike_inline_and_by_joins(spark, inlined_terms):
     ]
 
 
+@pytest.mark.parametrize("whole_texts", [True, False])
+def test_both_lookups_see_the_same_tokens(spark, whole_texts):
+    # The letter in the first text is newer than some runtimes' Unicode tables.
+    posts = texts(spark, ["good\U0001e4d0", LONG_TEXT])
+    weights = frame(spark, TABLES["model_weights"], "model_weights")
+    shipped, joined = (linear_scorer(weights, way, whole_texts)(posts) for way in ("ship", "join"))
+    assert in_order(shipped, "sentiment") == in_order(joined, "sentiment")
+    assert in_order(shipped, "sentiment")[1] == ("negative" if whole_texts else "neutral")
+
+
+@pytest.mark.parametrize("scorer", ["linear", "lexicon"])
+def test_too_many_terms_are_refused_until_joins_are_configured(lake, monkeypatch, scorer):
+    monkeypatch.setattr(linear, "MAX_SHIPPED_TERMS", 1)
+    monkeypatch.setattr(lexicon, "MAX_INLINED_TERMS", 1)
+    for name in ("model_weights", "sentiment_lexicon"):
+        add(lake, name, TABLES[name])
+    add(lake, "tech_events", [post(1, "good")])
+    with pytest.raises(ValueError, match="term_lookup"):
+        start_scoring(lake.with_settings(scorer=scorer))
+    catch_up(lake.with_settings(scorer=scorer, term_lookup="join"), start_scoring)
+    assert values(lake.table("sentiment_events").read(), "sentiment") == ["positive"]
+
+
 def test_a_model_is_loaded_once_per_worker_and_not_per_task(spark):
     def load():
         label = f"{os.getpid()} {uuid.uuid4()}"
@@ -80,45 +101,35 @@ def test_a_spot_check_scores_beyond_its_preview(spark):
     ]
 
 
-class FakeTokenizer:
-    def __call__(self, text, **options):
-        return {"offset_mapping": [word.span() for word in re.finditer(r"\S+", text)]}
-
-    def num_special_tokens_to_add(self):
-        return 2
-
-
-class FakeClassifier:
-    """Stands in for a pretrained pipeline: the share of the word 'bad' is the negative score."""
-
-    tokenizer = FakeTokenizer()
-
-    def __call__(self, inputs, batch_size, truncation, max_length):
-        assert (batch_size, truncation) == (16, True)
-        seen = [text.split()[: max_length - 2] for text in inputs]
-        shares = [tokens.count("bad") / max(len(tokens), 1) for tokens in seen]
-        return [
-            [{"label": "Negative", "score": share}, {"label": "Positive", "score": 1 - share}]
-            for share in shares
-        ]
-
-
 @pytest.mark.parametrize(("whole_texts", "label"), [(True, "Negative"), (False, "Positive")])
 def test_the_transformer_reads_long_texts_in_pieces(monkeypatch, whole_texts, label):
-    library = SimpleNamespace(pipeline=lambda *task, **options: FakeClassifier())
-    monkeypatch.setitem(sys.modules, "transformers", library)
+    monkeypatch.setitem(sys.modules, "transformers", transformers)
     model = TransformerModel("any", whole_texts=whole_texts)
-    long_text = "fun " * MAX_TOKENS + "bad " * 3 * MAX_TOKENS
-    labels, confidences = model(pd.Series(["bad bad fun", long_text, "", "bad bad fun"]))
+    labels, confidences = model(pd.Series(["bad bad fun", LONG_TEXT, "", "bad bad fun"]))
     assert list(labels) == ["Negative", label, "Positive", "Negative"]
     assert confidences == pytest.approx([2 / 3, 0.75 if whole_texts else 1, 1, 2 / 3])
 
 
-def test_a_stand_in_is_announced_and_named_in_every_row(spark, monkeypatch):
-    monkeypatch.setitem(sys.modules, "transformers", None)
-    with pytest.warns(UserWarning, match=STAND_IN):
-        scored = transformer_sentiment(spark, dataset("sf0.001"))
-    assert set(values(scored, "model")) == {STAND_IN}
+def test_the_settings_alone_choose_the_model_and_reach_it_on_the_workers(spark, tmp_path):
+    spark.sparkContext.addPyFile(transformers.__file__)
+    posts = [post(0, LONG_TEXT), *(post(n, f"bad bad {n}") for n in range(1, 100))]
+    data_dir = write_tables(tmp_path, tech_events=posts, model_weights=TABLES["model_weights"])
+    assert set(values(transformer_sentiment(spark, data_dir), "model")) == {"linear stand-in"}
+
+    config = tmp_path / "lake.toml"
+    config.write_text(f"root = '{data_dir}'\nscorer = 'transformer'\ntransformer_model = 'fake'")
+    scored = transformer_sentiment(spark, str(config))
+    assert in_order(scored, "sentiment") == ["positive"] + ["negative"] * 99
+    assert set(values(scored, "model")) == {"fake"}
+
+    measures = ("batch_size", "truncation", "changed_labels", "model_calls", "largest_batch")
+    for settings in (data_dir, str(config)):
+        assert values(scorer_settings_trial(spark, settings), *measures) == [
+            (16, False, 0, 7, 16),
+            (16, True, 1, 7, 16),
+            (64, False, 0, 2, 64),
+            (64, True, 1, 2, 64),
+        ]
 
 
 def test_a_missing_transformer_library_is_named(monkeypatch):

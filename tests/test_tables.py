@@ -1,16 +1,17 @@
 """Versions, upserts, inputs from other systems, and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from murmurlake.schemas import LONG, STRING, record
+from murmurlake.functions.measures import sums_by
+from murmurlake.schemas import LONG, record
 from murmurlake.settings import Input
-from murmurlake.sources import keyed
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.keyed import KeyedTable
+from murmurlake.sources.partitioned import PartitionedTable
 from murmurlake.sources.storage import Folder, save, scratch_folder
 from murmurlake.sources.versions import Batch, UnknownVersion, Versions, WriteConflict
 from murmurlake.streaming.runner import start_stream
@@ -117,10 +118,10 @@ def test_a_rewrite_keeps_concurrent_appends_and_must_keep_the_count(lake):
     rows, commits = table.read(), table.live_commits()
     add(lake, "tech_events", [post(3)])
     with pytest.raises(ValueError, match="has 1 rows"):
-        table.rewrite(rows.limit(1), commits, same_count=True)
-    assert table.rewrite(rows, commits, same_count=True).rows_total == 3
+        table.rewrite(rows.limit(1), commits)
+    assert table.rewrite(rows, commits).rows_total == 3
     with pytest.raises(WriteConflict):
-        table.rewrite(rows, commits, same_count=True)
+        table.rewrite(rows, commits)
     assert values(table.read(), "offset") == [1, 2, 3]
 
 
@@ -130,19 +131,25 @@ def test_a_stream_gets_the_snapshot_at_its_start_and_then_only_appends(spark, la
     table.overwrite(frame(spark, [post(2)]))
     assert copied(lake) == [2]
     add(lake, "tech_events", [post(3)])
-    table.rewrite(table.read(), table.live_commits(), same_count=True)
+    table.rewrite(table.read(), table.live_commits())
     assert copied(lake) == [2, 3]
 
 
-def test_upserts_keep_each_keys_winner_while_versions_are_folded(spark, lake, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_LIVE_VERSIONS", 4)
-    schema = record(key=STRING, time=LONG, number=LONG)
-    table = KeyedTable(lake.folder("keyed"), schema, ["key"], ["time"])
-    changes = [("a", 5), (None, 1), ("a", 4), ("b", 1), ("b", 1), (None, 2), ("a", 3), ("b", 1)]
-    for number, (key, time) in enumerate(changes):
-        table.upsert(frame(spark, [{"key": key, "time": time, "number": number}], schema))
-        assert len(table.versions.latest().live) <= 4
-    assert values(table.read(), "key", "number") == [(None, 5), ("a", 0), ("b", 7)]
+def test_a_merge_rewrites_only_the_partitions_that_it_touches_and_only_once(spark, lake):
+    schema = record(key=LONG, amount=LONG)
+    table = PartitionedTable(lake.folder("sums"), schema, F.expr("key div 10"))
+
+    def merge(keys, number):
+        changes = frame(spark, [{"key": key, "amount": 1} for key in keys], schema)
+        add_up = partial(sums_by, keys=["key"], measures=["amount"])
+        return table.merge(changes, add_up, Batch("job", number))
+
+    assert table.read().count() == 0
+    assert merge([1, 2, 2, 15, -20], 0).rows_added == 4
+    assert merge([1, 3], 1).rows_added == 3
+    assert merge([1, 3], 1) is merge([], 2) is None
+    assert values(table.read()) == [(-20, 1), (1, 2), (2, 2), (3, 1), (15, 1)]
+    assert len(table.read().inputFiles()) == 3
 
 
 def test_an_input_may_be_in_any_format_but_has_no_versions(spark, lake, tmp_path):

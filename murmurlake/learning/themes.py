@@ -5,151 +5,153 @@ theme, and each of its words comes either from that theme or from the everyday w
 language (after Zhai, Velivelli and Yu, "A cross-collection mixture model for comparative text
 mining", 2004). The themes keep only what the language doesn't explain, so no stop words are needed.
 
-Expectation-maximisation fits the model. A large table is dealt into slices, each early iteration
-takes the next slice and the last takes them all, so fitting reads every post just twice. An
-iteration shuffles one row per term and task, and MAX_TERMS and MAX_LANGUAGES fix the model's size.
+Expectation-maximisation with hard assignments fits the model, and every iteration reads every post.
+The model is a table with a row per term and language and a column per theme, which is joined to the
+posts' words, so neither terms nor languages are limited. Only each theme's total and its leading
+words are collected.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmurlake.functions.measures import label_counts, share_within
+from murmurlake.functions.measures import label_counts, share_within, sums_by
 from murmurlake.functions.text import string_array, tokens
+from murmurlake.operators.lookup import lookup
+from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
-from murmurlake.schemas import DOUBLE, INT, LABELS, LONG, STRINGS, record
+from murmurlake.schemas import INT, LABELS, STRINGS, record
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.storage import save, small_frame
+from murmurlake.sources.storage import Saved, save, small_frame
 
 THEMES = 20
-ITERATIONS = 12
+ITERATIONS = 8
 TYPICAL_WORDS = 10
-# A slice holds at least this many different posts; a smaller table is read whole every time.
-MIN_SLICE_BAGS = 40_000
 # The part of a post's words that is expected to come from its theme.
 THEME_SHARE = 0.1
-
-# Rarer terms count as everyday words, and rarer languages share one set of everyday words.
-MAX_TERMS = 20_000
+# A word in fewer different posts than this ties none together, and counts as an everyday word.
 MIN_POSTS = 3
-MAX_LANGUAGES = 31
 # Each language's everyday words start from this many, spread like those of all languages.
 LANGUAGE_PRIOR = 200
 # Every theme is taken to hold every term this often, so that no term is ruled out for good.
-TERM_PRIOR = 0.01
+TERM_PRIOR = 2.0**-7
 
 _LINKS_AND_HANDLES = r"(?i)https?://\S+|@\S+"
 _COUNTS = ("post_count", *LABELS)
-# Expected counts are kept as multiples of this, so that their sums don't depend on their order.
-_GRAIN = 2.0**-16
-
-
-@dataclass(frozen=True)
-class Themes:
-    """The modelled terms, and for each theme (row) the probability of each term (column)."""
-
-    terms: list[str]
-    probabilities: np.ndarray
+_ENTRY = ["term", "language"]
 
 
 def word_bags(posts: DataFrame) -> DataFrame:
-    """One row per language and set of words, so that a bot's repeats can't make a theme."""
+    """One numbered `bag` per language and set of words, so that repeats can't make a theme."""
     words = tokens(F.regexp_replace("text", _LINKS_AND_HANDLES, " "))
-    return posts.groupBy(
-        F.lower(F.substring("language", 1, 2)).alias("language"),
+    without_region = F.substring_index(F.translate("language", "_", "-"), "-", 1)
+    bags = posts.groupBy(
+        F.lower(F.coalesce(without_region, F.lit(""))).alias("language"),
         F.sort_array(F.array_distinct(words)).alias("words"),
     ).agg(F.count("*").alias("post_count"), *label_counts())
+    return bags.withColumn("bag", F.monotonically_increasing_id())
 
 
-def term_frequencies(bags: DataFrame) -> pd.DataFrame:
-    """For each modelled term (row), the bags of each common language (column) that hold it."""
-    by_language = bags.dropna(subset="language").groupBy("language").count()
-    commonest = by_language.orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)
-    number = F.array_position(string_array(row.language for row in commonest), F.col("language"))
-    groups = [str(group) for group in range(len(commonest) + 1)]
-    counts = (
-        bags.select(F.coalesce(number, F.lit(0)).alias("group"), "words")
-        .select("group", F.explode("words").alias("term"))
-        .groupBy("term")
-        .pivot("group", groups)
-        .count()
-        .fillna(0)
+def modelled_terms(bags: DataFrame) -> DataFrame:
+    """Each bag's `terms`, if it has any, and the language that they speak for.
+
+    Tags are often missing or wrong. So each term votes for the tag that it mostly has, and the more
+    exclusively it has it, the more its vote weighs.
+    """
+    uses = bags.select("bag", "language", F.explode("words").alias("term"))
+    homes = uses.groupBy("term", "language").count().groupBy("term").agg(
+        F.sum("count").alias("bags"),
+        F.max_by("language", F.struct("count", "language")).alias("home"),
+        F.expr(_summable("pow(max(count) / sum(count), 4)")).alias("weight"),
+    )
+    voters = lookup(uses, save(homes.where(F.col("bags") >= MIN_POSTS)), ["term"])
+    votes = voters.groupBy("bag", "home").agg(
+        F.sum("weight").alias("votes"), F.collect_list("term").alias("terms")
+    )
+    return votes.groupBy("bag").agg(
+        F.max_by("home", F.struct("votes", "home")).alias("language"),
+        F.flatten(F.collect_list("terms")).alias("terms"),
     )
-    total = F.expr(" + ".join(f"`{group}`" for group in groups))
-    modelled = counts.where(total >= MIN_POSTS).orderBy(total.desc(), "term").limit(MAX_TERMS)
-    return modelled.toArrow().to_pandas().set_index("term")
 
 
-def encode(bags: DataFrame, frequencies: pd.DataFrame) -> DataFrame:
-    """Replace each bag's language and words with `terms` (numbers) and their everyday `rates`.
+class ThemeModel:
+    """Per `term` and `language`, its everyday `rate`, and how often each theme holds the term."""
 
-    Tags are often missing or wrong, so a bag takes the language that explains its words best.
-    """
-    counts = frequencies.to_numpy().T
-    everyday = _normalized(counts + LANGUAGE_PRIOR * counts.sum(axis=0) / counts.sum())
-    terms = pa.array(frequencies.index, pa.string())
-    kept = bags.drop("language", "words").schema
-
-    def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_rates = np.log(everyday)
-        for batch in batches:
-            numbers = pc.index_in(batch["words"].flatten(), terms)
-            owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-            numbers = numbers.drop_null().to_numpy()
-            fits = [np.bincount(owners, each.take(numbers), batch.num_rows) for each in log_rates]
-            rates = everyday[np.argmax(fits, axis=0)[owners], numbers]
-            offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
-            encoded = batch.select(kept.names)
-            encoded = encoded.append_column("terms", pa.ListArray.from_arrays(offsets, numbers))
-            yield encoded.append_column("rates", pa.ListArray.from_arrays(offsets, rates))
-
-    return bags.mapInArrow(number_terms, f"{kept.toDDL()}, terms array<int>, rates array<float>")
-
-
-def fit(steps: Sequence[DataFrame], frequencies: pd.DataFrame, themes: int, seed: int) -> Themes:
-    """Start from random tilts of the term frequencies, and improve them on each step's bags."""
-    tilts = np.random.default_rng(seed).gamma(0.3, size=(themes, len(frequencies)))
-    probabilities = _normalized(tilts * frequencies.to_numpy().sum(axis=1))
-    for encoded in steps:
-        probabilities = _normalized(_expected_counts(encoded, probabilities) + TERM_PRIOR)
-    return Themes(list(frequencies.index), probabilities)
-
-
-def assign(encoded: DataFrame, themes: Themes) -> DataFrame:
-    """Each bag's counts with its likeliest theme as `topic`; -1 if it has no modelled term."""
-
-    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, beliefs = _infer(batch, themes.probabilities)
-            has_terms = pc.list_value_length(batch["terms"]).to_numpy() > 0
-            topic = np.where(has_terms, beliefs.argmax(axis=0), -1).astype(np.int32)
-            yield batch.select(_COUNTS).append_column("topic", pa.array(topic))
-
-    return encoded.mapInArrow(likeliest, record(encoded.select(*_COUNTS).schema, topic=INT))
-
-
-def describe(spark: SparkSession, themes: Themes, vocabulary: Vocabulary) -> DataFrame:
-    """Each theme's likeliest words beyond the vocabulary, and the keywords that go with it."""
-    parts = {keyword: keyword.lower().split() for keyword in vocabulary.keywords}
-    listed = {word for words in parts.values() for word in words}
-    rows = [{"topic": -1, "top_words": [], "keywords": []}]
-    for topic, probabilities in enumerate(themes.probabilities):
-        ranked = [themes.terms[index] for index in np.argsort(-probabilities, kind="stable")]
-        leading = set(ranked[:TYPICAL_WORDS])
-        rows.append(
+    def __init__(self, rows: DataFrame, themes: Sequence[str]):
+        totals = {theme: F.expr(f"sum(if(is_first, {theme}, 0))") for theme in themes}
+        self.themes = themes
+        self.table: Saved = save(rows, **totals)
+
+    @classmethod
+    def random(cls, bags: DataFrame, count: int, seed: int) -> "ThemeModel":
+        """Themes that are random tilts of the terms' frequencies."""
+        entries = save(_uses(bags).groupBy("term", "language").count(), uses=F.sum("count"))
+        languages = save(entries.frame.groupBy("language").agg(F.sum("count").alias("size")))
+        same_term = Window.partitionBy("term")
+        described = lookup(entries.frame, languages, ["language"]).withColumns(
             {
-                "topic": topic,
-                "top_words": [word for word in ranked if word not in listed][:TYPICAL_WORDS],
-                "keywords": [keyword for keyword in parts if leading.issuperset(parts[keyword])],
+                "uses": F.sum("count").over(same_term),
+                "is_first": F.col("language") == F.min("language").over(same_term),
             }
         )
-    return small_frame(spark, rows, record(topic=INT, top_words=STRINGS, keywords=STRINGS))
+        prior = f"{LANGUAGE_PRIOR} * uses / {entries.measures['uses'] or 1}"
+        rate = f"(count + {prior}) / (size + {LANGUAGE_PRIOR}) AS rate"
+        themes = [f"theme_{number}" for number in range(count)]
+        tilt = "uses * pmod(xxhash64(term, '{}', {}), 65536) / 65536"
+        tilts = (f"{tilt.format(t, seed)} + {TERM_PRIOR}D AS {t}" for t in themes)
+        return cls(described.selectExpr("term", "language", "is_first", rate, *tilts), themes)
+
+    def assign(self, bags: DataFrame) -> DataFrame:
+        """Each `bag` with the `topic` that explains it best beyond its language."""
+        gains = (f"{_summable(f'log1p({self._odds(t)})')} AS {t}" for t in self.themes)
+        words = lookup(_uses(bags), self.table.select(*_ENTRY, *gains), _ENTRY)
+        evidence = f"array({', '.join(self.themes)})"
+        best = f"int(array_position({evidence}, array_max({evidence})) - 1) AS topic"
+        return sums_by(words, ["bag"], self.themes).selectExpr("bag", best)
+
+    def improved(self, bags: DataFrame) -> "ThemeModel":
+        """One iteration: give each bag to a theme, and credit that with its share of the words."""
+        counts = (F.expr(f"count_if(topic = {n}) AS in_{t}") for n, t in enumerate(self.themes))
+        shares = _uses(bags.join(self.assign(bags), "bag")).groupBy(*_ENTRY).agg(*counts)
+        credits = {t: _summable(f"in_{t} * (1 - 1 / (1 + {self._odds(t)}))") for t in self.themes}
+        sums = (
+            f"sum({credit}) OVER (PARTITION BY term) + {TERM_PRIOR}D AS {theme}"
+            for theme, credit in credits.items()
+        )
+        with self.table:
+            rows = self.table.frame.join(shares, _ENTRY)
+            return ThemeModel(rows.selectExpr(*_ENTRY, "is_first", "rate", *sums), self.themes)
+
+    def describe(self, vocabulary: Vocabulary) -> DataFrame:
+        """Each theme's likeliest words beyond the vocabulary, and the keywords that go with it."""
+        parts = {keyword: keyword.lower().split() for keyword in vocabulary.keywords}
+        listed = {word for words in parts.values() for word in words}
+        weights = self.table.frame.where("is_first").select(
+            "term",
+            F.array_contains(string_array(listed), F.col("term")).alias("is_listed"),
+            F.posexplode(F.array(*self.themes)).alias("topic", "weight"),
+        )
+        leaders = top(weights, TYPICAL_WORDS, [F.desc("weight"), "term"], ["topic", "is_listed"])
+        leaders = sorted(leaders.collect(), key=lambda row: (-row.weight, row.term))
+        rows = [{"topic": -1, "top_words": [], "keywords": []}]
+        for topic in range(len(self.themes)):
+            ranked = [row.term for row in leaders if row.topic == topic]
+            leading = set(ranked[:TYPICAL_WORDS])
+            rows.append(
+                {
+                    "topic": topic,
+                    "top_words": [word for word in ranked if word not in listed][:TYPICAL_WORDS],
+                    "keywords": [word for word in parts if leading.issuperset(parts[word])],
+                }
+            )
+        schema = record(topic=INT, top_words=STRINGS, keywords=STRINGS)
+        return small_frame(weights.sparkSession, rows, schema)
+
+    def _odds(self, theme: str) -> str:
+        """In SQL, the odds that a word in a post of this theme comes from the theme."""
+        scale = THEME_SHARE / (1 - THEME_SHARE) / (self.table.measures[theme] or 1)
+        return f"({scale!r}D * {theme} / rate)"
 
 
 def discover_themes(
@@ -159,19 +161,19 @@ def discover_themes(
     iterations: int = ITERATIONS,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per theme: its words, its posts and their sentiment. Every post is counted once."""
-    with save(word_bags(posts)) as bags:
-        frequencies = term_frequencies(bags.frame)
-        slices = max(min(bags.rows // MIN_SLICE_BAGS, iterations - 1), 1)
-        dealt = bags.frame.withColumn("slice", F.pmod(F.hash("words"), F.lit(slices)))
-        encoded = save(encode(dealt, frequencies), partition_by=["slice"]).frame
-    steps = [encoded.where(F.col("slice") == step % slices) for step in range(iterations - 1)]
-    fitted = fit([*steps, encoded], frequencies, themes, seed)
-    counts = assign(encoded, fitted).groupBy("topic")
-    counts = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    """One row per theme: its words, its posts and their sentiment. Every post is counted once.
+
+    Topic -1 holds the posts that have no word in common with two others.
+    """
+    bags = save(word_bags(posts)).frame
+    modelled = save(modelled_terms(bags)).frame
+    model = ThemeModel.random(modelled, themes, seed)
+    for _ in range(iterations):
+        model = model.improved(modelled)
+    assigned = bags.join(model.assign(modelled), "bag", "left").fillna(-1, ["topic"])
     return (
-        describe(posts.sparkSession, fitted, vocabulary)
-        .join(counts, "topic")
+        model.describe(vocabulary)
+        .join(sums_by(assigned, ["topic"], _COUNTS), "topic")
         .withColumn("share", share_within("post_count"))
         .withColumn("net_sentiment", F.expr("(positive - negative) / post_count"))
     )
@@ -183,38 +185,10 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_themes(posts, read_vocabulary(spark, data_dir))
 
 
-def _expected_counts(encoded: DataFrame, probabilities: np.ndarray) -> np.ndarray:
-    """How often each theme is expected to have produced each term in these bags."""
-    columns = [f"theme_{number}" for number in range(len(probabilities))]
-    schema = record(term=LONG, **dict.fromkeys(columns, DOUBLE))
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected = np.zeros(probabilities.shape)
-        for batch in batches:
-            owners, terms, odds, beliefs = _infer(batch, probabilities)
-            from_theme = np.rint(beliefs[:, owners] * odds / (1 + odds) / _GRAIN) * _GRAIN
-            for sums, weights in zip(expected, from_theme):
-                sums += np.bincount(terms, weights, len(sums))
-        seen = np.flatnonzero(expected.any(axis=0))
-        yield pa.record_batch([seen, *expected[:, seen]], names=schema.names)
-
-    by_task = encoded.select("terms", "rates").mapInArrow(expect, schema)
-    summed = by_task.groupBy("term").sum(*columns).toArrow()
-    counts = np.zeros(probabilities.shape)
-    counts[:, summed["term"].to_numpy()] = [sums.to_numpy() for sums in summed.columns[1:]]
-    return counts
-
-
-def _infer(batch: pa.RecordBatch, probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each word's bag, term and odds of coming from each theme; each bag's belief in each theme."""
-    owners = pc.list_parent_indices(batch["terms"]).to_numpy()
-    terms = batch["terms"].flatten().to_numpy().astype(np.intp)
-    rarity = THEME_SHARE / (1 - THEME_SHARE) / batch["rates"].flatten().to_numpy()
-    odds = probabilities.take(terms, axis=1) * rarity
-    evidence = np.array([np.bincount(owners, each, batch.num_rows) for each in np.log(1 + odds)])
-    beliefs = np.exp(evidence - evidence.max(axis=0), dtype=np.float32)
-    return owners, terms, odds, beliefs / beliefs.sum(axis=0)
-
-
-def _normalized(counts: np.ndarray) -> np.ndarray:
-    return (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+def _uses(bags: DataFrame) -> DataFrame:
+    return bags.withColumn("term", F.explode("terms")).drop("terms")
+
+
+def _summable(value: str) -> str:
+    """In SQL, the nearest multiple of 2^-16. Sums of these don't depend on their order."""
+    return f"(rint(({value}) * 65536) / 65536)"

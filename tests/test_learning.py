@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from murmurlake.learning.language import language_fill_model
 from murmurlake.learning.lexicon import spread_polarity
 from murmurlake.learning.sentiment import learn_sentiment_terms, light_sentiment_model
-from murmurlake.learning.themes import MIN_SLICE_BAGS, discover_themes
+from murmurlake.learning.themes import discover_themes, discussion_topics, word_bags
 from murmurlake.operators import lookup
 from murmurlake.operators.vocabulary import Vocabulary
 from murmurlake.schemas import LABELS
@@ -84,9 +85,7 @@ def test_models_answer_for_any_text_with_next_to_no_training(spark, tmp_path, tr
     assert languages == ["en" if training else None] * 3
 
 
-@pytest.mark.parametrize("slice_bags", [MIN_SLICE_BAGS, 100])
-def test_planted_themes_are_found_across_languages(spark, monkeypatch, slice_bags):
-    monkeypatch.setattr("murmurlake.learning.themes.MIN_SLICE_BAGS", slice_bags)
+def test_planted_themes_are_found_across_languages(spark):
     chance = random.Random(0)
     planted = {
         "positive": "release feature launch demo preview upgrade".split(),
@@ -110,3 +109,29 @@ def test_planted_themes_are_found_across_languages(spark, monkeypatch, slice_bag
         frozenset(planted["negative"]): -1.0,
     }
     assert values(discover_themes(posts.repartition(3), Vocabulary.standard(), 2)) == values(themes)
+
+
+def test_a_theme_of_the_rarest_words_is_found_among_many_terms_and_languages(spark, tmp_path):
+    chance = random.Random(0)
+    # Made-up words: 21,000 that each occur in four posts, and 40 that each occur in just three.
+    invented = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    rows = []
+    for language in range(42):
+        own = invented[500 * language : 500 * (language + 1)]
+        for _ in range(4):
+            chance.shuffle(own)
+            texts = (" ".join(own[start::25]) for start in range(25))
+            rows += [post(0, text, language=invented[language]) for text in texts]
+    rare = invented[-40:]
+    for left_out in range(4):
+        text = " ".join(word for place, word in enumerate(rare) if place % 4 != left_out)
+        rows.append(post(0, text, language=invented[41], sentiment="negative"))
+
+    themes = discussion_topics(spark, write_tables(tmp_path, sentiment_events=rows)).collect()
+    assert sum(theme.post_count for theme in themes if theme.topic >= 0) == len(rows)
+    assert [theme.negative for theme in themes if theme.negative] == [4]
+
+
+def test_languages_lose_their_region_but_no_letters(spark):
+    posts = frame(spark, [post(0, language=tag) for tag in ("fi", "fil", "FIL-PH", "pt_BR", None)])
+    assert values(word_bags(posts), "language") == ["", "fi", "fil", "pt"]

@@ -8,10 +8,11 @@ all hold together. Only the cells are shuffled; documents are sampled where they
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from murmurlake.llm.corpus import broadcast_if_small, key_of, read_corpus_table, store, text_of
+from murmurlake.operators.columns import compute_once
 from murmurlake.sources.storage import Saved
 
 # The cells are saved, and tested for convergence, after this many sweeps over all dimensions.
@@ -52,13 +53,17 @@ class Mixture:
     cells: Saved
     converged: bool
 
-    def draw(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+    def draw(
+        self, documents: DataFrame, seed: int = 0, identity: Column | None = None
+    ) -> DataFrame:
         """Each document as `row`, with its `cell`, its `rate` and the number of `copies` drawn.
 
-        The draw depends only on the seed, the id and the text, so retries, other partitionings and
-        repeated rows all draw alike. Documents of a cell that wasn't calibrated have rate 0.
+        The draw depends only on the seed and the `identity`, by default the id and the text. So
+        retries, other partitionings and repeated rows all draw alike. Documents of a cell that
+        wasn't calibrated have rate 0.
         """
-        bits = F.shiftrightunsigned(F.xxhash64(key_of(documents), F.lit(seed)), 11)
+        identity = key_of(documents) if identity is None else identity
+        bits = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 11)
         rows = documents.select(
             F.struct("*").alias("row"), self.cell.alias("cell"), (bits / 2.0**53).alias("luck")
         )
@@ -67,10 +72,12 @@ class Mixture:
             "row", "cell", rate.alias("rate"), F.floor(rate + F.col("luck")).alias("copies")
         )
 
-    def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+    def sample(
+        self, documents: DataFrame, seed: int = 0, identity: Column | None = None
+    ) -> DataFrame:
         """The drawn documents with all their columns, each as often as it was drawn."""
         repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-        return self.draw(documents, seed).select("row", repeats).select("row.*")
+        return self.draw(documents, seed, identity).select("row", repeats).select("row.*")
 
 
 def rake(
@@ -120,7 +127,7 @@ def rake(
     return Mixture(cell, cells, converged)
 
 
-def _same_value(name: str):
+def _same_value(name: str) -> WindowSpec:
     return Window.partitionBy(F.col("cell").getField(name))
 
 
@@ -143,27 +150,39 @@ def vocabulary_topic(words: Column, topics: int = 8, min_bytes: int = 5) -> Colu
     return F.pmod(F.array_min(hashes), F.lit(topics)).cast("int")
 
 
-def balanced_mixture(documents: DataFrame) -> Mixture:
-    """Three fifths of the words, with flattened shares of sources, languages and topics."""
-    words = _words(documents)
-    margins = {
-        "source": Margin(documents["source"]),
-        "lang": Margin(documents["lang"]),
-        "topic": Margin(vocabulary_topic(words)),
-    }
-    return rake(documents, margins, F.size(words))
+def balanced_sample(documents: DataFrame) -> DataFrame:
+    """Three fifths of the words, with flattened shares of `source`, `lang` and vocabulary topic.
+
+    No document is repeated, and all columns pass through. A null text counts as an empty one.
+    """
+    described = _describe(documents)
+    return _balance(described).sample(described, identity=F.col("key")).select("document.*")
+
+
+def _describe(documents: DataFrame) -> DataFrame:
+    rows = documents.select(
+        key_of(documents).alias("key"),
+        text_of(documents).alias("text"),
+        "source",
+        "lang",
+        F.struct("*").alias("document"),
+    )
+    split = compute_once(rows, "words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+    measures = {"topic": vocabulary_topic(F.col("words")), "n_tokens": F.size("words").cast("long")}
+    return split.withColumns(measures).drop("text", "words")
 
 
-def _words(documents: DataFrame) -> Column:
-    return F.regexp_extract_all(text_of(documents), F.lit(r"\S+"), 0)
+def _balance(described: DataFrame) -> Mixture:
+    margins = {name: Margin(F.col(name)) for name in ("source", "lang", "topic")}
+    return rake(described, margins, F.col("n_tokens"))
 
 
 def raked_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's cell and calibrated probability, and whether it is in the sample."""
+    """Every document's cell and calibrated probability, and whether `balanced_sample` draws it."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    sized = documents.withColumn("n_tokens", F.size(_words(documents)).cast("long"))
-    return balanced_mixture(documents).draw(sized).select(
-        "row.doc_id",
+    described = store(_describe(documents).drop("document")).frame
+    return _balance(described).draw(described, identity=F.col("key")).select(
+        "row.key.doc_id",
         "cell.*",
         "row.n_tokens",
         F.col("rate").alias("probability"),

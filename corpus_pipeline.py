@@ -6,16 +6,18 @@ the columns that they were given. Null and empty texts, repeated rows and empty
 as the operators' own documentation says.
 """
 
+import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from murmurlake.llm.corpus import read_corpus_table, store
 from murmurlake.llm.decontamination import decontaminate
-from murmurlake.llm.mixing import balanced_mixture
+from murmurlake.llm.mixing import balanced_sample
 from murmurlake.llm.near_dedup import drop_near_duplicates
 from murmurlake.llm.quality import fit_quality_classifier
 from murmurlake.llm.token_records import export_tokens
+from murmurlake.session import job_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample, without repeats, towards even shares of sources, languages and topics."""
-    return balanced_mixture(docs).sample(docs)
+    return balanced_sample(docs)
 
 
 def write_tokens(
@@ -67,3 +69,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             kept = store(stage(spark, kept.frame, sf_dir))
     with kept:
         return last(spark, kept.frame, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the input tables")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    manifest = run(job_session("corpus"), arguments.tables, arguments.output)
+    manifest.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

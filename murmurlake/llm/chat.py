@@ -17,7 +17,7 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -155,13 +155,14 @@ def format_conversations(
     turns: DataFrame,
     form: ChatFormat = ChatFormat(),
     part_turns: int = 2048,
+    part_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Repair and render turns (`conv_id`, `turn`, `role`, `text`), one row per conversation.
 
     `turns` lists the repaired sequence, with the `edit` that each entry needed, and `cost` is their
     sum. `reply_spans` are the ranges of code points in `text` that the replying role wrote, for
-    masking a loss. A conversation of more than `part_turns` rows comes as several rows instead,
-    whose texts give the whole when joined in the order of `part`.
+    masking a loss. A conversation beyond `part_turns` rows or `part_bytes` of text comes as several
+    rows instead, whose texts give the whole when joined in the order of `part`.
 
     A null text is empty. A null or unknown role is given the one that fits best. Turns with a null
     number come last, ties are ordered by role and text, and repeated rows count once. Rows with a
@@ -174,14 +175,21 @@ def format_conversations(
     # Wrapped in a struct, a null id equals itself in joins.
     talk = F.struct(turns["conv_id"].cast("long").alias("conv_id"))
     rows = turns.select(talk.alias("talk"), turn.alias("turn"))
-    long_talks = store(rows.groupBy("talk").count().where(F.col("count") > part_turns))
+    sizes = rows.groupBy("talk").agg(
+        F.count("*").alias("turns"),
+        F.sum(F.octet_length("turn.text")).alias("bytes"),
+        F.max(F.octet_length("turn.text")).alias("longest"),
+    )
+    fitting = f"least(greatest({part_bytes} div (longest + 1), 1), {part_turns}) AS part_turns"
+    too_large = (F.col("turns") > part_turns) | (F.col("bytes") > part_bytes)
+    long_talks = store(sizes.where(too_large).selectExpr("talk", fitting))
 
     ordinary = rows.join(broadcast_if_small(long_talks), "talk", "left_anti")
     parts = _gather(ordinary.withColumn("part", F.lit(0).cast("long")))
     parts = parts.withColumns({"entry": F.lit(0), "leave": F.lit(None).cast("int")})
     if long_talks.rows:
-        long_rows = rows.join(broadcast_if_small(long_talks), "talk", "left_semi")
-        parts = parts.unionByName(_cut_into_parts(long_rows, automaton, part_turns))
+        long_rows = rows.join(broadcast_if_small(long_talks), "talk")
+        parts = parts.unionByName(_cut_into_parts(long_rows, automaton))
     size = F.aggregate("turns", F.lit(0), lambda total, one: total + F.octet_length(one["text"]))
     parts = parts.select("talk.conv_id", "part", "turns", "entry", "leave", size.alias("size"))
     return parts.mapInArrow(partial(_format_parts, automaton), from_arrow_schema(_RESULT))
@@ -191,8 +199,8 @@ def _gather(rows: DataFrame) -> DataFrame:
     return rows.groupBy("talk", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 
 
-def _cut_into_parts(rows: DataFrame, automaton: _Automaton, part_turns: int) -> DataFrame:
-    """Consecutive turns in bounded parts, with the states in which to enter and leave each."""
+def _cut_into_parts(rows: DataFrame, automaton: _Automaton) -> DataFrame:
+    """Turns in parts of at most `part_turns`, with the states in which to enter and leave each."""
 
     def transfer(parts: pa.Array) -> pa.Array:
         entries = range(len(automaton.states))
@@ -211,7 +219,7 @@ def _cut_into_parts(rows: DataFrame, automaton: _Automaton, part_turns: int) ->
         return pa.table({"talk": parts["talk"], "part": parts["part"], **states})
 
     ordered = rows.distinct().orderBy("talk", "turn")
-    numbered = ordered.withColumn("part", F.expr(f"monotonically_increasing_id() div {part_turns}"))
+    numbered = ordered.withColumn("part", F.expr("monotonically_increasing_id() div part_turns"))
     with store(numbered) as cut:
         parts = store(_gather(cut.frame)).frame
     matrix = F.arrow_udf(transfer, "array<array<double>>")("turns")
@@ -274,7 +282,7 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as legal ChatML, with the edits that it took."""
     formatted = format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
-    def edits(kind: str):
+    def edits(kind: str) -> Column:
         return F.size(F.filter("turns.edit", lambda edit: edit.contains(kind))).cast("long")
 
     return formatted.select(

@@ -58,6 +58,13 @@ class DigestIndex:
             f"INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *error) -> None:
+        """Take the table out of the catalog again. Its files stay, and results stay readable."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """Each `digest` once, with the key of the row that stays as `keeper`."""
         self._spark.catalog.refreshTable(self._table)
@@ -100,10 +107,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     digests = store(text_digests(documents), mean_length=F.avg("length"))
     is_long = F.col("length") > (digests.measures["mean_length"] or 0)
-    index = DigestIndex(spark, scratch_folder(spark).path)
-    index.add(digests.frame.where(is_long))
-    index.add(digests.frame.where(~is_long))
-    return index.resolve(digests.frame).select(
+    with DigestIndex(spark, scratch_folder(spark).path) as index:
+        index.add(digests.frame.where(is_long))
+        index.add(digests.frame.where(~is_long))
+        resolved = index.resolve(digests.frame)
+    return resolved.select(
         "key.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

@@ -19,9 +19,10 @@ from murmurlake.llm.corpus import (
     store,
 )
 from murmurlake.llm.groups import SaltedGroups
+from murmurlake.sources.storage import Saved
 
 
-def repeated_line_spans(documents: DataFrame, window_lines: int = 3) -> DataFrame:
+def repeated_line_spans(documents: DataFrame, window_lines: int = 3) -> Saved:
     """The `key` of each document that repeats a window, and its `spans` of lines, from 0."""
     with store(_windows(documents, window_lines)) as windows:
         place = F.struct(seniority(F.col("key")).alias("owner"), "first")
@@ -29,7 +30,7 @@ def repeated_line_spans(documents: DataFrame, window_lines: int = 3) -> DataFram
         totals = groups.totals(origin=F.min(place), occurrences=F.count("*"))
         later = groups.join(totals.where("occurrences > 1")).where(place != F.col("origin"))
         spans = merge_spans(F.collect_set(F.struct("first", "last")))
-        return broadcast_if_small(store(later.groupBy("key").agg(spans.alias("spans"))))
+        return store(later.groupBy("key").agg(spans.alias("spans")))
 
 
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -45,7 +46,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     text = F.col("row.text")
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array())
     spans = F.coalesce("spans", no_spans())
-    marked = rows.join(repeated_line_spans(documents, window_lines), "key", "left")
+    repeats = repeated_line_spans(documents, window_lines)
+    marked = rows.join(broadcast_if_small(repeats), "key", "left")
     results = {
         "text": F.when(F.size(spans) > 0, _outside(lines, spans)).otherwise(text),
         "n_lines": F.size(lines).cast("long"),

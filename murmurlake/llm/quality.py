@@ -77,7 +77,7 @@ class QualityClassifier:
     training_rows: int
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1, from the text alone. A null text is scored as an empty one."""
+        """The probability of label 1, from the text alone. Null is scored like an empty text."""
         forest = self.forest
 
         def predict(texts: pa.Array) -> pa.Array:

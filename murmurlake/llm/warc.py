@@ -73,7 +73,9 @@ def write_warc(
         F.sha1(payload).alias("digest"),
     )
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    groups = large.groupBy("digest").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")
+    )
     folder = Folder(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, new_output(folder), date)

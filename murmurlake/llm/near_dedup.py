@@ -6,7 +6,8 @@
    node may stay out of the lists of its commonest ones and still meet every similar node. That
    keeps boilerplate and stock phrases from producing candidates.
 3. The members of a list are compared with one pivot, which links a group of any size in linear
-   time. Then only lists that still span several components are searched, and only across them.
+   time. Lists that then still span several components are searched, but only across them. A sketch
+   can't tell a near miss from a link, so their members are first inverted by all their values.
 4. Each candidate must pass the estimate from the union of the two sketches, and is then verified
    by the exact Jaccard similarity of the shingles themselves.
 
@@ -17,7 +18,7 @@ sides, which lets adaptive execution split a hot value or pivot among tasks.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 
 from murmurlake.llm.components import connected_components
 from murmurlake.llm.corpus import (
-    KEY_TYPE,
     broadcast_if_small,
     keyed_texts,
     read_corpus_table,
@@ -49,6 +49,10 @@ PAIRS_PER_MEMBER = 256
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A sketch size that no text can fill.
+_WHOLE_SETS = 2**31 - 1
+# Bounds give way by this much, so that rounding never excludes a pair right at the threshold.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,14 @@ class Similarity:
     def threshold(self) -> float:
         return self.min_percent / 100
 
+    def least_intersection(self, size: Column, other_size: Column) -> Column:
+        return self.threshold / (1 + self.threshold) * (size + other_size)
+
     def least_overlap(self, retained: Column, share: Column, population: Column) -> Column:
         """How few of the `retained` values may be shared, if `share` of the whole set is."""
         unseen = F.greatest(F.lit(0.0), 1 - self.sketch_size / population)
         variance = self.sketch_size * F.greatest(F.lit(0.0), share * (1 - share)) * unseen
-        return F.ceil(retained * share - DEVIATIONS * F.sqrt(variance) - 1e-6)
+        return F.ceil(retained * share - DEVIATIONS * F.sqrt(variance) - _ROUNDING)
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,8 +93,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     repeat an id and a text get the same result.
     """
     texts = keyed_texts(documents)
-    schema = f"key {KEY_TYPE}, size long, digest binary, sketch array<long>"
-    sketches = store(texts.mapInArrow(partial(_sketch, similarity=similarity), schema)).frame
+    sketches = _sketches(texts, similarity).frame
     distinct = sketches.where("size > 0").groupBy("digest", "size")
     nodes = store(
         distinct.agg(_senior_key(), F.first("sketch").alias("sketch")).withColumn(
@@ -123,12 +129,18 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _sketches(texts: DataFrame, similarity: Similarity) -> Saved:
+    """Replace `text` with the `size`, the `digest` and the `sketch` of its set of shingles."""
+    schema = f"{texts.drop('text').schema.toDDL()}, size long, digest binary, sketch array<long>"
+    return store(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         sets = list(_shingle_hashes(block["text"], similarity.shingle_words))
         least = [values[: similarity.sketch_size] for values in sets]
         columns = {
-            "key": block["key"],
+            **{name: block[name] for name in block.column_names if name != "text"},
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array([xxhash.xxh3_128_digest(values.tobytes()) for values in sets]),
             "sketch": pa.array(least, pa.list_(pa.int64())),
@@ -158,23 +170,31 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     postings = _invert(nodes, similarity).frame
     listed = store(nodes.join(postings.select("node").distinct(), "node").drop("digest")).frame
     owners = broadcast_if_small(store(listed.select("key", "node")))
-    listed_texts = texts.join(owners, "key").groupBy("node").agg(F.first("text").alias("text"))
-    confirm = partial(_confirm, listed, store(listed_texts).frame, similarity)
-
-    links = confirm(_pivot_pairs(postings, F.col("rest"), similarity))
+    copies = texts.join(owners, "key").groupBy("node")
+    listed_texts = store(copies.agg(F.first("text").alias("text"))).frame
+    confirm = partial(_confirm, listed, listed_texts, similarity)
+
+    components = connected_components(confirm(_pivot_pairs(postings, F.col("rest"), similarity)))
+    lists = _open_lists(postings, components, similarity)
+    if not lists.measures["pairs"]:
+        return components
+
+    exact = replace(similarity, sketch_size=_WHOLE_SETS)
+    with lists, _sketches(listed_texts.join(lists.frame, "node", "left_semi"), exact) as sets:
+        postings = _invert(sets.frame, exact).frame
     untried = float("inf")
     for attempt in count():
-        components = connected_components(links)
-        lists = _open_lists(_with_component(postings, components))
-        if not lists.rows:
-            return components
-        before, untried = untried, lists.measures["pairs"]
-        known = components.toDF("a", "b")
-        if untried <= PAIRS_PER_MEMBER * lists.rows or untried > before / 2:
-            remaining = _pairs_across_components(lists.frame, similarity)
-            return connected_components(known.union(confirm(remaining)))
-        any_outsider = F.struct("is_outsider", F.xxhash64("node", F.lit(attempt)))
-        links = known.union(confirm(_pivot_pairs(lists.frame, any_outsider, similarity)))
+        with _open_lists(postings, components, exact) as lists:
+            before, untried = untried, lists.measures["pairs"]
+            if not untried:
+                return components
+            known = components.toDF("a", "b")
+            if untried <= PAIRS_PER_MEMBER * lists.rows or untried > before / 2:
+                remaining = _pairs_across_components(lists.frame, exact)
+                return connected_components(known.union(confirm(remaining)))
+            any_outsider = F.struct("is_outsider", F.xxhash64("node", F.lit(attempt)))
+            pairs = _pivot_pairs(lists.frame, any_outsider if attempt else F.col("rest"), exact)
+            components = connected_components(known.union(confirm(pairs)))
 
 
 def _invert(nodes: DataFrame, similarity: Similarity) -> Saved:
@@ -206,7 +226,7 @@ def _invert(nodes: DataFrame, similarity: Similarity) -> Saved:
 def _may_match(a: Column, b: Column, similarity: Similarity) -> Column:
     """Whether two members of a list can be similar, if it is the first that they share."""
     small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
-    share = similarity.threshold / (1 + similarity.threshold) * (small + large) / large
+    share = similarity.least_intersection(small, large) / large
     needed = similarity.least_overlap(F.least(large, F.lit(similarity.sketch_size)), share, large)
     sizes_fit = 100 * small >= similarity.min_percent * large
     return sizes_fit & (F.least(a["rest"], b["rest"]) >= needed)
@@ -228,25 +248,34 @@ def _pivot_pairs(postings: DataFrame, priority: Column, similarity: Similarity)
     return _distinct_pairs(met, similarity)
 
 
-def _open_lists(postings: DataFrame) -> Saved:
-    """The lists that span several components. Outsiders aren't in their list's largest one."""
-    with store(postings) as labelled:
-        parts = labelled.frame.groupBy("value", "component").count()
+def _open_lists(postings: DataFrame, components: DataFrame, similarity: Similarity) -> Saved:
+    """The lists that span several components, and as `pairs` how many comparisons they hold.
+
+    Outsiders aren't in their list's largest component. Of whole sets, those are left out that
+    share too little to be similar even to the list's smallest.
+    """
+    with store(_with_component(postings, components)) as labelled:
+        parts = labelled.frame.groupBy("value", "component").agg(
+            F.count("*").alias("count"), F.min("size").alias("size")
+        )
         lists = parts.groupBy("value").agg(
             F.max_by("component", F.struct("count", "component")).alias("largest"),
             F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.count("*").alias("components"),
+            F.min("size").alias("least_size"),
         )
-        with store(lists.where("outsiders > 0")) as mixed:
-            members = labelled.frame.join(mixed.frame, "value").withColumn(
-                "is_outsider", F.col("component") != F.col("largest")
-            )
-            return store(members, pairs=F.sum(F.col("outsiders").cast("double")))
+        with store(lists.where("components > 1")) as mixed:
+            members = labelled.frame.join(mixed.frame, "value")
+            if similarity.sketch_size == _WHOLE_SETS:
+                needed = similarity.least_intersection(F.col("size"), F.col("least_size"))
+                members = members.where(F.col("rest") >= needed - _ROUNDING)
+            members = members.withColumn("is_outsider", F.col("component") != F.col("largest"))
+            return store(members, pairs=F.expr("sum(if(is_outsider, double(members), 0))"))
 
 
 def _pairs_across_components(lists: DataFrame, similarity: Similarity) -> DataFrame:
     """Each outsider, paired with the members of other components that it may be similar to."""
-    member = F.struct("node", "size", "rest", "previous", "component")
+    member = F.struct("node", "size", "rest", "previous", "component", "is_outsider")
     slices = F.ceil(F.col("members") / SLICE_MEMBERS)
     members = lists.select(
         "value", F.pmod(F.xxhash64("node"), slices).alias("slice"), member.alias("a")
@@ -254,9 +283,10 @@ def _pairs_across_components(lists: DataFrame, similarity: Similarity) -> DataFr
     outsiders = lists.where("is_outsider").select(
         "value", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), member.alias("b")
     )
+    met = members.join(outsiders, ["value", "slice"])
+    apart = met.where("NOT a.is_outsider OR a.component < b.component")
     # Two nodes with the same previous value have met in that value's list.
-    is_new = "a.component != b.component AND (a.previous = b.previous) IS NOT TRUE"
-    return _distinct_pairs(members.join(outsiders, ["value", "slice"]).where(is_new), similarity)
+    return _distinct_pairs(apart.where("(a.previous = b.previous) IS NOT TRUE"), similarity)
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:

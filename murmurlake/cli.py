@@ -14,6 +14,7 @@ from murmurlake.operators.marts import MARTS, daily_counts
 from murmurlake.plans.backfill import insert_unseen, rebuild, republish
 from murmurlake.plans.compaction import compact
 from murmurlake.plans.dashboard import panels
+from murmurlake.plans.erasure import erase_inactive
 from murmurlake.plans.gold import build_gold, show_marts, technology_view
 from murmurlake.plans.increments import merge_weeks, restate_day
 from murmurlake.plans.loads import arrived_in
@@ -198,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", backfill)
     add("republish", republish)
     add("rescore", rescore)
+    add("erase", erase_inactive)
     add("merge", merge).add_argument("monday", type=date.fromisoformat)
     add("restate", restate).add_argument("day", type=date.fromisoformat)
     add("compact", compact_table).add_argument("table", choices=TABLES)

@@ -73,7 +73,7 @@ def gold_restate_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.versioned_scratch(spark, data_dir)
     posts = read_table(spark, data_dir, "sentiment_events")
     counts = save(daily_counts(posts, lake.vocabulary)).frame
-    last_day = counts.agg(F.max("arrival_date")).first()[0] or date.min
+    last_day = counts.agg(F.max("arrival_date")).first()[0] or date.today()
 
     merge_load(lake, counts, F.col("arrival_date") < last_day, f"before {last_day}")
     before = lake.gold.read()[_TIMELINE].withColumnRenamed("post_count", "previous_count")

@@ -75,6 +75,9 @@ TERM_WEIGHTS = record(
 )
 LEXICON_ENTRY = record(term=STRING, language=STRING, polarity=STRING)
 
+# The tables that hold posts: Bronze, Silver and scored Silver.
+LAYERS = ("bronze_events", "tech_events", "sentiment_events")
+
 TABLES = {
     "feed_files": FEED_FILE,
     "firehose_messages": FIREHOSE_MESSAGE,

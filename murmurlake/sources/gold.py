@@ -112,9 +112,9 @@ class GoldStore:
 
     def update_open_marts(self) -> None:
         """Swap copies of the newest marts in at the fixed paths. The old copies are moved aside."""
-        latest = self.versions.latest()
-        if not (self._open_format and latest):
+        if not self._open_format:
             return
+        latest = self.versions.latest()
         swap = (self.versions.folder / "_swapped").new_child("marts")
 
         def update(name: str) -> None:

@@ -125,6 +125,11 @@ class VersionedTable:
         draft, written = self._write(rows, "overwrite")
         return self.versions.publish(draft, "overwrite", written, batch=batch, label=label)
 
+    def erase_all_but(self, rows: DataFrame) -> Commit:
+        """Like `overwrite`, but no earlier version can be read afterwards."""
+        draft, written = self._write(rows, "overwrite")
+        return self.versions.publish(draft, "erase", written)
+
     def rewrite(self, rows: DataFrame, replaces: Sequence[Commit]) -> Commit:
         """Swap some versions' files for new ones, keeping whatever was appended meanwhile."""
         draft, written = self._write(rows, "rewrite")

@@ -4,11 +4,12 @@ Spark writes a version into a hidden draft, which one rename then turns into `ve
 therefore see a version whole or not at all, and a job that dies halfway leaves nothing visible.
 Published files are never changed or removed. The file system must rename folders atomically.
 
-A version is made by one of four operations:
+A version is made by one of five operations:
 
 - `append` adds rows, whatever the table holds.
 - `merge` adds rows that were chosen by looking at the table.
 - `overwrite` replaces all rows.
+- `erase` replaces all rows, and makes the earlier versions unreadable.
 - `rewrite` replaces some versions' files without changing what the table says.
 """
 
@@ -25,6 +26,7 @@ from murmurlake.schemas import LONG, STRING, record
 from murmurlake.sources.storage import Folder, WorkFolder, small_frame
 
 _COMMIT_FILE = "commit.json"
+_REPLACING = ("overwrite", "erase")
 _HISTORY = record(
     version=LONG, operation=STRING, label=STRING, rows_added=LONG, rows_total=LONG, time_us=LONG
 )
@@ -61,6 +63,8 @@ class Commit:
     live_runs: list[list[int]]
     # Each writer's latest batch `number`, and the `version` that it made.
     writers: dict[str, dict[str, int]]
+    # The version of the last erasure.
+    oldest_readable: int = 0
 
     @property
     def live(self) -> list[int]:
@@ -78,7 +82,7 @@ class Commit:
         if not replaced <= set(self.live):
             raise WriteConflict("Another writer has replaced the versions to be rewritten")
         kept, kept_rows = [], 0
-        if operation != "overwrite":
+        if operation not in _REPLACING:
             kept = [number for number in self.live if number not in replaced]
             kept_rows = self.rows_total - sum(commit.rows_added for commit in replaces)
         version = self.version + 1
@@ -90,9 +94,10 @@ class Commit:
             rows_added=rows,
             rows_total=kept_rows + rows,
             time_us=max(time.time_ns() // 1000, self.time_us),
-            generation=self.generation + (operation == "overwrite"),
+            generation=self.generation + (operation in _REPLACING),
             live_runs=_runs([*kept, version] if rows else kept),
             writers=self.writers | written_by,
+            oldest_readable=version if operation == "erase" else self.oldest_readable,
         )
 
 
@@ -135,7 +140,12 @@ class Versions:
 
     def resolve(self, version: int | None) -> Commit | None:
         """The commit of that version, or the newest one if none is named."""
-        return self.latest() if version is None else self.commit(version)
+        if version is None:
+            return self.latest()
+        commit = self.commit(version)
+        if version < self.latest().oldest_readable:
+            raise UnknownVersion(f"Version {version} of {self.folder.path} was erased")
+        return commit
 
     def last_number(self, writer: str) -> int:
         """The number of a writer's newest batch, or -1 if it has published none."""
@@ -173,7 +183,7 @@ class Versions:
         while True:
             previous = self.latest() or _NOTHING_YET
             overtaken = previous.version != draft.begun_after
-            if overtaken and (operation in ("merge", "overwrite") or self.holds(batch)):
+            if overtaken and (operation in ("merge", *_REPLACING) or self.holds(batch)):
                 raise WriteConflict(f"{self.folder.path} was changed during this {operation}")
             commit = previous.successor(operation, rows, batch, label, replaces)
             target = self.folder_of(commit.version)

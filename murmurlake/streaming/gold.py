@@ -94,8 +94,9 @@ def _begin_count(lake: Lake, job: str) -> tuple[Lake, Callable[[], None]]:
         checkpoint = lake.checkpoint(job) / f"count={number}"
         if checkpoint.remember("basis", lambda: basis) == basis:
             break
-    # The last run may have ended between publishing marts and copying them to their fixed paths.
-    lake.gold.update_open_marts()
+    if lake.gold.versions.latest():
+        # The last run may have ended after publishing marts, but before swapping their copies in.
+        lake.gold.update_open_marts()
     return lake.with_settings(checkpoints={job: checkpoint.path}), check
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.operators.marts import MARTS
+from murmurlake.schemas import LAYERS
 from murmurlake.settings import OPEN_PATHS
 from murmurlake.streaming.gold import start_gold
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_appending
 
-LAYERS = ("bronze_events", "tech_events", "sentiment_events")
-
 
 def start_copying(source: Lake, target: Lake, name: str) -> Stream:
     """Append a table of one lake, unchanged, to that of another, whatever their formats."""
@@ -42,6 +41,8 @@ def lake_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in LAYERS:
         gold = [lambda _: start_gold(lake)] if name == "sentiment_events" else []
         Replay(spark, data_dir, name).through(partial(start_copying, target=lake, name=name), *gold)
+    if lake.gold.versions.latest() is None:
+        lake.gold.update_open_marts()
     root, format = lake.settings.root, lake.settings.table_format
     paths = [*(OPEN_PATHS[name] for name in LAYERS), *(f"gold/{name}" for name in MARTS)]
     return reduce(DataFrame.union, (describe_open_table(spark, root, at, format) for at in paths))

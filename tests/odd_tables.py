@@ -4,7 +4,7 @@ import json
 import random
 
 from murmurlake.schemas import EVENT_FIELDS
-from tests.support import at, payload, post
+from tests.support import at, messages, payload, post
 
 KEYWORDS = [
     ("spark", "data", 2),
@@ -115,12 +115,20 @@ def odd_tables(size: int = 400) -> dict[str, list[dict]]:
         {"file_id": 3 * n, "landed_at": at(minutes=n % 3), "content": content}
         for n, content in enumerate(contents * 2)
     ]
+    notices = [("ann", 1, False), ("ann", 2, True), ("ann", 1, False), ("Ann", 1, False)]
+    notices += [("bot", 3, True), ("bot", 3, False), (None, 9, False)]
+    notices += [("ann", 9.5, False), ("ann", "9", False), ("ann", 9, "false")]
+    accounts = (
+        json.dumps({"kind": "account", "did": did, "time_us": time, "account": {"active": active}})
+        for did, time, active in notices
+    )
     return {
         "feed_files": files + files[:5],
         "firehose_messages": [
             {"message_id": n, "received_at": at(minutes=pick(ARRIVALS)), "payload": message()}
             for n in range(3 * size - 12, -12, -3)
-        ],
+        ]
+        + messages(accounts, first_id=3 * size),
         "topic_records": [
             row | {"timestamp": row["kafka_timestamp"], "value": value(row)} for row in bronze
         ],

@@ -9,6 +9,7 @@ from murmurlake.operators.marts import daily_counts, stack
 from murmurlake.plans.backfill import insert_unseen, rebuild
 from murmurlake.plans.compaction import compact, daily_layout
 from murmurlake.plans.dashboard import panels
+from murmurlake.plans.erasure import erase_inactive
 from murmurlake.plans.gold import build_gold, sentiment_by_language, technology_trends
 from murmurlake.plans.history import mart_changes, silver_time_travel
 from murmurlake.plans.increments import merge_weeks, restate_day
@@ -16,10 +17,22 @@ from murmurlake.plans.rescore import rescore
 from murmurlake.quality.marts import reconcile
 from murmurlake.quality.posts import language_control, rule_violations
 from murmurlake.quality.records import record_quarantine, validate_topic
+from murmurlake.schemas import LAYERS
 from murmurlake.sources.versions import UnknownVersion
 from murmurlake.streaming.gold import start_gold
 from tests.odd_tables import odd_tables
-from tests.support import add, at, catch_up, dataset, frame, post, records, values, write_tables
+from tests.support import (
+    add,
+    at,
+    catch_up,
+    dataset,
+    frame,
+    messages,
+    post,
+    records,
+    values,
+    write_tables,
+)
 
 
 def test_each_mart_is_stored_with_its_own_columns(spark, lake):
@@ -116,6 +129,20 @@ def test_a_load_is_refused_by_marts_that_a_stream_keeps(spark, lake):
         merge_weeks(lake, frame(spark, [post(1)]))
 
 
+def test_erased_posts_are_in_no_readable_version_and_no_mart(lake):
+    notice = '{{"kind": "account", "did": {}, "time_us": 1, "account": {{"active": false}}}}'
+    add(lake, "firehose_messages", messages(map(notice.format, ['"gone"', "7"])))
+    for name in LAYERS:
+        add(lake, name, [post(n, author_id=author) for n, author in enumerate(["gone", "7", None])])
+    assert values(erase_inactive(lake), "rows_erased", "rows_after") == [(1, 2)] * 3
+    assert values(lake.gold.read()["sentiment_summary"]) == [("neutral", 2)]
+    for name in LAYERS:
+        assert values(lake.table(name).read(1), "author_id") == [None, "7"]
+        with pytest.raises(UnknownVersion, match="erased"):
+            lake.table(name).read(0)
+    assert values(erase_inactive(lake), "rows_erased") == [0] * 3
+
+
 def test_time_travel_refuses_a_named_version_that_does_not_exist(spark, tmp_path):
     with pytest.raises(UnknownVersion):
         silver_time_travel(spark, write_tables(tmp_path, tech_events=[post(1)]), version=999)

@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,8 +32,8 @@ from murmurlake.llm.words import BLOCK_BYTES, slices, split_words, text_blocks
 from murmurlake.scoring.workers import once_per_worker
 from murmurlake.sources.storage import Folder, scratch_folder
 
-# A worker forgets its encoded words when it holds this many, which take about 150 MB.
-MAX_CACHED_WORDS = 1_000_000
+# A worker remembers the ids of up to this many words, which take about 60 MB.
+MAX_CACHED_WORDS = 2_000_000
 
 _MASK_DELTA = 0xA282EAD8
 _LENGTH_BYTES = 8
@@ -79,7 +80,7 @@ class _Encoder:
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         probe = " A cat's\t2 hats.\n\nOn  it "
         if by_word and self._encode(probe) != b"".join(map(self._encode, probe.split())):
             raise ValueError("This tokenizer reads white space, so it can't encode word by word")
@@ -93,18 +94,28 @@ class _Encoder:
         return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
 
     def _join_words(self, texts: pa.Array) -> Iterator[bytes]:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        pieces = list(map(self._known.get, vocabulary))
-        for place, piece in enumerate(pieces):
-            if piece is None:
-                pieces[place] = self._known[vocabulary[place]] = self._encode(vocabulary[place])
-        _, starts, ids = pa.array(pieces, pa.large_binary()).take(words.codes).buffers()
+        _, starts, ids = self._ids_of(words.vocabulary).take(words.codes).buffers()
         bounds = np.frombuffer(starts, np.int64)[words.offsets].tolist()
         return (ids[start:stop].to_pybytes() for start, stop in pairwise(bounds))
 
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those are encoded that aren't remembered."""
+        if len(self._words) > MAX_CACHED_WORDS:
+            # Common words came early, so the oldest entries are the ones worth keeping.
+            kept = slice(MAX_CACHED_WORDS // 2)
+            self._words, self._word_ids = self._words[kept], self._word_ids[kept]
+        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        slots = np.full(len(vocabulary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = np.flatnonzero(slots < 0)
+        slots[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = vocabulary.take(unknown).cast(pa.string())
+        new_ids = pa.array(map(self._encode, new_words.to_pylist()), pa.large_binary())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return self._word_ids.take(slots)
+
 
 def write_token_records(
     documents: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False

@@ -53,9 +53,9 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def reading_tasks(references: DataFrame) -> int:
+def reading_tasks(pointers: DataFrame) -> int:
     """A fixed number of partitions. Rows that only point to data look small, and get coalesced."""
-    return int(references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

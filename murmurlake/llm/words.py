@@ -25,7 +25,10 @@ def text_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """The rows in blocks of about `limit` bytes of `text`. No text is cut."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]), limit)
+        for block in slices(batch, pc.binary_length(batch["text"]), limit):
+            yield block
+            # Workers outlive their tasks, and would otherwise keep their largest block's memory.
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.text import tokens
-from murmurlake.operators.lookup import lookup
+from murmurlake.operators.lookup import Lookups
 from murmurlake.scoring.lexicon import term_polarities
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import save
@@ -33,10 +33,11 @@ def spread_polarity(
     seeds = seeds.selectExpr("term", "true AS is_seed", "double(positive_hits) AS positivity")
     terms = save(seeds)
     value = F.coalesce("positivity", F.lit(UNDECIDED))
+    by_term = Lookups(links, ["term"])
     try:
         for _ in range(iterations):
             values = terms.select("term", "is_seed", "positivity")
-            valued = lookup(links, values, ["term"], how="left")
+            valued = by_term.join(values, how="left")
             valued = valued.withColumn("of_post", F.avg(value).over(Window.partitionBy("node")))
             means = valued.groupBy("term").agg(
                 F.sum("count").alias("post_count"),

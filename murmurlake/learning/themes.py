@@ -11,14 +11,12 @@ posts' words, so neither terms nor languages are limited. Only each theme's tota
 words are collected.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts, share_within, sums_by
 from murmurlake.functions.text import string_array, tokens
-from murmurlake.operators.lookup import lookup
+from murmurlake.operators.lookup import Lookups, lookup
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import INT, LABELS, STRINGS, record
@@ -76,16 +74,16 @@ def modelled_terms(bags: DataFrame) -> DataFrame:
 
 
 class ThemeModel:
-    """Per `term` and `language`, its everyday `rate`, and how often each theme holds the term."""
+    """Per `term` and `language`, its everyday `rate`, and how often each theme holds the term.
+
+    At first, the themes of the `modelled_terms` are random tilts of the terms' frequencies.
+    """
 
-    def __init__(self, rows: DataFrame, themes: Sequence[str]):
-        totals = {theme: F.expr(f"sum(if(is_first, {theme}, 0))") for theme in themes}
-        self.themes = themes
-        self.table: Saved = save(rows, **totals)
+    def __init__(self, bags: DataFrame, themes: int, seed: int):
+        self.themes = [f"theme_{number}" for number in range(themes)]
+        self._bags = bags
+        self._words = Lookups(_uses(bags), _ENTRY)
 
-    @classmethod
-    def random(cls, bags: DataFrame, count: int, seed: int) -> "ThemeModel":
-        """Themes that are random tilts of the terms' frequencies."""
         entries = save(_uses(bags).groupBy("term", "language").count(), uses=F.sum("count"))
         languages = save(entries.frame.groupBy("language").agg(F.sum("count").alias("size")))
         same_term = Window.partitionBy("term")
@@ -97,23 +95,26 @@ class ThemeModel:
         )
         prior = f"{LANGUAGE_PRIOR} * uses / {entries.measures['uses'] or 1}"
         rate = f"(count + {prior}) / (size + {LANGUAGE_PRIOR}) AS rate"
-        themes = [f"theme_{number}" for number in range(count)]
         tilt = "uses * pmod(xxhash64(term, '{}', {}), 65536) / 65536"
-        tilts = (f"{tilt.format(t, seed)} + {TERM_PRIOR}D AS {t}" for t in themes)
-        return cls(described.selectExpr("term", "language", "is_first", rate, *tilts), themes)
+        tilts = (f"{tilt.format(t, seed)} + {TERM_PRIOR}D AS {t}" for t in self.themes)
+        self.table = self._save(described.selectExpr(*_ENTRY, "is_first", rate, *tilts))
 
-    def assign(self, bags: DataFrame) -> DataFrame:
+    def assign(self) -> DataFrame:
         """Each `bag` with the `topic` that explains it best beyond its language."""
         gains = (f"{_summable(f'log1p({self._odds(t)})')} AS {t}" for t in self.themes)
-        words = lookup(_uses(bags), self.table.select(*_ENTRY, *gains), _ENTRY)
+        words = self._words.join(self.table.select(*_ENTRY, *gains))
         evidence = f"array({', '.join(self.themes)})"
         best = f"int(array_position({evidence}, array_max({evidence})) - 1) AS topic"
         return sums_by(words, ["bag"], self.themes).selectExpr("bag", best)
 
-    def improved(self, bags: DataFrame) -> "ThemeModel":
-        """One iteration: give each bag to a theme, and credit that with its share of the words."""
-        counts = (F.expr(f"count_if(topic = {n}) AS in_{t}") for n, t in enumerate(self.themes))
-        shares = _uses(bags.join(self.assign(bags), "bag")).groupBy(*_ENTRY).agg(*counts)
+    def improve(self) -> None:
+        """One iteration: give each bag to a theme, and credit that with its share of the words.
+
+        A word's first use in a theme doesn't count, or each bag would be held there by its own.
+        """
+        uses = "greatest(count_if(topic = {}) - 1, 0) AS in_{}"
+        counts = (F.expr(uses.format(*theme)) for theme in enumerate(self.themes))
+        shares = _uses(self._bags.join(self.assign(), "bag")).groupBy(*_ENTRY).agg(*counts)
         credits = {t: _summable(f"in_{t} * (1 - 1 / (1 + {self._odds(t)}))") for t in self.themes}
         sums = (
             f"sum({credit}) OVER (PARTITION BY term) + {TERM_PRIOR}D AS {theme}"
@@ -121,7 +122,7 @@ class ThemeModel:
         )
         with self.table:
             rows = self.table.frame.join(shares, _ENTRY)
-            return ThemeModel(rows.selectExpr(*_ENTRY, "is_first", "rate", *sums), self.themes)
+            self.table = self._save(rows.selectExpr(*_ENTRY, "is_first", "rate", *sums))
 
     def describe(self, vocabulary: Vocabulary) -> DataFrame:
         """Each theme's likeliest words beyond the vocabulary, and the keywords that go with it."""
@@ -148,6 +149,10 @@ class ThemeModel:
         schema = record(topic=INT, top_words=STRINGS, keywords=STRINGS)
         return small_frame(weights.sparkSession, rows, schema)
 
+    def _save(self, rows: DataFrame) -> Saved:
+        """A term's weights repeat in each of its languages; only the first adds to the totals."""
+        return save(rows, **{t: F.expr(f"sum(if(is_first, {t}, 0))") for t in self.themes})
+
     def _odds(self, theme: str) -> str:
         """In SQL, the odds that a word in a post of this theme comes from the theme."""
         scale = THEME_SHARE / (1 - THEME_SHARE) / (self.table.measures[theme] or 1)
@@ -167,10 +172,10 @@ def discover_themes(
     """
     bags = save(word_bags(posts)).frame
     modelled = save(modelled_terms(bags)).frame
-    model = ThemeModel.random(modelled, themes, seed)
+    model = ThemeModel(modelled, themes, seed)
     for _ in range(iterations):
-        model = model.improved(modelled)
-    assigned = bags.join(model.assign(modelled), "bag", "left").fillna(-1, ["topic"])
+        model.improve()
+    assigned = bags.join(model.assign(), "bag", "left").fillna(-1, ["topic"])
     return (
         model.describe(vocabulary)
         .join(sums_by(assigned, ["topic"], _COUNTS), "topic")

@@ -1,6 +1,7 @@
 """Joining many rows to one row per key, when a single key may hold a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +23,39 @@ def fits_broadcast(table: Sized) -> bool:
     return table.rows <= MAX_BROADCAST_ROWS and table.bytes <= MAX_BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to `table`, which has one row per key.
+class Lookups:
+    """Rows that are joined to one table after another, each with one row per key.
 
-    A small table is broadcast. Otherwise a sketch of the keys finds the hot ones, null included.
-    Their rows are salted and their table rows copied to every salt; other keys join as they are.
+    A small table is broadcast. Otherwise a sketch of the keys finds the hot ones, null included,
+    once for all tables. Their rows are salted and their table rows copied to every salt; other keys
+    join as they are.
     """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table.frame), keys, how)
-
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64(" + ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys) + ")"
-    hot = frequent_values(rows, F.expr(key_hash), HOT_SHARE).where(F.col("count") > SALTS).collect()
-    if not hot:
-        return rows.join(table.frame, keys, how)
-
-    is_hot = f"{key_hash} IN ({', '.join(str(row.item) for row in hot)})"
-    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {SALTS}, 0)"))
-    every_salt = F.expr(f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))")
-    copied = table.frame.withColumn("_salt", every_salt)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+
+    def join(self, table: Sized, how: str = "inner") -> DataFrame:
+        if fits_broadcast(table):
+            return self._rows.join(F.broadcast(table.frame), self._keys, how)
+        if not self._is_hot:
+            return self._rows.join(table.frame, self._keys, how)
+        salt = F.expr(f"if({self._is_hot}, spark_partition_id() % {SALTS}, 0)")
+        every_salt = F.expr(f"explode(if({self._is_hot}, sequence(0, {SALTS - 1}), array(0)))")
+        salted = self._rows.withColumn("_salt", salt)
+        copied = table.frame.withColumn("_salt", every_salt)
+        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _is_hot(self) -> str | None:
+        """The SQL condition that a row has a hot key, if any has."""
+        types = dict(self._rows.dtypes)
+        typed = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in self._keys)
+        frequent = frequent_values(self._rows, F.expr(f"xxhash64({typed})"), HOT_SHARE)
+        hot = ", ".join(str(row.item) for row in frequent.where(F.col("count") > SALTS).collect())
+        return f"xxhash64({typed}) IN ({hot})" if hot else None
+
+
+def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a single table, as in `Lookups`."""
+    return Lookups(rows, keys).join(table, how)

@@ -11,17 +11,20 @@ posts' words, so neither terms nor languages are limited. Only each theme's tota
 words are collected.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts, share_within, sums_by
 from murmurlake.functions.text import string_array, tokens
+from murmurlake.operators.columns import compute_once
 from murmurlake.operators.lookup import Lookups, lookup
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import INT, LABELS, STRINGS, record
 from murmurlake.sources.inputs import read_table
-from murmurlake.sources.storage import Saved, save, small_frame
+from murmurlake.sources.storage import Saved, Sized, save, small_frame
 
 THEMES = 20
 ITERATIONS = 8
@@ -101,8 +104,8 @@ class ThemeModel:
 
     def assign(self) -> DataFrame:
         """Each `bag` with the `topic` that explains it best beyond its language."""
-        gains = (f"{_summable(f'log1p({self._odds(t)})')} AS {t}" for t in self.themes)
-        words = self._words.join(self.table.select(*_ENTRY, *gains))
+        gains = (f"{_summable(f'log1p({_odds(n)})')} AS {t}" for n, t in enumerate(self.themes))
+        words = self._words.join(self._scaled().select(*_ENTRY, *gains))
         evidence = f"array({', '.join(self.themes)})"
         best = f"int(array_position({evidence}, array_max({evidence})) - 1) AS topic"
         return sums_by(words, ["bag"], self.themes).selectExpr("bag", best)
@@ -115,13 +118,11 @@ class ThemeModel:
         uses = "greatest(count_if(topic = {}) - 1, 0) AS in_{}"
         counts = (F.expr(uses.format(*theme)) for theme in enumerate(self.themes))
         shares = _uses(self._bags.join(self.assign(), "bag")).groupBy(*_ENTRY).agg(*counts)
-        credits = {t: _summable(f"in_{t} * (1 - 1 / (1 + {self._odds(t)}))") for t in self.themes}
-        sums = (
-            f"sum({credit}) OVER (PARTITION BY term) + {TERM_PRIOR}D AS {theme}"
-            for theme, credit in credits.items()
-        )
+        credit = _summable("in_{theme} * (1 - 1 / (1 + {odds}))")
+        total = f"sum({credit}) OVER (PARTITION BY term) + {TERM_PRIOR}D AS {{theme}}"
+        sums = (total.format(theme=t, odds=_odds(n)) for n, t in enumerate(self.themes))
         with self.table:
-            rows = self.table.frame.join(shares, _ENTRY)
+            rows = self._scaled().frame.join(shares, _ENTRY)
             self.table = self._save(rows.selectExpr(*_ENTRY, "is_first", "rate", *sums))
 
     def describe(self, vocabulary: Vocabulary) -> DataFrame:
@@ -153,10 +154,14 @@ class ThemeModel:
         """A term's weights repeat in each of its languages; only the first adds to the totals."""
         return save(rows, **{t: F.expr(f"sum(if(is_first, {t}, 0))") for t in self.themes})
 
-    def _odds(self, theme: str) -> str:
-        """In SQL, the odds that a word in a post of this theme comes from the theme."""
-        scale = THEME_SHARE / (1 - THEME_SHARE) / (self.table.measures[theme] or 1)
-        return f"({scale!r}D * {theme} / rate)"
+    def _scaled(self) -> Sized:
+        """The table with the `scales` that turn each theme's weights into odds.
+
+        As a column, they leave the generated code the same in every iteration.
+        """
+        prior_odds = THEME_SHARE / (1 - THEME_SHARE)
+        scales = F.lit([prior_odds / (self.table.measures[theme] or 1) for theme in self.themes])
+        return replace(self.table, frame=compute_once(self.table.frame, "scales", scales))
 
 
 def discover_themes(
@@ -194,6 +199,11 @@ def _uses(bags: DataFrame) -> DataFrame:
     return bags.withColumn("term", F.explode("terms")).drop("terms")
 
 
+def _odds(theme: int) -> str:
+    """In SQL, the odds that a word in a post of this theme comes from the theme."""
+    return f"(scales[{theme}] * theme_{theme} / rate)"
+
+
 def _summable(value: str) -> str:
     """In SQL, the nearest multiple of 2^-16. Sums of these don't depend on their order."""
     return f"(rint(({value}) * 65536) / 65536)"

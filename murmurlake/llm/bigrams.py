@@ -2,7 +2,7 @@
 
 A hash cuts the vocabulary into `side` stripes, in which words are numbered. The tile (row, column)
 holds the bigrams whose context is in stripe `row` and whose word is in stripe `column`. A frequent
-context or word is therefore spread over a whole row or column of tiles, and the task of a tile needs
+context or word is therefore spread over a whole row or column of tiles, and a tile's task needs
 only two stripes. The grid grows with the corpus, and nothing is pruned.
 
 Tiles, stripes and the bigrams on their way to a tile are rows of compressed arrays, since a Spark
@@ -33,7 +33,7 @@ TILE_TOKENS = 5_000_000
 STRIPE_WORDS = 1_000_000
 MIN_SIDE = 4
 # A task unpacks about this many bytes of incoming bigrams at a time.
-_UNPACKED_BYTES = 3 * 2**20
+_UNPACKED_BYTES = 6 * 2**20
 
 Row = Mapping[str, pa.Scalar]
 # The rows that have come to a tile, as (name of their input, rows) in the order of the inputs.
@@ -74,7 +74,7 @@ def one_row(**values: int | bytes) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class BigramCounts:
-    """Two stored tables, each with the measures `once` and `twice`: how many entries occur so often.
+    """Two stored tables, whose measures tell how many entries occur `once` and `twice`.
 
     `stripes` has (`stripe`, sorted `words`, their `counts`). A word is a context as often as it
     occurs. `tiles` has (`tile`, `contexts`, `words`, `counts`) in sorted order, and their `tokens`.
@@ -133,7 +133,7 @@ def visit_tiles(
         for tile, own in groupby(rows, lambda row: row["tile"].as_py()):
             yield from visit(tile, groupby(own, lambda row: names[row["input"].as_py()]))
 
-    tagged = (rows.withColumn("input", F.lit(number)) for number, rows in enumerate(inputs.values()))
+    tagged = (rows.withColumn("input", F.lit(place)) for place, rows in enumerate(inputs.values()))
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     placed = together.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
     return placed.sortWithinPartitions("tile", "input").mapInArrow(run, schema)
@@ -162,13 +162,11 @@ def in_portions(bigrams: Iterable[Row]) -> Iterator[list[Row]]:
         yield portion
 
 
-def numbered_bigrams(
-    portion: list[Row], row_words: pa.Array, column_words: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts and words of a portion as `word_numbers`, and their counts."""
+def unpack_bigrams(portion: list[Row]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The contexts, words and counts of a portion."""
     return (
-        word_numbers(unpack_words(row["contexts"] for row in portion), row_words),
-        word_numbers(unpack_words(row["words"] for row in portion), column_words),
+        unpack_words(row["contexts"] for row in portion),
+        unpack_words(row["words"] for row in portion),
         np.concatenate([unpack(row["counts"]) for row in portion]),
     )
 
@@ -253,7 +251,9 @@ def _count_tile(tile: int, inputs: Inputs) -> Iterator[pa.RecordBatch]:
             stripes[name] = unpack_words(row["words"] for row in rows)
             continue
         for portion in in_portions(rows):
-            contexts, words, added = numbered_bigrams(portion, **stripes)
+            contexts, words, added = unpack_bigrams(portion)
+            contexts = word_numbers(contexts, stripes["row_words"])
+            words = word_numbers(words, stripes["column_words"])
             cells, counts = np.append(cells, contexts << 32 | words), np.append(counts, added)
             order = np.argsort(cells, kind="stable")
             firsts = _run_starts(cells[order])

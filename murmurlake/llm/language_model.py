@@ -16,13 +16,14 @@ over the last sweeps. The model stays in tables; only a few totals per sweep are
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.llm.bigrams import (
@@ -34,11 +35,11 @@ from murmurlake.llm.bigrams import (
     bigrams_by_tile,
     count_bigrams,
     in_portions,
-    numbered_bigrams,
     one_row,
     pack,
     to_tiles,
     unpack,
+    unpack_bigrams,
     unpack_words,
     visit_tiles,
     word_numbers,
@@ -123,7 +124,7 @@ class PitmanYorModel:
     counts: BigramCounts
     samples: Sequence[Seating]
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, min_tasks: int = 0) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
         `score` is the log10 probability of the words and the end of the text; `base_score` is that
@@ -131,6 +132,8 @@ class PitmanYorModel:
         one symbol, and after an unknown context the parent predicts alone. A model of no documents
         knows only that symbol, and gives everything probability 1. Repeated rows are each returned,
         and other columns are ignored.
+
+        There is a task for each tile. To score far more text than was learnt, raise `min_tasks`.
         """
         counts, side = self.counts, self.counts.side
         stripes = _by_sample(sample.stripes.frame for sample in self.samples)
@@ -143,7 +146,7 @@ class PitmanYorModel:
         model["contexts"] = model["contexts"].drop("customers", "tables")
         model["parent"] = model["parent"].drop("context_tables")
         bigrams = bigrams_by_tile(keyed_texts(documents), side, per_document=True)
-        inputs, tasks = self._spread_busy_tiles(model, bigrams)
+        inputs, tasks = self._spread_busy_tiles(model, bigrams, min_tasks)
 
         sums = ("texts", "n_tokens", "n_known", "base_score", "score")
         schema = ", ".join([f"key {KEY_TYPE}", *(f"{name} double" for name in sums)])
@@ -165,16 +168,17 @@ class PitmanYorModel:
         )
 
     def _spread_busy_tiles(
-        self, model: dict[str, DataFrame], bigrams: DataFrame
+        self, model: dict[str, DataFrame], bigrams: DataFrame, min_tasks: int
     ) -> tuple[dict[str, DataFrame], int]:
         """Copy the tiles that hold several times their share of tokens, and deal their work out."""
         grid = self.counts.side**2
-        load = F.floor(F.col("tokens") / max(self.counts.tokens, 1) * grid).alias("copies")
+        share = F.col("tokens") / max(self.counts.tokens, 1)
+        load = F.greatest(F.floor(share * grid), F.ceil(share * min_tasks)).alias("copies")
         loads = self.counts.tiles.frame.select("tile", load).where("copies > 1")
         busy = store(loads, added=F.sum(F.col("copies") - 1))
         copies = F.coalesce("copies", F.lit(1))
 
-        def to_copy(rows: DataFrame, copy) -> DataFrame:
+        def to_copy(rows: DataFrame, copy: Column) -> DataFrame:
             chosen = rows.join(broadcast_if_small(busy), "tile", "left").withColumn("copy", copy)
             moved = chosen.withColumn("tile", F.col("tile") + F.col("copy") * (grid + 1))
             return moved.drop("copy", "copies")
@@ -218,7 +222,7 @@ def fit_language_model(
     for number in range(1, burn_in + samples + 1):
         tiles = _seat_contexts(counts, state, sweep)
         stripes = _seat_parent(tiles.frame, counts.side, sweep)
-        sweep = sweep_at(number, stripes.measures["customers"] or 0, stripes.measures["tables"] or 0)
+        sweep = sweep_at(number, *(stripes.measures[name] or 0 for name in ("customers", "tables")))
         state = stripes.frame
         seatings.append(Seating(sweep, tiles, stripes))
         if len(seatings) > samples:
@@ -234,7 +238,7 @@ def _estimated_prior(level: Saved) -> Prior:
     return Prior(discount=once / (once + 2 * twice), strength=1.0)
 
 
-def _by_sample(tables) -> DataFrame:
+def _by_sample(tables: Iterable[DataFrame]) -> DataFrame:
     numbered = (rows.withColumn("sample", F.lit(number)) for number, rows in enumerate(tables))
     return reduce(lambda a, b: a.union(b), numbered)
 
@@ -276,7 +280,8 @@ def _seat_parent(tiles: DataFrame, side: int, sweep: _Sweep) -> Saved:
         customers, prior = sums["by_word"], sweep.parent_prior
         opening = prior.draw_opening(sweep.parent_tables, sweep.random(_PARENT_OPENING))
         weights = np.full(len(customers), opening / (sweep.distinct_tokens + 1))
-        tables = draw_tables(customers, weights, prior.discount, sweep.random(_PARENT_SEATS, stripe))
+        random = sweep.random(_PARENT_SEATS, stripe)
+        tables = draw_tables(customers, weights, prior.discount, random)
         yield one_row(
             stripe=stripe,
             context_tables=pack(sums["by_context"]),
@@ -324,7 +329,9 @@ class _TileModel:
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The predictive probability of each bigram, averaged over the samples."""
         cells = contexts << 32 | words
-        places = np.searchsorted(self._cells, cells)
+        # Searching in ascending order stays within the processor's cache.
+        order, places = np.argsort(cells), np.empty_like(cells)
+        places[order] = np.searchsorted(self._cells, cells[order])
         own = np.where(self._cells[places] == cells, self._own_masses[places], 0)
         backoff = sum(openings[contexts] * shares[words] for openings, shares in self._backoffs)
         return (own + backoff / len(self._backoffs)) / self._total_masses[contexts]
@@ -342,14 +349,15 @@ def _score_tile(sweeps: Sequence[_Sweep], _: int, inputs: Inputs) -> Iterator[pa
 
 
 def _document_sums(model: _TileModel, portion: list[Row]) -> pa.RecordBatch:
-    contexts, words, counts = numbered_bigrams(portion, model.row_words, model.column_words)
-    written = unpack_words(row["words"] for row in portion)
+    before, tokens, counts = unpack_bigrams(portion)
+    words = word_numbers(tokens, model.column_words)
+    word_counts = model.word_counts[words]
     per_token = {
-        "texts": word_numbers(written, pa.array([BOUNDARY.encode()])) == 0,
+        "texts": pc.equal(tokens, BOUNDARY.encode()).to_numpy(zero_copy_only=False),
         "n_tokens": 1,
-        "n_known": model.word_counts[words] > 0,
-        "base_score": np.log10(model.word_counts[words] + BASE_SMOOTHING),
-        "score": np.log10(model.probabilities(contexts, words)),
+        "n_known": word_counts > 0,
+        "base_score": np.log10(word_counts + BASE_SMOOTHING),
+        "score": np.log10(model.probabilities(word_numbers(before, model.row_words), words)),
     }
     runs = np.concatenate([unpack(row["runs"]) for row in portion])
     starts, weights = np.cumsum(runs) - runs, counts.astype(float)

@@ -6,23 +6,22 @@ language (after Zhai, Velivelli and Yu, "A cross-collection mixture model for co
 mining", 2004). The themes keep only what the language doesn't explain, so no stop words are needed.
 
 Expectation-maximisation with hard assignments fits the model, and every iteration reads every post.
-The model is a table with a row per term and language and a column per theme, which is joined to the
-posts' words, so neither terms nor languages are limited. Only each theme's total and its leading
-words are collected.
+The model is two tables that are joined to the posts' words, so neither terms nor languages are
+limited. Only each theme's total and its leading words are collected.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import label_counts, share_within, sums_by
 from murmurlake.functions.text import string_array, tokens
-from murmurlake.operators.columns import compute_once
 from murmurlake.operators.lookup import Lookups, lookup
 from murmurlake.operators.ranking import top
 from murmurlake.operators.vocabulary import Vocabulary, read_vocabulary
 from murmurlake.schemas import INT, LABELS, STRINGS, record
+from murmurlake.session import configured
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.storage import Saved, Sized, save, small_frame
 
@@ -41,6 +40,9 @@ TERM_PRIOR = 2.0**-7
 _LINKS_AND_HANDLES = r"(?i)https?://\S+|@\S+"
 _COUNTS = ("post_count", *LABELS)
 _ENTRY = ["term", "language"]
+_BYTES_PER_WEIGHT = 8
+# The shuffled rows compress so well that Spark would leave much work to few tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
 
 
 def word_bags(posts: DataFrame) -> DataFrame:
@@ -76,63 +78,67 @@ def modelled_terms(bags: DataFrame) -> DataFrame:
     )
 
 
+def everyday_rates(bags: DataFrame) -> Saved:
+    """Each `term` with its `uses` in all, and its `rate` among the words of each `language`."""
+    with (
+        save(_uses(bags).groupBy(*_ENTRY).count(), uses=F.sum("count")) as entries,
+        save(entries.frame.groupBy("language").agg(F.sum("count").alias("size"))) as languages,
+    ):
+        uses = F.sum("count").over(Window.partitionBy("term"))
+        described = lookup(entries.frame, languages, ["language"]).withColumn("uses", uses)
+        prior = f"{LANGUAGE_PRIOR} * uses / {entries.measures['uses'] or 1}"
+        rate = f"(count + {prior}) / (size + {LANGUAGE_PRIOR}) AS rate"
+        return save(described.selectExpr(*_ENTRY, "uses", rate))
+
+
 class ThemeModel:
-    """Per `term` and `language`, its everyday `rate`, and how often each theme holds the term.
+    """The everyday `rate` of each `term` in each `language`, and the term's `weights` by theme.
 
-    At first, the themes of the `modelled_terms` are random tilts of the terms' frequencies.
+    The rates are fixed. At first, the weights are random tilts of the terms' frequencies in `bags`,
+    which come from `modelled_terms`.
     """
 
     def __init__(self, bags: DataFrame, themes: int, seed: int):
         self.themes = [f"theme_{number}" for number in range(themes)]
         self._bags = bags
         self._words = Lookups(_uses(bags), _ENTRY)
-
-        entries = save(_uses(bags).groupBy("term", "language").count(), uses=F.sum("count"))
-        languages = save(entries.frame.groupBy("language").agg(F.sum("count").alias("size")))
-        same_term = Window.partitionBy("term")
-        described = lookup(entries.frame, languages, ["language"]).withColumns(
-            {
-                "uses": F.sum("count").over(same_term),
-                "is_first": F.col("language") == F.min("language").over(same_term),
-            }
-        )
-        prior = f"{LANGUAGE_PRIOR} * uses / {entries.measures['uses'] or 1}"
-        rate = f"(count + {prior}) / (size + {LANGUAGE_PRIOR}) AS rate"
-        tilt = "uses * pmod(xxhash64(term, '{}', {}), 65536) / 65536"
-        tilts = (f"{tilt.format(t, seed)} + {TERM_PRIOR}D AS {t}" for t in self.themes)
-        self.table = self._save(described.selectExpr(*_ENTRY, "is_first", rate, *tilts))
+        self._rates = everyday_rates(bags)
+        tilts = (f"uses * pmod(xxhash64(term, '{t}', {seed}), 65536) / 65536" for t in self.themes)
+        terms = self._rates.frame.select("term", "uses").distinct()
+        self._weights = self._save(terms.select("term", _smoothed(tilts)))
 
     def assign(self) -> DataFrame:
         """Each `bag` with the `topic` that explains it best beyond its language."""
+        rates = self._rates
         gains = (f"{_summable(f'log1p({_odds(n)})')} AS {t}" for n, t in enumerate(self.themes))
-        words = self._words.join(self._scaled().select(*_ENTRY, *gains))
-        evidence = f"array({', '.join(self.themes)})"
-        best = f"int(array_position({evidence}, array_max({evidence})) - 1) AS topic"
-        return sums_by(words, ["bag"], self.themes).selectExpr("bag", best)
+        entries = rates.frame.join(self._scaled(), "term").selectExpr(*_ENTRY, *gains)
+        size = rates.bytes + rates.rows * len(self.themes) * _BYTES_PER_WEIGHT
+        words = self._words.join(Sized(entries, rates.rows, size))
+        evidence = F.expr(f"array({', '.join(f'sum({t})' for t in self.themes)}) AS evidence")
+        best = "int(array_position(evidence, array_max(evidence)) - 1) AS topic"
+        return words.groupBy("bag").agg(evidence).selectExpr("bag", best)
 
     def improve(self) -> None:
         """One iteration: give each bag to a theme, and credit that with its share of the words.
 
         A word's first use in a theme doesn't count, or each bag would be held there by its own.
         """
-        uses = "greatest(count_if(topic = {}) - 1, 0) AS in_{}"
-        counts = (F.expr(uses.format(*theme)) for theme in enumerate(self.themes))
-        shares = _uses(self._bags.join(self.assign(), "bag")).groupBy(*_ENTRY).agg(*counts)
-        credit = _summable("in_{theme} * (1 - 1 / (1 + {odds}))")
-        total = f"sum({credit}) OVER (PARTITION BY term) + {TERM_PRIOR}D AS {{theme}}"
-        sums = (total.format(theme=t, odds=_odds(n)) for n, t in enumerate(self.themes))
-        with self.table:
-            rows = self._scaled().frame.join(shares, _ENTRY)
-            self.table = self._save(rows.selectExpr(*_ENTRY, "is_first", "rate", *sums))
+        uses = _uses(self._bags.join(self.assign(), "bag")).groupBy(*_ENTRY, "topic").count()
+        rated = uses.join(self._rates.frame, _ENTRY).join(self._scaled(), "term")
+        credit = _summable(f"(count - 1) * (1 - 1 / (1 + {_odds('topic')}))")
+        by_term = rated.selectExpr("term", "topic", f"{credit} AS credit").groupBy("term")
+        sums = (f"sum(if(topic = {number}, credit, 0))" for number in range(len(self.themes)))
+        with self._weights:
+            self._weights = self._save(by_term.agg(_smoothed(sums)))
 
     def describe(self, vocabulary: Vocabulary) -> DataFrame:
         """Each theme's likeliest words beyond the vocabulary, and the keywords that go with it."""
         parts = {keyword: keyword.lower().split() for keyword in vocabulary.keywords}
         listed = {word for words in parts.values() for word in words}
-        weights = self.table.frame.where("is_first").select(
+        weights = self._weights.frame.select(
             "term",
             F.array_contains(string_array(listed), F.col("term")).alias("is_listed"),
-            F.posexplode(F.array(*self.themes)).alias("topic", "weight"),
+            F.posexplode("weights").alias("topic", "weight"),
         )
         leaders = top(weights, TYPICAL_WORDS, [F.desc("weight"), "term"], ["topic", "is_listed"])
         leaders = sorted(leaders.collect(), key=lambda row: (-row.weight, row.term))
@@ -150,18 +156,16 @@ class ThemeModel:
         schema = record(topic=INT, top_words=STRINGS, keywords=STRINGS)
         return small_frame(weights.sparkSession, rows, schema)
 
-    def _save(self, rows: DataFrame) -> Saved:
-        """A term's weights repeat in each of its languages; only the first adds to the totals."""
-        return save(rows, **{t: F.expr(f"sum(if(is_first, {t}, 0))") for t in self.themes})
-
-    def _scaled(self) -> Sized:
-        """The table with the `scales` that turn each theme's weights into odds.
+    def _save(self, weights: DataFrame) -> Saved:
+        totals = ", ".join(f"coalesce(sum(weights[{n}]), 1)" for n in range(len(self.themes)))
+        return save(weights, totals=F.expr(f"array({totals})"))
 
-        As a column, they leave the generated code the same in every iteration.
-        """
+    def _scaled(self) -> DataFrame:
+        """Each term's share of each theme, `scaled` by the odds that a word comes from a theme."""
         prior_odds = THEME_SHARE / (1 - THEME_SHARE)
-        scales = F.lit([prior_odds / (self.table.measures[theme] or 1) for theme in self.themes])
-        return replace(self.table, frame=compute_once(self.table.frame, "scales", scales))
+        scales = ", ".join(f"{prior_odds / total}D" for total in self._weights.measures["totals"])
+        scaled = f"zip_with(array({scales}), weights, (scale, weight) -> scale * weight) AS scaled"
+        return self._weights.frame.selectExpr("term", scaled)
 
 
 def discover_themes(
@@ -175,11 +179,11 @@ def discover_themes(
 
     Topic -1 holds the posts that have no word in common with two others.
     """
-    bags = save(word_bags(posts)).frame
-    modelled = save(modelled_terms(bags)).frame
-    model = ThemeModel(modelled, themes, seed)
-    for _ in range(iterations):
-        model.improve()
+    with configured(posts.sparkSession, _SMALL_TASKS):
+        bags = save(word_bags(posts)).frame
+        model = ThemeModel(save(modelled_terms(bags)).frame, themes, seed)
+        for _ in range(iterations):
+            model.improve()
     assigned = bags.join(model.assign(), "bag", "left").fillna(-1, ["topic"])
     return (
         model.describe(vocabulary)
@@ -199,9 +203,14 @@ def _uses(bags: DataFrame) -> DataFrame:
     return bags.withColumn("term", F.explode("terms")).drop("terms")
 
 
-def _odds(theme: int) -> str:
+def _smoothed(counts: Iterable[str]) -> Column:
+    """The `weights` of a term, from one SQL expression per theme."""
+    return F.expr(f"array({', '.join(f'{count} + {TERM_PRIOR}D' for count in counts)}) AS weights")
+
+
+def _odds(theme: int | str) -> str:
     """In SQL, the odds that a word in a post of this theme comes from the theme."""
-    return f"(scales[{theme}] * theme_{theme} / rate)"
+    return f"(scaled[{theme}] / rate)"
 
 
 def _summable(value: str) -> str:

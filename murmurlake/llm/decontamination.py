@@ -85,6 +85,16 @@ def _winnow(words: Column, span: int, gram_words: int) -> Column:
     return grams if k == span else F.array_distinct(sliding(grams, span - k + 1, F.least))
 
 
+def _guaranteed_spans(lengths: Sequence[int], gram_words: int) -> dict[int, int]:
+    """For each length of window, the span of the winnowing that finds it.
+
+    Whatever finds the start of a window finds the window. So all that hold a whole k-gram share one
+    pass over the texts, that of the shortest among them.
+    """
+    shared = min((length for length in lengths if length >= gram_words), default=gram_words)
+    return {length: min(length, shared) for length in lengths}
+
+
 def _fingerprint(gram: Column) -> Column:
     return F.shiftright(gram, _POSITION_BITS)
 
@@ -104,7 +114,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _item_fingerprints(windows: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
     """Each fingerprint once, with the few ways (`reaches`) in which windows lie around it."""
     words = F.col("words")
-    choices = [F.when(F.size(words) == n, _winnow(words, n, gram_words)[0]) for n in lengths]
+    spans = _guaranteed_spans(lengths, gram_words)
+    choices = [F.when(F.size(words) == n, _winnow(words, spans[n], gram_words)[0]) for n in spans]
     chosen = windows.withColumn("gram", F.coalesce(*choices))
     reach = F.struct(_position(F.col("gram")).alias("before"), F.size(words).alias("length"))
     by_fingerprint = chosen.groupBy(_fingerprint(F.col("gram")).alias("fingerprint"))
@@ -115,7 +126,8 @@ def _match_fingerprints(
     texts: DataFrame, wanted: Saved, lengths: Sequence[int], gram_words: int
 ) -> DataFrame:
     """The fingerprints that items have too, and one row per document that carries its length."""
-    grams = F.concat(*(_winnow(F.col("words"), length, gram_words) for length in lengths))
+    spans = sorted(set(_guaranteed_spans(lengths, gram_words).values()))
+    grams = F.concat(*(_winnow(F.col("words"), span, gram_words) for span in spans))
     winnowed = compute_once(texts, "words", _words(F.col("text"))).select(
         "key", F.size("words").cast("long").alias("n_words"), grams.alias("grams")
     )

@@ -59,6 +59,16 @@ def test_every_shared_window_is_found(spark, monkeypatch, gram_words, broadcast_
     assert 50 < sum(n_hit > 0 for _, _, n_hit, _ in expected) < 200
 
 
+def test_items_of_every_short_length_are_found_whole_and_not_by_their_start(spark):
+    items = [(length, prose(length, length)) for length in range(1, 12)]
+    documents = [(n, f"before {text} after") for n, text in items]
+    documents += [(-n, " ".join([*text.split()[:-1], "other"])) for n, text in items]
+    findings = find_contamination(table(spark, documents), table(spark, items, "benchmark"))
+    expected = brute_force(documents, items)
+    assert tuples(findings, "doc_id", "n_words", "n_hit", "item_ids") == expected
+    assert {doc_id for doc_id, _, n_hit, _ in expected if n_hit} == {-11, *range(1, 12)}
+
+
 def test_case_and_punctuation_hide_nothing_and_items_sort_as_strings(spark, tmp_path):
     question = "one two three four five six seven eight nine één"
     documents = [

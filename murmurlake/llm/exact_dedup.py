@@ -74,13 +74,22 @@ class DigestIndex:
         """The entries that a load of `text_digests` would add."""
         preference = F.struct(-F.col("length"), seniority(F.col("key")))
         best = digests.groupBy("digest").agg(F.min_by("key", preference).alias("keeper"))
-        aligned = best.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", "left_anti")
+        return self._lacking(best)
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests. Repeating a load, or one that failed, adds nothing twice."""
         self.unseen(digests).write.insertInto(self._table)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in another folder, with one sorted file per bucket. This index stays as it is.
+
+        Every load adds a file to each bucket, so switch to a copy from time to time, and give it
+        more `buckets` if the index has outgrown its own. A copy that failed can be made again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._lacking(self.entries()).write.insertInto(copy._table)
+        return copy
+
     def resolve(self, digests: DataFrame) -> DataFrame:
         """Rows that were added, with their `keeper`, `kept`, and `group_size` among these rows.
 
@@ -97,6 +106,10 @@ class DigestIndex:
             self.add(digests.frame)
             return survivors(documents, self.resolve(digests.frame))
 
+    def _lacking(self, entries: DataFrame) -> DataFrame:
+        aligned = entries.repartition(self.buckets, "digest")
+        return aligned.join(self.entries().hint("merge"), "digest", "left_anti")
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays in its place and the size of their group.

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from murmurlake.llm.exact_dedup import DigestIndex, exact_copies, text_digests
 from tests.llm.support import (
@@ -59,3 +60,18 @@ def test_buckets_are_sorted_and_merged_with_a_load_where_they_lie(spark, tmp_pat
     index_side = below.rpartition("Range")[2]
     assert "SortMergeJoin" in join
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_forgets_nothing(spark, tmp_path, buckets):
+    documents = spark.range(201).selectExpr("id AS doc_id", "string(id) AS text")
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for end in (100, 200):
+        index.add(text_digests(documents.where(f"doc_id < {end}")))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "new"), buckets)
+
+    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("new/*/part-*")]
+    assert len(files) == (buckets or 2) and all(file == sorted(file) for file in files)
+    assert tuples(copy.entries(), "*") == tuples(index.entries(), "*")
+    assert tuples(copy.unseen(text_digests(documents)), "keeper.doc_id") == [(200,)]

@@ -30,7 +30,7 @@ from murmurlake.streaming.alerts import start_alerts
 from murmurlake.streaming.bronze import start_bronze
 from murmurlake.streaming.bursts import start_bursts
 from murmurlake.streaming.chain import STAGES
-from murmurlake.streaming.gate import start_gate
+from murmurlake.streaming.gate import GATE
 from murmurlake.streaming.gold import start_gold, start_incremental_gold
 from murmurlake.streaming.hourly import start_hourly_counts, start_set_aside
 from murmurlake.streaming.ingest import start_ingest
@@ -43,21 +43,22 @@ from murmurlake.streaming.upserts import start_upserts
 
 SHOWN_ROWS = 100
 
+# The streams that make up each job.
 STREAMS = {
-    "landing": start_landing,
-    "ingest": start_ingest,
-    "bronze": start_bronze,
-    "silver": start_silver,
-    "sentiment": start_scoring,
-    "gold": start_gold,
-    "gold_incremental": start_incremental_gold,
-    "gate": start_gate,
-    "hourly": start_hourly_counts,
-    "set_aside": start_set_aside,
-    "trending": start_trending,
-    "alerts": start_alerts,
-    "bursts": start_bursts,
-    "upserts": start_upserts,
+    "landing": [start_landing],
+    "ingest": [start_ingest],
+    "bronze": [start_bronze],
+    "silver": [start_silver],
+    "sentiment": [start_scoring],
+    "gold": [start_gold],
+    "gold_incremental": [start_incremental_gold],
+    "gate": GATE,
+    "hourly": [start_hourly_counts],
+    "set_aside": [start_set_aside],
+    "trending": [start_trending],
+    "alerts": [start_alerts],
+    "bursts": [start_bursts],
+    "upserts": [start_upserts],
 }
 
 
@@ -68,7 +69,7 @@ def chain(lake: Lake) -> None:
 
 def stream(lake: Lake, jobs: Sequence[str]) -> None:
     """Run the named streams."""
-    run_jobs(lake, [STREAMS[job] for job in jobs])
+    run_jobs(lake, [start for job in jobs for start in STREAMS[job]])
 
 
 def gold(lake: Lake) -> None:

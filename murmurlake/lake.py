@@ -19,7 +19,7 @@ from murmurlake.settings import VERSIONED, Input, Settings
 from murmurlake.sources.gold import GoldStore
 from murmurlake.sources.inputs import find_input, open_input, settings_of
 from murmurlake.sources.storage import Folder, scratch_folder
-from murmurlake.sources.tables import ExternalTable, OpenTable, VersionedTable
+from murmurlake.sources.tables import ExternalTable, LakeTable, OpenTable, VersionedTable
 from murmurlake.sources.topics import FolderTopic, KafkaTopic
 
 # The small tables that configure the jobs. A lake needs only those of its own scorer.
@@ -70,7 +70,7 @@ class Lake:
     def checkpoint(self, job: str) -> Folder:
         return Folder(self.spark, self.settings.checkpoint_path(job))
 
-    def table(self, name: str, schema: StructType | None = None) -> VersionedTable | OpenTable:
+    def table(self, name: str, schema: StructType | None = None) -> LakeTable:
         """One of the lake's own tables. Only those that aren't standard need a schema."""
         if self.settings.format_of(name) == VERSIONED:
             return self.versioned(name, schema)

@@ -28,12 +28,19 @@ BUSINESS_RULES = {
 VERSIONED = "versioned"
 
 # Where the chain's tables lie below the root if they have one of Spark's formats.
-OPEN_PATHS = {
+LAYER_PATHS = {
     "topic_records": "topic/records",
     "bronze_events": "bronze/social_events",
     "tech_events": "silver/tech_events",
     "sentiment_events": "silver/sentiment_events",
 }
+# The same for every table that one stream only appends to.
+OPEN_PATHS = {
+    **LAYER_PATHS,
+    "accepted_events": "gate/accepted_events",
+    "quarantined_events": "gate/quarantined_events",
+    "untimely_posts": "monitors/untimely_posts",
+}
 
 _CHOICES = {"scorer": ("linear", "lexicon", "transformer"), "term_lookup": ("ship", "join")}
 

@@ -233,3 +233,7 @@ class OpenTable(ExternalTable):
     def _stream_path(self) -> str:
         self.folder.create()
         return self.folder.path
+
+
+# The two kinds of table that the jobs append to.
+LakeTable = OpenTable | VersionedTable

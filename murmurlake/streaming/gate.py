@@ -7,9 +7,8 @@ from murmurlake.functions.dates import written_date
 from murmurlake.functions.text import is_blank
 from murmurlake.lake import Lake
 from murmurlake.schemas import POSITION, POST, STRINGS, record
-from murmurlake.sources.tables import VersionedTable
-from murmurlake.sources.versions import Batch, Commit
-from murmurlake.streaming.runner import Stream, start_stream
+from murmurlake.sources.tables import LakeTable
+from murmurlake.streaming.runner import Stream, running, start_appending
 
 
 def split_by_faults(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,31 +25,36 @@ def split_by_faults(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return posts.where(sound), rejected
 
 
-def gate_tables(lake: Lake) -> tuple[VersionedTable, VersionedTable]:
+def gate_tables(lake: Lake) -> tuple[LakeTable, LakeTable]:
     """The tables of accepted and of quarantined events."""
     quarantine = lake.table("quarantined_events", record(POST, reasons=STRINGS))
     return lake.table("accepted_events", POST), quarantine
 
 
-def start_gate(lake: Lake) -> Stream:
-    """Append each Bronze row to exactly one of the two tables.
+def start_accepting(lake: Lake) -> Stream:
+    """Append the Bronze rows that have no fault to the accepted events."""
+    sound, _ = split_by_faults(lake.stream("bronze_events", "gate"))
+    accepted, _ = gate_tables(lake)
+    return start_appending(lake, "gate", sound, accepted)
 
-    Each table knows which batches it holds, so a crash between the two writes repeats neither.
-    """
-    accepted, quarantine = gate_tables(lake)
 
-    def route(posts: DataFrame, batch: Batch) -> Commit | None:
-        sound, rejected = split_by_faults(posts)
-        quarantine.append(rejected, batch)
-        return accepted.append(sound, batch)
+def start_quarantine(lake: Lake) -> Stream:
+    """Append all other Bronze rows, with their reasons, to the quarantine."""
+    _, rejected = split_by_faults(lake.stream("bronze_events", "quarantine"))
+    _, quarantine = gate_tables(lake)
+    return start_appending(lake, "quarantine", rejected, quarantine)
+
 
-    return start_stream(lake, "gate", lake.stream("bronze_events", "gate"), route)
+# Each table has its own stream and checkpoint, so either may fail or lag without harming the other.
+GATE = (start_accepting, start_quarantine)
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate over stored Bronze, and tell for each row where it went and why."""
     lake = Lake.scratch(spark, data_dir, ["bronze_events"])
-    start_gate(lake).wait()
+    with running(lake, GATE) as streams:
+        for stream in streams:
+            stream.wait()
     accepted, quarantine = gate_tables(lake)
     passed = accepted.read().withColumns(
         {"route": F.lit("accepted"), "reasons": F.array().cast(STRINGS)}

@@ -18,10 +18,10 @@ from murmurlake.lake import Lake
 from murmurlake.operators.columns import compute_once
 from murmurlake.schemas import LABELS, LONG, SCORED_POST, STRING, TIMESTAMP, record
 from murmurlake.sources.partitioned import PartitionedTable
-from murmurlake.sources.tables import VersionedTable
+from murmurlake.sources.tables import LakeTable
 from murmurlake.sources.versions import Batch, Commit
 from murmurlake.streaming.replay import Replay
-from murmurlake.streaming.runner import Stream, start_stream
+from murmurlake.streaming.runner import Stream, start_appending, start_stream
 
 # A post counts if it arrived at most this long after, or before, the time that it claims.
 MAX_LATE_SECONDS = 3600
@@ -50,7 +50,7 @@ def hourly_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.folder("hourly_sentiment"), _HOUR, week_number("window_start"))
 
 
-def set_aside_table(lake: Lake) -> VersionedTable:
+def set_aside_table(lake: Lake) -> LakeTable:
     return lake.table("untimely_posts", record(SCORED_POST, reason=STRING))
 
 
@@ -76,7 +76,7 @@ def start_set_aside(lake: Lake) -> Stream:
     """Append the posts that the hourly counts leave out, whole and with the reason."""
     posts = with_timeliness(lake.stream("sentiment_events", "set_aside"))
     untimely = posts.where(F.col("reason").isNotNull())
-    return start_stream(lake, "set_aside", untimely, set_aside_table(lake).append)
+    return start_appending(lake, "set_aside", untimely, set_aside_table(lake))
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from murmurlake.functions.measures import total
 from murmurlake.lake import Lake
 from murmurlake.operators.marts import MARTS
 from murmurlake.schemas import LAYERS
-from murmurlake.settings import OPEN_PATHS
+from murmurlake.settings import LAYER_PATHS
 from murmurlake.streaming.gold import start_gold
 from murmurlake.streaming.replay import Replay
 from murmurlake.streaming.runner import Stream, start_appending
@@ -44,5 +44,5 @@ def lake_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     if lake.gold.versions.latest() is None:
         lake.gold.update_open_marts()
     root, format = lake.settings.root, lake.settings.table_format
-    paths = [*(OPEN_PATHS[name] for name in LAYERS), *(f"gold/{name}" for name in MARTS)]
+    paths = [*(LAYER_PATHS[name] for name in LAYERS), *(f"gold/{name}" for name in MARTS)]
     return reduce(DataFrame.union, (describe_open_table(spark, root, at, format) for at in paths))

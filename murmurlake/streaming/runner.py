@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from murmurlake.lake import Lake
 from murmurlake.session import configured
-from murmurlake.sources.tables import OpenTable, VersionedTable
+from murmurlake.sources.tables import LakeTable, VersionedTable
 from murmurlake.sources.versions import Batch, Commit, Versions
 
 # State that grows with the data lives in RocksDB, off the heap, and uploads only its changes.
@@ -48,7 +48,7 @@ def start_appending(
     lake: Lake,
     job: str,
     rows: DataFrame,
-    table: OpenTable | VersionedTable,
+    table: LakeTable,
     tuning: Mapping[str, str] | None = None,
 ) -> Stream:
     """Append a stream to a table. A batch that is delivered again leaves no second copy."""

@@ -1,7 +1,9 @@
 """The streams beside the main chain. Each delivery is followed by a restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from murmurlake.settings import VERSIONED, Input
 from murmurlake.streaming.alerts import alerts_table, start_alerts
 from murmurlake.streaming.bursts import (
     finished_bursts,
@@ -10,14 +12,13 @@ from murmurlake.streaming.bursts import (
     open_sessions,
     start_bursts,
 )
-from murmurlake.streaming.gate import gate_tables, start_gate
+from murmurlake.streaming.gate import GATE, gate_tables, start_quarantine
 from murmurlake.streaming.hourly import (
     hourly_table,
     set_aside_table,
     start_hourly_counts,
     start_set_aside,
 )
-from murmurlake.streaming.recovery import stop_after_writing
 from murmurlake.streaming.trending import start_trending, trending_technologies
 from murmurlake.streaming.upserts import current_posts, posts_table, start_upserts
 from tests.support import (
@@ -38,18 +39,34 @@ def arrivals(minutes, text="spark", **columns):
     return [post(0, text, kafka_timestamp=at(minutes=minute), **columns) for minute in minutes]
 
 
-def test_the_gate_repeats_nothing_after_a_crash_between_its_two_writes(lake):
+def fed_with(lake, name, rows, table_format):
+    """The lake with these rows as an input, and with its own tables in that format."""
+    add(lake, name, rows)
+    inputs = {name: Input(lake.folder(name).path, VERSIONED)}
+    return lake.with_settings(inputs=inputs, table_format=table_format)
+
+
+@pytest.mark.parametrize("table_format", [VERSIONED, "parquet"])
+def test_the_gate_repeats_nothing_after_a_crash_between_its_two_writes(lake, table_format):
     faulty = post(2, " ", event_id="", author_id=None, timestamp="2026-02-30")
-    add(lake, "bronze_events", [post(1, "\t"), faulty, faulty])
+    lake = fed_with(lake, "bronze_events", [post(1, "\t"), faulty, faulty], table_format)
     accepted, quarantine = gate_tables(lake)
-    stop_after_writing(lake, start_gate)
+    forget_last_batch(lake, catch_up(lake, start_quarantine).job)
     assert (accepted.read().count(), quarantine.read().count()) == (0, 2)
-    catch_up(lake, start_gate)
+    for start in GATE * 2:
+        forget_last_batch(lake, catch_up(lake, start).job)
     assert values(accepted.read(), "offset") == [1]
     reasons = ["bad_date", "no_author", "no_id", "no_text"]
     assert values(quarantine.read(), "reasons") == [reasons, reasons]
 
 
+def test_posts_that_were_set_aside_open_by_path(spark, lake):
+    lake = fed_with(lake, "sentiment_events", [post(1), post(2, timestamp=None)], "parquet")
+    catch_up(lake, start_set_aside)
+    untimely = spark.read.parquet(f"{lake.settings.root}/monitors/untimely_posts")
+    assert values(untimely, "offset", "reason") == [(2, "no_event_time")]
+
+
 def test_hours_count_timely_posts_and_hold_no_state(lake):
     def written(minute, delay_seconds):
         arrival = at(minutes=minute, seconds=delay_seconds)

@@ -5,7 +5,7 @@ import pytest
 from murmurlake.operators.marts import MARTS, mart_schema
 from murmurlake.plans.backfill import rebuild
 from murmurlake.schemas import TABLES
-from murmurlake.settings import OPEN_PATHS
+from murmurlake.settings import LAYER_PATHS
 from murmurlake.streaming.bronze import start_bronze
 from murmurlake.streaming.chain import STAGES
 from murmurlake.streaming.ingest import start_ingest
@@ -29,7 +29,7 @@ def test_layers_and_marts_open_by_path_and_hold_redelivered_batches_once(spark,
     add(lake, "firehose_messages", messages([payload("a"), payload("c", "good kafka")], first_id=2))
     run_jobs(lake, STAGES)
 
-    assert all(opened(path).columns == TABLES[name].names for name, path in OPEN_PATHS.items())
+    assert all(opened(path).columns == TABLES[name].names for name, path in LAYER_PATHS.items())
     assert all(opened(f"gold/{name}").columns == mart_schema(name).names for name in MARTS)
     assert values(opened("bronze/social_events"), "event_id") == ["a", "a", "b", "c"]
     assert values(opened("silver/sentiment_events"), "event_id") == ["a", "c"]

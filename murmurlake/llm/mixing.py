@@ -3,20 +3,23 @@
 Tokens are counted per cell, such as one source in one language on one topic. Iterative proportional
 fitting (raking) then scales the cells' sampling rates to each dimension's targets in turn, until
 all hold together. Only the cells are shuffled; documents are sampled where they are read.
+
+If sources are hosts, one language may hold many millions of cells. So the totals of each value are
+combined before the shuffle, and come back to its cells through a salted join.
 """
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurlake.llm.corpus import broadcast_if_small, key_of, read_corpus_table, store, text_of
+from murmurlake.llm.groups import SaltedGroups
 from murmurlake.operators.columns import compute_once
 from murmurlake.sources.storage import Saved
 
-# The cells are saved, and tested for convergence, after this many sweeps over all dimensions.
-SWEEPS_PER_JOB = 4
 # The factor of a cell whose target is out of reach grows with every sweep, but not beyond this.
 _MAX_FACTOR = 1e100
 
@@ -53,6 +56,17 @@ class Mixture:
     cells: Saved
     converged: bool
 
+    def totals(self, name: str) -> DataFrame:
+        """Each `value` of one dimension: the `tokens` it has, its `target`, and those `expected`.
+
+        This shows, before anything is drawn, which values are too scarce for their share.
+        """
+        return self.cells.frame.groupBy(F.col("cell")[name].alias("value")).agg(
+            F.sum("tokens").alias("tokens"),
+            F.max(F.col("targets")[name]).alias("target"),
+            F.sum(F.col("tokens") * F.col("rate")).alias("expected"),
+        )
+
     def draw(
         self, documents: DataFrame, seed: int = 0, identity: Column | None = None
     ) -> DataFrame:
@@ -68,7 +82,8 @@ class Mixture:
             F.struct("*").alias("row"), self.cell.alias("cell"), (bits / 2.0**53).alias("luck")
         )
         rate = F.coalesce("rate", F.lit(0.0))
-        return rows.join(broadcast_if_small(self.cells), "cell", "left").select(
+        rates = broadcast_if_small(self.cells.select("cell", "rate"))
+        return rows.join(rates, "cell", "left").select(
             "row", "cell", rate.alias("rate"), F.floor(rate + F.col("luck")).alias("copies")
         )
 
@@ -94,8 +109,8 @@ def rake(
 
     No rate exceeds `max_rate`; above 1, documents are repeated. A value that can't reach its target
     under that bound gives all it has. Fitting ends when a sweep moves less than `tolerance` of the
-    sample, or else after `max_sweeps` with `converged` false. Null token counts are 0. Values
-    without tokens claim no share, and documents without any are drawn at their cell's rate.
+    sample, or else after `max_sweeps`, with a warning and `converged` false. Null token counts are
+    0. Values without tokens claim no share; documents without any are drawn at their cell's rate.
     """
     cell = F.struct(*(margin.value.alias(name) for name, margin in margins.items()))
     sizes = documents.select(cell.alias("cell"), F.coalesce(tokens, F.lit(0)).alias("tokens"))
@@ -103,42 +118,56 @@ def rake(
     cells = store(counted, tokens=F.sum("tokens"))
     budget = token_share * (cells.measures["tokens"] or 0)
 
-    state = cells.frame.withColumn("factor", F.lit(float(token_share)))
-    for number, (name, margin) in enumerate(margins.items()):
-        state = state.withColumn(f"target{number}", _target(cells.frame, name, margin, budget))
-
-    rate = F.least("factor", F.lit(float(max_rate)))
-    weight = F.col("tokens") * rate
-    converged = False
-    for done in range(0, max_sweeps, SWEEPS_PER_JOB):
-        for _ in range(min(SWEEPS_PER_JOB, max_sweeps - done)):
-            state = state.withColumn("before", weight)
-            for number, name in enumerate(margins):
-                ratio = F.try_divide(f"target{number}", F.sum(weight).over(_same_value(name)))
-                scaled = F.col("factor") * F.coalesce(ratio, F.lit(1.0))
-                state = state.withColumn("factor", F.least(scaled, F.lit(_MAX_FACTOR)))
+    state = cells.frame.withColumns({"factor": F.lit(float(token_share)), "targets": F.struct()})
+    for name, margin in margins.items():
+        state = _with_target(state, cells.frame, name, margin, budget)
+    with cells:
+        cells = store(state.withColumn("rate", F.least("factor", F.lit(float(max_rate)))))
+
+    moved = F.sum(F.col("tokens") * F.abs(F.col("rate") - F.col("before")))
+    for _ in range(max_sweeps):
+        state = cells.frame.withColumn("before", F.col("rate"))
+        for name in margins:
+            state = _scale(state, name, max_rate)
         with cells:
-            moved = F.sum(F.abs(weight - F.col("before")))
-            cells = store(state.withColumn("rate", rate), moved=moved)
-        state = cells.frame
-        converged = (cells.measures["moved"] or 0) <= tolerance * budget
-        if converged:
-            break
-    return Mixture(cell, cells, converged)
-
-
-def _same_value(name: str) -> WindowSpec:
-    return Window.partitionBy(F.col("cell").getField(name))
-
-
-def _target(cells: DataFrame, name: str, margin: Margin, budget: float) -> Column:
-    """For each cell, the tokens wanted of its value in one dimension."""
-    value = F.col("cell").getField(name)
+            cells = store(state, moved=moved)
+        if (cells.measures["moved"] or 0) <= tolerance * budget:
+            return Mixture(cell, cells, converged=True)
+    warnings.warn(f"The mixture was still moving after {max_sweeps} sweeps", stacklevel=2)
+    return Mixture(cell, cells, converged=False)
+
+
+def _with_total(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    """Each cell with the `total` of an amount over all cells of its value in one dimension."""
+    # Wrapped in a struct, a null value equals itself in joins.
+    valued = cells.withColumn("value", F.struct(F.col("cell")[name]))
+    groups = SaltedGroups(valued, "value", F.col("cell"))
+    return groups.join(groups.totals(total=F.sum(amount)), "left").drop("value")
+
+
+def _with_target(
+    state: DataFrame, cells: DataFrame, name: str, margin: Margin, budget: float
+) -> DataFrame:
+    """Add to each cell's `targets` the tokens wanted of its value in one dimension."""
+    value = F.col("cell")[name]
     totals = cells.groupBy(value.alias("value")).agg(F.sum("tokens").alias("tokens"))
     claims = F.sum(margin.claim(F.col("value"), F.col("tokens")))
     claimed = totals.where("tokens > 0").agg(claims).first()[0]
-    own_claim = margin.claim(value, F.sum("tokens").over(_same_value(name)))
-    return own_claim * (budget / claimed if claimed else 0.0)
+    claim = F.when(F.col("total") > 0, margin.claim(value, F.col("total"))).otherwise(0.0)
+    target = claim * (budget / claimed if claimed else 0.0)
+    targets = F.col("targets").withField(f"`{name}`", target)
+    return _with_total(state, name, F.col("tokens")).withColumn("targets", targets).drop("total")
+
+
+def _scale(state: DataFrame, name: str, max_rate: float) -> DataFrame:
+    """One step of raking: scale the cells of each value by what it lacks of its target."""
+    ratio = F.coalesce(F.try_divide(F.col("targets")[name], F.col("total")), F.lit(1.0))
+    return (
+        _with_total(state, name, F.col("tokens") * F.col("rate"))
+        .withColumn("factor", F.least(F.col("factor") * ratio, F.lit(_MAX_FACTOR)))
+        .withColumn("rate", F.least("factor", F.lit(float(max_rate))))
+        .drop("total")
+    )
 
 
 def vocabulary_topic(words: Column, topics: int = 8, min_bytes: int = 5) -> Column:

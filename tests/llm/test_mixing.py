@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmurlake.llm.mixing import Margin, balanced_sample, rake, raked_sample
+from murmurlake.session import configured
 from tests.llm.support import odd_documents, table, tuples, write_corpus
 from tests.support import dataset
 
@@ -86,3 +87,27 @@ def test_odd_rows_are_drawn_with_their_columns_and_repeats_alike(spark, tmp_path
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         Margin(F.col("source"), {"web": -1})
+
+
+def test_totals_show_which_value_falls_short_of_its_target(skewed):
+    mixture = rake(skewed, margins_of({"source": [1, 1]}), F.lit(1), token_share=0.5)
+    assert tuples(mixture.totals("source"), "value", "tokens", "target", "expected") == [
+        (0, 21_430, 7500, pytest.approx(7500)),
+        (1, 4285, 7500, 4285),
+        (2, 4285, 0, 0),
+    ]
+
+
+def test_many_sources_are_raked_without_broadcasts_when_one_language_holds_most(spark):
+    documents = spark.range(20_000).selectExpr("id div 4 source", "if(id % 4 = 0, 'de', NULL) lang")
+    margins = {"source": Margin(F.col("source")), "lang": Margin(F.col("lang"), smoothing=0)}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixture = rake(documents, margins, F.lit(1), token_share=0.3)
+    expected = {row.value: row.expected for row in mixture.totals("lang").collect()}
+    assert expected == pytest.approx({None: 3000, "de": 3000})
+    assert list(mixture.totals("source").toPandas().expected) == pytest.approx([1.2] * 5000)
+
+
+def test_a_fit_that_ends_too_early_says_so(skewed):
+    with pytest.warns(UserWarning, match="still moving"):
+        assert not rake(skewed, margins_of(TARGETS), F.col("tokens"), max_sweeps=1).converged

@@ -5,17 +5,20 @@ commits the rows of one attempt per task, so a table of them lists exactly the f
 whatever a lost or speculative attempt left behind is never read.
 """
 
+import math
 import uuid
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from murmurlake.sources.storage import Folder
 
 BUFFER_BYTES = 2**20
+# About the most that one task reads, and so the most work that is lost with it.
+TASK_BYTES = 128 * 2**20
 
 
 def new_output(folder: Folder) -> str:
@@ -53,9 +56,9 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def reading_tasks(pointers: DataFrame) -> int:
-    """A fixed number of partitions. Rows that only point to data look small, and get coalesced."""
-    return int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def reading_tasks(spark: SparkSession, size: int) -> int:
+    """The tasks for reading `size` bytes. Spark would size them by the rows that point to these."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / TASK_BYTES))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

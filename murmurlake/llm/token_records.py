@@ -173,8 +173,10 @@ def read_token_records(
     start = F.coalesce("before", F.lit(0)) + F.col("first_token")
     entries = index.join(files, "file").select("file", "offset", "size", start.alias("start"))
     order = F.col("start") if shuffle_seed is None else F.xxhash64("start", F.lit(shuffle_seed))
-    dealt = entries.repartitionByRange(reading_tasks(entries), order).sortWithinPartitions(order)
-    fetch = partial(_fetch, (folder / "records").uri)
+    records = folder / "records"
+    tasks = reading_tasks(spark, records.size())
+    dealt = entries.repartitionByRange(tasks, order).sortWithinPartitions(order)
+    fetch = partial(_fetch, records.uri)
     return dealt.mapInArrow(fetch, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -195,21 +197,35 @@ def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.record_batch(columns)
 
 
-def _payloads(folder: str, entries: pa.RecordBatch) -> Iterator[memoryview]:
-    """The frames that index entries point to. Adjacent ones are fetched by a single read."""
-    names = entries["file"].to_numpy(zero_copy_only=False)
+def _payloads(folder: str, entries: pa.RecordBatch) -> list[memoryview]:
+    """The frames that index entries point to. Each file is opened once, and read front to back."""
+    on_disk = pc.sort_indices(entries, [("file", "ascending"), ("offset", "ascending")])
+    stored = entries.take(on_disk)
+    names = stored["file"].to_numpy(zero_copy_only=False)
+    payloads = []
+    for first, stop in _runs(names[1:] != names[:-1]):
+        payloads += _read_frames(folder, names[first], stored[first:stop])
+    return [payloads[place] for place in np.argsort(on_disk)]
+
+
+def _read_frames(folder: str, name: str, entries: pa.RecordBatch) -> Iterator[memoryview]:
+    """The frames of one file. Adjacent ones are fetched by a single read."""
     starts = entries["offset"].to_numpy()
     ends = starts + entries["size"].to_numpy()
-    jumps = np.flatnonzero((names[1:] != names[:-1]) | (starts[1:] != ends[:-1])) + 1
-    for first, stop in pairwise([0, *jumps, len(names)]):
-        size = int(ends[stop - 1] - starts[first])
-        with open_file(f"{folder}/{names[first]}") as file:
+    with open_file(f"{folder}/{name}") as file:
+        for first, stop in _runs(starts[1:] != ends[:-1]):
+            size = int(ends[stop - 1] - starts[first])
             data = file.read_at(size, int(starts[first]))
-        try:
-            # Zeros stand in for what a truncated file lacks, and fail their checksum.
-            yield from unframe(data.ljust(size, b"\0"))
-        except ValueError as error:
-            raise ValueError(f"{names[first]}, from offset {starts[first]}: {error}") from error
+            try:
+                # Zeros stand in for what a truncated file lacks, and fail their checksum.
+                yield from unframe(data.ljust(size, b"\0"))
+            except ValueError as error:
+                raise ValueError(f"{name}, from offset {starts[first]}: {error}") from error
+
+
+def _runs(breaks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and stop of each run of rows, given whether one ends between two neighbours."""
+    return pairwise([0, *(np.flatnonzero(breaks) + 1).tolist(), len(breaks) + 1])
 
 
 def export_tokens(documents: DataFrame, tokenizer_dir: str, path: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from string import punctuation
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -24,7 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from murmurlake.llm.corpus import read_corpus_table, store
-from murmurlake.llm.files import BUFFER_BYTES, TaskFile, new_output, open_file, reading_tasks
+from murmurlake.llm.files import (
+    BUFFER_BYTES,
+    TASK_BYTES,
+    TaskFile,
+    new_output,
+    open_file,
+    reading_tasks,
+)
 from murmurlake.llm.groups import SaltedGroups
 from murmurlake.llm.words import BLOCK_BYTES
 from murmurlake.operators.lookup import lookup
@@ -57,6 +65,7 @@ def write_warc(
     path: str,
     min_revisit_bytes: int = 1000,
     captured_at: datetime | None = None,
+    archive_bytes: int = TASK_BYTES,
 ) -> None:
     """Write one record per page (`page_id`, `url`, `html`) into `.warc.gz` files in a new folder.
 
@@ -64,6 +73,9 @@ def write_warc(
     response and the others revisit it; rows that share that id are all responses, and a null id is
     the smallest. Null html is an empty payload, and a null URL is written as `about:blank`. Other
     columns are ignored. Each record is a gzip member of its own. An empty table gives no archive.
+
+    An archive can only be read by one task, so it ends with the record that takes it to
+    `archive_bytes`, however the pages are partitioned.
     """
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select(
@@ -78,26 +90,29 @@ def write_warc(
     )
     folder = Folder(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, new_output(folder), date)
+    write = partial(_write_archives, new_output(folder), date, archive_bytes)
     with store(groups.where("n > 1").drop("n")) as repeated:
         written = lookup(rows, repeated, ["digest"], "left").mapInArrow(write, "file string")
         written.write.parquet((folder / _MANIFEST / "files").path)
 
 
-def _write_archive(
-    folder: str, date: str, batches: Iterator[pa.RecordBatch]
+def _write_archives(
+    folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    records = 0
-    with TaskFile(folder, ".warc.gz") as file:
-        for batch in batches:
-            pages = batch.drop_columns("payload").to_pylist()
-            for page, payload in zip(pages, batch["payload"]):
+    records = (
+        _record_pieces(page, memoryview(payload.as_buffer()), date)
+        for batch in batches
+        for page, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"])
+    )
+    for first in records:
+        size = 0
+        with TaskFile(folder, ".warc.gz") as file:
+            for pieces in chain([first], records):
                 member = zlib.compressobj(level=3, wbits=31)
-                for piece in _record_pieces(page, memoryview(payload.as_buffer()), date):
-                    file.write(member.compress(piece))
-                file.write(member.flush())
-            records += len(pages)
-    if records:
+                size += sum(file.write(member.compress(piece)) for piece in pieces)
+                size += file.write(member.flush())
+                if size >= archive_bytes:
+                    break
         yield pa.record_batch({"file": [file.name]})
 
 
@@ -144,11 +159,13 @@ def read_warc_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BY
     if (folder / _MANIFEST).exists():
         listed = spark.read.parquet((folder / _MANIFEST / "files").path)
         archives = listed.select(F.concat(F.lit(f"{folder.uri}/"), "file").alias("path"))
+        size = folder.size()
     else:
         options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
-        archives = spark.read.format("binaryFile").options(**options).load(path).select("path")
-    read = partial(_read_archives, chunk_bytes)
-    return archives.repartition(reading_tasks(archives)).mapInArrow(read, from_arrow_schema(_CHUNK))
+        archives = spark.read.format("binaryFile").options(**options).load(path)
+        size = archives.agg(F.sum("length")).first()[0] or 0
+    dealt = archives.select("path").repartitionByRange(reading_tasks(spark, size), "path")
+    return dealt.mapInArrow(partial(_read_archives, chunk_bytes), from_arrow_schema(_CHUNK))
 
 
 def _read_archives(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,13 +5,16 @@ import shutil
 import struct
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from murmurlake.llm import token_records
 from murmurlake.llm.token_records import (
     frame,
     read_token_records,
@@ -69,6 +72,23 @@ def test_odd_rows_come_back_in_order_or_shuffled(spark, tmp_path, name, by_word,
     assert sorted(first, key=lambda row: row.start) == records
 
 
+def test_reading_tasks_grow_with_the_files_and_open_each_once(spark, tmp_path, monkeypatch):
+    documents = table(spark, [(n, prose(n, 20)) for n in range(200)])
+    write_token_records(documents, str(tmp_path), tokenizer_file(), 1)
+    index = pq.read_table(tmp_path / "index")
+    monkeypatch.setattr("murmurlake.llm.files.TASK_BYTES", sum(index["size"].to_pylist()) // 20)
+    tasks = read_token_records(spark, str(tmp_path), 1).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) >= 20
+
+    opener = Mock(wraps=token_records.open_file)
+    monkeypatch.setattr(token_records, "open_file", opener)
+    (scattered,) = index.take(np.random.default_rng(0).permutation(200)[:90]).to_batches()
+    payloads = token_records._payloads(f"file:{tmp_path}/records", scattered)
+    doc_ids = [int.from_bytes(payload[:8], "little") for payload in payloads]
+    assert doc_ids == scattered["doc_id"].to_pylist()
+    assert opener.call_count == len(scattered["file"].unique())
+
+
 def test_a_frame_is_its_length_and_payload_each_with_a_masked_checksum():
     def masked(data):
         crc = zlib.crc32(data)

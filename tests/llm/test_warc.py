@@ -10,6 +10,7 @@ from itertools import accumulate
 
 import pytest
 
+from murmurlake.llm import files
 from murmurlake.llm.warc import (
     archived_pages,
     chunks_of,
@@ -59,6 +60,20 @@ def test_chunks_add_up_to_the_payload_and_carry_its_digest_so_far(spark, tmp_pat
     assert chunks[0].headers["warc-date"] == "2026-03-02T00:00:00Z"
 
 
+def test_one_large_partition_becomes_bounded_archives_for_many_tasks(spark, tmp_path, monkeypatch):
+    pages = [(n, None, prose(n, 100)) for n in range(200)]
+    path = tmp_path / "archives"
+    write_warc(table(spark, pages, "pages").coalesce(1), str(path), archive_bytes=4000)
+    sizes = [archive.stat().st_size for archive in path.glob("*.warc.gz")]
+    assert len(sizes) > 20 and max(sizes) < 5000
+
+    monkeypatch.setattr(files, "TASK_BYTES", 4000)
+    chunks = read_warc_chunks(spark, str(path)).selectExpr("*", "spark_partition_id() AS task")
+    rows = chunks.collect()
+    assert sorted(bytes(row.data).decode() for row in rows) == sorted(html for *_, html in pages)
+    assert len({row.task for row in rows}) == len(sizes)
+
+
 def test_null_ids_revisit_and_repeated_rows_stay(spark, tmp_path):
     pages = [(page_id, None, "x" * 1000) for page_id in (None, 1, 1, 2, 2)]
     write_warc(table(spark, [*pages, (None, None, None)], "pages"), str(tmp_path / "archives"))

@@ -1,12 +1,15 @@
 """Connected components of a graph that is too large for any one machine."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmurlake.llm.corpus import store
+from murmurlake.sources.storage import Saved
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Saved:
     """For links (`a`, `b`), each `node` that can reach a smaller one, and the least as `component`.
 
     In each step every node adopts its smallest neighbour as parent. Its link to the parent jumps to
@@ -29,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = store(lifted, moves=F.count_if("moved"))
         if not edges.measures["moves"]:
             edges.folder.discard()
-            return parents.frame.toDF("node", "component")
+            return replace(parents, frame=parents.frame.toDF("node", "component"))
         parents.folder.discard()
 
 

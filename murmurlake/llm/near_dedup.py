@@ -17,7 +17,8 @@ missed, and none between documents that fit into their sketches. Joins read stor
 sides, which lets adaptive execution split a hot value or pivot among tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
@@ -54,6 +55,9 @@ _WHOLE_SETS = 2**31 - 1
 # Bounds give way by this much, so that rounding never excludes a pair right at the threshold.
 _ROUNDING = 1e-6
 
+# Keeps a stored table until the search has ended, and then discards it.
+_Hold = Callable[[Saved], Saved]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -90,20 +94,27 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Words are the runs between ASCII white space, with A-Z lower-cased. A text of fewer words than a
     shingle is one shingle. A null, empty or blank text has none and is linked with nothing. The
     component is named after its smallest id, whose row is kept; null ids come last. Rows that
-    repeat an id and a text get the same result.
+    repeat an id and a text get the same result. Only the result stays in scratch space.
     """
-    texts = keyed_texts(documents)
-    sketches = _sketches(texts, similarity).frame
-    distinct = sketches.where("size > 0").groupBy("digest", "size")
-    nodes = store(
-        distinct.agg(_senior_key(), F.first("sketch").alias("sketch")).withColumn(
-            "node", F.monotonically_increasing_id()
-        )
-    ).frame
+    with ExitStack() as scratch:
+        groups = _groups(keyed_texts(documents), similarity, scratch.enter_context)
+        return store(groups).frame
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row, with all its columns, of each group that `find_near_duplicates` finds."""
+    return survivors(documents, find_near_duplicates(documents, similarity))
+
+
+def _groups(texts: DataFrame, similarity: Similarity, hold: _Hold) -> DataFrame:
+    sketches = hold(_sketches(texts, similarity)).frame
+    copies = sketches.where("size > 0").groupBy("digest", "size")
+    distinct = copies.agg(_senior_key(), F.first("sketch").alias("sketch"))
+    nodes = hold(store(distinct.withColumn("node", F.monotonically_increasing_id()))).frame
 
-    components = _link(nodes, texts, similarity)
-    members = store(_with_component(nodes.select("node", "digest", "key"), components)).frame
-    heads = store(members.groupBy("component").agg(_senior_key().alias("head"))).frame
+    components = _link(nodes, texts, similarity, hold)
+    members = hold(store(_with_component(nodes.select("node", "digest", "key"), components))).frame
+    heads = hold(store(members.groupBy("component").agg(_senior_key().alias("head")))).frame
     by_digest = members.join(heads, "component").select("digest", "head")
     head = F.coalesce("head", "key")
     return sketches.join(by_digest, "digest", "left").select(
@@ -115,11 +126,6 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row, with all its columns, of each group that `find_near_duplicates` finds."""
-    return survivors(documents, find_near_duplicates(documents, similarity))
-
-
 def _senior_key() -> Column:
     return F.min(seniority(F.col("key")))["key"].alias("key")
 
@@ -165,23 +171,25 @@ def _shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, hold: _Hold) -> DataFrame:
     """The components of the similarity graph, as `connected_components` gives them."""
-    postings = _invert(nodes, similarity).frame
-    listed = store(nodes.join(postings.select("node").distinct(), "node").drop("digest")).frame
-    owners = broadcast_if_small(store(listed.select("key", "node")))
+    postings = hold(_invert(nodes, similarity)).frame
+    posted = postings.select("node").distinct()
+    listed = hold(store(nodes.join(posted, "node").drop("digest"))).frame
+    owners = broadcast_if_small(hold(store(listed.select("key", "node"))))
     copies = texts.join(owners, "key").groupBy("node")
-    listed_texts = store(copies.agg(F.first("text").alias("text"))).frame
+    listed_texts = hold(store(copies.agg(F.first("text").alias("text")))).frame
     confirm = partial(_confirm, listed, listed_texts, similarity)
 
-    components = connected_components(confirm(_pivot_pairs(postings, F.col("rest"), similarity)))
-    lists = _open_lists(postings, components, similarity)
-    if not lists.measures["pairs"]:
-        return components
-
+    pairs = _pivot_pairs(postings, F.col("rest"), similarity, hold)
+    components = hold(connected_components(confirm(pairs))).frame
     exact = replace(similarity, sketch_size=_WHOLE_SETS)
-    with lists, _sketches(listed_texts.join(lists.frame, "node", "left_semi"), exact) as sets:
-        postings = _invert(sets.frame, exact).frame
+    with _open_lists(postings, components, similarity) as lists:
+        if not lists.measures["pairs"]:
+            return components
+        with _sketches(listed_texts.join(lists.frame, "node", "left_semi"), exact) as sets:
+            postings = hold(_invert(sets.frame, exact)).frame
+
     untried = float("inf")
     for attempt in count():
         with _open_lists(postings, components, exact) as lists:
@@ -191,10 +199,11 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
             known = components.toDF("a", "b")
             if untried <= PAIRS_PER_MEMBER * lists.rows or untried > before / 2:
                 remaining = _pairs_across_components(lists.frame, exact)
-                return connected_components(known.union(confirm(remaining)))
+                return hold(connected_components(known.union(confirm(remaining)))).frame
             any_outsider = F.struct("is_outsider", F.xxhash64("node", F.lit(attempt)))
-            pairs = _pivot_pairs(lists.frame, any_outsider if attempt else F.col("rest"), exact)
-            components = connected_components(known.union(confirm(pairs)))
+            priority = any_outsider if attempt else F.col("rest")
+            pairs = _pivot_pairs(lists.frame, priority, exact, hold)
+            components = hold(connected_components(known.union(confirm(pairs)))).frame
 
 
 def _invert(nodes: DataFrame, similarity: Similarity) -> Saved:
@@ -239,11 +248,13 @@ def _distinct_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
     return possible.select(*ends).distinct()
 
 
-def _pivot_pairs(postings: DataFrame, priority: Column, similarity: Similarity) -> DataFrame:
+def _pivot_pairs(
+    postings: DataFrame, priority: Column, similarity: Similarity, hold: _Hold
+) -> DataFrame:
     """Every member of a list, paired with the member of the highest priority."""
     member = F.struct("node", "size", "rest")
     chosen = F.max_by(member, F.struct(priority.alias("priority"), "node")).alias("b")
-    pivots = store(postings.groupBy("value").agg(chosen)).frame
+    pivots = hold(store(postings.groupBy("value").agg(chosen))).frame
     met = postings.select("value", member.alias("a")).join(pivots, "value")
     return _distinct_pairs(met, similarity)
 

@@ -13,6 +13,7 @@ from murmurlake.llm.near_dedup import (
     find_near_duplicates,
     near_duplicate_groups,
 )
+from murmurlake.sources.storage import save
 from tests.llm.support import (
     in_any_order,
     odd_documents,
@@ -122,10 +123,24 @@ def test_components_of_chains_stars_and_random_links(spark):
     heads = smallest_reachable(range(800), links)
     found = connected_components(spark.createDataFrame(links * 2, "a long, b long"))
     expected = in_any_order((node, head) for node, head in heads.items() if head < node)
-    assert tuples(found, "node", "component") == expected
+    assert tuples(found.frame, "node", "component") == expected
 
 
 @pytest.mark.parametrize("options", [{"min_percent": 0}, {"min_percent": 10}, {"shingle_words": 0}])
 def test_settings_that_would_lose_links_are_refused(options):
     with pytest.raises(ValueError, match="threshold"):
         Similarity(**options)
+
+
+def test_only_the_result_stays_in_scratch_space(spark, monkeypatch):
+    saved = []
+
+    def save_and_note(rows, **measures):
+        saved.append(save(rows, **measures))
+        return saved[-1]
+
+    monkeypatch.setattr(corpus, "save", save_and_note)
+    rows = [(n, f"{prose(0, 200)} {prose(n, 8 * n)}") for n in range(1, 6)]
+    groups = find_near_duplicates(table(spark, rows))
+    assert [kept.frame.columns for kept in saved if kept.folder.exists()] == [groups.columns]
+    assert tuples(groups, *COLUMNS) == brute_force(rows, 5)

@@ -30,6 +30,13 @@ class Forest:
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def from_lists(cls, prior: float, features: list, thresholds: list, leaves: list) -> "Forest":
+        """The forest whose arrays are these nested lists, which are empty if it has no trees."""
+        shape = len(leaves), -1 if leaves else 0
+        splits = np.array(features, np.intp).reshape(shape), np.reshape(thresholds, shape)
+        return cls(prior, *splits, np.reshape(leaves, shape))
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1. All rows descend all trees together, a level at a time."""
         trees, inner = self.features.shape

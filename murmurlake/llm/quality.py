@@ -4,12 +4,13 @@ Executors compute the statistics. The trees are fitted on a bounded sample of la
 their few kilobytes of arrays then score every document where it is read, without a shuffle.
 """
 
+import json
 import math
 import operator
 import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from murmurlake.llm.boosting import Boosting, Forest, grow_forest
 from murmurlake.llm.corpus import fold_of, read_corpus_table, store, text_of
+from murmurlake.sources.storage import Folder
 
 MIN_SCORE = 0.7
 
+_MODEL_FILE = "classifier.json"
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),
     "upper_case": string.ascii_uppercase.encode(),
@@ -91,6 +94,22 @@ class QualityClassifier:
             return documents
         return documents.where(self.score(documents["text"]) >= min_score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a folder that holds none yet, so that later loads are judged alike."""
+        folder = Folder(spark, path)
+        if (folder / _MODEL_FILE).exists():
+            raise FileExistsError(f"{path} already holds a classifier")
+        model = {"features": FEATURES, **asdict(self)}
+        folder.write_text(_MODEL_FILE, json.dumps(model, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """A saved model. One that was fitted on other statistics than today's is refused."""
+        model = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        if tuple(model["features"]) != FEATURES:
+            raise ValueError(f"The classifier in {path} was fitted on other features")
+        return cls(Forest.from_lists(**model["forest"]), model["training_rows"])
+
 
 def fit_quality_classifier(
     documents: DataFrame,

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from murmurlake.llm.boosting import Boosting, grow_forest
-from murmurlake.llm.quality import fit_quality_classifier, quality_scores, text_statistics
+from murmurlake.llm.quality import (
+    QualityClassifier,
+    fit_quality_classifier,
+    quality_scores,
+    text_statistics,
+)
 from tests.llm.support import odd_documents, prose, stored_rows, table, tuples, write_corpus
 from tests.support import dataset
 
@@ -77,3 +82,22 @@ def test_without_labels_nothing_is_rejected(spark):
     classifier = fit_quality_classifier(documents, table(spark, [], "labels"))
     assert set(tuples(documents, classifier.score(documents["text"]))) == {(0.5,)}
     assert classifier.keep_good(documents).count() == len(odd_documents())
+
+
+@pytest.mark.parametrize("labelled", [40, 0])
+def test_a_saved_classifier_scores_alike_and_is_never_overwritten(
+    spark, tmp_path, monkeypatch, labelled
+):
+    documents = table(spark, [(n, prose(n, 50, 3 + n % 2 * 100)) for n in range(40)])
+    labels = table(spark, [(n, n % 2) for n in range(labelled)], "labels")
+    fitted = fit_quality_classifier(documents, labels)
+    fitted.save(spark, str(tmp_path))
+    loaded = QualityClassifier.load(spark, str(tmp_path))
+    scores = documents.select(*(model.score(documents["text"]) for model in (fitted, loaded)))
+    assert loaded.training_rows == labelled and all(a == b for a, b in scores.collect())
+
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, str(tmp_path))
+    monkeypatch.setattr("murmurlake.llm.quality.FEATURES", ("log_bytes",))
+    with pytest.raises(ValueError, match="other features"):
+        QualityClassifier.load(spark, str(tmp_path))

@@ -22,6 +22,10 @@ _ONE_MACHINE = {
     ),
 }
 
+# The fewest tasks that list a table's folders, even on a cluster that is still starting up.
+MIN_LISTING_TASKS = 64
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def job_session(name: str) -> SparkSession:
     """The session of a submitted job. Master, memory and parallelism come from spark-submit."""
@@ -40,6 +44,17 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return builder.config(map=_DEFAULTS | _ONE_MACHINE | sizes).getOrCreate()
 
 
+def share_listing_tasks(spark: SparkSession) -> None:
+    """List many folders with about one task per core, unless the session has its own setting.
+
+    Spark would start a task for each folder, which costs far more than listing a small one. The
+    setting has to stay, since a file stream reads it from this session at every poll.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        tasks = max(MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_LISTING_TASKS, tasks)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and restore the earlier ones after it."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmurlake.schemas import LONG, STRING, record
+from murmurlake.session import share_listing_tasks
 from murmurlake.sources.storage import Folder, WorkFolder, small_frame
 
 _COMMIT_FILE = "commit.json"
@@ -117,6 +118,7 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._newest: Commit | None = None
+        share_listing_tasks(folder.spark)
 
     def folder_of(self, version: int | str) -> Folder:
         return self.folder / f"version={version}"

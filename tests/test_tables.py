@@ -1,5 +1,6 @@
 """Versions, upserts, inputs from other systems, and scratch space."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from murmurlake.functions.measures import sums_by
 from murmurlake.schemas import LONG, record
+from murmurlake.session import MIN_LISTING_TASKS
 from murmurlake.settings import Input
 from murmurlake.sources.inputs import read_table
 from murmurlake.sources.partitioned import PartitionedTable
@@ -175,3 +177,28 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_many_versions_are_listed_by_few_tasks(spark, lake):
+    def most_tasks(group):
+        status = spark.sparkContext.statusTracker()
+        jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+        return max(status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    tasks = max(MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    table, versions = lake.table("tech_events"), 2 * tasks
+    add(lake, "tech_events", [post(1)])
+    for _ in range(1, versions):
+        draft = table.versions.draft()
+        shutil.copytree(table.versions.folder_of(0).path, draft.path, dirs_exist_ok=True)
+        table.versions.publish(draft, "append", 1)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reading")
+    assert table.read().count() == versions
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks("reading") <= tasks
+
+    stream = copy_silver(lake)
+    stream.wait()
+    assert most_tasks(stream.query.runId) <= tasks
+    assert copied(lake) == [1] * versions
